@@ -1,0 +1,52 @@
+"""Folders on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """The few Hadoop file system calls that the library needs beside Spark's readers."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(self.path)
+        self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if the folder does not exist."""
+        if not self._files.exists(self._root):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists at this relative path."""
+        return self._files.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file that appears whole or not at all."""
+        draft = self._child(f"{name}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._child(name)):
+            raise OSError(f"could not write {self.path}/{name}")
+
+    def create_for_this_run(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._root):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._root, name)

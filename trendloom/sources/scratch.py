@@ -1,0 +1,39 @@
+"""Intermediate results that outlive any executor, kept in the cluster's shared folder."""
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendloom.sources.folders import Folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path in the shared folder. What is written there lasts as long as the application."""
+    folder = Folder(spark, f"{shared_folder(spark)}/trendloom-{uuid4().hex}")
+    folder.create_for_this_run()
+    return f"{folder.path}/{name}"
+
+
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once and read them back from Parquet.
+
+    Like a reliable checkpoint this cuts the lineage and survives lost executors. It also lets each
+    later pass read only the columns it needs, and gives the optimizer the real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
