@@ -1,21 +1,22 @@
 """The preparation queries in DuckDB SQL, written for clarity rather than scale."""
 
-CLEAN_PRICES = """
+
+def without_nan(*names: str) -> str:
+    """A select list of these columns with NaN as null."""
+    return ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in names)
+
+
+CLEAN_PRICES = f"""
 SELECT price_id, symbol AS ticker, trade_date,
-       nullif(open_price, 'NaN') AS open_price, nullif(close_price, 'NaN') AS close_price,
-       nullif(low_price, 'NaN') AS low_price, nullif(high_price, 'NaN') AS high_price,
-       nullif(volume, 'NaN') AS volume
+       {without_nan("open_price", "close_price", "low_price", "high_price", "volume")}
 FROM prices
 WHERE symbol IS NOT NULL AND trade_date IS NOT NULL
 """
 
-FIRST_FUNDAMENTALS = """
+FIRST_FUNDAMENTALS = f"""
 SELECT ticker_symbol AS ticker, fundamental_id, period_ending,
-       nullif(total_revenue, 'NaN') AS total_revenue, nullif(net_income, 'NaN') AS net_income,
-       nullif(total_equity, 'NaN') AS total_equity,
-       nullif(earnings_per_share, 'NaN') AS earnings_per_share,
-       nullif(shares_outstanding, 'NaN') AS shares_outstanding,
-       nullif(pe, 'NaN') AS pe, nullif(roe, 'NaN') AS roe,
+       {without_nan("total_revenue", "net_income", "total_equity", "earnings_per_share")},
+       {without_nan("shares_outstanding", "pe", "roe")},
        count(*) OVER (PARTITION BY ticker_symbol) AS n_reports
 FROM fundamentals
 WHERE ticker_symbol IS NOT NULL

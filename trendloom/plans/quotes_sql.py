@@ -1,7 +1,7 @@
 """The quote and signal queries in DuckDB SQL, written for clarity rather than scale."""
 
 from trendloom.plans.evaluation_sql import scored
-from trendloom.plans.preparation_sql import FIRST_FUNDAMENTALS
+from trendloom.plans.preparation_sql import FIRST_FUNDAMENTALS, without_nan
 
 _BAR = "open_price, high_price, low_price, close_price, adj_close, volume"
 _FIRST_LOAD = "(FROM quotes WHERE fetched_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')"
@@ -11,9 +11,8 @@ _SECOND_LOAD = "(FROM quotes WHERE fetched_at >= TIMESTAMPTZ '2024-01-01 00:00:0
 def _current(downloads: str) -> str:
     return f"""
     SELECT ticker, quote_date, quote_id,
-           nullif(open_price, 'NaN') AS open_price, nullif(high_price, 'NaN') AS high_price,
-           nullif(low_price, 'NaN') AS low_price, nullif(close_price, 'NaN') AS close_price,
-           nullif(adj_close, 'NaN') AS adj_close, volume, fetched_at
+           {without_nan("open_price", "high_price", "low_price", "close_price", "adj_close")},
+           volume, fetched_at
     FROM {downloads}
     QUALIFY row_number() OVER (
         PARTITION BY ticker, quote_date ORDER BY fetched_at DESC, quote_id DESC) = 1
