@@ -3,9 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trendloom.ml.labels import LabelCodes
 from trendloom.sources.scratch import materialize
@@ -31,12 +29,3 @@ class Examples:
         if not n_rows:
             raise ValueError("there are no rows to fit a model to")
         return cls(stored, tuple(features), len(classes), n_rows)
-
-    def for_mllib(self) -> DataFrame:
-        """A ``features`` vector, and a ``label`` that declares classes the rows may not have."""
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, self.n_classes)}}
-        sized = {"ml_attr": {"num_attrs": len(self.features)}}
-        return self.rows.select(
-            array_to_vector(F.array(*self.features)).alias("features", metadata=sized),
-            F.col("label_id").cast("double").alias("label", metadata=nominal),
-        )

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +33,12 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def summary_rows(rows: DataFrame, lines: Column) -> DataFrame:
+    """Aggregate all rows, in one pass, to the array of structs ``lines``; each becomes a row."""
+    # The outer form keeps the optimizer from copying the whole aggregate into an emptiness filter.
+    return rows.agg(lines.alias("lines")).select(F.inline_outer("lines"))
+
+
 def collect_bounded(summary: DataFrame, max_rows: int) -> pa.Table:
     """Fetch a summary whose size is bounded by design, and check that the bound holds."""
     table = summary.limit(max_rows + 1).toArrow()
