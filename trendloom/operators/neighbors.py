@@ -31,6 +31,7 @@ _LARGE_CELL_ROWS = 200_000
 _MIN_CELLS = 64
 _MAX_CELLS = 2**18
 _SAMPLES_PER_CELL = 32
+_CELLS_PER_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def nearest_neighbors(
     """
     n_rows = rows.count()
     cell_rows = max(cell_rows or _cell_rows(n_rows), n_rows // _MAX_CELLS + 1)
-    n_tasks = task_count(rows.sparkSession, n_rows, cell_rows)
+    n_tasks = task_count(rows.sparkSession, n_rows, _CELLS_PER_TASK * cell_rows)
     width = len(features)
     points = rows.select(
         F.col(by).alias("group"),

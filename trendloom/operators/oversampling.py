@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.draws import SEED, random_below, random_share
@@ -15,8 +15,8 @@ from trendloom.session import task_count
 
 log = logging.getLogger(__name__)
 
-_DRAWS_PER_TASK = 100_000
-_DRAWS_PER_JOIN_KEY = 10_000
+_DRAWS_PER_TASK = 1_000_000
+_DRAWS_PER_LOT = 100
 
 
 def class_sizes(rows: DataFrame, label: str) -> dict[object, int]:
@@ -67,46 +67,48 @@ def balance_classes(
     numbered = shuffled_positions(minority, row_id, [label], "bases", seed)
     found = nearest_neighbors(numbered, row_id, label, features, [*features, "position"], k)
 
-    # A tiny class is drawn from very often, so its rows are repeated to spread those draws.
-    n_copies = {name: math.ceil(target / size / _DRAWS_PER_JOIN_KEY) for name, size in growing.items()}
-    copies_of_class = F.create_map(*(F.lit(item) for pair in n_copies.items() for item in pair))
-    bases = found.withColumns(
-        {
-            "position": F.col("row.position"),
-            "copy": F.explode(F.sequence(F.lit(0), copies_of_class[F.col(label)] - 1)),
-        }
-    )
-    draws = union_all(
-        _draws(rows.sparkSession, name, size, target - size, n_copies[name], k, seed).withColumn(
-            label, F.lit(name)
-        )
+    # A tiny class is drawn from very often, so each base's draws are spread over several lots.
+    n_lots = {name: math.ceil(target / size / _DRAWS_PER_LOT) for name, size in growing.items()}
+    lots_of_class = F.create_map(*(F.lit(item) for pair in n_lots.items() for item in pair))
+    every_lot = F.explode(F.sequence(F.lit(0).cast("bigint"), lots_of_class[F.col(label)] - 1))
+    bases = found.withColumns({"position": F.col("row.position"), "lot": every_lot})
+    times_drawn = union_all(
+        _draw_bases(rows.sparkSession, label, name, size, target - size, n_lots[name], seed)
         for name, size in growing.items()
     )
+    drawn = bases.join(times_drawn.hint("merge"), [label, "position", "lot"])
+    return originals.unionByName(_interpolate(drawn, row_id, label, features, k, seed))
 
-    base, neighbor = F.col("row"), F.col("neighbors")[F.col("pick")]["row"]
 
-    def between(feature: str) -> Column:
-        return (base[feature] + F.col("gap") * (neighbor[feature] - base[feature])).alias(feature)
+def _draw_bases(
+    spark: SparkSession, label: str, name: object, size: int, n_draws: int, n_lots: int, seed: int
+) -> DataFrame:
+    """Draw positions in one class with replacement, and count the draws per position and lot."""
+    draws = spark.range(n_draws, numPartitions=task_count(spark, n_draws, _DRAWS_PER_TASK))
+    return draws.groupBy(
+        F.lit(name).alias(label),
+        random_below(size, seed, "base", F.lit(name), "id").alias("position"),
+        random_below(n_lots, seed, "lot", F.lit(name), "id").alias("lot"),
+    ).count()
 
-    synthetic = draws.join(bases.hint("merge"), [label, "position", "copy"]).select(
+
+def _interpolate(
+    drawn: DataFrame, row_id: Sequence[str], label: str, features: Sequence[str], k: int, seed: int
+) -> DataFrame:
+    """Make ``count`` synthetic rows from each drawn base."""
+    draw = (label, "position", "lot", "draw_no")
+    choices = drawn.withColumn("draw_no", F.explode(F.sequence(F.lit(1), "count"))).withColumns(
+        {
+            "neighbor": F.get("neighbors", random_below(k, seed, "pick", *draw).cast("int"))["row"],
+            "gap": random_share(seed, "gap", *draw),
+        }
+    )
+    base, neighbor, gap = F.col("row"), F.col("neighbor"), F.col("gap")
+    return choices.select(
         *(base[name].alias(name) for name in row_id),
         label,
         F.lit(True).alias("is_synthetic"),
         *(neighbor[name].alias(f"neighbor_{name}") for name in row_id),
-        "gap",
-        *map(between, features),
-    )
-    return originals.unionByName(synthetic)
-
-
-def _draws(
-    spark: SparkSession, name: object, size: int, n_draws: int, n_copies: int, k: int, seed: int
-) -> DataFrame:
-    """One row per synthetic row of a class: which base, which of its neighbours and how far."""
-    draw = (F.lit(name), "id")
-    return spark.range(n_draws, numPartitions=task_count(spark, n_draws, _DRAWS_PER_TASK)).select(
-        random_below(size, seed, "base", *draw).alias("position"),
-        random_below(n_copies, seed, "copy", *draw).cast("int").alias("copy"),
-        random_below(k, seed, "pick", *draw).cast("int").alias("pick"),
-        random_share(seed, "gap", *draw).alias("gap"),
+        gap,
+        *((base[name] + gap * (neighbor[name] - base[name])).alias(name) for name in features),
     )

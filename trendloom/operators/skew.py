@@ -10,10 +10,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trendloom.functions.draws import SEED, random_below, random_share
-from trendloom.operators.frames import broadcast_bounded
-from trendloom.session import parallelism
+from trendloom.operators.frames import collect_bounded
+from trendloom.session import TASK_WAVES, parallelism
 
 # Session setting: a key with no more rows than this is never split.
 SPLIT_ROWS = "spark.trendloom.splitRows"
@@ -22,7 +23,6 @@ _DEFAULT_SPLIT_ROWS = 50_000
 PIECE = "_piece"
 N_PIECES = "_n_pieces"
 
-_PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 32
 
 
@@ -91,14 +91,23 @@ def split_in_order(
     if heavy is None:
         return _whole(rows, keys)
 
-    budget = _piece_budget(rows)
-    cuts = broadcast_bounded(_cut_points(rows, keys, order, heavy), budget)
-    placed = _with_piece_count(rows, keys, cuts).withColumn(PIECE, F.lit(0))
-    # A binary search for the number of cuts before the row, one bit of the answer per step.
-    for bit in reversed(range(budget.bit_length())):
-        beyond = F.struct(*order) > F.get("_cuts", F.col(PIECE) + (2**bit - 1))
-        placed = placed.withColumn(PIECE, F.col(PIECE) + F.when(beyond, 2**bit).otherwise(0))
-    return Split(placed.drop("_cuts"), keys, cuts.drop("_cuts"))
+    per_key = collect_bounded(_cut_points(rows, keys, order, heavy), _piece_budget(rows))
+    cuts = per_key["cuts"].combine_chunks()
+    per_key = per_key.drop("cuts").append_column("_first_cut", cuts.offsets[:-1])
+    heavy = F.broadcast(rows.sparkSession.createDataFrame(per_key))
+    cut_type = ArrayType(rows.select(*order).schema)
+    all_cuts = F.from_json(F.lit(f"[{','.join(cuts.values.to_pylist())}]"), cut_type)
+
+    def advance(piece: Column, stride: Column) -> Column:
+        cut = F.get(all_cuts, F.col("_first_cut") + piece + stride - 1)
+        is_beyond = (piece + stride < F.col(N_PIECES)) & (F.struct(*order) > cut)
+        return F.when(is_beyond, piece + stride).otherwise(piece)
+
+    # A binary search for the number of the key's cuts that lie before the row.
+    strides = [2**bit for bit in range(len(cuts.values).bit_length(), -1, -1)]
+    found = F.when(F.col(N_PIECES) > 1, F.aggregate(F.lit(strides), F.lit(0), advance))
+    placed = _with_piece_count(rows, keys, heavy).withColumn(PIECE, F.coalesce(found, F.lit(0)))
+    return Split(placed.drop("_first_cut"), keys, heavy.drop("_first_cut"))
 
 
 def salted_join(
@@ -117,7 +126,7 @@ def _whole(rows: DataFrame, keys: list[str]) -> Split:
 
 
 def _piece_budget(rows: DataFrame) -> int:
-    return _PIECES_PER_TASK * parallelism(rows.sparkSession)
+    return TASK_WAVES * parallelism(rows.sparkSession)
 
 
 def _heavy_keys(sizes: DataFrame, columns: list[str]) -> DataFrame | None:
@@ -141,7 +150,7 @@ def _heavy_keys(sizes: DataFrame, columns: list[str]) -> DataFrame | None:
 def _cut_points(
     rows: DataFrame, keys: list[str], order: Sequence[str], heavy: DataFrame
 ) -> DataFrame:
-    """Per heavy key, the sorted positions at which its pieces end, from a sample of its rows."""
+    """Per heavy key, the sorted positions at which its pieces end, as JSON, from a sample."""
     rate = _SAMPLES_PER_PIECE * F.col(N_PIECES) / F.col("_n_input")
     sample = rows.select(*keys, *order).join(heavy, keys)
     sample = sample.where(random_share(SEED, "cuts", *order) < rate)
@@ -153,8 +162,8 @@ def _cut_points(
         return F.floor(sample_no * F.col(N_PIECES) / (F.count("*").over(by_key) + 1))
 
     ends = sample.withColumn("_ends", piece_of(rank) > piece_of(rank - 1)).where("_ends")
-    cuts = ends.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    return cuts.withColumn(N_PIECES, F.size("_cuts") + 1)
+    cuts = F.transform(F.sort_array(F.collect_list(F.struct(*order))), lambda cut: F.to_json(cut))
+    return ends.groupBy(*keys).agg(cuts.alias("cuts"), (F.size(cuts) + 1).alias(N_PIECES))
 
 
 def _with_piece_count(rows: DataFrame, keys: list[str], heavy: DataFrame) -> DataFrame:

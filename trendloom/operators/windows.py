@@ -66,8 +66,8 @@ def _lead_ins(split: Split, order: Sequence[str], depth: int, filled: str | None
     result exact when pieces are short, empty or all null.
     """
     last_piece = F.col(N_PIECES) - 1
-    followed = split.rows.where(F.col(PIECE) < last_piece)
-    tails = series_tails(followed, [*split.keys, PIECE], order, depth, filled)
+    of_heavy_keys = split.rows.where(last_piece > 0)
+    tails = series_tails(of_heavy_keys, [*split.keys, PIECE], order, depth, filled)
     alike = Window.partitionBy(*split.keys, _is_gap(filled)).orderBy(*order)
     pushed_out_in = F.coalesce(F.lead(PIECE, depth + 1).over(alike), last_piece)
     return (

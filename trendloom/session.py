@@ -3,11 +3,15 @@
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Cutting work into several parts per task slot evens out parts of unequal size.
+TASK_WAVES = 4
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -35,12 +39,13 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
-    """Enough tasks to give each about ``rows_per_task`` rows, up to the session's parallelism."""
-    return max(1, min(parallelism(spark), math.ceil(n_rows / rows_per_task)))
+    """Enough tasks to give each about ``rows_per_task`` rows, up to a few waves of the cluster."""
+    return max(1, min(TASK_WAVES * parallelism(spark), math.ceil(n_rows / rows_per_task)))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at once, so that one's short stages fill another's gaps."""
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(1, len(inheriting))) as pool:
-        return [future.result() for future in [pool.submit(action) for action in inheriting]]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
+        return [future.result() for future in futures]

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -41,12 +43,19 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not write {self.path}/{name}")
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
+    def _child(self, name: str):
+        return self._hadoop_path(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder below ``parent`` that is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/trendloom-{uuid4().hex}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
-    def _child(self, name: str):
-        return self._hadoop_path(self._root, name)
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -2,11 +2,15 @@
 
 import re
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendloom.sources.folders import Folder
+from trendloom.sources.folders import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,12 +25,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path in the shared folder. What is written there lasts as long as the application."""
-    folder = Folder(spark, f"{shared_folder(spark)}/trendloom-{uuid4().hex}")
-    folder.create_for_this_run()
+    """A new path in the shared folder, kept until the application or the ``scratch_scope`` ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return f"{folder.path}/{name}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch data made inside the block at its end, as a long-running job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet.
 

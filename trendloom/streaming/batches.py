@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendloom.operators.frames import cached
+from trendloom.sources.scratch import scratch_scope
 
 
 def each_batch(
@@ -18,7 +19,7 @@ def each_batch(
     """
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
+        with scratch_scope(), cached(rows):
             handle(rows, batch_id)
 
     return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").foreachBatch(run)
