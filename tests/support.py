@@ -1,15 +1,25 @@
 """Helpers shared by the tests."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from trendloom.ml.boosting import BoostingSettings
+from trendloom.ml.ensemble import EnsembleSettings
+from trendloom.ml.forest import ForestSettings
+from trendloom.sources.folders import Folder
+
+# A small ensemble for tests that are about a job's steps and not about its model.
+QUICK = EnsembleSettings(BoostingSettings(n_steps=2), ForestSettings(n_trees=5))
+
 
 def day(number: int) -> date:
     """A date that is ``number`` days into 2023."""
@@ -41,12 +51,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(left, right), f"{left} != {right}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare column names, types and rows with those of the SQL."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare column names, types and rows with those of the SQL; return the row count."""
     expected = run_sql(sql, data_dir)
     columns = from_arrow_schema(expected.schema).simpleString()
     assert actual.schema.simpleString() == columns, f"{actual.schema.simpleString()} != {columns}"
     assert_same_rows(actual, expected)
+    return expected.num_rows
+
+
+@contextmanager
+def stop_before_writing(table: str) -> Iterator[None]:
+    """Stop a job when it has written the files of this table but not yet marked them complete."""
+    write_text = Folder.write_text
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table}"):
+            raise InterruptedError(table)
+        write_text(folder, name, text)
+
+    with patch.object(Folder, "write_text", interrupted):
+        yield
 
 
 def _ordered(rows: Iterable) -> list[tuple]:

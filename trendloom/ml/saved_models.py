@@ -36,11 +36,13 @@ SCHEMA = f"""
 MAX_NODES = 5_000_000
 
 
-def load_model(saved_models: DataFrame, name: str) -> VotingModel:
-    """The model of that name in a table of saved models."""
-    row = collect_bounded(saved_models.where(F.col("model_name") == name), 1)
+def load_model(saved_models: DataFrame, name: str | None = None) -> VotingModel:
+    """The model of that name in a table of saved models; without a name, the table's only one."""
+    named = saved_models if name is None else saved_models.where(F.col("model_name") == name)
+    row = collect_bounded(named, 1)
     if not row.num_rows:
         raise LookupError(f"there is no saved model named '{name}'")
+    name = row["model_name"][0].as_py()
     saved = {column: row[column][0].values for column in row.column_names if column != "model_name"}
     n_nodes = sum(len(pc.list_flatten(saved[kind].field("nodes"))) for kind in ("boosted", "forest"))
     if n_nodes > MAX_NODES:
@@ -78,10 +80,10 @@ def save_model(spark: SparkSession, model: VotingModel, path: str) -> None:
     Table(spark, path).replace(model_row(spark, model))
 
 
-def read_model(spark: SparkSession, path: str) -> VotingModel:
-    """The model that ``save_model`` last wrote to ``path``."""
-    saved = Table(spark, path).read()
-    return load_model(saved, saved.select("model_name").first().model_name)
+def read_model(spark: SparkSession, path: str, name: str | None = None) -> VotingModel:
+    """The model that ``save_model`` last wrote to ``path``, or one from a Parquet table there."""
+    stored = Table(spark, path)
+    return load_model(stored.read() if stored.exists() else spark.read.parquet(path), name)
 
 
 def _read_members(saved: dict[str, pa.Array], n_classes: int) -> dict[str, Member]:

@@ -79,3 +79,9 @@ SELECT point_no, x, CASE WHEN height < 1e-12 THEN 0 ELSE height END AS density,
        density * area AS expected_count
 FROM curve
 """
+
+RETURN_SCATTER_CELLS = f"""
+SELECT label, floor(ret_3m * 20)::BIGINT AS x_cell, floor(ret_6m * 20)::BIGINT AS y_cell,
+       count(*) AS n_rows
+FROM ({TRAINING_ROWS}) GROUP BY ALL
+"""

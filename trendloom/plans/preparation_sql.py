@@ -2,8 +2,11 @@
 
 
 def without_nan(*names: str) -> str:
-    """A select list of these columns with NaN as null."""
-    return ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in names)
+    """A select list of these columns with NaN as null.
+
+    The test is on the text, because DuckDB answers ``isnan`` from Parquet statistics that omit NaN.
+    """
+    return ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in names)
 
 
 CLEAN_PRICES = f"""

@@ -4,8 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Streams cannot infer a schema from files that have not arrived yet.
-STREAM_SCHEMAS = {
+# The tables that can also arrive as streams, whose schema must be known before any file is.
+SCHEMAS = {
     "prices": """
         price_id bigint, symbol string, trade_date date, open_price double, close_price double,
         low_price double, high_price double, volume double""",
@@ -44,5 +44,5 @@ def read_training_inputs(spark: SparkSession, data_dir: str) -> TrainingInputs:
 
 def watch_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """Stream the rows of the Parquet files that arrive anywhere below ``landing``."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     return reader.parquet(landing)
