@@ -20,7 +20,9 @@ REPORT_HEADER = (
     "Ticker Symbol,Period Ending,Total Revenue,Net Income,Total Equity,"
     "Earnings Per Share,Shares Outstanding"
 )
-LISTING_HEADER = "Ticker symbol,Security,GICS Sector,GICS Sub Industry,Headquarters,Date first added"
+LISTING_HEADER = (
+    "Ticker symbol,Security,GICS Sector,GICS Sub Industry,Headquarters,Date first added"
+)
 
 
 def write_market(folder: Path, template: str, tables: dict[str, list[tuple]]) -> str:
@@ -86,9 +88,10 @@ def _prices(rng: random.Random) -> list[tuple]:
         dirt = 0 if symbol in ("JUSTSHORT", "JUSTLONG") else 0.02
         for number, close in closes:
             trade_date = None if rng.random() < dirt / 2 else day(number)
-            bar = (_spoil(1.0, rng, dirt), _spoil(close, rng, dirt), 1.0, 1.0, _spoil(9.0, rng, dirt))
+            opening, closing, volume = (_spoil(value, rng, dirt) for value in (1.0, close, 9.0))
             delay = rng.choice([0] * 30 + [3])
-            rows.append((number + delay + rng.random() * (symbol != "BUSY"), (symbol, trade_date, *bar)))
+            arrival = number + delay + rng.random() * (symbol != "BUSY")
+            rows.append((arrival, (symbol, trade_date, opening, closing, 1.0, 1.0, volume)))
     return [row for _, row in sorted(rows, key=lambda pair: pair[0])]
 
 
@@ -137,26 +140,28 @@ def _quotes(rng: random.Random) -> list[tuple]:
 
 
 def _requests() -> list[tuple]:
-    just_before_midnight = datetime(2024, 1, 10, 23, 59, 59, 999_999, tzinfo=UTC)
+    end_of_day = datetime(2024, 1, 10, 23, 59, 59, 999_999, tzinfo=UTC)
     lists = ["PLAIN", " PLAIN ,TWICE,,PLAIN, ", "GAPPY,PLAIN", "NOPE,PLAIN,nope,NOPE", "\tPLAIN"]
     lists += ["Łódź,BRIEF,FLAT,plain", "FLAT,FLAT", "^NYA", " , ", "", None]
     ranges = [(None, None), (day(300), None), (None, day(330)), (day(330), day(330))]
     ranges += [(day(350), day(300)), (date(1900, 1, 1), date(9999, 1, 1)), (day(0), day(9))]
     rows = [
-        (form, tickers, *span, just_before_midnight)
+        (form, tickers, *span, end_of_day)
         for form in ("basket", "signals")
         for tickers in lists
         for span in ranges
     ]
-    rows += [("index", "IGNORED", *span, just_before_midnight) for span in ranges]
-    rows += [("signals", "GAPPY", day(i), day(i + 30), just_before_midnight) for i in range(260, 360)]
-    return [*rows, ("Basket", "PLAIN,NOPE", None, None, just_before_midnight)]
+    rows += [("index", "IGNORED", *span, end_of_day) for span in ranges]
+    rows += [("signals", "GAPPY", day(i), day(i + 30), end_of_day) for i in range(260, 360)]
+    return [*rows, ("Basket", "PLAIN,NOPE", None, None, end_of_day)]
 
 
 def _csv_lines(rng: random.Random) -> list[tuple]:
     numbers = ["1e3", "+.5", "5.", "-1E-2", "1e999", "1d", "0x10", " 1", "١٢", "Infinity", "NA"]
     numbers += ['"N/A"', '"7"', "1.2.3", "9" * 18, "9" * 19, "9" * 400, "-", "nan"]
-    days = ["2023-02-30", "2023-2-03", "0000-01-01", "2024-02-29", "2024-02-29 ", "null", "20230101"]
+    days = ["2023-02-30", "2023-2-03", "0000-01-01", "2024-02-29", "2024-02-29 ", "null"]
+    days += ["20230101"]
+    symbols = ['"A', 'A"B', '"A"B', '"A""B"', "", '""']
     report = "2022-12-31,1,2,3,4,5"
     files = {
         ("new.csv", "prices"): [
@@ -175,10 +180,13 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
             PRICE_HEADER,
             *(f"{day(500)},PLAIN,1,{number},1,1,1" for number in numbers),
             *(f"{text},PLAIN,1,1,1,1,1" for text in days),
-            *(f"{day(501)},{symbol},1,1,1,1,1" for symbol in ('"A', 'A"B', '"A"B', '"A""B"', "", '""')),
+            *(f"{day(501)},{symbol},1,1,1,1,1" for symbol in symbols),
             *["", PRICE_HEADER, ",,,,,,", ",,,,,,,", f"{day(1)},CUT"],
         ],
-        ("reordered.csv", "prices"): ['"close","a.b",close,symbol,"date"', f"1,x,junk,ODD,{day(1)}"],
+        ("reordered.csv", "prices"): [
+            '"close","a.b",close,symbol,"date"',
+            f"1,x,junk,ODD,{day(1)}",
+        ],
         ("no-close.csv", "prices"): ["date,symbol,Close,n", f"{day(1)},ODD,junk,+12"],
         ("bad-header.csv", "prices"): ['date,"symbol', 'date,"symbol', "a,b"],
         ("blank-header.csv", "prices"): ["", "", "a"],
@@ -187,7 +195,7 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         ("bare.csv", "fundamentals"): [REPORT_HEADER, f"BARE,{report}"],
         ("full.csv", "fundamentals"): [
             f"{REPORT_HEADER},P/E,ROE",
-            *(f"{ticker},{report},{pe},0.1" for ticker, pe in [("NEW", "x"), ("NEW", 9), ("NEW", 1)]),
+            *(f"NEW,{report},{pe},0.1" for pe in ("x", 9, 1)),
             f"HOLED,{report},NA,0.1",
             f"BARE,{report},5,0.3",
         ],

@@ -42,7 +42,9 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return _ordered(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable
+) -> None:
     """Compare rows in any order, allowing doubles the error of a different order of addition."""
     found = tuples(actual)
     wanted = tuples(expected) if isinstance(expected, DataFrame | pa.Table) else _ordered(expected)

@@ -11,7 +11,11 @@ DECEMBER = ["--start", "2023-12-01", "--end", "2024-01-01"]
 
 def test_the_three_forms(spark, awkward_market, tmp_path):
     quotes, models = (f"{awkward_market}/{name}.parquet" for name in ("quotes", "saved_models"))
-    forms = {"index": [quotes], "basket": [quotes, "FLAT, FLAT"], "signals": [quotes, models, "FLAT,?"]}
+    forms = {
+        "index": [quotes],
+        "basket": [quotes, "FLAT, FLAT"],
+        "signals": [quotes, models, "FLAT,?"],
+    }
     for form, arguments in forms.items():
         main(["--save", f"{tmp_path}/{form}", form, *arguments, *DECEMBER])
     index, basket, signals = (spark.read.parquet(f"{tmp_path}/{form}").toPandas() for form in forms)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from trendloom.functions.csv_fields import present_text, split_fields, to_day, to_number
 from trendloom.functions.dates import utc_day
-from trendloom.functions.missing import drop_missing, require_columns
+from trendloom.functions.missing import all_present, nan_to_null, require_columns
 from trendloom.functions.returns import return_label, simple_return
 from trendloom.functions.sums import stable_sum
 
@@ -85,7 +85,7 @@ def test_the_utc_day_ignores_the_session_time_zone(frame, configure):
 
 def test_null_and_nan_drop_a_row_whatever_the_column_is_called(frame):
     rows = frame("`a.b` double, text string", [(None, ""), (math.nan, ""), (0.0, ""), (1.0, None)])
-    assert tuples(drop_missing(rows)) == [(0.0, "")]
+    assert tuples(nan_to_null(rows).where(all_present(rows.columns))) == [(0.0, "")]
 
 
 def test_absent_columns_are_named(frame):

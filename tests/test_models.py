@@ -30,13 +30,17 @@ STUMP = Tree(
     value=np.array([[0, 0, 0], [0.1, 0.2, 0.7], [0.2, 0.4, 0.4]]),
 )
 MODEL = VotingModel(
-    "stump", Scaler(("x",), (10.0,), (2.0,)), LabelCodes(("a", "b", "c")), {"forest": Forest((STUMP,))}
+    name="stump",
+    scaler=Scaler(features=("x",), means=(10.0,), scales=(2.0,)),
+    classes=LabelCodes(("a", "b", "c")),
+    members={"forest": Forest((STUMP,))},
 )
 
 
 def test_a_threshold_belongs_to_the_low_side_and_a_tie_to_the_lowest_code(frame):
     scored = MODEL.score(frame("x double", [(12.0,), (12.5,)]))
-    assert_same_rows(scored.select("x", "predicted", "probability"), [(12.0, "b", 0.4), (12.5, "c", 0.7)])
+    expected = [(12.0, "b", 0.4), (12.5, "c", 0.7)]
+    assert_same_rows(scored.select("x", "predicted", "probability"), expected)
 
 
 def test_input_without_a_feature_is_refused(frame):
@@ -45,7 +49,8 @@ def test_input_without_a_feature_is_refused(frame):
 
 
 def test_only_a_model_of_the_indicators_gives_signals(spark, small_market):
-    requests, quotes = (read_table(spark, small_market, name) for name in ("form_requests", "quotes"))
+    requests = read_table(spark, small_market, "form_requests")
+    quotes = read_table(spark, small_market, "quotes")
     with pytest.raises(ValueError, match="signals are made from"):
         requested_signals(requests, quotes, read_saved_model(spark, small_market, TREND_MODEL))
 

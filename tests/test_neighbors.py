@@ -16,7 +16,7 @@ FEATURES = ["x", "y", "z"]
 
 
 def points_by_label(**groups: np.ndarray) -> pd.DataFrame:
-    parts = [pd.DataFrame(points, columns=FEATURES).assign(label=name) for name, points in groups.items()]
+    parts = [pd.DataFrame(at, columns=FEATURES).assign(label=name) for name, at in groups.items()]
     return pd.concat(parts, ignore_index=True).reset_index(names="id")
 
 

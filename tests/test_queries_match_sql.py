@@ -11,7 +11,9 @@ from trendloom.plans.catalog import Query, named_queries
 
 def sql_of(query: Query) -> str | None:
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if not find_spec(module):
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
 
 
 every_query = pytest.mark.parametrize(

@@ -46,7 +46,7 @@ def test_positions_are_a_permutation_of_each_group(rows):
 
 
 def test_folds_are_even_within_each_label(rows):
-    sizes = Counter((label, fold) for _, label, fold in tuples(stratified_folds(rows, ["id"], "label", 5)))
+    sizes = Counter(tuples(stratified_folds(rows, ["id"], "label", 5).drop("id")))
     assert sizes.total() == 5_001
     for label in ("rare", "some", "most"):
         of_label = [sizes[label, fold] for fold in range(1, 6)]

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, tuples
 from trendloom.functions.returns import last_known
 from trendloom.operators.picks import first_per_key, last_per_key
-from trendloom.operators.skew import PIECE, SPLIT_ROWS, salted_join, split_at_random, split_in_order
+from trendloom.operators.skew import (
+    PIECE,
+    SPLIT_ROWS,
+    key_sizes,
+    salted_join,
+    split_at_random,
+    split_in_order,
+)
 from trendloom.operators.windows import look_back
 
 SCHEMA = "key string, day int, id bigint, x double"
@@ -50,8 +57,9 @@ def test_small_keys_are_not_split(frame):
 
 def test_a_key_is_split_if_a_later_join_makes_it_heavy(frame, configure):
     configure({SPLIT_ROWS: "5000"})
-    copies = frame("key string, n_copies bigint", [("warm", 100), ("hot", 1)])
-    split = split_in_order(frame(SCHEMA, skewed_rows(4)), ["key"], ORDER, copies)
+    rows = frame(SCHEMA, skewed_rows(4))
+    fan_out = frame("key string, fan_out bigint", [("warm", 100), ("hot", 1)])
+    split = split_in_order(rows, ["key"], ORDER, key_sizes(rows, ["key"]).join(fan_out, "key"))
     assert [key for key, _ in tuples(split.heavy)] == ["warm"]
 
 

@@ -49,7 +49,8 @@ def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     # The last three lines are corrupted on purpose.
-    lines = [PRICE_HEADER, *price_lines("A", [1.0]), "", PRICE_HEADER, "cut,off", "soon,A,1,1,1,1,1"]
+    lines = [PRICE_HEADER, *price_lines("A", [1.0]), ""]
+    lines += [PRICE_HEADER, "cut,off", "soon,A,1,1,1,1,1"]
     (landing / "z.csv").write_text("\n".join(lines))
     deliveries = Deliveries(spark, f"{tmp_path}/table", "prices").load_files(str(landing))
     (landing / "later.csv").write_text(f"close,symbol,date\n2,A,{day(0)}")
@@ -99,13 +100,14 @@ def test_a_refresh_stopped_between_its_tables_can_be_run_again(
 ):
     early, late = two_loads
     model = read_saved_model(spark, awkward_market, SIGNAL_MODEL)
-    store, signals = QuoteStore(spark, f"{tmp_path}/quotes"), SignalTable(spark, f"{tmp_path}/signals")
+    store = QuoteStore(spark, f"{tmp_path}/quotes")
+    signals = SignalTable(spark, f"{tmp_path}/signals")
     store.start(early)
     signals.rebuild(store.table.read(), model)
     with stop_before_writing("signals"), pytest.raises(InterruptedError):
         signals.refresh(store, late, model)
 
     changes = signals.refresh(store, late, model)
-    assert tuples(changes.select("change_kind").distinct()) == [("delete",), ("insert",), ("update",)]
+    assert {change.change_kind for change in changes.collect()} == {"delete", "insert", "update"}
     assert_same_rows(signals.table.read(), daily_signals(current_quotes(early.union(late)), model))
     assert signals.refresh(store, late, model).isEmpty()

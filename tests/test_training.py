@@ -78,12 +78,14 @@ def test_the_whole_training_job(spark, small_market, expected, tmp_path, log):
 
     output = current_version(spark, str(tmp_path)).path
     test = rows[rows.subset == "test"]
-    written = read_csv_folder(f"{output}/evaluation/confusion_matrix").set_index(["label", "predicted"])
-    assert dict(written.n_rows[written.n_rows > 0]) == dict(test.groupby(["label", "predicted"]).size())
+    confusion = read_csv_folder(f"{output}/evaluation/confusion_matrix")
+    counts = confusion.set_index(["label", "predicted"]).n_rows
+    assert dict(counts[counts > 0]) == dict(test.groupby(["label", "predicted"]).size())
     accuracy = read_csv_folder(f"{output}/evaluation/accuracy").accuracy.item()
     assert accuracy == pytest.approx(held_out_accuracy(rows))
     for name in ("X_test", "y_test"):
-        assert read_csv_folder(f"{output}/{name}").set_index(IDS).index.sort_values().equals(test.index)
+        written = read_csv_folder(f"{output}/{name}").set_index(IDS).sort_index()
+        assert written.index.equals(test.index)
     for chart in ("scatter", "box", "histogram"):
         assert read_csv_folder(f"{output}/charts/{chart}").n_rows.sum() == len(rows)
     assert len(read_csv_folder(f"{output}/charts/density")) == 200
@@ -126,7 +128,7 @@ def test_a_table_without_a_required_column_is_refused(spark, small_market):
         training_rows(inputs._replace(securities=inputs.securities.drop("gics_sector")))
 
 
-def test_split_files_hold_every_row_once_even_after_a_rerun(spark, small_market, expected, tmp_path):
+def test_split_files_hold_every_row_once_after_a_rerun(spark, small_market, expected, tmp_path):
     first, second = (
         by_id(preparation.export_train_test_files(spark, small_market, str(tmp_path))) for _ in "12"
     )
@@ -152,7 +154,7 @@ def test_the_random_forest(spark, small_market, expected):
 
 
 def test_the_logistic_coefficients_zero_the_gradient(spark, small_market, expected):
-    fitted = training.fit_logistic_regression(spark, small_market).toPandas().sort_values("label_id")
+    fitted = training.fit_logistic_regression(spark, small_market).orderBy("label_id").toPandas()
     assert fitted.n_rows.tolist() == expected.groupby("label").size().tolist()
     x, weights = expected[SCALED[:3]].to_numpy(), fitted[["w_3m", "w_6m", "w_12m"]].to_numpy()
     odds = np.exp(fitted.intercept.to_numpy() + x @ weights.T)
@@ -180,7 +182,8 @@ def test_cross_validation_scores_each_row_once(spark, small_market, expected, lo
 
 def test_the_forecast_learns_nothing_from_after_the_cut(spark, small_market, log):
     rows = by_id(training.forecast_holdout_model(spark, small_market))
-    pairs = run_sql(exploration_sql.LATER_LABELS, small_market).to_pandas().set_index(IDS).sort_index()
+    pairs = run_sql(exploration_sql.LATER_LABELS, small_market).to_pandas()
+    pairs = pairs.set_index(IDS).sort_index()
     cut = date(2023, 7, 1)
     assert rows.target.equals(pairs.later_label)
     assert (rows.subset == "train").equals(pairs.later_date < cut)
@@ -206,7 +209,8 @@ def test_the_trained_signal_model_answers_requests(spark, small_market, tmp_path
     assert len(test) == math.ceil(len(rows) / 5)
     assert mean_recall(test.label, test.predicted) > 1 / rows.label.nunique()
 
-    requests, quotes = (read_table(spark, small_market, name) for name in ("form_requests", "quotes"))
+    requests = read_table(spark, small_market, "form_requests")
+    quotes = read_table(spark, small_market, "quotes")
     signals = requested_signals(requests, quotes, read_model(spark, str(tmp_path))).toPandas()
     both = signals.merge(rows, on=["ticker", "quote_date"])
     assert len(both) > 0 and both.signal.equals(both.predicted)
@@ -216,10 +220,12 @@ def test_the_trained_signal_model_answers_requests(spark, small_market, tmp_path
     ("query", "n_features", "least_share"),
     [(preparation.same_class_neighbors, 3, 1.0), (preparation.approx_same_class_neighbors, 5, 0.9)],
 )
-def test_neighbors_of_the_training_rows(spark, small_market, expected, query, n_features, least_share):
+def test_neighbors_of_the_training_rows(
+    spark, small_market, expected, query, n_features, least_share
+):
     found = query(spark, small_market).toPandas()
-    row = expected.index.get_indexer(pd.MultiIndex.from_frame(found[IDS]))
-    other = expected.index.get_indexer(pd.MultiIndex.from_frame(found.filter(regex="neighbor_.*_id")))
+    row = expected.index.get_indexer(found.set_index(IDS).index)
+    other = expected.index.get_indexer(found.set_index([f"neighbor_{name}" for name in IDS]).index)
     x, label = expected[SCALED[:n_features]].to_numpy(), expected.label_id.to_numpy()
     distances = np.linalg.norm(x[:, None] - x, axis=2)
     distances[(label[:, None] != label) | np.eye(len(x), dtype=bool)] = np.inf

@@ -29,6 +29,6 @@ def month_name(day: str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def in_range(day: str, start: Column, end: Column) -> Column:
+def in_range(day: Column, start: Column | date, end: Column | date) -> Column:
     """True from ``start``, included, to ``end``, excluded."""
-    return (F.col(day) >= start) & (F.col(day) < end)
+    return (day >= start) & (day < end)

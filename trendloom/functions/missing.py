@@ -29,11 +29,6 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(and_, (column(name).isNotNull() for name in names), F.lit(True))
 
 
-def drop_missing(rows: DataFrame) -> DataFrame:
-    """Keep the rows that have neither null nor NaN in any column."""
-    return nan_to_null(rows).where(all_present(rows.columns))
-
-
 def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
     """Fail early, and by name, if the input that plays ``role`` lacks a column."""
     present = set(rows.columns)

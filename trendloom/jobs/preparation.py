@@ -1,6 +1,7 @@
 """From the raw inputs to the stored, standardised and coded training table and its split files."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -8,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendloom.functions.missing import all_present
 from trendloom.jobs.ingest import Deliveries
 from trendloom.market.companies import RATIOS, ratios_in
 from trendloom.market.training_rows import RETURNS, ROW_ID, feature_names, training_rows
@@ -16,6 +16,8 @@ from trendloom.ml.ensemble import Task
 from trendloom.ml.labels import LabelCodes
 from trendloom.ml.saved_models import TREND_MODEL
 from trendloom.ml.scaler import Scaler, feature_statistics
+from trendloom.operators.frames import union_all
+from trendloom.operators.sampling import SUBSETS, subset_of
 from trendloom.session import run_together
 from trendloom.sources.csv_files import read_csv, write_csv
 from trendloom.sources.deliveries import as_input_table
@@ -25,8 +27,6 @@ from trendloom.sources.tables import TrainingInputs
 
 log = logging.getLogger(__name__)
 
-_SUBSETS = ("train", "test")
-
 
 @dataclass(frozen=True)
 class TrainingTable:
@@ -58,16 +58,15 @@ class TrainingTable:
         return self.scaler.transform(self.rows)
 
     def coded(self, rows: DataFrame) -> DataFrame:
-        """Add ``label_id``. The column's metadata lists the label names for later decoding."""
-        names = {"label_names": list(self.classes.names)}
-        return rows.select("*", self.classes.encode().alias("label_id", metadata=names))
+        """Add ``label_id``."""
+        return rows.withColumn("label_id", self.classes.encode())
 
     def usable_features(self) -> list[str]:
         """The returns, and the ratios that no row lacks."""
-        complete = (name for name in ratios_in(self.rows) if self.rows.where(~all_present([name])).isEmpty())
-        return [*RETURNS, *complete]
+        lacked = [name for name in ratios_in(self.rows) if self.rows.where(F.isnull(name)).take(1)]
+        return [name for name in feature_names(self.rows) if name not in lacked]
 
-    def task(self, features: tuple[str, ...] | list[str] = RETURNS) -> Task:
+    def task(self, features: Sequence[str] = RETURNS) -> Task:
         """The task of learning the label from these features."""
         return Task(TREND_MODEL, ROW_ID, self.scaler.only(features), self.classes)
 
@@ -96,13 +95,13 @@ def training_table_from_lines(lines: DataFrame, output: str) -> DataFrame:
 def write_split_files(split: DataFrame, features: list[str], version: Version) -> None:
     """Write X_train, X_test, y_train and y_test as CSV. Rows carry their ids, having no order."""
     sizes = dict(split.groupBy("subset").count().collect())
-    log.info("train rows: %d, test rows: %d", *(sizes.get(subset, 0) for subset in _SUBSETS))
+    log.info("train rows: %d, test rows: %d", *(sizes.get(subset, 0) for subset in SUBSETS))
     contents = {"X": [*ROW_ID, *features], "y": [*ROW_ID, "label_id"]}
     writes = []
     for side, columns in contents.items():
         version.notes[f"{side}_schema"] = split.select(*columns).schema.jsonValue()
-        for subset in _SUBSETS:
-            rows = split.where(F.col("subset") == subset).select(*columns)
+        for subset in SUBSETS:
+            rows = subset_of(split, subset).select(*columns)
             writes.append(partial(write_csv, rows, f"{version.path}/{side}_{subset}"))
     run_together(split.sparkSession, writes)
 
@@ -113,12 +112,10 @@ def read_split_files(spark: SparkSession, output: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no split files have been written to {output}")
 
-    def side(name: str) -> DataFrame:
-        schema = StructType.fromJson(version.notes[f"{name}_schema"])
-        train, test = (
-            read_csv(spark, f"{version.path}/{name}_{subset}", schema).withColumn("subset", F.lit(subset))
-            for subset in _SUBSETS
-        )
-        return train.unionByName(test)
+    def read(side: str, subset: str) -> DataFrame:
+        schema = StructType.fromJson(version.notes[f"{side}_schema"])
+        rows = read_csv(spark, f"{version.path}/{side}_{subset}", schema)
+        return rows.withColumn("subset", F.lit(subset))
 
-    return side("X").join(side("y"), [*ROW_ID, "subset"])
+    features, labels = (union_all(read(side, subset) for subset in SUBSETS) for side in "Xy")
+    return features.join(labels, [*ROW_ID, "subset"])

@@ -47,8 +47,9 @@ class DailyPrices:
 
 
 class StoredReturns:
-    """A stored table of trailing returns that only ever grows. Its ``price_id`` is a row's id in
-    the history or in the deliveries, whichever it came from.
+    """A stored table of trailing returns that only ever grows.
+
+    ``price_id`` is a row's id in the history or in the deliveries, whichever it came from.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -86,8 +87,8 @@ class StoredReturns:
 
 
 def _candidates(prices: DataFrame, outcome: str) -> DataFrame:
-    source_id = F.col("price_id").alias("source_id")
-    return nan_to_null(prices).select(*DAY_KEY, *PRICE_BAR, source_id, F.lit(outcome).alias("outcome"))
+    origin = (F.col("price_id").alias("source_id"), F.lit(outcome).alias("outcome"))
+    return nan_to_null(prices).select(*DAY_KEY, *PRICE_BAR, *origin)
 
 
 def _one_per_day(rows: DataFrame) -> DataFrame:

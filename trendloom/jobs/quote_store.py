@@ -51,7 +51,8 @@ class QuoteStore:
             .otherwise("confirmed")
         )
         load = mentioned.join(before, list(QUOTE_KEY), "left")
-        return after.join(load, list(QUOTE_KEY), "left").select(*after.columns, outcome.alias("outcome"))
+        compared = after.join(load, list(QUOTE_KEY), "left")
+        return compared.select(*after.columns, outcome.alias("outcome"))
 
     def of_tickers(self, rows: DataFrame) -> DataFrame:
         """The whole stored history of the tickers that occur in ``rows``."""

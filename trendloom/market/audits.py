@@ -106,7 +106,7 @@ def history_faults(prices: DataFrame) -> DataFrame:
 
 
 def report_timing(prices: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Per symbol, the price rows for which its one used report lies ahead, is outdated or current."""
+    """Per symbol, the price rows for which its used report lies ahead, is outdated or current."""
     periods = (
         reports(fundamentals)
         .groupBy("ticker", "period_ending")

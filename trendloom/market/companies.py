@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendloom.functions.missing import all_present, nan_to_null, require_columns
 from trendloom.market.prices import dated_prices
 from trendloom.operators.picks import first_per_key
-from trendloom.operators.skew import split_at_random
+from trendloom.operators.skew import key_sizes, split_at_random
 from trendloom.sources.tables import TrainingInputs
 
 # Valuation ratios, which are features where the reports have them.
@@ -50,14 +50,21 @@ def listings(securities: DataFrame) -> DataFrame:
     return _by_ticker(securities).select("ticker", "security_id", sector)
 
 
+def joined_sizes(prices: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per listed ticker, its price rows and the ``fan_out`` that its listings give each of them."""
+    times_listed = listed.groupBy("ticker").agg(F.count("*").alias("fan_out"))
+    return key_sizes(prices, ["ticker"]).join(times_listed, "ticker")
+
+
 def with_company_data(inputs: TrainingInputs) -> DataFrame:
     """Each dated price row with its ticker's first report, once per listing of the ticker."""
     ratios = ratios_in(inputs.fundamentals)
     closes = dated_prices(inputs.prices).select("price_id", "ticker", "trade_date", "close_price")
+    listed = listings(inputs.securities)
     joined = (
-        split_at_random(closes, ["ticker"], ["price_id"])
+        split_at_random(closes, ["ticker"], ["price_id"], joined_sizes(closes, listed))
         .join(first_reports(inputs.fundamentals).select("ticker", "fundamental_id", *ratios))
-        .join(listings(inputs.securities))
+        .join(listed)
     )
     ids = ["price_id", "security_id", "fundamental_id"]
     return joined.rows.select(*ids, "ticker", "trade_date", "close_price", *ratios, "sector")

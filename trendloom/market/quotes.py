@@ -5,7 +5,7 @@ row per day, so from there on a ticker's series is bounded by the calendar and f
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def current_quotes(downloads: DataFrame, values: Sequence[str] = BAR) -> DataFra
 
 def quotes_before(downloads: DataFrame, as_of: date, days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Current quotes of the ``days`` before ``as_of``. The date filter reaches the scan."""
-    recent = downloads.where(in_range("quote_date", F.date_sub(F.lit(as_of), days), F.lit(as_of)))
+    recent = downloads.where(in_range(F.col("quote_date"), as_of - timedelta(days), as_of))
     return current_quotes(recent).select(*QUOTE_KEY, *BAR)
 
 

@@ -6,6 +6,7 @@ hold up another.
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,10 @@ FORMS = ("index", "basket", "signals")
 _REQUEST_COLUMNS = ("request_id", "form_kind", "tickers", "start_date", "end_date", "submitted_at")
 # About how many quotes one entry meets, which makes its work comparable to a row count.
 _DAYS_PER_ENTRY = 250
-# Up to this many requested tickers are pushed into the quote scan by name.
+# Up to the first number of requested tickers are pushed into the scan by name, and up to the second
+# they are broadcast to it.
 _MAX_PUSHED_TICKERS = 100
+_MAX_BROADCAST_TICKERS = 100_000
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -59,29 +62,31 @@ def requested_quotes(
 ) -> DataFrame:
     """Current quotes that cover the entries.
 
-    When few tickers are asked for, their names and dates become filters on the scan, so that a
-    small request does not read the whole market. Otherwise the later join does the selecting.
+    Unless very many tickers are asked for, their names and dates filter the scan, so that a small
+    set of requests does not pay for the whole market. Otherwise the later join does the selecting.
     """
-    wanted = entries.groupBy("ticker").agg(F.min("range_start"), F.max("range_end"))
-    few = wanted.limit(_MAX_PUSHED_TICKERS + 1).collect()
-    if not few:
-        downloads = downloads.where(F.lit(False))
-    elif len(few) <= _MAX_PUSHED_TICKERS:
-        tickers, starts, ends = zip(*few, strict=True)
-        days = in_range("quote_date", F.lit(min(starts)), F.lit(max(ends)))
-        downloads = downloads.where(F.col("ticker").isin(*tickers) & days)
-    return current_quotes(downloads, values)
+    spans = entries.groupBy("ticker").agg(
+        F.min("range_start").alias("start"), F.max("range_end").alias("end")
+    )
+    wanted = spans.limit(_MAX_BROADCAST_TICKERS + 1).toArrow()
+    if wanted.num_rows > _MAX_BROADCAST_TICKERS:
+        return current_quotes(downloads, values)
 
+    start, end = pc.min(wanted["start"]).as_py(), pc.max(wanted["end"]).as_py()
+    needed = downloads.where(in_range(F.col("quote_date"), start, end))
+    if wanted.num_rows <= _MAX_PUSHED_TICKERS:
+        needed = needed.where(F.col("ticker").isin(wanted["ticker"].to_pylist()))
+    else:
+        tickers = entries.sparkSession.createDataFrame(wanted.select(["ticker"]))
+        needed = needed.join(F.broadcast(tickers), "ticker", "left_semi")
+    return current_quotes(needed, values)
 
-def join_by_ticker(entries: DataFrame, per_ticker: DataFrame, how: str = "inner") -> DataFrame:
-    """Join entries to daily rows or series of their ticker, splitting popular tickers.
 
-    The entries are few bytes that turn into many rows. Were they broadcast, the task that holds a
-    popular ticker's quotes would produce all of its answers, so a shuffled join is asked for.
-    """
-    work = key_sizes(entries, ["ticker"], weight=_DAYS_PER_ENTRY)
-    split = split_at_random(entries, ["ticker"], ["request_id", "entry_no"], sizes=work)
-    return split.spread().join(per_ticker.hint("merge"), how).merged()
+def join_by_ticker(entries: DataFrame, per_ticker: DataFrame, how: str = "inner") -> DataFrame:
+    """Join entries to the daily rows or the series of their ticker, splitting popular tickers."""
+    work = key_sizes(entries, ["ticker"]).withColumn("fan_out", F.lit(_DAYS_PER_ENTRY))
+    split = split_at_random(entries, ["ticker"], ["request_id", "entry_no"], work)
+    return split.expand(per_ticker, how).merged()
 
 
 def entry_quotes(entries: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def entry_quotes(entries: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def is_requested(day: Column) -> Column:
     """True for a day in the request's range."""
-    return (day >= F.col("range_start")) & (day < F.col("range_end"))
+    return in_range(day, F.col("range_start"), F.col("range_end"))
 
 
 def entries_touched_by(entries: DataFrame, downloads: DataFrame) -> DataFrame:

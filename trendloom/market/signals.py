@@ -128,10 +128,10 @@ def scaled_indicators(quotes: DataFrame, scaler: Scaler) -> DataFrame:
 
 def monthly_drift(quotes: DataFrame, scaler: Scaler) -> DataFrame:
     """Per month and indicator, how far the scaled values are from mean 0 and deviation 1."""
-    values = [F.col(scaled).alias(name) for name, scaled in zip(scaler.features, scaler.scaled_names)]
     return (
         scaled_indicators(quotes, scaler)
-        .select(month_start("quote_date"), *values)
+        .select(month_start("quote_date"), *scaler.scaled_names)
+        .toDF("month_start", *scaler.features)
         .unpivot("month_start", list(scaler.features), "feature", "z")
         .groupBy("month_start", "feature")
         .agg(

@@ -15,7 +15,9 @@ def labels_by_sector(rows: DataFrame) -> DataFrame:
         F.count_distinct("ticker").alias("n_tickers"),
         F.avg("ret_3m").alias("mean_ret_3m"),
     )
-    return counts.select("sector", "label", "n_rows", "n_tickers", _share_of("sector"), "mean_ret_3m")
+    return counts.select(
+        "sector", "label", "n_rows", "n_tickers", _share_of("sector"), "mean_ret_3m"
+    )
 
 
 def label_transitions(rows: DataFrame) -> DataFrame:
@@ -27,10 +29,12 @@ def label_transitions(rows: DataFrame) -> DataFrame:
 
 def monthly_leaders(rows: DataFrame, count: int = 5) -> DataFrame:
     """The tickers with the greatest three-month return at each month's end, per sector."""
-    monthly = rows.select("sector", month_start("trade_date"), "ticker", *ROW_ORDER, "ret_3m", "label")
-    closing = last_per_key(monthly, ["sector", "month_start", "ticker"], ROW_ORDER)
-    leaders = top_per_key(closing, ["sector", "month_start"], [F.desc("ret_3m"), "ticker"], count)
-    return leaders.select("sector", "month_start", "place", "ticker", "trade_date", "ret_3m", "label")
+    board = ["sector", "month_start"]
+    monthly = rows.select("*", month_start("trade_date"))
+    monthly = monthly.select(*board, "ticker", *ROW_ORDER, "ret_3m", "label")
+    closing = last_per_key(monthly, [*board, "ticker"], ROW_ORDER)
+    leaders = top_per_key(closing, board, [F.desc("ret_3m"), "ticker"], count)
+    return leaders.select(*board, "place", "ticker", "trade_date", "ret_3m", "label")
 
 
 def _share_of(group: str) -> Column:

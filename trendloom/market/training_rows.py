@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.missing import all_present
 from trendloom.functions.returns import HORIZONS, return_label
-from trendloom.market.companies import first_reports, listings, ratios_in, report_is_complete
+from trendloom.market.companies import (
+    first_reports,
+    joined_sizes,
+    listings,
+    ratios_in,
+    report_is_complete,
+)
 from trendloom.market.prices import PRICE_ORDER, add_trailing_returns, dated_prices
 from trendloom.operators.skew import split_in_order
 from trendloom.operators.windows import look_back
@@ -39,8 +45,7 @@ def training_rows(inputs: TrainingInputs) -> DataFrame:
     prices = dated_prices(inputs.prices)
     bar_is_complete = all_present(prices.columns).alias("bar_is_complete")
     closes = prices.select("ticker", *PRICE_ORDER, "close_price", bar_is_complete)
-    times_listed = listed.groupBy("ticker").agg(F.count("*").alias("n_copies"))
-    series = split_in_order(closes, ["ticker"], PRICE_ORDER, copies=times_listed)
+    series = split_in_order(closes, ["ticker"], PRICE_ORDER, joined_sizes(closes, listed))
 
     return (
         add_trailing_returns(series.join(usable).join(listed), ROW_ORDER)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,8 @@ from trendloom.ml.scaler import Scaler
 from trendloom.operators.oversampling import balance_classes
 from trendloom.session import run_together
 
+MemberSettings = BoostingSettings | ForestSettings | LogisticSettings
+
 
 @dataclass(frozen=True)
 class EnsembleSettings:
@@ -56,22 +59,24 @@ class Task:
 
 
 def fit_members(
-    examples: Examples,
-    settings: EnsembleSettings = EnsembleSettings(),
-    names: Sequence[str] = MEMBERS,
-) -> dict[str, Member]:
-    """Fit the named members side by side."""
-    fits = {
-        "boosted": lambda: fit_boosting(examples, settings.boosting, settings.seed),
-        "forest": lambda: fit_forest(examples, settings.forest, settings.seed),
-        "logistic": lambda: fit_logistic(examples, settings.logistic),
-    }
-    fitted = run_together(examples.rows.sparkSession, [fits[name] for name in names])
-    return dict(zip(names, fitted, strict=True))
+    examples: Examples, members: Sequence[MemberSettings], seed: int = SEED
+) -> list[Member]:
+    """Fit one member for each of the settings, side by side."""
+
+    def fit(settings: MemberSettings) -> Member:
+        if isinstance(settings, BoostingSettings):
+            return fit_boosting(examples, settings, seed)
+        if isinstance(settings, ForestSettings):
+            return fit_forest(examples, settings, seed)
+        return fit_logistic(examples, settings)
+
+    return run_together(examples.rows.sparkSession, [partial(fit, member) for member in members])
 
 
 def fit_ensemble(
     task: Task, rows: DataFrame, settings: EnsembleSettings = EnsembleSettings()
 ) -> VotingModel:
     """Balance the classes of ``rows`` and fit the soft-voting ensemble to them."""
-    return task.model(fit_members(task.balanced_examples(rows, settings.seed), settings))
+    examples = task.balanced_examples(rows, settings.seed)
+    trio = [settings.boosting, settings.forest, settings.logistic]
+    return task.model(dict(zip(MEMBERS, fit_members(examples, trio, settings.seed), strict=True)))

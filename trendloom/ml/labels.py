@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.operators.frames import literal_frame
 from trendloom.operators.oversampling import class_sizes
 
 
@@ -19,6 +20,11 @@ class LabelCodes:
         """Code the labels that occur in alphabetical order."""
         return cls(tuple(class_sizes(rows, label)))
 
+    @classmethod
+    def from_table(cls, codes: DataFrame) -> "LabelCodes":
+        """Use a stored ``as_table``."""
+        return cls(tuple(row.label for row in codes.orderBy("label_id").collect()))
+
     def __len__(self) -> int:
         return len(self.names)
 
@@ -34,3 +40,7 @@ class LabelCodes:
     def as_array(self) -> Column:
         """The names as a constant array."""
         return F.array(*map(F.lit, self.names)).cast("array<string>")
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row of ``label_id`` and ``label`` per class."""
+        return literal_frame(spark, enumerate(self.names), "label_id int, label string")

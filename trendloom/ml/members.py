@@ -3,11 +3,15 @@
 Hundreds of deep trees are too large for generated SQL code, so tasks walk them on Arrow batches.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
+_MAX_REMEMBERED_CELLS = 2**20
+
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Turn each row of scores into probabilities."""
@@ -15,12 +19,12 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Tree:
     """A decision tree with one array element per node; node 0 is the root.
 
-    A row moves to ``low_child`` if its ``feature`` is at most ``threshold``, else to ``high_child``.
-    A leaf has feature -1 and its output in ``value``.
+    A row moves to ``low_child`` if its ``feature`` is at most ``threshold``, and otherwise to
+    ``high_child``. A leaf has feature -1 and its output in ``value``.
     """
 
     feature: np.ndarray
@@ -31,30 +35,28 @@ class Tree:
 
     def outputs(self, rows: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches. All rows descend one level at a time."""
-        is_leaf = self.feature < 0
-        children = np.column_stack([self.high_child, self.low_child]).astype(np.intp)
-        children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-        feature = np.maximum(self.feature, 0).astype(np.intp)
-
-        row_start = np.arange(len(rows)) * rows.shape[1]
+        row_start = np.arange(0, rows.size, rows.shape[1])
         node = np.zeros(len(rows), np.intp)
-        for _ in self._inner_levels():
-            goes_low = rows.take(row_start + feature.take(node)) <= self.threshold.take(node)
-            node = children.take(2 * node + goes_low)
+        for _ in range(self.depth):
+            goes_low = rows.take(row_start + self.feature.take(node)) <= self.threshold.take(node)
+            node = self._next_node.take(2 * node + goes_low)
         return self.value.take(node, axis=0)
 
-    @property
+    @cached_property
     def depth(self) -> int:
-        return sum(1 for _ in self._inner_levels())
+        depth, nodes = 0, np.zeros(1, np.intp)
+        while len(inner := nodes[self.feature[nodes] >= 0]):
+            depth, nodes = depth + 1, np.unique(self._next_node[inner])
+        return depth
 
-    def _inner_levels(self) -> Iterator[np.ndarray]:
-        nodes = np.zeros(1, np.intp)
-        while len(nodes := nodes[self.feature[nodes] >= 0]):
-            yield nodes
-            nodes = np.union1d(self.low_child[nodes], self.high_child[nodes])
+    @cached_property
+    def _next_node(self) -> np.ndarray:
+        """The high and the low child of each node. A leaf leads to itself either way."""
+        children = np.column_stack([self.high_child, self.low_child])
+        return np.where(self.feature[:, None] < 0, np.arange(len(children))[:, None], children)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class BoostedTrees:
     """Trees whose leaves add a margin to one class each."""
 
@@ -74,12 +76,16 @@ class BoostedTrees:
         return replace(self, trees=self.trees[:end], class_codes=self.class_codes[:end])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Forest:
     """Trees whose leaves hold class shares."""
 
     trees: tuple[Tree, ...]
 
+    @property
+    def n_classes(self) -> int:
+        return self.trees[0].value.shape[1]
+
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         return sum(tree.outputs(rows) for tree in self.trees) / len(self.trees)
 
@@ -88,7 +94,7 @@ class Forest:
         return Forest(self.trees[:n_trees])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Logistic:
     """One intercept and one row of weights per class."""
 
@@ -100,3 +106,32 @@ class Logistic:
 
 
 Member = BoostedTrees | Forest | Logistic
+
+
+def scorer(member: Member, n_features: int) -> Callable[[np.ndarray], np.ndarray]:
+    """``member.probabilities`` for a task that will see many batches.
+
+    Rows that lie between the same thresholds of all trees get the same answer. Trees fitted on
+    binned features have few such cells, so each is worked out once and then looked up.
+    """
+    if isinstance(member, Logistic):
+        return member.probabilities
+    feature = np.concatenate([tree.feature for tree in member.trees])
+    threshold = np.concatenate([tree.threshold for tree in member.trees])
+    edges = [np.unique(threshold[feature == place]) for place in range(n_features)]
+    grid = [len(of_feature) + 1 for of_feature in edges]
+    if math.prod(grid) > _MAX_REMEMBERED_CELLS:
+        return member.probabilities
+    is_known = np.zeros(math.prod(grid), bool)
+    answers = np.empty((len(is_known), member.n_classes))
+
+    def look_up(rows: np.ndarray) -> np.ndarray:
+        cell = np.ravel_multi_index(tuple(map(np.searchsorted, edges, rows.T)), grid)
+        unknown = np.flatnonzero(~is_known[cell])
+        new_cells, first = np.unique(cell[unknown], return_index=True)
+        if len(new_cells):
+            answers[new_cells] = member.probabilities(rows[unknown[first]])
+            is_known[new_cells] = True
+        return answers[cell]
+
+    return look_up

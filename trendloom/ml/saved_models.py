@@ -1,12 +1,11 @@
 """Saving and loading models as rows of a Parquet table.
 
-One row holds a whole model as plain nested columns, so a model can be inspected with SQL and loading
-one runs no stored code. Models trained here and models made elsewhere share the format.
+One row holds a whole model as plain nested columns, so it can be inspected with SQL, and loading it
+runs no stored code. Models trained here and models made elsewhere share the format.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +43,9 @@ def load_model(saved_models: DataFrame, name: str | None = None) -> VotingModel:
         raise LookupError(f"there is no saved model named '{name}'")
     name = row["model_name"][0].as_py()
     saved = {column: row[column][0].values for column in row.column_names if column != "model_name"}
-    n_nodes = sum(len(pc.list_flatten(saved[kind].field("nodes"))) for kind in ("boosted", "forest"))
-    if n_nodes > MAX_NODES:
-        raise ValueError(f"model '{name}' has {n_nodes} tree nodes; at most {MAX_NODES} can be scored")
+    trees = (saved[member].field("nodes") for member in ("boosted", "forest"))
+    if sum(len(nodes.flatten()) for nodes in trees) > MAX_NODES:
+        raise ValueError(f"model '{name}' has more than {MAX_NODES} tree nodes")
 
     def listed(column: str) -> tuple:
         return tuple(saved[column].to_pylist())

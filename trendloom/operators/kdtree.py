@@ -62,7 +62,8 @@ class KdTree:
         node, row = np.ones(len(points), np.intp), np.arange(len(points))
         for _ in range(self.depth):
             along, cut = points[row, self.axis[node]], self.cut[node]
-            node = 2 * node + np.where(along == cut, tiebreak > self.cut_tiebreak[node], along > cut)
+            goes_high = np.where(along == cut, tiebreak > self.cut_tiebreak[node], along > cut)
+            node = 2 * node + goes_high
         return node - self.n_leaves
 
     def reach(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +85,8 @@ def nearest(
     They are ordered by query, then distance. With ``slack``, a box is skipped unless it could hold
     a point that is nearer by a factor of 1 + ``slack``.
     """
+    if not len(points) or not len(queries):
+        return np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
     by_value = np.lexsort(points.T)
     is_new = np.any(np.diff(points[by_value], axis=0, prepend=np.nan) != 0, axis=1)
     # More than k copies of one point can never all be needed.

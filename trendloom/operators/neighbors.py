@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
@@ -35,23 +35,59 @@ _CELLS_PER_TASK = 3
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """The tree of each sampled group. A group too small to be sampled is a single cell."""
+class _Search:
+    """What tasks need: the tree of cells of each group. A group without a tree is a single cell."""
 
     trees: dict[object, KdTree]
+    n_features: int
+    k: int
+    slack: float
 
-    def locate(self, groups: pa.Array, points: np.ndarray, tiebreak: np.ndarray) -> np.ndarray:
+    def cell_of(self, group: pa.Array, point: pa.Array, tiebreak: pa.Array) -> pa.Array:
+        points, tiebreaks = to_matrix(point, self.n_features), tiebreak.to_numpy()
         cell = np.zeros(len(points), np.int64)
-        for group, rows in _rows_by_group(groups):
-            if group in self.trees:
-                cell[rows] = self.trees[group].locate(points[rows], tiebreak[rows])
-        return cell
+        for name, rows in _rows_by_group(group):
+            if name in self.trees:
+                cell[rows] = self.trees[name].locate(points[rows], tiebreaks[rows])
+        return pa.array(cell)
 
-    def to_visit(self, group: object, home: int, points: np.ndarray, radius: np.ndarray) -> pa.Array:
-        """Per point, the other cells within its radius. Nothing can improve on a radius of 0."""
+    def within_cell(self, key: tuple, members: pa.Table) -> pa.Table:
+        """Add each member's ``neighbors`` in the cell, their ``radius`` and the cells to visit."""
+        members = members.sort_by("tiebreak")
+        points = to_matrix(members["point"], self.n_features)
+        radius = np.full(len(points), np.inf)
+        query, point, distance = nearest(points, points, self.k + 1, radius, self.slack)
+
+        others = np.flatnonzero(query != point)
+        rank = rank_in_run(query[others])
+        kept, farthest = others[rank < self.k], others[rank == self.k - 1]
+        radius[query[farthest]] = distance[farthest]
+        neighbors = _neighbors(members, point[kept], distance[kept])
+        group, home = (part.as_py() for part in key)
+        return (
+            members.append_column("neighbors", grouped(query[kept], len(points), neighbors))
+            .append_column("radius", pa.array(radius))
+            .append_column("to_visit", self._cells_within(group, home, points, radius))
+        )
+
+    def for_visitors(self, visitors: pa.Table, members: pa.Table) -> pa.Table:
+        """Each visitor's nearest members of the cell, as far as they lie within its radius."""
+        members = members.sort_by("tiebreak")
+        points = to_matrix(members["point"], self.n_features)
+        queries = to_matrix(visitors["point"], self.n_features)
+        radius = visitors["radius"].to_numpy()
+        query, point, distance = nearest(points, queries, self.k, radius, self.slack)
+        neighbors = grouped(query, len(queries), _neighbors(members, point, distance))
+        return visitors.select(["group", "row"]).append_column("neighbors", neighbors)
+
+    def _cells_within(
+        self, group: object, home: int, points: np.ndarray, radius: np.ndarray
+    ) -> pa.Array:
         row = cell = np.zeros(0, np.int64)
         if group in self.trees:
-            row, cell = self.trees[group].reach(points, np.where(radius > 0, radius, -1))
+            # Nothing can improve on a radius of zero, so copies of one point never travel.
+            reach = np.where(radius > 0, radius / (1 + self.slack), -1)
+            row, cell = self.trees[group].reach(points, reach)
         return grouped(row[cell != home], len(points), cell[cell != home])
 
 
@@ -77,23 +113,33 @@ def nearest_neighbors(
     n_rows = rows.count()
     cell_rows = max(cell_rows or _cell_rows(n_rows), n_rows // _MAX_CELLS + 1)
     n_tasks = task_count(rows.sparkSession, n_rows, _CELLS_PER_TASK * cell_rows)
-    width = len(features)
     points = rows.select(
         F.col(by).alias("group"),
         F.struct(*row_id, *carry).alias("row"),
         F.array(*features).alias("point"),
         random_bits(SEED, "tiebreak", *row_id).alias("tiebreak"),
     )
-    cells = _plan_cells(points, width, cell_rows)
+    search = _Search(_plan_cells(points, len(features), cell_rows), len(features), k, slack)
 
     @F.arrow_udf("bigint")
     def cell_of(group: pa.Array, point: pa.Array, tiebreak: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(group, to_matrix(point, width), tiebreak.to_numpy()))
+        return search.cell_of(group, point, tiebreak)
+
+    def by_cell(frame: DataFrame) -> GroupedData:
+        return frame.repartition(n_tasks, "group", "cell").groupBy("group", "cell")
 
     placed = points.withColumn("cell", cell_of("group", "point", "tiebreak"))
-    placed = placed.repartition(n_tasks, "group", "cell")
-    at_home = materialize(_search_own_cell(placed, cells, width, k, slack), "neighbors")
-    away = _search_other_cells(at_home, n_tasks, width, k, slack)
+    at_home = by_cell(placed).applyInArrow(
+        lambda key, members: search.within_cell(key, members), _with_findings(placed.schema)
+    )
+    at_home = materialize(at_home, "neighbors")
+
+    visited_cell = F.explode("to_visit").alias("cell")
+    visitors = by_cell(at_home.select("group", visited_cell, "row", "point", "radius"))
+    away = visitors.cogroup(by_cell(at_home.select(*placed.columns))).applyInArrow(
+        lambda guests, members: search.for_visitors(guests, members),
+        at_home.select("group", "row", "neighbors").schema,
+    )
 
     settled = F.size("to_visit") == 0
     best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
@@ -126,68 +172,27 @@ def _rows_by_group(groups: pa.Array) -> list[tuple[object, np.ndarray]]:
     return [(group, codes == code) for code, group in enumerate(coded.dictionary.to_pylist())]
 
 
-def _plan_cells(points: DataFrame, width: int, cell_rows: int) -> _Cells:
+def _plan_cells(points: DataFrame, n_features: int, cell_rows: int) -> dict[object, KdTree]:
     per_cell = min(_SAMPLES_PER_CELL, cell_rows)
     drawn = points.where(random_share(SEED, "cells", "tiebreak") < per_cell / cell_rows)
     sample = collect_bounded(drawn.drop("row"), 2 * _MAX_CELLS * _SAMPLES_PER_CELL)
-    coordinates, tiebreak = to_matrix(sample["point"], width), sample["tiebreak"].to_numpy()
-    groups = _rows_by_group(sample["group"].combine_chunks())
-    return _Cells(
-        {group: KdTree.build(coordinates[rows], tiebreak[rows], per_cell) for group, rows in groups}
-    )
-
+    coordinates, tiebreak = to_matrix(sample["point"], n_features), sample["tiebreak"].to_numpy()
+    return {
+        group: KdTree.build(coordinates[rows], tiebreak[rows], per_cell)
+        for group, rows in _rows_by_group(sample["group"].combine_chunks())
+    }
 
-def _neighbor_lists(
-    query: np.ndarray, n_queries: int, distance: np.ndarray, rows: pa.ChunkedArray
-) -> pa.Array:
-    neighbors = pa.StructArray.from_arrays([distance, rows.combine_chunks()], ["distance", "row"])
-    return grouped(query, n_queries, neighbors)
 
+def _neighbors(members: pa.Table, point: np.ndarray, distance: np.ndarray) -> pa.StructArray:
+    rows = members["row"].take(point).combine_chunks()
+    return pa.StructArray.from_arrays([distance, rows], ["distance", "row"])
 
-def _search_own_cell(placed: DataFrame, cells: _Cells, width: int, k: int, slack: float) -> DataFrame:
-    def search(key: tuple, members: pa.Table) -> pa.Table:
-        group, home = (part.as_py() for part in key)
-        members = members.sort_by("tiebreak")
-        points = to_matrix(members["point"], width)
-        radius = np.full(len(points), np.inf)
-        query, point, distance = nearest(points, points, k + 1, radius, slack)
-
-        others = np.flatnonzero(query != point)
-        rank = rank_in_run(query[others])
-        kept, farthest = others[rank < k], others[rank == k - 1]
-        radius[query[farthest]] = distance[farthest]
-        rows = members["row"].take(point[kept])
-        return (
-            members.append_column("radius", pa.array(radius))
-            .append_column("neighbors", _neighbor_lists(query[kept], len(points), distance[kept], rows))
-            .append_column("to_visit", cells.to_visit(group, home, points, radius / (1 + slack)))
-        )
 
-    neighbor = StructType().add("distance", DoubleType()).add("row", placed.schema["row"].dataType)
-    schema = (
-        StructType(list(placed.schema))
-        .add("radius", DoubleType())
+def _with_findings(placed: StructType) -> StructType:
+    neighbor = StructType().add("distance", DoubleType()).add("row", placed["row"].dataType)
+    return (
+        StructType(list(placed))
         .add("neighbors", ArrayType(neighbor))
+        .add("radius", DoubleType())
         .add("to_visit", ArrayType(LongType()))
     )
-    return placed.groupBy("group", "cell").applyInArrow(search, schema)
-
-
-def _search_other_cells(at_home: DataFrame, n_tasks: int, width: int, k: int, slack: float) -> DataFrame:
-    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        query = point = np.zeros(0, np.int64)
-        distance = np.zeros(0)
-        if visitors.num_rows and members.num_rows:
-            members = members.sort_by("tiebreak")
-            points, queries = (to_matrix(side["point"], width) for side in (members, visitors))
-            query, point, distance = nearest(points, queries, k, visitors["radius"].to_numpy(), slack)
-        neighbors = _neighbor_lists(query, visitors.num_rows, distance, members["row"].take(point))
-        return visitors.select(["group", "row"]).append_column("neighbors", neighbors)
-
-    def by_cell(*columns: Column | str):
-        return at_home.select(*columns).repartition(n_tasks, "group", "cell").groupBy("group", "cell")
-
-    visitors = by_cell("group", F.explode("to_visit").alias("cell"), "row", "point", "radius")
-    members = by_cell("group", "cell", "row", "point", "tiebreak")
-    schema = at_home.select("group", "row", "neighbors").schema
-    return visitors.cogroup(members).applyInArrow(search, schema)

@@ -51,11 +51,12 @@ def balance_classes(
     target = max(sizes.values(), default=0)
     log.info("rows after balancing: %d", target * len(sizes))
 
+    types = dict(rows.dtypes)
     originals = rows.select(
         *row_id,
         label,
         F.lit(False).alias("is_synthetic"),
-        *(F.lit(None).cast(rows.schema[name].dataType).alias(f"neighbor_{name}") for name in row_id),
+        *(F.lit(None).cast(types[name]).alias(f"neighbor_{name}") for name in row_id),
         F.lit(None).cast("double").alias("gap"),
         *features,
     )

@@ -34,6 +34,13 @@ def top_per_key(
     return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` of all rows by ascending ``order``, numbered from 1 as ``place``."""
+    keyed = F.struct(F.struct(*order), F.struct(*map(column, rows.columns)).alias("row"))
+    head = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(keyed)).alias("head"))
+    return head.select(F.posexplode("head")).select((F.col("pos") + 1).alias("place"), "col.row.*")
+
+
 def _pick(
     extreme: Callable[[Column, Column], Column],
     rows: DataFrame,

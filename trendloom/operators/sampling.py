@@ -5,17 +5,19 @@ are equally full whatever the data, so counting rows per range tells each range
 no group is ever sorted in one task.
 """
 
-import math
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.draws import SEED, random_bits
-from trendloom.operators.frames import broadcast_bounded
+from trendloom.operators.frames import collect_bounded
 from trendloom.session import parallelism
 
+SUBSETS = ("train", "test")
 TEST_SHARE = Fraction(1, 5)
 
 # Groups are classes or the like; the table of hash ranges grows with their number.
@@ -41,23 +43,15 @@ def shuffled_positions(
     draw = random_bits(seed, purpose, *row_id)
     hashed = rows.withColumn("_range", F.shiftright(draw, 64 - range_bits))
 
-    group = Window.partitionBy(*by)
-    size = F.col("count")
-    ranges = hashed.groupBy(*by, "_range").count()
-    ranges = ranges.withColumns(
-        {
-            "_start": F.sum(size).over(group.orderBy("_range")) - size,
-            "group_size": F.sum(size).over(group),
-        }
-    )
+    ranges = _range_starts(hashed, by, 2**range_bits)
     if between:
         first, last = between
-        ranges = ranges.where((F.col("_start") <= last) & (F.col("_start") + size > first))
-    ranges = broadcast_bounded(ranges.drop("count"), MAX_GROUPS * 2**range_bits)
+        start = F.col("_start")
+        ranges = ranges.where((start <= last) & (start + F.col("_size") > first))
 
     within_range = Window.partitionBy(*by, "_range").orderBy(draw, *row_id)
     placed = (
-        hashed.join(ranges, [*by, "_range"])
+        hashed.join(F.broadcast(ranges), [*by, "_range"])
         .withColumn("position", F.col("_start") + F.row_number().over(within_range) - 1)
         .select(*rows.columns, "position", "group_size")
     )
@@ -89,10 +83,9 @@ def train_test_split(
     return rows.withColumn("subset", F.when(is_test, "test").otherwise("train"))
 
 
-def split_sizes(n_rows: int, test_share: Fraction = TEST_SHARE) -> tuple[int, int]:
-    """The train and test sizes that ``train_test_split`` gives."""
-    n_test = math.ceil(n_rows * test_share)
-    return n_rows - n_test, n_test
+def subset_of(split: DataFrame, name: str) -> DataFrame:
+    """The rows of one subset of a split."""
+    return split.where(F.col("subset") == name)
 
 
 def stratified_folds(
@@ -118,3 +111,17 @@ def stratified_sample(
         (F.col("position") + 1).cast("int").alias("draw_no"),
         (F.col("group_size") / F.least("group_size", F.lit(size))).alias("weight"),
     )
+
+
+def _range_starts(hashed: DataFrame, by: Sequence[str], n_ranges: int) -> DataFrame:
+    """Per group and hash range: its size, the position of its first row and the group's size."""
+    sizes = hashed.groupBy(*by, "_range").agg(F.count("*").alias("_size"))
+    ranges = collect_bounded(sizes, MAX_GROUPS * n_ranges).sort_by("_range")
+    groups, starts, seen = [], [], Counter()
+    for row in ranges.to_pylist():
+        groups.append(tuple(row[name] for name in by))
+        starts.append(seen[groups[-1]])
+        seen[groups[-1]] += row["_size"]
+    ranges = ranges.append_column("_start", pa.array(starts, pa.int64()))
+    ranges = ranges.append_column("group_size", pa.array(map(seen.get, groups), pa.int64()))
+    return hashed.sparkSession.createDataFrame(ranges)

@@ -37,27 +37,40 @@ class Split:
     keys: list[str]
     heavy: DataFrame | None
 
+    @property
+    def piece_keys(self) -> list[str]:
+        """The columns that name a piece."""
+        return self.keys if self.heavy is None else [*self.keys, PIECE]
+
     def join(self, lookup: DataFrame, how: str = "inner") -> "Split":
         """Join on the keys, giving every piece its own copy of the key's ``lookup`` rows."""
-        if self.heavy is None:
-            return replace(self, rows=self.rows.join(lookup, self.keys, how))
-        every_piece = F.explode(F.sequence(F.lit(0), F.col(N_PIECES) - 1))
-        copies = _with_piece_count(lookup, self.keys, self.heavy).withColumn(PIECE, every_piece)
-        return replace(self, rows=self.rows.join(copies.drop(N_PIECES), [*self.keys, PIECE], how))
+        return replace(self, rows=self.rows.join(self._per_piece(lookup), self.piece_keys, how))
 
-    def spread(self) -> "Split":
-        """Shuffle the pieces over all tasks, ahead of a join that multiplies few rows into many."""
-        by = self.keys if self.heavy is None else [*self.keys, PIECE]
-        return replace(self, rows=self.rows.repartition(parallelism(self.rows.sparkSession), *by))
+    def expand(self, lookup: DataFrame, how: str = "inner") -> "Split":
+        """Like ``join``, for few rows that each match many.
+
+        Were such rows broadcast or coalesced for being small, one task would produce all that a
+        heavy key yields. They are therefore spread over all tasks and joined there.
+        """
+        spread = self.rows.repartition(parallelism(self.rows.sparkSession), *self.piece_keys)
+        copies = self._per_piece(lookup).hint("merge")
+        return replace(self, rows=spread.join(copies, self.piece_keys, how))
 
     def merged(self) -> DataFrame:
         """The rows without the bookkeeping columns."""
         return self.rows.drop(PIECE, N_PIECES)
 
+    def _per_piece(self, lookup: DataFrame) -> DataFrame:
+        if self.heavy is None:
+            return lookup
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(N_PIECES) - 1))
+        counted = _with_piece_count(lookup, self.keys, self.heavy)
+        return counted.withColumn(PIECE, every_piece).drop(N_PIECES)
+
 
-def key_sizes(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
-    """The row count of each key, times ``weight``, as ``n_rows``."""
-    return rows.groupBy(*keys).agg((F.count("*") * weight).alias("n_rows"))
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row count of each key, as ``n_rows``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
 
 
 def split_at_random(
@@ -65,10 +78,11 @@ def split_at_random(
 ) -> Split:
     """Salt the heavy keys by a hash of ``row_id``.
 
-    ``sizes`` gives the work per key as ``n_rows`` where that is known, or is not the row count.
+    ``sizes`` stands in for ``key_sizes``. It may have a column ``fan_out``: the number of rows that
+    a later join makes of each of the key's rows.
     """
     keys = list(keys)
-    heavy = _heavy_keys(key_sizes(rows, keys) if sizes is None else sizes, keys)
+    heavy = _heavy_keys(rows, keys, sizes)
     if heavy is None:
         return _whole(rows, keys)
     heavy = heavy.drop("n_rows")
@@ -77,17 +91,11 @@ def split_at_random(
 
 
 def split_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
 ) -> Split:
-    """Cut the heavy keys into stretches of about equal length; piece numbers rise with ``order``.
-
-    ``copies`` tells, as ``n_copies`` per key, how often a later join will repeat each row.
-    """
+    """Cut the heavy keys into stretches of about equal length, numbered along ``order``."""
     keys = list(keys)
-    sizes = key_sizes(rows, keys).withColumn("_n_input", F.col("n_rows"))
-    if copies is not None:
-        sizes = sizes.join(copies, keys).withColumn("n_rows", F.col("n_rows") * F.col("n_copies"))
-    heavy = _heavy_keys(sizes, [*keys, "_n_input"])
+    heavy = _heavy_keys(rows, keys, sizes)
     if heavy is None:
         return _whole(rows, keys)
 
@@ -129,29 +137,31 @@ def _piece_budget(rows: DataFrame) -> int:
     return TASK_WAVES * parallelism(rows.sparkSession)
 
 
-def _heavy_keys(sizes: DataFrame, columns: list[str]) -> DataFrame | None:
-    """The largest keys, with ``n_rows`` and the number of pieces that each gets.
+def _heavy_keys(rows: DataFrame, keys: list[str], sizes: DataFrame | None) -> DataFrame | None:
+    """The keys that make the most work, with ``n_rows`` and the number of pieces that each gets.
 
     The list is no longer than the piece budget, so it is safe to broadcast. A key that is not on
-    it holds at most one budgeted share of the rows and needs no splitting.
+    it makes at most one budgeted share of the work and needs no splitting.
     """
-    spark = sizes.sparkSession
+    spark, budget = rows.sparkSession, _piece_budget(rows)
     split_rows = int(spark.conf.get(SPLIT_ROWS, str(_DEFAULT_SPLIT_ROWS)))
-    budget = _piece_budget(sizes)
-    candidates = sizes.where(F.col("n_rows") > split_rows).select(*columns, "n_rows")
-    largest = candidates.orderBy(F.desc("n_rows")).limit(budget).toArrow()
+    sizes = key_sizes(rows, keys) if sizes is None else sizes
+    fan_out = F.col("fan_out") if "fan_out" in sizes.columns else 1
+    work = sizes.select(*keys, "n_rows", (F.col("n_rows") * fan_out).alias("work"))
+    largest = work.where(F.col("work") > split_rows).orderBy(F.desc("work")).limit(budget).toArrow()
     if not largest.num_rows:
         return None
-    piece_rows = max(split_rows, sum(largest["n_rows"].to_pylist()) // budget + 1)
-    heavy = F.broadcast(spark.createDataFrame(largest, candidates.schema))
-    return heavy.withColumn(N_PIECES, F.ceil(F.col("n_rows") / piece_rows).cast("int"))
+    piece_rows = max(split_rows, sum(largest["work"].to_pylist()) // budget + 1)
+    n_pieces = F.ceil(F.col("work") / piece_rows).cast("int").alias(N_PIECES)
+    heavy = spark.createDataFrame(largest, work.schema).select(*keys, "n_rows", n_pieces)
+    return F.broadcast(heavy)
 
 
 def _cut_points(
     rows: DataFrame, keys: list[str], order: Sequence[str], heavy: DataFrame
 ) -> DataFrame:
     """Per heavy key, the sorted positions at which its pieces end, as JSON, from a sample."""
-    rate = _SAMPLES_PER_PIECE * F.col(N_PIECES) / F.col("_n_input")
+    rate = _SAMPLES_PER_PIECE * F.col(N_PIECES) / F.col("n_rows")
     sample = rows.select(*keys, *order).join(heavy, keys)
     sample = sample.where(random_share(SEED, "cuts", *order) < rate)
 

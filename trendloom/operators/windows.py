@@ -30,11 +30,10 @@ def look_back(
     also carry the column ``filled`` forward over runs of nulls, however long they are.
     """
     rows = split.rows.withColumn(_IS_COPY, F.lit(False))
-    group = split.keys
     if split.heavy is not None:
         copies = _lead_ins(split, order, depth, filled).withColumn(_IS_COPY, F.lit(True))
-        rows, group = rows.unionByName(copies), [*split.keys, PIECE]
-    computed = compute(rows, Window.partitionBy(*group).orderBy(*order))
+        rows = rows.unionByName(copies)
+    computed = compute(rows, Window.partitionBy(*split.piece_keys).orderBy(*order))
     return computed.where(~F.col(_IS_COPY)).drop(_IS_COPY, PIECE, N_PIECES)
 
 

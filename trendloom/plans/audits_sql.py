@@ -12,8 +12,10 @@ PREVIEW_INPUTS = """
 SELECT table_name, row_number() OVER (PARTITION BY table_name ORDER BY row_id)::INT AS row_no,
        row_id, ticker, row_date
 FROM (SELECT 'prices', price_id, symbol, trade_date FROM prices
-      UNION ALL SELECT 'fundamentals', fundamental_id, ticker_symbol, period_ending FROM fundamentals
-      UNION ALL SELECT 'securities', security_id, ticker_symbol, date_first_added FROM securities
+      UNION ALL
+      SELECT 'fundamentals', fundamental_id, ticker_symbol, period_ending FROM fundamentals
+      UNION ALL
+      SELECT 'securities', security_id, ticker_symbol, date_first_added FROM securities
      ) AS inputs(table_name, row_id, ticker, row_date)
 QUALIFY row_no <= 5
 """

@@ -38,11 +38,11 @@ def _number(text: str) -> str:
 
 
 def _day(text: str) -> str:
-    return f"""CASE WHEN regexp_full_match({text}, '\\d\\d\\d\\d-\\d\\d-\\d\\d') AND {text} >= '0001'
-        THEN try_cast({text} AS DATE) END"""
+    return f"""CASE WHEN regexp_full_match({text}, '\\d\\d\\d\\d-\\d\\d-\\d\\d')
+        AND {text} >= '0001' THEN try_cast({text} AS DATE) END"""
 
 
-def _judged(kind: str, **columns: tuple) -> str:
+def _checked(kind: str, **columns: tuple) -> str:
     """The lines of one kind, given each column's header name and conversion."""
     values, unreadable = [], []
     for name, (header, convert) in columns.items():
@@ -51,12 +51,12 @@ def _judged(kind: str, **columns: tuple) -> str:
         unreadable.append(f"({text} IS NOT NULL AND {name} IS NULL)")
     return f"""
     SELECT *, CASE WHEN shape <> 'record' THEN shape
-                   WHEN {" OR ".join(unreadable)} THEN 'bad_value' ELSE 'accepted' END AS verdict
+                   WHEN {" OR ".join(unreadable)} THEN 'bad_value' ELSE 'accepted' END AS status
     FROM (SELECT *, {", ".join(values)} FROM ({_LINES_WITH_HEADER}) WHERE file_kind = '{kind}')
     """
 
 
-_PRICE_LINES = _judged(
+_PRICE_LINES = _checked(
     "prices",
     symbol=("symbol", str),
     trade_date=("date", _day),
@@ -67,7 +67,7 @@ _PRICE_LINES = _judged(
     volume=("volume", _number),
 )
 
-_REPORT_LINES = _judged(
+_REPORT_LINES = _checked(
     "fundamentals",
     ticker=("Ticker Symbol", str),
     period_ending=("Period Ending", _day),
@@ -80,7 +80,7 @@ _REPORT_LINES = _judged(
     roe=("ROE", _number),
 )
 
-_LISTING_LINES = _judged(
+_LISTING_LINES = _checked(
     "securities",
     ticker=("Ticker symbol", str),
     security_name=("Security", str),
@@ -93,30 +93,30 @@ _LISTING_LINES = _judged(
 LOAD_PRICE_FILES = f"""
 SELECT line_id, file_name, symbol, trade_date,
        open_price, close_price, low_price, high_price, volume
-FROM ({_PRICE_LINES}) WHERE verdict = 'accepted'
+FROM ({_PRICE_LINES}) WHERE status = 'accepted'
 """
 
 LOAD_FUNDAMENTALS_FILES = f"""
 SELECT line_id, file_name, ticker, period_ending, total_revenue, net_income, total_equity,
        earnings_per_share, shares_outstanding, pe, roe,
        list_contains(header, 'P/E') AS has_pe, list_contains(header, 'ROE') AS has_roe
-FROM ({_REPORT_LINES}) WHERE verdict = 'accepted'
+FROM ({_REPORT_LINES}) WHERE status = 'accepted'
 """
 
 LOAD_SECURITIES_FILES = f"""
 SELECT line_id, file_name, ticker, security_name, sector, sub_industry, headquarters,
        date_first_added
-FROM ({_LISTING_LINES}) WHERE verdict = 'accepted'
+FROM ({_LISTING_LINES}) WHERE status = 'accepted'
 """
 
 CSV_LOAD_REPORT = f"""
 SELECT file_name, file_kind,
        count(*) FILTER (line_no <> 1) AS n_lines,
-       count(*) FILTER (verdict = 'empty') AS n_empty,
-       count(*) FILTER (verdict = 'repeated_header') AS n_repeated_header,
-       count(*) FILTER (verdict = 'bad_shape') AS n_bad_shape,
-       count(*) FILTER (verdict = 'bad_value') AS n_bad_value,
-       count(*) FILTER (verdict = 'accepted') AS n_accepted,
+       count(*) FILTER (status = 'empty') AS n_empty,
+       count(*) FILTER (status = 'repeated_header') AS n_repeated_header,
+       count(*) FILTER (status = 'bad_shape') AS n_bad_shape,
+       count(*) FILTER (status = 'bad_value') AS n_bad_value,
+       count(*) FILTER (status = 'accepted') AS n_accepted,
        coalesce(bool_and(list_has_all(header, required)), false) AS has_required
 FROM (SELECT *, ['date', 'symbol', 'close'] AS required FROM ({_PRICE_LINES})
       UNION ALL BY NAME SELECT *, ['Ticker Symbol'] AS required FROM ({_REPORT_LINES})

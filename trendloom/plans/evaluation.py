@@ -20,7 +20,9 @@ def saved_model_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*ROW_ID, "predicted_id", "predicted", "probability", *votes)
 
 
-def evaluate_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def evaluate_saved_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the confusion matrix and the class report, and return the report."""
     model, scored = _model_and_scores(spark, data_dir)
     with new_version(spark, output or scratch_path(spark, "evaluation")) as version:
@@ -40,7 +42,7 @@ def member_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_by_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the model is weak: accuracy per sector and year, beside guessing the commonest class."""
+    """Where the model is weak: accuracy per sector and year, beside that of a constant guess."""
     _, scored = _model_and_scores(spark, data_dir)
     dated = scored.withColumn("trade_year", F.year("trade_date"))
     return accuracy_by(dated, ["sector", "trade_year"])

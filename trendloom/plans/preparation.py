@@ -39,14 +39,15 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return TrainingTable.prepare(read_training_inputs(spark, data_dir)).scaled().drop("label")
 
 
-def label_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's class and its code; the metadata of ``label_id`` lists the names."""
+def label_training_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each training row's class and its code. The list of codes is stored for later decoding."""
     table = TrainingTable.prepare(read_training_inputs(spark, data_dir))
+    Table(spark, output or scratch_path(spark, "labels")).replace(table.classes.as_table(spark))
     return table.coded(table.rows.select(*ROW_ID, "ticker", "trade_date", "ret_3m", "label"))
 
 
 def fit_feature_scaler(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn and store each feature's mean and scale, for ``Scaler.from_statistics`` to use later."""
+    """Learn and store each feature's mean and scale, for ``Scaler.from_statistics`` to read."""
     rows = training_rows(read_training_inputs(spark, data_dir))
     stored = Table(spark, output or scratch_path(spark, "scaler"))
     stored.replace(feature_statistics(rows, feature_names(rows)))
@@ -74,7 +75,9 @@ def same_class_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_pairs(found, ROW_ID, "label").withColumn("distance", distance)
 
 
-def approx_same_class_neighbors(spark: SparkSession, data_dir: str, slack: float = 0.5) -> DataFrame:
+def approx_same_class_neighbors(
+    spark: SparkSession, data_dir: str, slack: float = 0.5
+) -> DataFrame:
     """Five near rows of the same class by all scaled features, skipping unpromising regions."""
     table = TrainingTable.prepare(read_training_inputs(spark, data_dir))
     features = table.scaler.scaled_names

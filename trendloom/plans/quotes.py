@@ -23,7 +23,9 @@ DEFAULT_AS_OF = date(2024, 1, 17)
 DEFAULT_SECOND_LOAD = datetime(2024, 1, 1, tzinfo=UTC)
 
 
-def trailing_year_quotes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def trailing_year_quotes(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Every ticker's daily quotes for the 365 days before a date."""
     return quotes_before(read_table(spark, data_dir, "quotes"), as_of)
 

@@ -24,7 +24,8 @@ def with_indicators(rows: str, series: str = "ticker", price: str = "adj_close")
     days = f"PARTITION BY {series} ORDER BY quote_date"
     return f"""
     SELECT *,
-           CASE WHEN count({price}) OVER recent = 20 THEN avg({price}) OVER recent END AS moving_avg,
+           CASE WHEN count({price}) OVER recent = 20 THEN avg({price}) OVER recent END
+               AS moving_avg,
            CASE WHEN count(ret_1d) OVER recent = 20 THEN stddev_samp(ret_1d) OVER recent END
                AS volatility
     FROM (SELECT *, p / nullif(lag(p) OVER ({days}), 0) - 1 AS ret_1d

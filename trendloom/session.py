@@ -38,9 +38,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
-    """Enough tasks to give each about ``rows_per_task`` rows, up to a few waves of the cluster."""
-    return max(1, min(TASK_WAVES * parallelism(spark), math.ceil(n_rows / rows_per_task)))
+def task_count(
+    spark: SparkSession, n_rows: int, rows_per_task: int, waves: int = TASK_WAVES
+) -> int:
+    """Enough tasks to give each about ``rows_per_task`` rows, up to some waves of the cluster."""
+    return max(1, min(waves * parallelism(spark), math.ceil(n_rows / rows_per_task)))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -48,7 +48,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder below ``parent`` that is removed on request, or else when the application ends."""
+    """A new folder below ``parent``, removed on request or else when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/trendloom-{uuid4().hex}")

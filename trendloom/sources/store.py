@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,7 +91,7 @@ class Table:
         return [part for (part,) in rows.select(self._part).distinct().collect()]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table as it is now, or some partitions of it. Later changes do not alter the result."""
+        """The table, or some partitions of it, as of now: later changes do not show."""
         notes = self._notes()
         if not notes:
             raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -120,7 +121,7 @@ class Table:
         self._write(resolve(together), lambda part: part not in touched, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
-        """Put ``rows`` in place of those with the same keys; where ``delete`` holds, only remove."""
+        """Put ``rows`` in place of those with equal keys; where ``delete`` holds, only remove."""
         kept = rows if delete is None else rows.where(~delete)
         if not self.exists():
             self.replace(kept)
@@ -130,6 +131,16 @@ class Table:
             others = self.read(touched).join(rows, list(keys), "left_anti")
             self._write(kept.unionByName(others), lambda part: part not in touched, batch_id=None)
 
+    def superseded(self) -> list[str]:
+        """The older version folders that the table no longer uses, for its owner to expire."""
+        current = current_version(self.spark, self.path)
+        if current is None:
+            return []
+        folders = chain.from_iterable(current.notes["folders"].values())
+        used = {folder.split("/")[0] for folder in folders}
+        names = _version_names(Folder(self.spark, self.path))
+        return [f"{self.path}/{name}" for name in names if name < current.name and name not in used]
+
     def _notes(self) -> dict[str, Any]:
         version = current_version(self.spark, self.path)
         return version.notes if version else {}

@@ -14,7 +14,7 @@ from trendloom.operators.picks import last_per_key
 from trendloom.operators.skew import split_in_order
 from trendloom.operators.windows import series_tails
 from trendloom.sources.csv_files import number_lines, watch_csv_files
-from trendloom.sources.deliveries import ACCEPTED, REJECTIONS, judge_lines
+from trendloom.sources.deliveries import ACCEPTED, REJECTIONS, check_lines
 from trendloom.sources.store import Table
 from trendloom.streaming.batches import each_batch
 
@@ -26,7 +26,7 @@ def label_arriving_prices(prices: DataFrame, output: str) -> DataStreamWriter:
     """Append each price row's three-month return and label to ``output/labels``.
 
     Batches must follow ``price_id`` order. The state is the tail of each symbol's series, kept in
-    ``output/history``; with a table instead of per-key state, a busy symbol can be split over tasks.
+    ``output/history``; unlike per-key state, a table lets a busy symbol be split over tasks.
     """
     spark = prices.sparkSession
     labels, history = Table(spark, f"{output}/labels"), Table(spark, f"{output}/history")
@@ -67,8 +67,8 @@ def watch_price_files(spark: SparkSession, landing: str, output: str) -> DataStr
 def merge_price_lines(lines: DataFrame, output: str) -> DataStreamWriter:
     """Merge a stream of whole price files, as numbered lines, into ``output/prices``.
 
-    The table has one row per symbol and day, from the line with the greatest ``line_id``, and counts
-    that day's lines in ``n_lines``. Lines that cannot be used go to ``output/rejected``.
+    The table has one row per symbol and day, from the line with the greatest ``line_id``, and
+    counts that day's lines in ``n_lines``. Lines that cannot be used go to ``output/rejected``.
     """
     return each_batch(lines, output, lambda batch, batch_id: _merge_lines(batch, output, batch_id))
 
@@ -78,15 +78,15 @@ def _merge_lines(lines: DataFrame, output: str, batch_id: int) -> None:
     daily = Table(spark, f"{output}/prices", part=month_name("trade_date"))
     rejected = Table(spark, f"{output}/rejected")
 
-    verdict = F.col("verdict")
-    is_usable = (verdict == ACCEPTED) & all_present(DAY_KEY)
-    reason = F.when(verdict == ACCEPTED, "no_symbol_or_date").otherwise(verdict).alias("reason")
+    status = F.col("status")
+    is_usable = (status == ACCEPTED) & all_present(DAY_KEY)
+    reason = F.when(status == ACCEPTED, "no_symbol_or_date").otherwise(status).alias("reason")
     one_line = F.lit(1).cast("bigint").alias("n_lines")
-    with cached(judge_lines(lines, "prices")) as judged:
-        unusable = judged.where(verdict.isin(ACCEPTED, *REJECTIONS) & ~is_usable)
+    with cached(check_lines(lines, "prices")) as checked:
+        unusable = checked.where(status.isin(ACCEPTED, *REJECTIONS) & ~is_usable)
         rejected.append(unusable.select("file_name", "line_no", reason, "line_text"), batch_id)
-        usable = judged.where(is_usable).select(*DAY_KEY, *PRICE_BAR, "line_id", "file_name", one_line)
-        daily.merge(usable, _last_line_per_day, batch_id)
+        columns = [*DAY_KEY, *PRICE_BAR, "line_id", "file_name", one_line]
+        daily.merge(checked.where(is_usable).select(*columns), _last_line_per_day, batch_id)
 
 
 def _last_line_per_day(rows: DataFrame) -> DataFrame:

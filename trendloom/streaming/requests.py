@@ -47,7 +47,9 @@ def answer_requests(
     return each_batch(requests, output, serve)
 
 
-def _answer(rows: DataFrame, form: str, series: Column, amount: Column, signal: Column) -> DataFrame:
+def _answer(
+    rows: DataFrame, form: str, series: Column, amount: Column, signal: Column
+) -> DataFrame:
     return rows.select(
         "request_id",
         series.alias("series"),

@@ -24,7 +24,7 @@ from trendloom.ml.model import VotingModel
 from trendloom.ml.saved_models import read_model, save_model
 from trendloom.operators.frames import cached
 from trendloom.operators.oversampling import class_sizes, too_small_to_grow
-from trendloom.operators.sampling import train_test_split
+from trendloom.operators.sampling import subset_of, train_test_split
 from trendloom.sources.store import Table, current_version, new_version
 from trendloom.streaming.batches import each_batch
 
@@ -36,8 +36,8 @@ def score_with_newest_model(
 ) -> DataStreamWriter:
     """Keep daily signals in ``output/signals``, each with the ``model_version`` that gave it.
 
-    ``first_model`` is version 0 and serves until ``models`` holds a newer one. A swap leaves earlier
-    signals as they were given; a day is scored again only if a download reaches back to it.
+    ``first_model`` is version 0 and serves until ``models`` holds a newer one. A swap leaves
+    earlier signals as they were; a day is scored again only if a download reaches back to it.
     """
     require_signal_model(first_model)
     spark = downloads.sparkSession
@@ -75,7 +75,7 @@ def retrain_as_quotes_grow(
     growth: float = 1.75,
     settings: EnsembleSettings = EnsembleSettings(),
 ) -> DataStreamWriter:
-    """Publish a model to ``models`` whenever the quotes have grown ``growth``-fold since the last."""
+    """Publish a model to ``models`` each time the quotes have grown ``growth``-fold."""
     spark = downloads.sparkSession
     store = QuoteStore(spark, f"{output}/quotes")
 
@@ -95,7 +95,7 @@ def _publish_if_skilled(
 ) -> None:
     """Train on the rows, and publish the model if its held-out mean recall beats guessing."""
     split = train_test_split(rows, QUOTE_KEY, seed=settings.seed)
-    train, test = (split.where(F.col("subset") == subset) for subset in ("train", "test"))
+    train, test = subset_of(split, "train"), subset_of(split, "test")
     sizes = class_sizes(train, "label")
     if len(sizes) < 2 or too_small_to_grow(sizes):
         log.info("too few labelled quotes to train on yet: %s", sizes)
