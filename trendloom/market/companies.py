@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.missing import all_present, nan_to_null, require_columns
 from trendloom.market.prices import dated_prices
-from trendloom.operators.picks import first_per_key
-from trendloom.operators.skew import key_sizes, split_at_random
+from trendloom.operators.picks import first_per_key, last_per_key
+from trendloom.operators.skew import key_sizes, salted_join, split_at_random
 from trendloom.sources.tables import TrainingInputs
 
 # Valuation ratios, which are features where the reports have them.
@@ -70,6 +70,28 @@ def with_company_data(inputs: TrainingInputs) -> DataFrame:
     return joined.rows.select(*ids, "ticker", "trade_date", "close_price", *ratios, "sector")
 
 
+def with_latest_report(prices: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Each dated price row with the newest report whose period ended before its day, if any.
+
+    Of a restated period the last report in file order counts. That leaves a ticker at most one
+    report per calendar day, which makes a short list for its price rows to search.
+    """
+    figures = ["period_ending", "fundamental_id", *ratios_in(fundamentals)]
+    dated = reports(fundamentals).select("ticker", *figures).dropna(subset="period_ending")
+    history = (
+        last_per_key(dated, ["ticker", "period_ending"], ["fundamental_id"])
+        .groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(F.struct(*figures))).alias("reports"))
+    )
+    rows = dated_prices(prices).select("price_id", "ticker", "trade_date")
+    ended = F.filter("reports", lambda report: report["period_ending"] < F.col("trade_date"))
+    return (
+        salted_join(rows, history, ["ticker"], ["price_id"], "left")
+        .withColumn("latest", F.try_element_at(ended, F.lit(-1)))
+        .select(*rows.columns, "latest.*")
+    )
+
+
 def _by_ticker(rows: DataFrame) -> DataFrame:
     named = rows.where(F.col("ticker_symbol").isNotNull())
     return named.withColumnRenamed("ticker_symbol", "ticker")

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from trendloom.functions.dates import month_start
 from trendloom.functions.returns import simple_return
 from trendloom.market.companies import first_reports, listings, ratios_in
-from trendloom.market.quotes import INDICATORS, QUOTE_KEY, by_day, can_be_scored, with_indicators
+from trendloom.market.quotes import (
+    INDICATORS,
+    MARKET_INDEX,
+    QUOTE_KEY,
+    by_day,
+    can_be_scored,
+    with_indicators,
+)
 from trendloom.ml.model import VotingModel
 from trendloom.ml.scaler import Scaler
 from trendloom.operators.picks import first_per_key
@@ -104,6 +111,22 @@ def outcomes_by_month(quotes: DataFrame, model: VotingModel, rows_ahead: int = 2
     )
 
 
+def next_day_growth(quotes: DataFrame, model: VotingModel) -> DataFrame:
+    """What came of holding, in equal parts, the stocks that had a signal until their next quote.
+
+    Per signal and day on which the holding ends: the stocks, their mean return, and the ``growth``
+    of one unit that was invested this way from the start. The index is not a stock.
+    """
+    stocks = with_indicators(quotes.where(F.col("ticker") != MARKET_INDEX))
+    held = stocks.withColumn("next", F.lead(F.struct("quote_date", "ret_1d")).over(by_day()))
+    return (
+        add_signals(held.where(F.col("next.ret_1d").isNotNull()), model)
+        .groupBy("signal", "next.quote_date")
+        .agg(F.count("*").alias("n_tickers"), F.avg("next.ret_1d").alias("mean_return"))
+        .withColumn("growth", F.product(1 + F.col("mean_return")).over(by_day("signal")))
+    )
+
+
 def sector_breadth(signals: DataFrame, securities: DataFrame) -> DataFrame:
     """Per sector and day, the tickers to buy, hold and sell, and the balance from -1 to 1."""
     members = listings(securities).select("ticker", "sector").dropna().distinct()

@@ -4,7 +4,6 @@ Hundreds of deep trees are too large for generated SQL code, so tasks walk them
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -108,30 +107,33 @@ class Logistic:
 Member = BoostedTrees | Forest | Logistic
 
 
-def scorer(member: Member, n_features: int) -> Callable[[np.ndarray], np.ndarray]:
-    """``member.probabilities`` for a task that will see many batches.
+class TreeLookup:
+    """Gives a tree member's probabilities, and remembers them for the rest of a task.
 
     Rows that lie between the same thresholds of all trees get the same answer. Trees fitted on
-    binned features have few such cells, so each is worked out once and then looked up.
+    binned features have few such cells, so each cell is worked out once and then looked up.
     """
-    if isinstance(member, Logistic):
-        return member.probabilities
-    feature = np.concatenate([tree.feature for tree in member.trees])
-    threshold = np.concatenate([tree.threshold for tree in member.trees])
-    edges = [np.unique(threshold[feature == place]) for place in range(n_features)]
-    grid = [len(of_feature) + 1 for of_feature in edges]
-    if math.prod(grid) > _MAX_REMEMBERED_CELLS:
-        return member.probabilities
-    is_known = np.zeros(math.prod(grid), bool)
-    answers = np.empty((len(is_known), member.n_classes))
-
-    def look_up(rows: np.ndarray) -> np.ndarray:
-        cell = np.ravel_multi_index(tuple(map(np.searchsorted, edges, rows.T)), grid)
+
+    def __init__(self, member: BoostedTrees | Forest, n_features: int) -> None:
+        feature = np.concatenate([tree.feature for tree in member.trees])
+        threshold = np.concatenate([tree.threshold for tree in member.trees])
+        self._member = member
+        self._edges = [np.unique(threshold[feature == place]) for place in range(n_features)]
+        self._grid = [len(edges) + 1 for edges in self._edges]
+
+    def probabilities(self, rows: np.ndarray) -> np.ndarray:
+        if math.prod(self._grid) > _MAX_REMEMBERED_CELLS:
+            return self._member.probabilities(rows)
+        is_known, answers = self._memory
+        cell = np.ravel_multi_index(tuple(map(np.searchsorted, self._edges, rows.T)), self._grid)
         unknown = np.flatnonzero(~is_known[cell])
         new_cells, first = np.unique(cell[unknown], return_index=True)
         if len(new_cells):
-            answers[new_cells] = member.probabilities(rows[unknown[first]])
+            answers[new_cells] = self._member.probabilities(rows[unknown[first]])
             is_known[new_cells] = True
         return answers[cell]
 
-    return look_up
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        n_cells = math.prod(self._grid)
+        return np.zeros(n_cells, bool), np.empty((n_cells, self._member.n_classes))

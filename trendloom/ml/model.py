@@ -1,6 +1,6 @@
 """A complete classifier: scaler, voting members and class names."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.missing import require_columns
 from trendloom.ml.labels import LabelCodes
-from trendloom.ml.members import Member, scorer
+from trendloom.ml.members import Logistic, Member, TreeLookup
 from trendloom.ml.scaler import Scaler
 from trendloom.operators.arrays import from_matrix, to_matrix
 
@@ -53,12 +53,11 @@ class VotingModel:
 def member_vote(member: Member, point: Sequence[Column | str]) -> Column:
     """One member's class probabilities at a point given by its scaled features."""
     width = len(point)
+    voter = member if isinstance(member, Logistic) else TreeLookup(member, width)
 
     @F.arrow_udf("array<double>")
-    def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        score = scorer(member, width)
-        for points in batches:
-            yield from_matrix(score(to_matrix(points, width)))
+    def probabilities(points: pa.Array) -> pa.Array:
+        return from_matrix(voter.probabilities(to_matrix(points, width)))
 
     return probabilities(F.array(*point))
 

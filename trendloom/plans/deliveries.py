@@ -6,7 +6,7 @@ from trendloom.jobs.ingest import Deliveries
 from trendloom.jobs.preparation import training_table_from_lines
 from trendloom.jobs.price_history import DailyPrices, StoredReturns
 from trendloom.session import run_together
-from trendloom.sources.deliveries import infer_column_types, load_report
+from trendloom.sources.deliveries import infer_column_types, load_report, rejected_lines
 from trendloom.sources.scratch import scratch_path
 from trendloom.sources.tables import read_table
 
@@ -40,6 +40,11 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(read_table(spark, data_dir, "csv_lines"))
 
 
+def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line that cannot be loaded, and why, to be sent back to its supplier."""
+    return rejected_lines(read_table(spark, data_dir, "csv_lines"))
+
+
 def csv_to_training_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

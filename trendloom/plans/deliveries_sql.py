@@ -109,6 +109,12 @@ SELECT line_id, file_name, ticker, security_name, sector, sub_industry, headquar
 FROM ({_LISTING_LINES}) WHERE status = 'accepted'
 """
 
+_ALL_LINES = f"""
+SELECT *, ['date', 'symbol', 'close'] AS required FROM ({_PRICE_LINES})
+UNION ALL BY NAME SELECT *, ['Ticker Symbol'] AS required FROM ({_REPORT_LINES})
+UNION ALL BY NAME SELECT *, ['Ticker symbol', 'GICS Sector'] AS required FROM ({_LISTING_LINES})
+"""
+
 CSV_LOAD_REPORT = f"""
 SELECT file_name, file_kind,
        count(*) FILTER (line_no <> 1) AS n_lines,
@@ -118,13 +124,15 @@ SELECT file_name, file_kind,
        count(*) FILTER (status = 'bad_value') AS n_bad_value,
        count(*) FILTER (status = 'accepted') AS n_accepted,
        coalesce(bool_and(list_has_all(header, required)), false) AS has_required
-FROM (SELECT *, ['date', 'symbol', 'close'] AS required FROM ({_PRICE_LINES})
-      UNION ALL BY NAME SELECT *, ['Ticker Symbol'] AS required FROM ({_REPORT_LINES})
-      UNION ALL BY NAME SELECT *, ['Ticker symbol', 'GICS Sector'] AS required
-                        FROM ({_LISTING_LINES}))
+FROM ({_ALL_LINES})
 GROUP BY file_name, file_kind
 """
 
+REJECTED_CSV_LINES = f"""
+SELECT file_name, file_kind, line_no, status AS reason, line_text
+FROM ({_ALL_LINES}) WHERE status NOT IN ('header', 'empty', 'accepted')
+"""
+
 INFER_CSV_SCHEMAS = f"""
 WITH lines AS ({_LINES_WITH_HEADER}),
 names AS (

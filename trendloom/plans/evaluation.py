@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendloom.jobs.training import write_evaluation
 from trendloom.market.training_rows import ROW_ID, training_rows
-from trendloom.ml.metrics import accuracy_by, confusion_counts, voter_accuracy
+from trendloom.ml.metrics import accuracy_by, calibration, confusion_counts, voter_accuracy
 from trendloom.ml.model import VotingModel
 from trendloom.ml.saved_models import TREND_MODEL, read_saved_model
 from trendloom.sources.scratch import scratch_path
@@ -48,6 +48,12 @@ def accuracy_by_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_by(dated, ["sector", "trade_year"])
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the vote's probability can be trusted: its accuracy in each tenth of that range."""
+    _, scored = _model_and_scores(spark, data_dir)
+    return calibration(scored)
+
+
 def _model_and_scores(spark: SparkSession, data_dir: str) -> tuple[VotingModel, DataFrame]:
     model = read_saved_model(spark, data_dir, TREND_MODEL)
     return model, model.score(training_rows(read_training_inputs(spark, data_dir)))

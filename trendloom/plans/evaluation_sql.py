@@ -119,3 +119,10 @@ SELECT sector, year(trade_date)::INT AS trade_year, count(*) AS n_rows,
 FROM ({_SCORED_ROWS})
 GROUP BY sector, trade_year
 """
+
+PROBABILITY_CALIBRATION = f"""
+SELECT predicted, least(floor(probability * 10), 9)::INT AS band_no, count(*) AS n_rows,
+       avg(probability) AS mean_probability, avg((label = predicted)::INT) AS accuracy
+FROM ({_SCORED_ROWS})
+GROUP BY predicted, band_no
+"""

@@ -70,6 +70,14 @@ SELECT price_id, security_id, fundamental_id, ticker, trade_date, close_price, p
 FROM ({_JOINED_ROWS})
 """
 
+POINT_IN_TIME_FUNDAMENTALS = f"""
+SELECT price_id, ticker, trade_date, period_ending, fundamental_id, {without_nan("pe", "roe")}
+FROM ({CLEAN_PRICES})
+LEFT JOIN fundamentals ON ticker_symbol = ticker AND period_ending < trade_date
+QUALIFY row_number() OVER (
+    PARTITION BY price_id ORDER BY period_ending DESC, fundamental_id DESC) = 1
+"""
+
 HORIZON_RETURNS = f"""
 SELECT price_id, ticker, trade_date, close_price, ret_3m, ret_6m, ret_12m
 FROM ({with_returns(CLEAN_PRICES, "trade_date, price_id")})

@@ -76,6 +76,12 @@ def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.outcomes_by_month(_quotes(spark, data_dir), model)
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, what holding the stocks with each signal for one day would have earned."""
+    model = read_saved_model(spark, data_dir, SIGNAL_MODEL)
+    return signals.next_day_growth(_quotes(spark, data_dir), model)
+
+
 def sector_signal_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each sector's stocks the model says to buy, hold or sell each day."""
     securities = read_table(spark, data_dir, "securities")

@@ -118,6 +118,17 @@ JOIN (SELECT ticker, quote_date,
 GROUP BY signal, month_start
 """
 
+SIGNAL_BACKTEST = f"""
+SELECT signal, next_date AS quote_date, count(*) AS n_tickers, avg(next_return) AS mean_return,
+       product(1 + avg(next_return)) OVER (PARTITION BY signal ORDER BY next_date) AS growth
+FROM ({SCORE_ALL_QUOTES})
+JOIN (SELECT *, lead(quote_date) OVER days AS next_date, lead(ret_1d) OVER days AS next_return
+      FROM ({QUOTE_INDICATORS}) WINDOW days AS (PARTITION BY ticker ORDER BY quote_date))
+     USING (ticker, quote_date)
+WHERE ticker <> '^NYA' AND next_return IS NOT NULL
+GROUP BY signal, next_date
+"""
+
 SECTOR_SIGNAL_BREADTH = f"""
 SELECT gics_sector AS sector, quote_date,
        count(DISTINCT ticker) FILTER (signal = 'Buy') AS n_buy,
