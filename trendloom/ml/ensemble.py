@@ -17,6 +17,7 @@ from trendloom.ml.model import MEMBERS, VotingModel
 from trendloom.ml.scaler import Scaler
 from trendloom.operators.oversampling import balance_classes
 from trendloom.session import run_together
+from trendloom.sources.scratch import scratch_scope
 
 MemberSettings = BoostingSettings | ForestSettings | LogisticSettings
 
@@ -43,20 +44,22 @@ class Task:
 
     def examples(self, rows: DataFrame) -> Examples:
         """The rows as they are."""
-        scaled = self.scaler.transform(rows)
-        return Examples.store(scaled, self.scaler.scaled_names, self.classes, self.label)
+        return self._store(self.scaler.transform(rows))
 
     def balanced_examples(self, rows: DataFrame, seed: int = SEED) -> Examples:
         """The rows with every class oversampled to the size of the largest."""
         features = self.scaler.scaled_names
         scaled = self.scaler.transform(rows)
-        balanced = balance_classes(scaled, self.row_id, self.label, features, seed=seed)
-        return Examples.store(balanced, features, self.classes, self.label)
+        return self._store(balance_classes(scaled, self.row_id, self.label, features, seed=seed))
 
     def model(self, members: dict[str, Member]) -> VotingModel:
         """Fitted members, together with all that scoring needs beside them."""
         return VotingModel(self.name, self.scaler, self.classes, members)
 
+    def _store(self, scaled: DataFrame) -> Examples:
+        coded = scaled.withColumn("label_id", self.classes.encode(self.label))
+        return Examples.store(coded, self.scaler.scaled_names, len(self.classes))
+
 
 def fit_members(
     examples: Examples, members: Sequence[MemberSettings], seed: int = SEED
@@ -77,6 +80,7 @@ def fit_ensemble(
     task: Task, rows: DataFrame, settings: EnsembleSettings = EnsembleSettings()
 ) -> VotingModel:
     """Balance the classes of ``rows`` and fit the soft-voting ensemble to them."""
-    examples = task.balanced_examples(rows, settings.seed)
     trio = [settings.boosting, settings.forest, settings.logistic]
-    return task.model(dict(zip(MEMBERS, fit_members(examples, trio, settings.seed), strict=True)))
+    with scratch_scope():
+        fitted = fit_members(task.balanced_examples(rows, settings.seed), trio, settings.seed)
+    return task.model(dict(zip(MEMBERS, fitted, strict=True)))

@@ -1,13 +1,32 @@
 """Training examples, stored once for the many passes that fitting makes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trendloom.ml.labels import LabelCodes
 from trendloom.sources.scratch import materialize
 
+_QUANTILE_ACCURACY = 1_000
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The examples as one ``count`` per ``label_id`` and combination of feature bins.
+
+    Trees cannot tell apart rows that fall in the same bins, so this is all that they need. Its size
+    is bounded by the number of bins, however many rows there are. ``upper_edges`` holds each
+    feature's greatest value per bin.
+    """
+
+    counts: DataFrame
+    bins: tuple[str, ...]
+    upper_edges: tuple[np.ndarray, ...]
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -17,15 +36,48 @@ class Examples:
     features: tuple[str, ...]
     n_classes: int
     n_rows: int
+    _cells: dict[int, Cells] = field(default_factory=dict, init=False, repr=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
-    def store(
-        cls, rows: DataFrame, features: Sequence[str], classes: LabelCodes, label: str = "label"
-    ) -> "Examples":
+    def store(cls, rows: DataFrame, features: Sequence[str], n_classes: int) -> "Examples":
         """Write just these columns, so that no pass repeats the work that made them."""
-        coded = rows.select(*features, classes.encode(label).alias("label_id"))
-        stored = materialize(coded, "examples")
+        stored = materialize(rows.select(*features, "label_id"), "examples")
         n_rows = stored.count()
         if not n_rows:
             raise ValueError("there are no rows to fit a model to")
-        return cls(stored, tuple(features), len(classes), n_rows)
+        return cls(stored, tuple(features), n_classes, n_rows)
+
+    def cells(self, n_bins: int) -> Cells:
+        """Count the rows over this many bins. Members fitted together share the result."""
+        with self._lock:
+            if n_bins not in self._cells:
+                self._cells[n_bins] = self._count_cells(n_bins)
+            return self._cells[n_bins]
+
+    def _count_cells(self, n_bins: int) -> Cells:
+        bins, upper_edges = tuple(f"{name}_bin" for name in self.features), self._edges(n_bins)
+        # MLlib's bins include their lower edge, while a tree's threshold belongs to its low side.
+        splits = [[-np.inf, *np.nextafter(edges, np.inf)] for edges in upper_edges]
+        binning = Bucketizer(splitsArray=splits, inputCols=self.features, outputCols=bins)
+        cell = [F.col(name).cast("int").alias(name) for name in (*bins, "label_id")]
+        counts = binning.transform(self.rows).groupBy(*cell).count()
+        return Cells(materialize(counts, "cells"), bins, upper_edges)
+
+    def _edges(self, n_bins: int) -> tuple[np.ndarray, ...]:
+        """Each feature's quantiles, and its greatest value in each class.
+
+        The latter let a tree cut exactly where a class ends, as it could with unbinned features.
+        """
+        if n_bins < self.n_classes + 2:
+            raise ValueError(f"{self.n_classes} classes need at least {self.n_classes + 2} bins")
+        shares = np.linspace(0, 1, n_bins - self.n_classes + 1)[1:-1].tolist()
+        is_class = [F.col("label_id") == code for code in range(self.n_classes)]
+
+        def candidates(name: str) -> Column:
+            class_ends = F.array(*(F.max(F.when(member, F.col(name))) for member in is_class))
+            quantiles = F.percentile_approx(name, shares, _QUANTILE_ACCURACY)
+            return F.concat(quantiles, F.array_compact(class_ends))
+
+        found = self.rows.agg(*map(candidates, self.features)).first()
+        return tuple(np.unique([*values, np.inf]) for values in found)
