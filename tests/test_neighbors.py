@@ -54,11 +54,12 @@ def search(rows, **options):
 )
 def test_the_tree_finds_what_all_pairs_find(at, k, radius):
     queries = at[::2] + 0.5 * (radius > 0)
-    query, point, distance = nearest(at, queries, k, np.full(len(queries), radius))
-    pairs = np.linalg.norm(queries[:, None] - at, axis=2)
-    best = np.sort(pairs)[:, :k]
-    assert distance.tolist() == best[best <= radius].tolist() == pairs[query, point].tolist()
-    assert len(set(zip(query, point, strict=True))) == len(query)
+    index, distance = nearest(at, queries, k, np.full(len(queries), radius))
+    for query, found, lengths in zip(queries, index, distance, strict=True):
+        to_all, points = np.linalg.norm(at - query, axis=1), found[found >= 0]
+        best = np.sort(to_all[to_all <= radius])[:k].tolist()
+        assert lengths[found >= 0].tolist() == best == to_all[points].tolist()
+        assert len(set(points)) == len(points)
 
 
 def test_copies_of_one_point_fill_the_leaves_evenly():

@@ -14,12 +14,14 @@ from trendloom.functions.dates import LOOK_BACK_DAYS, in_range, utc_day
 from trendloom.functions.missing import require_columns
 from trendloom.market.quotes import BAR, MARKET_INDEX, current_quotes
 from trendloom.operators.skew import key_sizes, split_at_random
+from trendloom.session import task_count
 
 FORMS = ("index", "basket", "signals")
 
 _REQUEST_COLUMNS = ("request_id", "form_kind", "tickers", "start_date", "end_date", "submitted_at")
 # About how many quotes one entry meets, which makes its work comparable to a row count.
 _DAYS_PER_ENTRY = 250
+_ENTRIES_PER_TASK = 200
 # Up to the first number of requested tickers are pushed into the scan by name, and up to the second
 # they are broadcast to it.
 _MAX_PUSHED_TICKERS = 100
@@ -86,7 +88,8 @@ def join_by_ticker(entries: DataFrame, per_ticker: DataFrame, how: str = "inner"
     """Join entries to the daily rows or the series of their ticker, splitting popular tickers."""
     work = key_sizes(entries, ["ticker"]).withColumn("fan_out", F.lit(_DAYS_PER_ENTRY))
     split = split_at_random(entries, ["ticker"], ["request_id", "entry_no"], work)
-    return split.expand(per_ticker, how).merged()
+    n_tasks = task_count(entries.sparkSession, entries.count(), _ENTRIES_PER_TASK, waves=1)
+    return split.expand(per_ticker, n_tasks, how).merged()
 
 
 def entry_quotes(entries: DataFrame, quotes: DataFrame) -> DataFrame:

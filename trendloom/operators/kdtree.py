@@ -79,44 +79,69 @@ class KdTree:
 
 def nearest(
     points: np.ndarray, queries: np.ndarray, k: int, radius: np.ndarray, slack: float = 0.0
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``k`` nearest points within each query's radius, as (query, point, distance) arrays.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The index and distance of each query's ``k`` nearest points within its radius, nearest first.
 
-    They are ordered by query, then distance. With ``slack``, a box is skipped unless it could hold
-    a point that is nearer by a factor of 1 + ``slack``.
+    Where there are fewer, the index is -1 and the distance infinite. With ``slack``, a box is
+    skipped unless it could hold a point that is nearer by a factor of 1 + ``slack``.
     """
+    index, distance = np.full((len(queries), k), -1), np.full((len(queries), k), np.inf)
     if not len(points) or not len(queries):
-        return np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
-    by_value = np.lexsort(points.T)
-    is_new = np.any(np.diff(points[by_value], axis=0, prepend=np.nan) != 0, axis=1)
-    # More than k copies of one point can never all be needed.
-    useful = by_value[rank_in_run(np.cumsum(is_new)) < k]
-    tree = KdTree.build(points[useful], useful, max(_LEAF_POINTS, k))
-
-    leaf = tree.locate(points[useful], useful)
-    by_leaf = np.argsort(leaf, kind="stable")
-    slot = (leaf[by_leaf], rank_in_run(leaf[by_leaf]))
-    members = np.zeros((tree.n_leaves, max(k, slot[1].max() + 1)), np.intp)
-    members[slot] = useful[by_leaf]
-    coordinates = np.full((*members.shape, points.shape[1]), np.inf)
-    coordinates[slot] = points[members[slot]]
-
-    found = []
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        block = queries[start : start + _QUERIES_AT_ONCE]
-        at_home = _length(coordinates[tree.locate(block, 0)] - block[:, None])
-        limit = np.minimum(np.sort(at_home)[:, k - 1], radius[start : start + len(block)])
-        query, leaf = tree.reach(block, limit / (1 + slack))
-        distance = _length(coordinates[leaf] - block[query, None])
-        pair, place = np.nonzero((distance <= limit[query, None]) & (distance < np.inf))
-        query, point, distance = query[pair], members[leaf[pair], place], distance[pair, place]
-        best = np.lexsort((distance, query))
-        best = best[rank_in_run(query[best]) < k]
-        found.append((start + query[best], point[best], distance[best]))
-    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
-
-
-def rank_in_run(values: np.ndarray) -> np.ndarray:
+        return index, distance
+
+    # Of equal points no more than k can be needed, and equal queries are asked once.
+    by_value, first_equal = _runs_of_equal_rows(points)
+    leaves = _Leaves(points, by_value[_rank_in_run(first_equal) < k], k)
+    by_value, first_equal = _runs_of_equal_rows(np.column_stack([radius, queries]))
+    asked = by_value[np.unique(first_equal)]
+
+    for block in np.array_split(asked, len(asked) // _QUERIES_AT_ONCE + 1):
+        query, point, length = leaves.candidates(queries[block], radius[block], slack)
+        best = np.lexsort((length, query))
+        rank = _rank_in_run(query[best])
+        best, rank = best[rank < k], rank[rank < k]
+        slot = block[query[best]], rank
+        index[slot], distance[slot] = point[best], length[best]
+
+    original = by_value[first_equal]
+    index[by_value], distance[by_value] = index[original], distance[original]
+    return index, distance
+
+
+class _Leaves:
+    """Some of the points, laid out by the leaves of their own tree and padded with infinity."""
+
+    def __init__(self, points: np.ndarray, chosen: np.ndarray, k: int) -> None:
+        self._k = k
+        self._tree = KdTree.build(points[chosen], chosen, max(_LEAF_POINTS, k))
+        leaf = self._tree.locate(points[chosen], chosen)
+        by_leaf = np.argsort(leaf, kind="stable")
+        slot = leaf[by_leaf], _rank_in_run(leaf[by_leaf])
+        self._members = np.zeros((self._tree.n_leaves, max(k, slot[1].max() + 1)), np.intp)
+        self._members[slot] = chosen[by_leaf]
+        self._points = np.full((*self._members.shape, points.shape[1]), np.inf)
+        self._points[slot] = points[chosen[by_leaf]]
+
+    def candidates(
+        self, queries: np.ndarray, radius: np.ndarray, slack: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, point, distance) for the points no further than the k-th in the query's leaf."""
+        at_home = _length(self._points[self._tree.locate(queries, 0)] - queries[:, None])
+        limit = np.minimum(np.sort(at_home)[:, self._k - 1], radius)
+        query, leaf = self._tree.reach(queries, limit / (1 + slack))
+        length = _length(self._points[leaf] - queries[query, None])
+        pair, place = np.nonzero((length <= limit[query, None]) & (length < np.inf))
+        return query[pair], self._members[leaf[pair], place], length[pair, place]
+
+
+def _runs_of_equal_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal rows together, and where in it each row's run begins."""
+    order = np.lexsort(rows.T)
+    run = np.cumsum(np.any(rows[order] != rows[np.roll(order, 1)], axis=1))
+    return order, np.searchsorted(run, run)
+
+
+def _rank_in_run(values: np.ndarray) -> np.ndarray:
     """For sorted values, how many equal ones come before each."""
     return np.arange(len(values)) - np.searchsorted(values, values)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 from trendloom.functions.draws import SEED, random_bits, random_share
 from trendloom.operators.arrays import grouped, to_matrix
 from trendloom.operators.frames import collect_bounded
-from trendloom.operators.kdtree import KdTree, nearest, rank_in_run
+from trendloom.operators.kdtree import KdTree, nearest
 from trendloom.session import task_count
 from trendloom.sources.scratch import materialize
 
@@ -55,17 +55,16 @@ class _Search:
         """Add each member's ``neighbors`` in the cell, their ``radius`` and the cells to visit."""
         members = members.sort_by("tiebreak")
         points = to_matrix(members["point"], self.n_features)
-        radius = np.full(len(points), np.inf)
-        query, point, distance = nearest(points, points, self.k + 1, radius, self.slack)
-
-        others = np.flatnonzero(query != point)
-        rank = rank_in_run(query[others])
-        kept, farthest = others[rank < self.k], others[rank == self.k - 1]
-        radius[query[farthest]] = distance[farthest]
-        neighbors = _neighbors(members, point[kept], distance[kept])
+        anywhere = np.full(len(points), np.inf)
+        found = nearest(points, points, self.k + 1, anywhere, self.slack)
+        is_itself = found[0] == np.arange(len(points))[:, None]
+        others = np.argsort(is_itself, kind="stable")[:, : self.k]
+        index, distance = (np.take_along_axis(part, others, axis=1) for part in found)
+
         group, home = (part.as_py() for part in key)
+        radius = distance[:, -1]
         return (
-            members.append_column("neighbors", grouped(query[kept], len(points), neighbors))
+            members.append_column("neighbors", _neighbors(members, index, distance))
             .append_column("radius", pa.array(radius))
             .append_column("to_visit", self._cells_within(group, home, points, radius))
         )
@@ -76,8 +75,7 @@ class _Search:
         points = to_matrix(members["point"], self.n_features)
         queries = to_matrix(visitors["point"], self.n_features)
         radius = visitors["radius"].to_numpy()
-        query, point, distance = nearest(points, queries, self.k, radius, self.slack)
-        neighbors = grouped(query, len(queries), _neighbors(members, point, distance))
+        neighbors = _neighbors(members, *nearest(points, queries, self.k, radius, self.slack))
         return visitors.select(["group", "row"]).append_column("neighbors", neighbors)
 
     def _cells_within(
@@ -183,9 +181,11 @@ def _plan_cells(points: DataFrame, n_features: int, cell_rows: int) -> dict[obje
     }
 
 
-def _neighbors(members: pa.Table, point: np.ndarray, distance: np.ndarray) -> pa.StructArray:
-    rows = members["row"].take(point).combine_chunks()
-    return pa.StructArray.from_arrays([distance, rows], ["distance", "row"])
+def _neighbors(members: pa.Table, index: np.ndarray, distance: np.ndarray) -> pa.ListArray:
+    found = np.nonzero(index >= 0)
+    rows = members["row"].take(index[found]).combine_chunks()
+    neighbors = pa.StructArray.from_arrays([distance[found], rows], ["distance", "row"])
+    return grouped(found[0], len(index), neighbors)
 
 
 def _with_findings(placed: StructType) -> StructType:

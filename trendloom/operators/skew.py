@@ -46,13 +46,13 @@ class Split:
         """Join on the keys, giving every piece its own copy of the key's ``lookup`` rows."""
         return replace(self, rows=self.rows.join(self._per_piece(lookup), self.piece_keys, how))
 
-    def expand(self, lookup: DataFrame, how: str = "inner") -> "Split":
+    def expand(self, lookup: DataFrame, n_tasks: int, how: str = "inner") -> "Split":
         """Like ``join``, for few rows that each match many.
 
         Were such rows broadcast or coalesced for being small, one task would produce all that a
-        heavy key yields. They are therefore spread over all tasks and joined there.
+        heavy key yields. They are therefore spread over ``n_tasks`` and joined there.
         """
-        spread = self.rows.repartition(parallelism(self.rows.sparkSession), *self.piece_keys)
+        spread = self.rows.repartition(n_tasks, *self.piece_keys)
         copies = self._per_piece(lookup).hint("merge")
         return replace(self, rows=spread.join(copies, self.piece_keys, how))
 

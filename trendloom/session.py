@@ -41,8 +41,11 @@ def parallelism(spark: SparkSession) -> int:
 def task_count(
     spark: SparkSession, n_rows: int, rows_per_task: int, waves: int = TASK_WAVES
 ) -> int:
-    """Enough tasks to give each about ``rows_per_task`` rows, up to some waves of the cluster."""
-    return max(1, min(waves * parallelism(spark), math.ceil(n_rows / rows_per_task)))
+    """Enough tasks to give each about ``rows_per_task`` rows, up to some waves of the cluster.
+
+    There are at least two, so that a small input runs the same hash-partitioned plan as a large.
+    """
+    return max(2, min(waves * parallelism(spark), math.ceil(n_rows / rows_per_task)))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

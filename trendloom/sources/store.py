@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendloom.operators.frames import cached
 from trendloom.sources.folders import Folder
+from trendloom.sources.scratch import materialize, scratch_scope
 
 _MARKER = "_COMPLETE.json"
 _VERSION_NAME = re.compile(r"v\d{8}")
@@ -122,14 +122,13 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
         """Put ``rows`` in place of those with equal keys; where ``delete`` holds, only remove."""
-        kept = rows if delete is None else rows.where(~delete)
-        if not self.exists():
-            self.replace(kept)
-            return
-        with cached(rows):
-            touched = self.parts_of(rows)
-            others = self.read(touched).join(rows, list(keys), "left_anti")
-            self._write(kept.unionByName(others), lambda part: part not in touched, batch_id=None)
+        with scratch_scope():
+            rows = materialize(rows, "changes")
+            touched = self.parts_of(rows) if self.exists() else []
+            result = rows if delete is None else rows.where(~delete)
+            if touched:
+                result = result.unionByName(self.read(touched).join(rows, list(keys), "left_anti"))
+            self._write(result, lambda part: part not in touched, batch_id=None)
 
     def superseded(self) -> list[str]:
         """The older version folders that the table no longer uses, for its owner to expire."""

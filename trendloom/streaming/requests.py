@@ -8,7 +8,7 @@ from trendloom.market.answers import basket_totals, entry_signals, reusable_sign
 from trendloom.market.quotes import QUOTE_KEY, current_quotes
 from trendloom.market.requests import entry_quotes, request_entries
 from trendloom.ml.model import VotingModel
-from trendloom.operators.frames import cached, union_all
+from trendloom.operators.frames import union_all
 from trendloom.sources.scratch import materialize
 from trendloom.sources.store import Table
 from trendloom.streaming.batches import each_batch
@@ -39,10 +39,10 @@ def answer_requests(
             _answer(baskets, "basket", F.lit("basket"), F.col("basket_close"), no_signal),
             _answer(advice, "signals", F.col("ticker"), no_amount, F.col("signal")),
         ]
-        with cached(union_all(forms)) as answered:
-            answers.append(answered, batch_id)
-            served = answered.select("request_id").distinct()
-            unanswered.append(batch.join(served, "request_id", "left_anti"), batch_id)
+        answered = materialize(union_all(forms), "answers")
+        answers.append(answered, batch_id)
+        served = answered.select("request_id").distinct()
+        unanswered.append(batch.join(served, "request_id", "left_anti"), batch_id)
 
     return each_batch(requests, output, serve)
 
