@@ -8,12 +8,13 @@ import pytest
 from tests.support import assert_same_rows, tuples
 from trendloom.market.answers import requested_signals
 from trendloom.ml.labels import LabelCodes
-from trendloom.ml.members import Forest, Tree
+from trendloom.ml.members import BoostedTrees, Forest, Tree
 from trendloom.ml.metrics import class_report, confusion_counts
 from trendloom.ml.model import VotingModel
 from trendloom.ml.saved_models import (
     SIGNAL_MODEL,
     TREND_MODEL,
+    load_model,
     model_row,
     read_model,
     read_saved_model,
@@ -75,6 +76,13 @@ def test_saving_again_replaces_the_model(spark, frame, tmp_path):
     assert tuples(loaded.score(rows)) == tuples(MODEL.score(rows))
 
 
+def test_a_boosted_member_without_trees_still_votes_for_even_odds(spark, frame):
+    members = {**MODEL.members, "boosted": BoostedTrees((), (), n_classes=3)}
+    loaded = load_model(model_row(spark, replace(MODEL, members=members)))
+    scored = loaded.score(frame("x double", [(20.0,)]))
+    assert_same_rows(scored.select("probability"), [((0.7 + 1 / 3) / 2,)])
+
+
 def test_undefined_ratios_are_zero_and_unseen_classes_are_listed(frame):
     scored = frame("label string, predicted string", [("a", "a"), ("a", "a"), ("b", "a")])
     confusion = confusion_counts(scored, MODEL.classes)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.dates import month_name
-from trendloom.market.quotes import BAR, QUOTE_KEY, current_quotes
-from trendloom.market.signals import daily_signals
+from trendloom.market.quotes import BAR, QUOTE_KEY, current_quotes, with_indicators
+from trendloom.market.signals import add_signals, daily_signals
 from trendloom.ml.model import VotingModel
 from trendloom.sources.scratch import materialize
 from trendloom.sources.store import Table
@@ -58,6 +58,11 @@ class QuoteStore:
         """The whole stored history of the tickers that occur in ``rows``."""
         return self.table.read().join(rows.select("ticker").distinct(), "ticker", "left_semi")
 
+    def indicators_reached_by(self, downloads: DataFrame) -> DataFrame:
+        """The stored quotes, with indicators, that these downloads can have affected."""
+        history = self.table.read().join(_reach(downloads), "ticker")
+        return with_indicators(history).where(F.col("quote_date") >= F.col("first_day"))
+
 
 class SignalTable:
     """The stored daily signals of the whole market, partitioned by month."""
@@ -77,15 +82,14 @@ class SignalTable:
         lets a refresh that stopped between the two tables be run again.
         """
         store.merge(downloads)
-        reach = downloads.groupBy("ticker").agg(F.min("quote_date").alias("first_day"))
+        old = self.table.read().join(_reach(downloads), "ticker")
+        old = old.where(F.col("quote_date") >= F.col("first_day"))
+        new = add_signals(store.indicators_reached_by(downloads), model)
 
-        def affected(signals: DataFrame, age: str) -> DataFrame:
-            later = signals.join(reach, "ticker").where(F.col("quote_date") >= F.col("first_day"))
-            return later.select(*QUOTE_KEY, F.struct("signal", "probability").alias(age))
+        def advice(signals: DataFrame, age: str) -> DataFrame:
+            return signals.select(*QUOTE_KEY, F.struct("signal", "probability").alias(age))
 
-        old = affected(self.table.read(), "old")
-        new = affected(daily_signals(store.of_tickers(downloads), model), "new")
-        both = old.join(new, list(QUOTE_KEY), "full")
+        both = advice(old, "old").join(advice(new, "new"), list(QUOTE_KEY), "full")
         differences = materialize(both.where(~F.col("old").eqNullSafe(F.col("new"))), "differences")
         updates = differences.select(*QUOTE_KEY, "new.*")
         self.table.upsert(updates, QUOTE_KEY, delete=F.col("signal").isNull())
@@ -101,3 +105,7 @@ class SignalTable:
             F.col("old.signal").alias("old_signal"),
             F.col("new.signal").alias("new_signal"),
         ).where(~F.col("old_signal").eqNullSafe(F.col("new_signal")))
+
+
+def _reach(downloads: DataFrame) -> DataFrame:
+    return downloads.groupBy("ticker").agg(F.min("quote_date").alias("first_day"))

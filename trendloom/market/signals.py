@@ -10,6 +10,7 @@ from trendloom.market.quotes import (
     INDICATORS,
     MARKET_INDEX,
     QUOTE_KEY,
+    ROLLING_ROWS,
     by_day,
     can_be_scored,
     with_indicators,
@@ -17,6 +18,7 @@ from trendloom.market.quotes import (
 from trendloom.ml.model import VotingModel
 from trendloom.ml.scaler import Scaler
 from trendloom.operators.picks import first_per_key
+from trendloom.operators.windows import series_tails
 
 SIGNAL_COLUMNS = (*QUOTE_KEY, "signal", "probability")
 
@@ -48,8 +50,9 @@ def daily_signals(quotes: DataFrame, model: VotingModel) -> DataFrame:
 def signal_board(quotes: DataFrame, model: VotingModel) -> DataFrame:
     """Each ticker's newest day with its indicators, and its signal if that day has one."""
     require_signal_model(model)
+    recent = series_tails(quotes, ["ticker"], ["quote_date"], ROLLING_ROWS, filled="adj_close")
     is_newest = F.lead("quote_date").over(by_day()).isNull()
-    newest = with_indicators(quotes).withColumn("is_newest", is_newest).where("is_newest")
+    newest = with_indicators(recent).withColumn("is_newest", is_newest).where("is_newest")
     signal = F.when(can_be_scored(), F.col("predicted")).alias("signal")
     return model.score(newest).select(*QUOTE_KEY, *INDICATORS, signal)
 

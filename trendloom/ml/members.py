@@ -115,8 +115,8 @@ class TreeLookup:
     """
 
     def __init__(self, member: BoostedTrees | Forest, n_features: int) -> None:
-        feature = np.concatenate([tree.feature for tree in member.trees])
-        threshold = np.concatenate([tree.threshold for tree in member.trees])
+        feature = np.concatenate([[], *(tree.feature for tree in member.trees)])
+        threshold = np.concatenate([[], *(tree.threshold for tree in member.trees)])
         self._member = member
         self._edges = [np.unique(threshold[feature == place]) for place in range(n_features)]
         self._grid = [len(edges) + 1 for edges in self._edges]

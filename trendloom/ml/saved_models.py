@@ -13,7 +13,6 @@ from trendloom.ml.labels import LabelCodes
 from trendloom.ml.members import BoostedTrees, Forest, Logistic, Member, Tree
 from trendloom.ml.model import VotingModel
 from trendloom.ml.scaler import Scaler
-from trendloom.operators.arrays import to_matrix
 from trendloom.operators.frames import collect_bounded, literal_frame
 from trendloom.sources.store import Table
 from trendloom.sources.tables import read_table
@@ -43,9 +42,6 @@ def load_model(saved_models: DataFrame, name: str | None = None) -> VotingModel:
         raise LookupError(f"there is no saved model named '{name}'")
     name = row["model_name"][0].as_py()
     saved = {column: row[column][0].values for column in row.column_names if column != "model_name"}
-    trees = (saved[member].field("nodes") for member in ("boosted", "forest"))
-    if sum(len(nodes.flatten()) for nodes in trees) > MAX_NODES:
-        raise ValueError(f"model '{name}' has more than {MAX_NODES} tree nodes")
 
     def listed(column: str) -> tuple:
         return tuple(saved[column].to_pylist())
@@ -61,8 +57,8 @@ def read_saved_model(spark: SparkSession, data_dir: str, name: str) -> VotingMod
 
 
 def model_row(spark: SparkSession, model: VotingModel) -> DataFrame:
-    """The model as a one-row table of saved models. A member that it lacks is an empty list."""
-    logistic, forest, boosted = [], [], []
+    """The model as a one-row table of saved models. A member that it lacks is null."""
+    logistic = forest = boosted = None
     if member := model.members.get("logistic"):
         logistic = list(zip(member.intercepts.tolist(), member.weights.tolist(), strict=True))
     if member := model.members.get("forest"):
@@ -87,28 +83,29 @@ def read_model(spark: SparkSession, path: str, name: str | None = None) -> Votin
 
 def _read_members(saved: dict[str, pa.Array], n_classes: int) -> dict[str, Member]:
     members = {}
-    if len(boosted := saved["boosted"]):
-        trees = [
-            _read_tree(nodes.values, nodes.values.field("margin").fill_null(0.0).to_numpy())
-            for nodes in boosted.field("nodes")
-        ]
+    if (boosted := saved["boosted"]) is not None:
         codes = tuple(boosted.field("class_code").to_pylist())
-        members["boosted"] = BoostedTrees(tuple(trees), codes, n_classes)
-    if len(forest := saved["forest"]):
-        trees = []
-        for nodes in forest.field("nodes"):
-            shares = nodes.values.field("shares").fill_null([0.0] * n_classes)
-            trees.append(_read_tree(nodes.values, to_matrix(shares, n_classes)))
-        members["forest"] = Forest(tuple(trees))
-    if len(logistic := saved["logistic"]):
+        members["boosted"] = BoostedTrees(_read_trees(boosted, "margin"), codes, n_classes)
+    if (forest := saved["forest"]) is not None:
+        members["forest"] = Forest(_read_trees(forest, "shares"))
+    if (logistic := saved["logistic"]) is not None:
         weights = np.array(logistic.field("weights").to_pylist())
         members["logistic"] = Logistic(logistic.field("intercept").to_numpy(), weights)
     return members
 
 
-def _read_tree(nodes: pa.StructArray, value: np.ndarray) -> Tree:
-    names = ("feature", "threshold", "low_child", "high_child")
-    return Tree(*(nodes.field(name).fill_null(-1).to_numpy() for name in names), value)
+def _read_trees(trees: pa.StructArray, output: str) -> tuple[Tree, ...]:
+    def read(nodes: pa.StructArray) -> Tree:
+        names = ("feature", "threshold", "low_child", "high_child")
+        feature, *split = (nodes.field(name).fill_null(-1).to_numpy() for name in names)
+        of_leaves = np.array(nodes.field(output).filter(feature < 0).to_pylist())
+        value = np.zeros((len(nodes), *of_leaves.shape[1:]))
+        value[feature < 0] = of_leaves
+        return Tree(feature, *split, value)
+
+    if len(trees.field("nodes").flatten()) > MAX_NODES:
+        raise ValueError(f"a member with more than {MAX_NODES} tree nodes is too large to score")
+    return tuple(read(nodes.values) for nodes in trees.field("nodes"))
 
 
 def _nodes(tree: Tree) -> list[tuple]:

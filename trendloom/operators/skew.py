@@ -30,7 +30,7 @@ _SAMPLES_PER_PIECE = 32
 class Split:
     """Rows that carry their piece number and their key's piece count.
 
-    ``heavy`` lists the keys with more than one piece, and is None if there are none.
+    ``heavy`` lists the piece counts of the heavy keys, and is None if no key is heavy.
     """
 
     rows: DataFrame
@@ -103,18 +103,11 @@ def split_in_order(
     cuts = per_key["cuts"].combine_chunks()
     per_key = per_key.drop("cuts").append_column("_first_cut", cuts.offsets[:-1])
     heavy = F.broadcast(rows.sparkSession.createDataFrame(per_key))
-    cut_type = ArrayType(rows.select(*order).schema)
-    all_cuts = F.from_json(F.lit(f"[{','.join(cuts.values.to_pylist())}]"), cut_type)
-
-    def advance(piece: Column, stride: Column) -> Column:
-        cut = F.get(all_cuts, F.col("_first_cut") + piece + stride - 1)
-        is_beyond = (piece + stride < F.col(N_PIECES)) & (F.struct(*order) > cut)
-        return F.when(is_beyond, piece + stride).otherwise(piece)
-
-    # A binary search for the number of the key's cuts that lie before the row.
-    strides = [2**bit for bit in range(len(cuts.values).bit_length(), -1, -1)]
-    found = F.when(F.col(N_PIECES) > 1, F.aggregate(F.lit(strides), F.lit(0), advance))
-    placed = _with_piece_count(rows, keys, heavy).withColumn(PIECE, F.coalesce(found, F.lit(0)))
+    # One constant array holds all cuts; joining each key's own would copy them for every row.
+    as_json = F.lit(f"[{','.join(cuts.values.to_pylist())}]")
+    all_cuts = F.from_json(as_json, ArrayType(rows.select(*order).schema))
+    piece = _cuts_before(F.struct(*order), all_cuts, len(cuts.values))
+    placed = _with_piece_count(rows, keys, heavy).withColumn(PIECE, piece)
     return Split(placed.drop("_first_cut"), keys, heavy.drop("_first_cut"))
 
 
@@ -160,7 +153,10 @@ def _heavy_keys(rows: DataFrame, keys: list[str], sizes: DataFrame | None) -> Da
 def _cut_points(
     rows: DataFrame, keys: list[str], order: Sequence[str], heavy: DataFrame
 ) -> DataFrame:
-    """Per heavy key, the sorted positions at which its pieces end, as JSON, from a sample."""
+    """Per heavy key, the sorted positions at which its pieces end, as JSON.
+
+    They come from a few sampled rows per piece, so the piece budget bounds this window and list.
+    """
     rate = _SAMPLES_PER_PIECE * F.col(N_PIECES) / F.col("n_rows")
     sample = rows.select(*keys, *order).join(heavy, keys)
     sample = sample.where(random_share(SEED, "cuts", *order) < rate)
@@ -176,5 +172,18 @@ def _cut_points(
     return ends.groupBy(*keys).agg(cuts.alias("cuts"), (F.size(cuts) + 1).alias(N_PIECES))
 
 
+def _cuts_before(position: Column, all_cuts: Column, n_cuts: int) -> Column:
+    """Binary search among the cuts of the row's key, which start at ``_first_cut``."""
+
+    def advance(piece: Column, stride: Column) -> Column:
+        cut = F.get(all_cuts, F.col("_first_cut") + piece + stride - 1)
+        is_beyond = (piece + stride < F.col(N_PIECES)) & (position > cut)
+        return F.when(is_beyond, piece + stride).otherwise(piece)
+
+    strides = F.lit([2**bit for bit in range(n_cuts.bit_length(), -1, -1)])
+    found = F.when(F.col(N_PIECES) > 1, F.aggregate(strides, F.lit(0), advance))
+    return F.coalesce(found, F.lit(0))
+
+
 def _with_piece_count(rows: DataFrame, keys: list[str], heavy: DataFrame) -> DataFrame:
     return rows.join(heavy, keys, "left").withColumn(N_PIECES, F.coalesce(N_PIECES, F.lit(1)))

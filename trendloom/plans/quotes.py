@@ -39,7 +39,8 @@ def quote_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_saved_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators standardised with the signal model's stored statistics."""
     scaler = read_saved_model(spark, data_dir, SIGNAL_MODEL).scaler
-    return signals.scaled_indicators(_quotes(spark, data_dir), scaler)
+    scaled = signals.scaled_indicators(_quotes(spark, data_dir), scaler)
+    return scaled.select(*QUOTE_KEY, *scaler.only(INDICATORS).scaled_names)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from trendloom.functions.dates import month_name
 from trendloom.jobs.quote_store import QuoteStore
 from trendloom.jobs.training import fit_signal_model
-from trendloom.market.quotes import QUOTE_KEY, can_be_scored, labelled_quotes, with_indicators
+from trendloom.market.quotes import QUOTE_KEY, can_be_scored, labelled_quotes
 from trendloom.market.signals import require_signal_model
 from trendloom.ml.ensemble import EnsembleSettings
 from trendloom.ml.labels import LabelCodes
@@ -55,9 +55,7 @@ def score_with_newest_model(
         version = current_version(spark, models)
         model = model_at(version.path) if version else first_model
         store.merge(batch)
-        reach = batch.groupBy("ticker").agg(F.min("quote_date").alias("first_day"))
-        days = with_indicators(store.table.read().join(reach, "ticker"))
-        scored = model.score(days.where(F.col("quote_date") >= F.col("first_day"))).select(
+        scored = model.score(store.indicators_reached_by(batch)).select(
             *QUOTE_KEY,
             F.when(can_be_scored(), F.col("predicted")).alias("signal"),
             "probability",
