@@ -65,11 +65,19 @@ def test_the_tree_finds_what_all_pairs_find(at, k, radius):
 def test_copies_of_one_point_fill_the_leaves_evenly():
     copies, tiebreak = np.ones((1_024, 2)), np.random.default_rng(0).permutation(1_024)
     leaves = KdTree.build(copies, tiebreak, 64).locate(copies, tiebreak)
-    assert np.bincount(leaves).tolist() == [64] * 16
+    assert np.unique_counts(leaves).counts.tolist() == [64] * 16
+
+
+def test_rows_that_share_a_coordinate_do_not_all_lie_on_a_border():
+    rng = np.random.default_rng(0)
+    sheet = rng.normal(size=(3_000, 3)) * (0.1, 0.1, 0)
+    at = np.vstack([sheet, rng.normal(size=(3_000, 3)) * (0.1, 0.1, 5)])
+    visitors, _ = KdTree.build(at, np.arange(len(at)), 64).reach(sheet, np.full(len(sheet), 1e-9))
+    assert len(visitors) == len(sheet)
 
 
 @pytest.mark.parametrize("cell_rows", [3, 100, None])
-def test_neighbors_are_exact_however_space_is_cut(spark, points, cell_rows):
+def test_neighbors_are_exact_however_space_is_cut(spark, points, as_if_large, cell_rows):
     found = search(spark.createDataFrame(points), cell_rows=cell_rows).toPandas()
     found = found.sort_values(["id", "neighbor_rank"])
     distances = all_distances(points)

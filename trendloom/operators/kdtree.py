@@ -1,4 +1,4 @@
-"""A balanced k-d tree in NumPy, used inside the tasks of the neighbour search."""
+"""A k-d tree in NumPy, used inside the tasks of the neighbour search."""
 
 from dataclasses import dataclass
 
@@ -6,75 +6,69 @@ import numpy as np
 
 _LEAF_POINTS = 16
 _QUERIES_AT_ONCE = 2_048
+_ALL_TIES_LOW = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class KdTree:
-    """A complete binary tree of boxes. Node 1 is the root and node n has children 2n and 2n + 1.
+    """Nested boxes, with one array element per node. Node 0 is the root.
 
-    Points with the same coordinate are told apart by an integer ``tiebreak``, so the halves are
-    equal even where most of the points are copies of one.
+    A node's children are ``low_child`` and the node after it; a leaf is its own ``low_child``. The
+    points that a node was built from are ``order[start:end]``.
     """
 
-    depth: int
     axis: np.ndarray
     cut: np.ndarray
     cut_tiebreak: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @property
-    def n_leaves(self) -> int:
-        return 2**self.depth
+    low_child: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    low_corner: np.ndarray
+    high_corner: np.ndarray
+    order: np.ndarray
 
     @classmethod
     def build(cls, points: np.ndarray, tiebreak: np.ndarray, leaf_points: int) -> "KdTree":
-        """Halve along the widest axis while leaves keep at least ``leaf_points`` points."""
-        n_points, n_axes = points.shape
-        depth = max(0, (n_points // leaf_points).bit_length() - 1)
-        n_leaves = 2**depth
-        axis, cut = np.zeros(n_leaves, np.intp), np.zeros(n_leaves)
-        cut_tiebreak = np.zeros(n_leaves, np.int64)
-        high = np.full((2 * n_leaves, n_axes), np.inf)
-        low = -high
-
-        order = np.argsort(tiebreak)
-        for level in range(depth):
-            nodes = np.arange(2**level, 2 ** (level + 1))
-            halves = np.arange(2 * len(nodes) + 1) * n_points >> (level + 1)
-            starts, sizes = halves[:-1:2], np.diff(halves[::2])
-            owner = np.repeat(np.arange(len(nodes)), sizes)
-            placed = points[order]
-            centred = placed - (np.add.reduceat(placed, starts) / sizes[:, None])[owner]
-            axis[nodes] = np.add.reduceat(np.abs(centred), starts).argmax(axis=1)
-            along = placed[np.arange(n_points), axis[nodes][owner]]
-            order = order[np.lexsort((tiebreak[order], along, owner))]
-
-            median = order[halves[1::2] - 1]
-            cut[nodes], cut_tiebreak[nodes] = points[median, axis[nodes]], tiebreak[median]
-            for child in (2 * nodes, 2 * nodes + 1):
-                low[child], high[child] = low[nodes], high[nodes]
-            high[2 * nodes, axis[nodes]] = low[2 * nodes + 1, axis[nodes]] = cut[nodes]
-        return cls(depth, axis, cut, cut_tiebreak, low, high)
+        """Cut every box in two that holds at least twice ``leaf_points`` points."""
+        order, endless = np.argsort(tiebreak), np.full(points.shape[1], np.inf)
+        boxes, splits = [(0, len(points), -endless, endless)], []
+        while len(splits) < len(boxes):
+            start, end, low, high = boxes[len(splits)]
+            if end - start < 2 * leaf_points:
+                splits.append((0, np.inf, _ALL_TIES_LOW, len(splits)))
+                continue
+            inside = order[start:end]
+            axis, by_value, n_low, cut, cut_tiebreak = _halve(points[inside], tiebreak[inside])
+            order[start:end] = inside[by_value]
+            splits.append((axis, cut, cut_tiebreak, len(boxes)))
+            on_axis = np.arange(len(endless)) == axis
+            boxes.append((start, start + n_low, low, np.where(on_axis, cut, high)))
+            boxes.append((start + n_low, end, np.where(on_axis, cut, low), high))
+        columns = [*zip(*splits, strict=True), *zip(*boxes, strict=True)]
+        return cls(*map(np.array, columns), order)
 
     def locate(self, points: np.ndarray, tiebreak: np.ndarray | int) -> np.ndarray:
-        """The leaf, from 0, that each point belongs to."""
-        node, row = np.ones(len(points), np.intp), np.arange(len(points))
-        for _ in range(self.depth):
+        """The leaf that each point belongs to."""
+        node, row = np.zeros(len(points), np.intp), np.arange(len(points))
+        while np.any(self.low_child[node] != node):
             along, cut = points[row, self.axis[node]], self.cut[node]
             goes_high = np.where(along == cut, tiebreak > self.cut_tiebreak[node], along > cut)
-            node = 2 * node + goes_high
-        return node - self.n_leaves
+            node = self.low_child[node] + goes_high
+        return node
 
     def reach(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs (point, leaf), ordered by point, whose box lies within the point's radius."""
-        row, node = np.arange(len(points)), np.ones(len(points), np.intp)
-        for _ in range(self.depth):
-            row, node = np.repeat(row, 2), (2 * node[:, None] + (0, 1)).ravel()
+        row, node, found = np.arange(len(points)), np.zeros(len(points), np.intp), []
+        while len(row):
             at = points[row]
-            near = _length(at - np.clip(at, self.low[node], self.high[node])) <= radius[row]
-            row, node = row[near], node[near]
-        return row, node - self.n_leaves
+            gap = _length(at - np.clip(at, self.low_corner[node], self.high_corner[node]))
+            is_near, is_leaf = gap <= radius[row], self.low_child[node] == node
+            found.append((row[is_near & is_leaf], node[is_near & is_leaf]))
+            row, parent = np.repeat(row[is_near & ~is_leaf], 2), node[is_near & ~is_leaf]
+            node = (self.low_child[parent, None] + (0, 1)).ravel()
+        row, leaf = np.concatenate(found, axis=1)
+        by_row = np.argsort(row, kind="stable")
+        return row[by_row], leaf[by_row]
 
 
 def nearest(
@@ -109,31 +103,57 @@ def nearest(
 
 
 class _Leaves:
-    """Some of the points, laid out by the leaves of their own tree and padded with infinity."""
+    """Some of the points, laid out by the leaves of their own tree.
+
+    Each leaf is filled up to one width with the points next to it in the tree's order, so even a
+    small leaf gives its queries a first bound on the distance of their k-th neighbour.
+    """
 
     def __init__(self, points: np.ndarray, chosen: np.ndarray, k: int) -> None:
-        self._k = k
-        self._tree = KdTree.build(points[chosen], chosen, max(_LEAF_POINTS, k))
-        leaf = self._tree.locate(points[chosen], chosen)
-        by_leaf = np.argsort(leaf, kind="stable")
-        slot = leaf[by_leaf], _rank_in_run(leaf[by_leaf])
-        self._members = np.zeros((self._tree.n_leaves, max(k, slot[1].max() + 1)), np.intp)
-        self._members[slot] = chosen[by_leaf]
-        self._points = np.full((*self._members.shape, points.shape[1]), np.inf)
-        self._points[slot] = points[chosen[by_leaf]]
+        leaf_points = max(_LEAF_POINTS, k)
+        self._tree = tree = KdTree.build(points[chosen], chosen, leaf_points)
+        width = min(2 * leaf_points, len(chosen))
+        places = np.minimum(tree.start, len(chosen) - width)[:, None] + np.arange(width)
+        self._is_own = (places >= tree.start[:, None]) & (places < tree.end[:, None])
+        self._members = chosen[tree.order[places]]
+        self._points = points[self._members]
+        self._k = min(k, width)
 
     def candidates(
         self, queries: np.ndarray, radius: np.ndarray, slack: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, point, distance) for the points no further than the k-th in the query's leaf."""
-        at_home = _length(self._points[self._tree.locate(queries, 0)] - queries[:, None])
+        """(query, point, distance) for the points within both the radius and that first bound."""
+        home = self._tree.locate(queries, 0)
+        at_home = _length(self._points[home] - queries[:, None])
         limit = np.minimum(np.sort(at_home)[:, self._k - 1], radius)
-        query, leaf = self._tree.reach(queries, limit / (1 + slack))
+        # A bound that rests on another leaf's point holds only if that leaf is not skipped.
+        is_borrowed = np.any((at_home <= limit[:, None]) & ~self._is_own[home], axis=1)
+        query, leaf = self._tree.reach(queries, limit / np.where(is_borrowed, 1, 1 + slack))
         length = _length(self._points[leaf] - queries[query, None])
-        pair, place = np.nonzero((length <= limit[query, None]) & (length < np.inf))
+        pair, place = np.nonzero((length <= limit[query, None]) & self._is_own[leaf])
         return query[pair], self._members[leaf[pair], place], length[pair, place]
 
 
+def _halve(points: np.ndarray, tiebreak: np.ndarray) -> tuple[int, np.ndarray, int, float, int]:
+    """The axis, the points' order along it, how many lie below the cut, and the cut itself.
+
+    The cut is near the median of the widest axis, but never between equal values: rows that share
+    a coordinate, as one company's do its P/E, would all lie on the border. Only a box of nothing
+    but copies is divided by ``tiebreak``.
+    """
+    offsets = points - points[0]
+    axis = np.abs(offsets - offsets.mean(axis=0)).sum(axis=0).argmax()
+    by_value = np.lexsort((tiebreak, points[:, axis]))
+    values, half = points[by_value, axis], len(points) // 2
+    steps = np.flatnonzero(values[1:] > values[:-1]) + 1
+    if not len(steps):
+        return axis, by_value, half, values[0], tiebreak[by_value[half - 1]]
+    n_low = steps[np.abs(steps - half).argmin()]
+    below, above = values[n_low - 1 : n_low + 1]
+    cut = min((below + above) / 2, np.nextafter(above, below))
+    return axis, by_value, n_low, cut, _ALL_TIES_LOW
+
+
 def _runs_of_equal_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that brings equal rows together, and where in it each row's run begins."""
     order = np.lexsort(rows.T)

@@ -21,11 +21,13 @@ from trendloom.functions.draws import SEED, random_bits, random_share
 from trendloom.operators.arrays import grouped, to_matrix
 from trendloom.operators.frames import collect_bounded
 from trendloom.operators.kdtree import KdTree, nearest
+from trendloom.operators.skew import split_at_random
 from trendloom.session import task_count
 from trendloom.sources.scratch import materialize
 
 N_NEIGHBORS = 5
 
+_CELL = ("group", "cell")
 _MIN_CELL_ROWS = 4_000
 _LARGE_CELL_ROWS = 200_000
 _MIN_CELLS = 64
@@ -70,13 +72,15 @@ class _Search:
         )
 
     def for_visitors(self, visitors: pa.Table, members: pa.Table) -> pa.Table:
-        """Each visitor's nearest members of the cell, as far as they lie within its radius."""
+        """The nearest members of the cell for the visitors that have any within their radius."""
         members = members.sort_by("tiebreak")
         points = to_matrix(members["point"], self.n_features)
         queries = to_matrix(visitors["point"], self.n_features)
         radius = visitors["radius"].to_numpy()
-        neighbors = _neighbors(members, *nearest(points, queries, self.k, radius, self.slack))
-        return visitors.select(["group", "row"]).append_column("neighbors", neighbors)
+        index, distance = nearest(points, queries, self.k, radius, self.slack)
+        found = visitors.select(["group", "row"])
+        found = found.append_column("neighbors", _neighbors(members, index, distance))
+        return found.filter(index[:, 0] >= 0)
 
     def _cells_within(
         self, group: object, home: int, points: np.ndarray, radius: np.ndarray
@@ -123,21 +127,12 @@ def nearest_neighbors(
     def cell_of(group: pa.Array, point: pa.Array, tiebreak: pa.Array) -> pa.Array:
         return search.cell_of(group, point, tiebreak)
 
-    def by_cell(frame: DataFrame) -> GroupedData:
-        return frame.repartition(n_tasks, "group", "cell").groupBy("group", "cell")
-
     placed = points.withColumn("cell", cell_of("group", "point", "tiebreak"))
-    at_home = by_cell(placed).applyInArrow(
+    at_home = _group(placed, _CELL, n_tasks).applyInArrow(
         lambda key, members: search.within_cell(key, members), _with_findings(placed.schema)
     )
     at_home = materialize(at_home, "neighbors")
-
-    visited_cell = F.explode("to_visit").alias("cell")
-    visitors = by_cell(at_home.select("group", visited_cell, "row", "point", "radius"))
-    away = visitors.cogroup(by_cell(at_home.select(*placed.columns))).applyInArrow(
-        lambda guests, members: search.for_visitors(guests, members),
-        at_home.select("group", "row", "neighbors").schema,
-    )
+    away = _visit_other_cells(at_home, search, n_tasks)
 
     settled = F.size("to_visit") == 0
     best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
@@ -181,6 +176,26 @@ def _plan_cells(points: DataFrame, n_features: int, cell_rows: int) -> dict[obje
     }
 
 
+def _group(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> GroupedData:
+    """Group over a stated number of tasks, as a cell is far more work than its bytes suggest."""
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+
+def _visit_other_cells(at_home: DataFrame, search: _Search, n_tasks: int) -> DataFrame:
+    """What rows find in the cells they visit. A cell with very many visitors is repeated."""
+    visited = F.explode("to_visit").alias("cell")
+    visits = at_home.select("group", visited, "row", "point", "tiebreak", "radius")
+    visits = split_at_random(visits, _CELL, ["tiebreak"])
+    members = visits.per_piece(at_home.select(*_CELL, "row", "point", "tiebreak"))
+    # Both sides come from one table, so they need columns of their own to be told apart.
+    sides = (side.toDF(*side.columns) for side in (visits.rows, members))
+    visitors, hosts = (_group(side, visits.piece_keys, n_tasks) for side in sides)
+    return visitors.cogroup(hosts).applyInArrow(
+        lambda left, right: search.for_visitors(left, right),
+        at_home.select("group", "row", "neighbors").schema,
+    )
+
+
 def _neighbors(members: pa.Table, index: np.ndarray, distance: np.ndarray) -> pa.ListArray:
     found = np.nonzero(index >= 0)
     rows = members["row"].take(index[found]).combine_chunks()

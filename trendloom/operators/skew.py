@@ -44,7 +44,7 @@ class Split:
 
     def join(self, lookup: DataFrame, how: str = "inner") -> "Split":
         """Join on the keys, giving every piece its own copy of the key's ``lookup`` rows."""
-        return replace(self, rows=self.rows.join(self._per_piece(lookup), self.piece_keys, how))
+        return replace(self, rows=self.rows.join(self.per_piece(lookup), self.piece_keys, how))
 
     def expand(self, lookup: DataFrame, n_tasks: int, how: str = "inner") -> "Split":
         """Like ``join``, for few rows that each match many.
@@ -53,14 +53,15 @@ class Split:
         heavy key yields. They are therefore spread over ``n_tasks`` and joined there.
         """
         spread = self.rows.repartition(n_tasks, *self.piece_keys)
-        copies = self._per_piece(lookup).hint("merge")
+        copies = self.per_piece(lookup).hint("merge")
         return replace(self, rows=spread.join(copies, self.piece_keys, how))
 
     def merged(self) -> DataFrame:
         """The rows without the bookkeeping columns."""
         return self.rows.drop(PIECE, N_PIECES)
 
-    def _per_piece(self, lookup: DataFrame) -> DataFrame:
+    def per_piece(self, lookup: DataFrame) -> DataFrame:
+        """The ``lookup`` rows, repeated for every piece of their key."""
         if self.heavy is None:
             return lookup
         every_piece = F.explode(F.sequence(F.lit(0), F.col(N_PIECES) - 1))
