@@ -15,6 +15,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }

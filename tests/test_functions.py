@@ -43,6 +43,7 @@ def test_a_move_from_100_to_110_is_a_buy_and_one_from_zero_is_unknown(frame):
 
 
 def test_fields_are_split_strictly(frame):
+    # The broken and the overlong lines are made up for the test.
     fields = {
         "a,,b,": ["a", "", "b", ""],
         '"a ""b"", c", x ,""': ['a "b", c', " x ", ""],

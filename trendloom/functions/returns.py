@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 # Return horizons in trading rows: three, six and twelve months.
 HORIZONS = {"ret_3m": 63, "ret_6m": 126, "ret_12m": 252}
 
-# A three-month move beyond the first size is a Buy or Sell, beyond the second a strong one.
-MOVE = 0.1
-STRONG_MOVE = 0.2
+# The trading classes, and the three-month return beyond which each begins. In between lies Hold.
+CLASSES_ABOVE = {"StrongBuy": 0.2, "Buy": 0.1}
+CLASSES_BELOW = {"StrongSell": -0.2, "Sell": -0.1}
+NEUTRAL_CLASS = "Hold"
 
 
 def simple_return(price: Column, earlier: Column) -> Column:
@@ -31,11 +32,8 @@ def trailing_return(price: str, n_rows: int, series: WindowSpec) -> Column:
 
 
 def return_label(three_month_return: Column) -> Column:
-    """StrongBuy, Buy, Hold, Sell or StrongSell. A return exactly on a limit does not cross it."""
-    size = F.abs(F.nanvl(three_month_return, F.lit(0.0)))
-    side = F.when(three_month_return > 0, "Buy").otherwise("Sell")
-    return (
-        F.when(size > STRONG_MOVE, F.concat(F.lit("Strong"), side))
-        .when(size > MOVE, side)
-        .otherwise("Hold")
-    )
+    """The trading class of a return. One that lies exactly on a limit does not cross it."""
+    value = F.nanvl(three_month_return, F.lit(None))
+    rises = (F.when(value > limit, name) for name, limit in CLASSES_ABOVE.items())
+    falls = (F.when(value < limit, name) for name, limit in CLASSES_BELOW.items())
+    return F.coalesce(*rises, *falls, F.lit(NEUTRAL_CLASS))

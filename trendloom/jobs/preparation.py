@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from trendloom.jobs.ingest import Deliveries
 from trendloom.market.companies import RATIOS, ratios_in
-from trendloom.market.training_rows import RETURNS, ROW_ID, feature_names, training_rows
+from trendloom.market.training_rows import DETAILS, RETURNS, ROW_ID, feature_names, training_rows
 from trendloom.ml.ensemble import Task
 from trendloom.ml.labels import LabelCodes
 from trendloom.ml.saved_models import TREND_MODEL
@@ -35,9 +35,13 @@ class TrainingTable:
     rows: DataFrame
 
     @classmethod
-    def prepare(cls, inputs: TrainingInputs) -> "TrainingTable":
-        """Build and store the rows, so that later passes do not repeat the joins and windows."""
-        rows = materialize(training_rows(inputs), "training-rows")
+    def prepare(cls, inputs: TrainingInputs, details: Sequence[str] = ()) -> "TrainingTable":
+        """Store the rows, so that later passes do not repeat the joins and windows.
+
+        Beside ids, features and label, only the named ``details`` are carried along.
+        """
+        rows = training_rows(inputs).drop(*(name for name in DETAILS if name not in details))
+        rows = materialize(rows, "training-rows")
         log.info("prepared rows: %d", rows.count())
         return cls(rows)
 
@@ -84,9 +88,10 @@ def training_table_from_lines(lines: DataFrame, output: str) -> DataFrame:
             return as_input_table(loaded.accepted(), kind)
 
         inputs = run_together(spark, [partial(load, kind) for kind in TrainingInputs._fields])
-    prepared = TrainingTable.prepare(TrainingInputs(*inputs))
+    details = ["ticker", "trade_date", "sector"]
+    prepared = TrainingTable.prepare(TrainingInputs(*inputs), details)
     features = [*RATIOS, *RETURNS, *prepared.scaler.scaled_names]
-    rows = prepared.scaled().select(*ROW_ID, "ticker", "trade_date", "sector", *features, "label")
+    rows = prepared.scaled().select(*ROW_ID, *details, *features, "label")
     table = Table(spark, f"{output}/training_table")
     table.replace(prepared.coded(rows))
     return table.read()

@@ -22,6 +22,8 @@ from trendloom.sources.tables import TrainingInputs
 ROW_ID = ("price_id", "security_id")
 ROW_ORDER = (*PRICE_ORDER, "security_id")
 RETURNS = tuple(HORIZONS)
+# Columns that describe a row but that no model reads.
+DETAILS = ("ticker", "trade_date", "sector", "close_price")
 
 
 def feature_names(rows: DataFrame) -> list[str]:
@@ -50,7 +52,7 @@ def training_rows(inputs: TrainingInputs) -> DataFrame:
     return (
         add_trailing_returns(series.join(usable).join(listed), ROW_ORDER)
         .where(F.col("bar_is_complete") & all_present(["sector", *RETURNS]))
-        .select(*ROW_ID, "ticker", "trade_date", "sector", "close_price", *ratios, *RETURNS)
+        .select(*ROW_ID, *DETAILS, *ratios, *RETURNS)
         .withColumn("label", return_label(F.col("ret_3m")))
     )
 

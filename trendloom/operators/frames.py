@@ -47,7 +47,11 @@ def collect_bounded(summary: DataFrame, max_rows: int) -> pa.Table:
     return table
 
 
+def pin_bounded(summary: DataFrame, max_rows: int) -> DataFrame:
+    """Compute a bounded summary once, check its size and hold it as a constant table."""
+    return summary.sparkSession.createDataFrame(collect_bounded(summary, max_rows), summary.schema)
+
+
 def broadcast_bounded(summary: DataFrame, max_rows: int) -> DataFrame:
-    """Compute a bounded summary once, check its size and mark it for broadcast."""
-    table = collect_bounded(summary, max_rows)
-    return F.broadcast(summary.sparkSession.createDataFrame(table, summary.schema))
+    """A bounded summary, checked and marked for broadcast."""
+    return F.broadcast(pin_bounded(summary, max_rows))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendloom.functions.draws import SEED, random_below, random_share
 from trendloom.operators.frames import collect_bounded, union_all
 from trendloom.operators.neighbors import N_NEIGHBORS, nearest_neighbors
-from trendloom.operators.sampling import MAX_GROUPS, shuffled_positions
+from trendloom.operators.sampling import MAX_CLASSES, shuffled_positions
 from trendloom.session import task_count
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,7 @@ _DRAWS_PER_LOT = 100
 
 def class_sizes(rows: DataFrame, label: str) -> dict[object, int]:
     """The row count of each class."""
-    counts = collect_bounded(rows.groupBy(label).count(), MAX_GROUPS)
+    counts = collect_bounded(rows.groupBy(label).count(), MAX_CLASSES)
     return dict(sorted(zip(counts[label].to_pylist(), counts["count"].to_pylist(), strict=True)))
 
 

@@ -20,8 +20,8 @@ from trendloom.session import parallelism
 SUBSETS = ("train", "test")
 TEST_SHARE = Fraction(1, 5)
 
-# Groups are classes or the like; the table of hash ranges grows with their number.
-MAX_GROUPS = 64
+# The groups are classes. Summaries that grow with their number are checked against this bound.
+MAX_CLASSES = 64
 
 _RANGES_PER_TASK = 16
 
@@ -116,7 +116,7 @@ def stratified_sample(
 def _range_starts(hashed: DataFrame, by: Sequence[str], n_ranges: int) -> DataFrame:
     """Per group and hash range: its size, the position of its first row and the group's size."""
     sizes = hashed.groupBy(*by, "_range").agg(F.count("*").alias("_size"))
-    ranges = collect_bounded(sizes, MAX_GROUPS * n_ranges).sort_by("_range")
+    ranges = collect_bounded(sizes, MAX_CLASSES * n_ranges).sort_by("_range")
     groups, starts, seen = [], [], Counter()
     for row in ranges.to_pylist():
         groups.append(tuple(row[name] for name in by))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendloom.jobs.preparation import TrainingTable, read_split_files, write_split_files
 from trendloom.market import prices
 from trendloom.market.companies import first_reports, with_company_data, with_latest_report
-from trendloom.market.training_rows import RETURNS, ROW_ID, feature_names, training_rows
+from trendloom.market.training_rows import DETAILS, RETURNS, ROW_ID, feature_names, training_rows
 from trendloom.ml.scaler import feature_statistics
 from trendloom.operators.neighbors import nearest_neighbors, neighbor_pairs
 from trendloom.operators.oversampling import balance_classes
@@ -42,12 +42,13 @@ def horizon_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined price rows that have no gaps, with returns and standardised features."""
-    return TrainingTable.prepare(read_training_inputs(spark, data_dir)).scaled().drop("label")
+    table = TrainingTable.prepare(read_training_inputs(spark, data_dir), DETAILS)
+    return table.scaled().drop("label")
 
 
 def label_training_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each training row's class and its code. The list of codes is stored for later decoding."""
-    table = TrainingTable.prepare(read_training_inputs(spark, data_dir))
+    table = TrainingTable.prepare(read_training_inputs(spark, data_dir), ["ticker", "trade_date"])
     Table(spark, output or scratch_path(spark, "labels")).replace(table.classes.as_table(spark))
     return table.coded(table.rows.select(*ROW_ID, "ticker", "trade_date", "ret_3m", "label"))
 
