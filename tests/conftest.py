@@ -1,12 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.markets import awkward_tables, write_market
+from tests.support import LARGE_RUN, session_settings
 from trendloom.operators.frames import literal_frame
-from trendloom.operators.skew import SPLIT_ROWS
 from trendloom.session import build_session
 
 
@@ -54,22 +55,10 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Take the paths of a large run: keys are split and no table is small enough to broadcast."""
-    configure({SPLIT_ROWS: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(LARGE_RUN)

@@ -9,14 +9,18 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trendloom.ml.boosting import BoostingSettings
 from trendloom.ml.ensemble import EnsembleSettings
 from trendloom.ml.forest import ForestSettings
+from trendloom.operators.skew import SPLIT_ROWS
 from trendloom.sources.folders import Folder
 
+# The paths of a large run: keys are split, and no table is small enough to be broadcast.
+LARGE_RUN = {SPLIT_ROWS: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # A small ensemble for tests that are about a job's steps and not about its model.
 QUICK = EnsembleSettings(BoostingSettings(n_steps=2), ForestSettings(n_trees=5))
 
@@ -62,6 +66,22 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
     return expected.num_rows
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def stop_before_writing(table: str) -> Iterator[None]:
     """Stop a job when it has written the files of this table but not yet marked them complete."""

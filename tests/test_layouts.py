@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import LARGE_RUN, session_settings, tuples
 from trendloom.plans import exploration, preparation
 from trendloom.sources.tables import read_training_inputs
 
@@ -28,11 +28,10 @@ def scattered_market(spark, medium_market, tmp_path_factory):
 
 
 @seeded_queries
-def test_another_layout_gives_the_same_bits(spark, medium_market, scattered_market, request, query):
+def test_another_layout_gives_the_same_bits(spark, medium_market, scattered_market, query):
     as_given = tuples(query(spark, medium_market))
-    request.getfixturevalue("as_if_large")
-    request.getfixturevalue("configure")({"spark.sql.adaptive.enabled": "false"})
-    assert as_given and tuples(query(spark, scattered_market)) == as_given
+    with session_settings(spark, {**LARGE_RUN, "spark.sql.adaptive.enabled": "false"}):
+        assert as_given and tuples(query(spark, scattered_market)) == as_given
 
 
 @seeded_queries

@@ -1,11 +1,12 @@
 """Every named query whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import LARGE_RUN, assert_matches_sql, session_settings
 from trendloom.plans.catalog import Query, named_queries
 
 
@@ -16,23 +17,46 @@ def sql_of(query: Query) -> str | None:
     return getattr(import_module(module), query.__name__.upper(), None)
 
 
-every_query = pytest.mark.parametrize(
-    "query", [query for query in named_queries().values() if sql_of(query)]
-)
+QUERIES = [query for query in named_queries().values() if sql_of(query)]
+every_query = pytest.mark.parametrize("query", QUERIES)
+
+
+def compare_all(spark, data_dir: str) -> dict[Query, Future]:
+    """Each comparison's row count or failure. Small jobs mostly wait, so several run at once."""
+
+    def compare(query: Query) -> int:
+        return assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(compare, query) for query in QUERIES}
+
+
+@pytest.fixture(scope="module")
+def on_given_tables(spark, medium_market):
+    return compare_all(spark, medium_market)
+
+
+@pytest.fixture(scope="module")
+def on_dirty_tables(spark, awkward_market):
+    with session_settings(spark, {**LARGE_RUN, "spark.sql.session.timeZone": "Pacific/Auckland"}):
+        return compare_all(spark, awkward_market)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_market):
+    return compare_all(spark, empty_market)
 
 
 @every_query
-def test_on_the_given_tables(spark, medium_market, query):
-    assert_matches_sql(query(spark, medium_market), sql_of(query), medium_market)
+def test_on_the_given_tables(on_given_tables, query):
+    assert on_given_tables[query].result() > 0
 
 
 @every_query
-def test_on_dirty_skewed_tables(spark, awkward_market, as_if_large, configure, query):
-    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    result = query(spark, awkward_market)
-    assert assert_matches_sql(result, sql_of(query), awkward_market) > 0
+def test_on_dirty_skewed_tables(on_dirty_tables, query):
+    assert on_dirty_tables[query].result() > 0
 
 
 @every_query
-def test_on_empty_tables(spark, empty_market, query):
-    assert_matches_sql(query(spark, empty_market), sql_of(query), empty_market)
+def test_on_empty_tables(on_empty_tables, query):
+    on_empty_tables[query].result()
