@@ -17,7 +17,7 @@ from trendloom.operators.skew import (
     split_at_random,
     split_in_order,
 )
-from trendloom.operators.windows import look_back
+from trendloom.operators.windows import look_back, total_before
 
 SCHEMA = "key string, day int, id bigint, x double"
 ORDER = ["day", "id"]
@@ -81,6 +81,13 @@ def test_looking_back_over_pieces_equals_one_window(frame, as_if_large, depth, n
     assert_same_rows(look_back(split, ORDER, depth, compute, filled="x"), whole)
 
 
+def test_a_running_total_over_pieces_equals_one_window(frame, as_if_large):
+    rows = frame(SCHEMA, skewed_rows(5)).dropna(subset="key")
+    whole = F.sum("day").over(Window.partitionBy("key").orderBy(*ORDER)) - F.col("day")
+    in_pieces = total_before(split_in_order(rows, ["key"], ORDER), ORDER, "day", "total")
+    assert_same_rows(in_pieces, rows.withColumn("total", whole))
+
+
 def test_a_picked_row_keeps_its_own_nulls(frame):
     rows = frame(SCHEMA, [("a", 1, 2, 5.0), ("a", 1, 1, None), ("a", 2, 0, None), ("b", 1, 1, 1.0)])
     assert tuples(first_per_key(rows, ["key"], ORDER)) == [("a", 1, 1, None), ("b", 1, 1, 1.0)]

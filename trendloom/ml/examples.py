@@ -9,9 +9,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.draws import SEED
 from trendloom.sources.scratch import materialize
 
-_QUANTILE_ACCURACY = 1_000
+# Bin edges need only be roughly even, so their quantiles are taken from about this many rows.
+_SKETCH_ROWS = 500_000
+_SKETCH_ACCURACY = 1_000
 
 
 @dataclass(frozen=True)
@@ -76,8 +79,10 @@ class Examples:
 
         def candidates(name: str) -> Column:
             class_ends = F.array(*(F.max(F.when(member, F.col(name))) for member in is_class))
-            quantiles = F.percentile_approx(name, shares, _QUANTILE_ACCURACY)
+            sampled = F.when(F.col("_draw") < _SKETCH_ROWS / self.n_rows, F.col(name))
+            quantiles = F.percentile_approx(sampled, shares, _SKETCH_ACCURACY)
             return F.concat(quantiles, F.array_compact(class_ends))
 
-        found = self.rows.agg(*map(candidates, self.features)).first()
+        rows = self.rows.withColumn("_draw", F.rand(SEED))
+        found = rows.agg(*map(candidates, self.features)).first()
         return tuple(np.unique([*values, np.inf]) for values in found)

@@ -60,11 +60,13 @@ class KdTree:
         """The pairs (point, leaf), ordered by point, whose box lies within the point's radius."""
         row, node, found = np.arange(len(points)), np.zeros(len(points), np.intp), []
         while len(row):
-            at = points[row]
-            gap = _length(at - np.clip(at, self.low_corner[node], self.high_corner[node]))
-            is_near, is_leaf = gap <= radius[row], self.low_child[node] == node
-            found.append((row[is_near & is_leaf], node[is_near & is_leaf]))
-            row, parent = np.repeat(row[is_near & ~is_leaf], 2), node[is_near & ~is_leaf]
+            at = points.take(row, axis=0)
+            low, high = self.low_corner.take(node, axis=0), self.high_corner.take(node, axis=0)
+            is_near = _length(at - np.clip(at, low, high)) <= radius[row]
+            row, node = row[is_near], node[is_near]
+            is_leaf = self.low_child[node] == node
+            found.append((row[is_leaf], node[is_leaf]))
+            row, parent = np.repeat(row[~is_leaf], 2), node[~is_leaf]
             node = (self.low_child[parent, None] + (0, 1)).ravel()
         row, leaf = np.concatenate(found, axis=1)
         by_row = np.argsort(row, kind="stable")

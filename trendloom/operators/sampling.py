@@ -24,6 +24,7 @@ TEST_SHARE = Fraction(1, 5)
 MAX_CLASSES = 64
 
 _RANGES_PER_TASK = 16
+_MAX_RANGE_BITS = 16
 
 
 def shuffled_positions(
@@ -39,7 +40,8 @@ def shuffled_positions(
     ``between`` keeps only the positions from its first to its last column, both included. These
     may use ``group_size``; rows of hash ranges outside them are dropped before the shuffle.
     """
-    range_bits = (_RANGES_PER_TASK * parallelism(rows.sparkSession)).bit_length()
+    n_ranges = _RANGES_PER_TASK * parallelism(rows.sparkSession)
+    range_bits = min(n_ranges.bit_length(), _MAX_RANGE_BITS)
     draw = random_bits(seed, purpose, *row_id)
     hashed = rows.withColumn("_range", F.shiftright(draw, 64 - range_bits))
 

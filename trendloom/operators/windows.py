@@ -1,4 +1,4 @@
-"""Windows that look a fixed number of rows back, over series of any length.
+"""Windows over series of any length.
 
 A plain window sorts a whole key in one task. Here a long series is cut into pieces, and each piece
 gets copies of the few rows before it. The ordinary window functions then give exactly the results
@@ -37,6 +37,21 @@ def look_back(
     return computed.where(~F.col(_IS_COPY)).drop(_IS_COPY, PIECE, N_PIECES)
 
 
+def total_before(split: Split, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add, as ``name``, the sum of ``amount`` over all earlier rows of each non-null key."""
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.sum(amount).over(window) - F.col(amount)
+
+    in_piece = earlier(Window.partitionBy(*split.piece_keys).orderBy(*order))
+    if split.heavy is None:
+        return split.merged().withColumn(name, in_piece)
+    totals = split.rows.groupBy(*split.piece_keys).agg(F.sum(amount).alias(amount))
+    before_piece = earlier(Window.partitionBy(*split.keys).orderBy(PIECE)).alias(name)
+    rows = split.rows.join(totals.select(*split.piece_keys, before_piece), split.piece_keys)
+    return rows.withColumn(name, F.col(name) + in_piece).select(*split.merged().columns, name)
+
+
 def series_tails(
     rows: DataFrame,
     keys: Sequence[str],
