@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from trendloom.folders import Folder
 from trendloom.ml.boosting import BoostingSettings
 from trendloom.ml.ensemble import EnsembleSettings
 from trendloom.ml.forest import ForestSettings
 from trendloom.operators.skew import SPLIT_ROWS
-from trendloom.sources.folders import Folder
 
 # The paths of a large run: keys are split, and no table is small enough to be broadcast.
 LARGE_RUN = {SPLIT_ROWS: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -18,10 +18,10 @@ from trendloom.ml.saved_models import TREND_MODEL
 from trendloom.ml.scaler import Scaler, feature_statistics
 from trendloom.operators.frames import union_all
 from trendloom.operators.sampling import SUBSETS, subset_of
+from trendloom.scratch import materialize
 from trendloom.session import run_together
 from trendloom.sources.csv_files import read_csv, write_csv
 from trendloom.sources.deliveries import as_input_table
-from trendloom.sources.scratch import materialize
 from trendloom.sources.store import Table, Version, current_version, new_version
 from trendloom.sources.tables import TrainingInputs
 

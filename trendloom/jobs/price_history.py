@@ -10,8 +10,8 @@ from trendloom.market.prices import PRICE_ORDER, add_trailing_returns, dated_pri
 from trendloom.operators.picks import last_per_key
 from trendloom.operators.skew import salted_join, split_in_order
 from trendloom.operators.windows import series_tails
+from trendloom.scratch import materialize
 from trendloom.sources.deliveries import as_input_table
-from trendloom.sources.scratch import materialize
 from trendloom.sources.store import Table
 
 DAY_KEY = ("symbol", "trade_date")

@@ -7,7 +7,7 @@ from trendloom.functions.dates import month_name
 from trendloom.market.quotes import BAR, QUOTE_KEY, current_quotes, with_indicators
 from trendloom.market.signals import add_signals, daily_signals
 from trendloom.ml.model import VotingModel
-from trendloom.sources.scratch import materialize
+from trendloom.scratch import materialize
 from trendloom.sources.store import Table
 
 

@@ -11,7 +11,7 @@ from trendloom.market.training_rows import training_rows
 from trendloom.operators.frames import broadcast_bounded, union_all
 from trendloom.operators.sampling import TEST_SHARE
 from trendloom.operators.skew import salted_join, split_at_random
-from trendloom.sources.scratch import materialize
+from trendloom.scratch import materialize
 from trendloom.sources.tables import TrainingInputs
 
 

@@ -16,8 +16,8 @@ from trendloom.ml.members import Member
 from trendloom.ml.model import MEMBERS, VotingModel
 from trendloom.ml.scaler import Scaler
 from trendloom.operators.oversampling import balance_classes
+from trendloom.scratch import scratch_scope
 from trendloom.session import run_together
-from trendloom.sources.scratch import scratch_scope
 
 MemberSettings = BoostingSettings | ForestSettings | LogisticSettings
 

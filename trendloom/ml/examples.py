@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.draws import SEED
-from trendloom.sources.scratch import materialize
+from trendloom.scratch import materialize
 
 # Bin edges need only be roughly even, so their quantiles are taken from about this many rows.
 _SKETCH_ROWS = 500_000

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.operators.frames import literal_frame
-from trendloom.operators.oversampling import class_sizes
+from trendloom.operators.sampling import class_sizes
 
 
 @dataclass(frozen=True)

@@ -22,8 +22,8 @@ from trendloom.operators.arrays import grouped, to_matrix
 from trendloom.operators.frames import collect_bounded
 from trendloom.operators.kdtree import KdTree, nearest
 from trendloom.operators.skew import split_at_random
+from trendloom.scratch import materialize
 from trendloom.session import task_count
-from trendloom.sources.scratch import materialize
 
 N_NEIGHBORS = 5
 

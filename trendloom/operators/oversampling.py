@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.draws import SEED, random_below, random_share
-from trendloom.operators.frames import collect_bounded, union_all
+from trendloom.operators.frames import union_all
 from trendloom.operators.neighbors import N_NEIGHBORS, nearest_neighbors
-from trendloom.operators.sampling import MAX_CLASSES, shuffled_positions
+from trendloom.operators.sampling import class_sizes, shuffled_positions
 from trendloom.session import task_count
 
 log = logging.getLogger(__name__)
@@ -19,12 +19,6 @@ _DRAWS_PER_TASK = 1_000_000
 _DRAWS_PER_LOT = 100
 
 
-def class_sizes(rows: DataFrame, label: str) -> dict[object, int]:
-    """The row count of each class."""
-    counts = collect_bounded(rows.groupBy(label).count(), MAX_CLASSES)
-    return dict(sorted(zip(counts[label].to_pylist(), counts["count"].to_pylist(), strict=True)))
-
-
 def too_small_to_grow(sizes: dict[object, int], k: int = N_NEIGHBORS) -> list[object]:
     """The classes that balancing would have to grow, but whose rows lack ``k`` neighbours."""
     return [name for name, size in sizes.items() if size <= k and size < max(sizes.values())]

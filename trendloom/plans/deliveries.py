@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trendloom.jobs.ingest import Deliveries
 from trendloom.jobs.preparation import training_table_from_lines
 from trendloom.jobs.price_history import DailyPrices, StoredReturns
+from trendloom.scratch import scratch_path
 from trendloom.session import run_together
 from trendloom.sources.deliveries import infer_column_types, load_report, rejected_lines
-from trendloom.sources.scratch import scratch_path
 from trendloom.sources.tables import read_table
 
 

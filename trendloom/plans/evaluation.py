@@ -8,7 +8,7 @@ from trendloom.market.training_rows import ROW_ID, training_rows
 from trendloom.ml.metrics import accuracy_by, calibration, confusion_counts, voter_accuracy
 from trendloom.ml.model import VotingModel
 from trendloom.ml.saved_models import TREND_MODEL, read_saved_model
-from trendloom.sources.scratch import scratch_path
+from trendloom.scratch import scratch_path
 from trendloom.sources.store import new_version
 from trendloom.sources.tables import read_training_inputs
 

@@ -6,7 +6,7 @@ from trendloom.market import summaries
 from trendloom.market.training_rows import RETURNS, ROW_ID, ROW_ORDER, training_rows
 from trendloom.operators import distributions
 from trendloom.operators.sampling import stratified_sample
-from trendloom.sources.scratch import materialize
+from trendloom.scratch import materialize
 from trendloom.sources.tables import read_training_inputs
 
 

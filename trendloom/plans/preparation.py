@@ -11,7 +11,7 @@ from trendloom.ml.scaler import feature_statistics
 from trendloom.operators.neighbors import nearest_neighbors, neighbor_pairs
 from trendloom.operators.oversampling import balance_classes
 from trendloom.operators.sampling import train_test_split
-from trendloom.sources.scratch import scratch_path
+from trendloom.scratch import scratch_path
 from trendloom.sources.store import Table, new_version
 from trendloom.sources.tables import read_table, read_training_inputs
 

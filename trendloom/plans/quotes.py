@@ -15,7 +15,7 @@ from trendloom.market.quotes import (
     with_indicators,
 )
 from trendloom.ml.saved_models import SIGNAL_MODEL, read_saved_model
-from trendloom.sources.scratch import scratch_path
+from trendloom.scratch import scratch_path
 from trendloom.sources.tables import read_table
 
 DEFAULT_AS_OF = date(2024, 1, 17)

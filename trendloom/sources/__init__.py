@@ -1 +1 @@
-"""Reading and writing: input tables, CSV deliveries, stored tables and shared scratch space."""
+"""Reading and writing: input tables, CSV deliveries and stored tables."""

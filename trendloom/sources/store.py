@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendloom.sources.folders import Folder
-from trendloom.sources.scratch import materialize, scratch_scope
+from trendloom.folders import Folder
+from trendloom.scratch import materialize, scratch_scope
 
 _MARKER = "_COMPLETE.json"
 _VERSION_NAME = re.compile(r"v\d{8}")

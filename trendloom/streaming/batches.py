@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendloom.operators.frames import cached
-from trendloom.sources.scratch import scratch_scope
+from trendloom.scratch import scratch_scope
 
 
 def each_batch(

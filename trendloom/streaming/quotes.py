@@ -14,7 +14,7 @@ from trendloom.market.requests import entries_touched_by, request_entries
 from trendloom.market.signals import require_signal_model, signal_board
 from trendloom.ml.model import VotingModel
 from trendloom.operators.frames import broadcast_bounded
-from trendloom.sources.scratch import materialize
+from trendloom.scratch import materialize
 from trendloom.sources.store import Table
 from trendloom.streaming.batches import each_batch
 

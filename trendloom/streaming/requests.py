@@ -9,7 +9,7 @@ from trendloom.market.quotes import QUOTE_KEY, current_quotes
 from trendloom.market.requests import entry_quotes, request_entries
 from trendloom.ml.model import VotingModel
 from trendloom.operators.frames import union_all
-from trendloom.sources.scratch import materialize
+from trendloom.scratch import materialize
 from trendloom.sources.store import Table
 from trendloom.streaming.batches import each_batch
 

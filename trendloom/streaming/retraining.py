@@ -22,9 +22,9 @@ from trendloom.ml.labels import LabelCodes
 from trendloom.ml.metrics import accuracy_by
 from trendloom.ml.model import VotingModel
 from trendloom.ml.saved_models import read_model, save_model
-from trendloom.operators.oversampling import class_sizes, too_small_to_grow
-from trendloom.operators.sampling import subset_of, train_test_split
-from trendloom.sources.scratch import materialize
+from trendloom.operators.oversampling import too_small_to_grow
+from trendloom.operators.sampling import class_sizes, subset_of, train_test_split
+from trendloom.scratch import materialize
 from trendloom.sources.store import Table, current_version, new_version
 from trendloom.streaming.batches import each_batch
 
