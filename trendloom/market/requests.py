@@ -67,14 +67,17 @@ def requested_quotes(
     Unless very many tickers are asked for, their names and dates filter the scan, so that a small
     set of requests does not pay for the whole market. Otherwise the later join does the selecting.
     """
+    # As day numbers, because a typed date may lie beyond the years that Python can hold.
     spans = entries.groupBy("ticker").agg(
-        F.min("range_start").alias("start"), F.max("range_end").alias("end")
+        F.unix_date(F.min("range_start")).alias("start"),
+        F.unix_date(F.max("range_end")).alias("end"),
     )
     wanted = spans.limit(_MAX_BROADCAST_TICKERS + 1).toArrow()
     if wanted.num_rows > _MAX_BROADCAST_TICKERS:
         return current_quotes(downloads, values)
 
-    start, end = pc.min(wanted["start"]).as_py(), pc.max(wanted["end"]).as_py()
+    bounds = pc.min(wanted["start"]), pc.max(wanted["end"])
+    start, end = (F.date_from_unix_date(F.lit(bound.as_py())) for bound in bounds)
     needed = downloads.where(in_range(F.col("quote_date"), start, end))
     if wanted.num_rows <= _MAX_PUSHED_TICKERS:
         needed = needed.where(F.col("ticker").isin(wanted["ticker"].to_pylist()))
