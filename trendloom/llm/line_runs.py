@@ -75,7 +75,10 @@ class LineRuns:
                 self._write(self._bucketed(self._merged(runs)), level, runs, self._state["batch"])
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        return union_all(map(self._read, runs)).groupBy(*HASH).agg(F.sum("n_docs").alias("n_docs"))
+        # Spark 4.1 promises to unite equal buckets, but does not if the scans are bare and columnar.
+        # This filter keeps every row and makes the union work on rows.
+        together = union_all(self._read(run).where(F.col("n_docs") > 0) for run in runs)
+        return together.groupBy(*HASH).agg(F.sum("n_docs").alias("n_docs"))
 
     def _bucketed(self, counts: DataFrame) -> DataFrame:
         return counts.repartition(self._state["n_buckets"], *HASH)
