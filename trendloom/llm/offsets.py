@@ -14,14 +14,14 @@ def with_offsets(rows: DataFrame, group: str, size: Column, name: str) -> DataFr
     """
     bits = (TASK_WAVES * parallelism(rows.sparkSession)).bit_length()
     draw = F.xxhash64("doc_id")
-    rows = rows.withColumns({"_range": F.shiftright(draw, 64 - bits), "_size": size.cast("bigint")})
+    ranged = rows.withColumns({"_range": F.shiftright(draw, 64 - bits), "_size": size.cast("bigint")})
 
     def size_before(partition: list[str], *order: Column | str) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.sum("_size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
 
-    ranges = rows.groupBy(group, "_range").agg(F.sum("_size").alias("_size"))
+    ranges = ranged.groupBy(group, "_range").agg(F.sum("_size").alias("_size"))
     starts = ranges.select(group, "_range", size_before([group], "_range").alias("_start"))
     offset = F.col("_start") + size_before([group, "_range"], draw, "doc_id")
-    placed = rows.join(starts.hint("shuffle_hash"), [group, "_range"]).withColumn(name, offset)
-    return placed.drop("_range", "_size", "_start")
+    placed = ranged.join(starts.hint("shuffle_hash"), [group, "_range"])
+    return placed.select(*rows.columns, offset.alias(name))
