@@ -1,4 +1,9 @@
-"""A logistic model of instances, fitted to labels that only say whether a bag holds a positive."""
+"""A logistic model of instances, fitted to labels that only say whether a bag holds a positive.
+
+Chances are handled as hazards, minus the log of the chance of being negative, which a noisy-or adds
+up. An instance's hazard is what its features add to that of an instance without any, so the size of
+a bag alone never makes it positive.
+"""
 
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
@@ -16,8 +21,11 @@ _STEP_SIZE = 0.2
 # What a unit of weight costs in log-likelihood. It leaves most features without any.
 _WEIGHT_PENALTY = 0.5
 
-# The log odds of an instance without features, and of a bag without instances, before any data.
-_PRIOR_LOG_ODDS = -8.0
+# The log odds from which an instance's features must lift it.
+_BIAS = -8.0
+
+# The log odds of a bag being positive without a cause before any data, and how firmly that is held.
+_PRIOR_LEAK = -8.0
 _PRIOR_PULL = 0.1
 
 
@@ -56,52 +64,50 @@ class Bags:
 
 
 class NoisyOr(NamedTuple):
-    """Log odds: what each feature adds, an instance's ``bias``, and a bag's own ``leak``."""
+    """Log odds: what each feature adds to an instance's, and those of a bag's own ``leak``."""
 
     weights: np.ndarray
-    bias: float
     leak: float
 
     def chances(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """The chance of being positive for every instance, and for every bag."""
         n_instances = bags.sizes.sum()
-        log_odds = self.bias + np.bincount(bags.instance, self.weights[bags.feature], n_instances)
-        hazards = np.bincount(bags.bag_of(np.arange(n_instances)), _hazard(log_odds), len(bags.sizes))
-        return _chance(log_odds), -np.expm1(-hazards - _hazard(self.leak))
+        hazards = _added_hazard(np.bincount(bags.instance, self.weights[bags.feature], n_instances))
+        per_bag = np.bincount(bags.bag_of(np.arange(n_instances)), hazards, len(bags.sizes))
+        return -np.expm1(-hazards), -np.expm1(-per_bag - _hazard(self.leak))
 
 
 def fit_noisy_or(bags: Bags, is_positive: np.ndarray, n_features: int) -> NoisyOr:
     """Maximise the penalised likelihood of the bags' labels with Adam. No weight is negative."""
-    # Instances without a feature are all alike, so only their number per bag is needed.
     active, instance = np.unique(bags.instance, return_inverse=True)
-    bag, n_bags = bags.bag_of(active), len(bags.sizes)
-    n_plain = bags.sizes - np.bincount(bag, minlength=n_bags)
+    bag = bags.bag_of(active)
 
-    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        log_odds = bias + np.bincount(instance, weights[bags.feature], len(active))
-        hazard = np.bincount(bag, _hazard(log_odds), n_bags) + n_plain * _hazard(bias) + _hazard(leak)
+    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
+        lift = np.bincount(instance, weights[bags.feature], len(active))
+        hazard = np.bincount(bag, _added_hazard(lift), len(bags.sizes)) + _hazard(leak)
         per_bag = np.where(is_positive, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        per_instance = per_bag[bag] * _chance(log_odds)
+        per_instance = per_bag[bag] * _chance(_BIAS + lift)
         for_weights = np.bincount(bags.feature, per_instance[instance], n_features)
-        for_bias = per_instance.sum() + (per_bag * n_plain).sum() * _chance(bias)
-        for_leak = per_bag.sum() * _chance(leak)
-        pull = _PRIOR_PULL * (np.array([bias, leak]) - _PRIOR_LOG_ODDS)
-        return np.append(for_weights + _WEIGHT_PENALTY, pull + [for_bias, for_leak])
+        for_leak = per_bag.sum() * _chance(leak) + _PRIOR_PULL * (leak - _PRIOR_LEAK)
+        return np.append(for_weights + _WEIGHT_PENALTY, for_leak)
 
-    values = np.append(np.zeros(n_features), [_PRIOR_LOG_ODDS] * 2)
+    values = np.append(np.zeros(n_features), _PRIOR_LEAK)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-2], *values[-2:])
+        slope = gradient(values[:-1], values[-1])
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values -= _STEP_SIZE * (1 - step / _STEPS) * direction
-        values[:-2] = np.maximum(values[:-2], 0)
-    return NoisyOr(values[:-2], float(values[-2]), float(values[-1]))
+        values[:-1] = np.maximum(values[:-1], 0)
+    return NoisyOr(values[:-1], float(values[-1]))
+
+
+def _added_hazard(lift: np.ndarray) -> np.ndarray:
+    return _hazard(_BIAS + lift) - _hazard(_BIAS)
 
 
 def _hazard(log_odds: np.ndarray | float) -> np.ndarray:
-    """Minus the log of the chance of being negative; a bag's hazards add up."""
     return np.logaddexp(0, log_odds)
 
 

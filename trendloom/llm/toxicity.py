@@ -57,7 +57,7 @@ class ToxicityModel:
                 worst = np.zeros(len(rows))
                 np.maximum.at(worst, sentences.owner, chances)
                 needed = np.where(scores >= min_probability, np.minimum(worst, min_probability), 2)
-                chosen = np.flatnonzero(chances >= needed[sentences.owner])
+                chosen = np.flatnonzero((chances >= needed[sentences.owner]) & (chances > 0))
                 found = sentences.describe(chosen, chances[chosen])
                 offending = grouped(sentences.owner[chosen], len(rows), found)
                 yield pa.record_batch(
