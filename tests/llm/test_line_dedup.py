@@ -59,7 +59,7 @@ def test_a_lasting_index_counts_across_stops_repeats_and_compactions(spark, docu
     assert tuples(reopened().frequent().select("n_docs")) == [(3,), (3,)]
     cleaned = without_lines(batches[3], line_hashes(batches[3]), reopened().frequent())
     assert cleaned.first().text == "twice"
-    for part in tmp_path.glob("index/*/*.parquet"):
+    for part in tmp_path.glob("index/**/*.parquet"):
         assert pq.read_table(part).sort_by("high") == pq.read_table(part)
     assert not spark.catalog.listTables()
     with pytest.raises(ValueError, match="min_docs=3"):

@@ -83,13 +83,14 @@ class PpmModel:
         for length in range(self.order + 1):
             keys += [-_last_bytes(F.shiftright(gram, 8), length), _last_bytes(gram, length + 1)]
         steps = grams.select("gram", F.posexplode(F.array(*keys)).alias("step", "key"))
-        steps = salted_join(steps, self.trie.drop("n"), ["key"], ["gram"])
+        steps = salted_join(steps, self.trie.drop("n"), ["key"], ["gram"], "left")
 
         # From the shortest context on, one that knows the byte overrules all that came before.
         def lengthen(so_far: Column, step: Column) -> Column:
             return step["log10"] + F.when(step["key"] > 0, 0.0).otherwise(so_far)
 
-        path = F.sort_array(F.collect_list(F.struct("step", "key", "log10")))
+        in_trie = F.when(F.col("log10").isNotNull(), F.struct("step", "key", "log10"))
+        path = F.sort_array(F.collect_list(in_trie))
         uniform = F.lit(-math.log10(_ALPHABET))
         return steps.groupBy("gram").agg(F.aggregate(path, uniform, lengthen).alias("log10"))
 
