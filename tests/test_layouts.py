@@ -4,18 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import LARGE_RUN, session_settings, tuples
-from trendloom.plans import exploration, preparation
+from trendloom.plans import exploration, preparation, training
 from trendloom.sources.tables import read_training_inputs
 
-seeded_queries = pytest.mark.parametrize(
-    "query",
-    [
-        preparation.export_train_test_files,
-        preparation.balance_classes_smote,
-        preparation.same_class_neighbors,
-        exploration.sample_scatter_points,
-    ],
-)
+SEEDED = [
+    preparation.export_train_test_files,
+    preparation.balance_classes_smote,
+    preparation.same_class_neighbors,
+    exploration.sample_scatter_points,
+]
+ANOTHER_CLUSTER = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"}
 
 
 @pytest.fixture(scope="module")
@@ -27,13 +25,13 @@ def scattered_market(spark, medium_market, tmp_path_factory):
     return str(folder)
 
 
-@seeded_queries
+@pytest.mark.parametrize("query", [*SEEDED, training.fit_boosted_trees, training.fit_random_forest])
 def test_another_layout_gives_the_same_bits(spark, medium_market, scattered_market, query):
     as_given = tuples(query(spark, medium_market))
-    with session_settings(spark, {**LARGE_RUN, "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, LARGE_RUN | ANOTHER_CLUSTER):
         assert as_given and tuples(query(spark, scattered_market)) == as_given
 
 
-@seeded_queries
+@pytest.mark.parametrize("query", SEEDED)
 def test_no_rows_give_no_rows(spark, empty_market, query):
     assert query(spark, empty_market).isEmpty()

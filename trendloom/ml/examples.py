@@ -1,34 +1,48 @@
 """Training examples, stored once for the many passes that fitting makes."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.functions.draws import SEED
+from trendloom.operators.frames import collect_bounded
 from trendloom.scratch import materialize
 
-# Bin edges need only be roughly even, so their quantiles are taken from about this many rows.
-_SKETCH_ROWS = 500_000
-_SKETCH_ACCURACY = 1_000
+# The bound on the combinations of all features' bins. With more features, each gets fewer bins.
+MAX_JOINT_BINS = 2**20
+
+# Quantiles are read from counts on a fixed grid, whose steps are about 1% of a value, and even
+# close to zero. The grid has this many steps from the smallest double to the largest.
+_GRID_UNIT = 1e-3
+_GRID_STEP = 0.01
+_GRID_SIZE = 150_000
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The examples as one ``count`` per ``label_id`` and combination of feature bins.
+    """The examples as one ``count`` per ``label`` and combination of feature ``bins``, in order.
 
     Trees cannot tell apart rows that fall in the same bins, so this is all that they need. Its size
-    is bounded by the number of bins, however many rows there are. ``upper_edges`` holds each
-    feature's greatest value per bin.
+    is bounded by the number of bins, however many rows there are. ``bins`` has a row per feature,
+    and ``upper_edges`` holds each feature's greatest value per bin.
     """
 
-    counts: DataFrame
-    bins: tuple[str, ...]
+    bins: np.ndarray
+    label: np.ndarray
+    count: np.ndarray
     upper_edges: tuple[np.ndarray, ...]
+    n_classes: int
+
+    @property
+    def n_bins(self) -> int:
+        """The most bins that any feature has."""
+        return max(map(len, self.upper_edges))
 
 
 @dataclass(frozen=True)
@@ -51,38 +65,46 @@ class Examples:
             raise ValueError("there are no rows to fit a model to")
         return cls(stored, tuple(features), n_classes, n_rows)
 
-    def cells(self, n_bins: int) -> Cells:
-        """Count the rows over this many bins. Members fitted together share the result."""
+    def cells(self, max_bins: int) -> Cells:
+        """Count all rows over at most this many bins. Members fitted together share the result.
+
+        Two aggregations of whole numbers do it, so the result is the same in any layout.
+        """
+        n_bins = min(max_bins, math.floor(MAX_JOINT_BINS ** (1 / len(self.features))))
+        if n_bins < self.n_classes + 2:
+            raise ValueError(f"{n_bins} bins per feature are too few for {self.n_classes} classes")
         with self._lock:
             if n_bins not in self._cells:
                 self._cells[n_bins] = self._count_cells(n_bins)
             return self._cells[n_bins]
 
     def _count_cells(self, n_bins: int) -> Cells:
-        bins, upper_edges = tuple(f"{name}_bin" for name in self.features), self._edges(n_bins)
+        bins, upper_edges = [f"{name}_bin" for name in self.features], self._edges(n_bins)
         # MLlib's bins include their lower edge, while a tree's threshold belongs to its low side.
         splits = [[-np.inf, *np.nextafter(edges, np.inf)] for edges in upper_edges]
         binning = Bucketizer(splitsArray=splits, inputCols=self.features, outputCols=bins)
-        cell = [F.col(name).cast("int").alias(name) for name in (*bins, "label_id")]
+        cell = [*bins, "label_id"]
         counts = binning.transform(self.rows).groupBy(*cell).count()
-        return Cells(materialize(counts, "cells"), bins, upper_edges)
+        counts = collect_bounded(counts, self.n_classes * MAX_JOINT_BINS)
+        columns = np.array(counts.sort_by([(name, "ascending") for name in cell]).columns, np.int64)
+        return Cells(columns[:-2], *columns[-2:], upper_edges, self.n_classes)
 
     def _edges(self, n_bins: int) -> tuple[np.ndarray, ...]:
         """Each feature's quantiles, and its greatest value in each class.
 
         The latter let a tree cut exactly where a class ends, as it could with unbinned features.
         """
-        if n_bins < self.n_classes + 2:
-            raise ValueError(f"{self.n_classes} classes need at least {self.n_classes + 2} bins")
-        shares = np.linspace(0, 1, n_bins - self.n_classes + 1)[1:-1].tolist()
-        is_class = [F.col("label_id") == code for code in range(self.n_classes)]
-
-        def candidates(name: str) -> Column:
-            class_ends = F.array(*(F.max(F.when(member, F.col(name))) for member in is_class))
-            sampled = F.when(F.col("_draw") < _SKETCH_ROWS / self.n_rows, F.col(name))
-            quantiles = F.percentile_approx(sampled, shares, _SKETCH_ACCURACY)
-            return F.concat(quantiles, F.array_compact(class_ends))
-
-        rows = self.rows.withColumn("_draw", F.rand(SEED))
-        found = rows.agg(*map(candidates, self.features)).first()
-        return tuple(np.unique([*values, np.inf]) for values in found)
+        values = self.rows.select("label_id", F.posexplode(F.array(*self.features)))
+        step = F.ceil(F.asinh(F.col("col") / _GRID_UNIT) / _GRID_STEP).alias("step")
+        counts = values.groupBy("pos", "label_id", step).agg(
+            F.count("*").alias("n_rows"), F.max("col").alias("greatest")
+        )
+        counts = collect_bounded(counts, len(self.features) * self.n_classes * _GRID_SIZE)
+        ranks = np.linspace(0, self.n_rows, n_bins - self.n_classes + 1)[1:-1]
+
+        def edges(of_feature: pd.DataFrame) -> np.ndarray:
+            steps = of_feature.groupby("step").agg({"n_rows": "sum", "greatest": "max"})
+            quantiles = steps.greatest.iloc[steps.n_rows.cumsum().searchsorted(ranks)]
+            return np.unique([*quantiles, *of_feature.groupby("label_id").greatest.max(), np.inf])
+
+        return tuple(edges(of_feature) for _, of_feature in counts.to_pandas().groupby("pos"))
