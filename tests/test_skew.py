@@ -18,6 +18,7 @@ from trendloom.operators.skew import (
     split_in_order,
 )
 from trendloom.operators.windows import look_back, total_before
+from trendloom.session import TASK_WAVES, parallelism
 
 SCHEMA = "key string, day int, id bigint, x double"
 ORDER = ["day", "id"]
@@ -51,6 +52,12 @@ def test_no_piece_holds_much_of_a_hot_key(frame, as_if_large, split):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_lone_hot_key_gets_only_its_share_of_the_pieces(spark, as_if_large):
+    rows = spark.range(8_000).withColumn("key", F.greatest("id", F.lit(1_999)))
+    ((_, n_pieces),) = tuples(split_at_random(rows, ["key"], ["id"]).heavy)
+    assert n_pieces == TASK_WAVES * parallelism(spark) / 4
+
+
 def test_small_keys_are_not_split(frame):
     assert split_in_order(frame(SCHEMA, skewed_rows(3)), ["key"], ORDER).heavy is None
 

@@ -16,7 +16,7 @@ from trendloom.market.companies import (
 )
 from trendloom.market.prices import PRICE_ORDER, add_trailing_returns, dated_prices
 from trendloom.operators.skew import split_in_order
-from trendloom.operators.windows import look_back
+from trendloom.operators.windows import look_back, with_lead_ins
 from trendloom.sources.tables import TrainingInputs
 
 ROW_ID = ("price_id", "security_id")
@@ -35,8 +35,9 @@ def training_rows(inputs: TrainingInputs) -> DataFrame:
     """Join prices to company data, add returns and a label, and keep the rows without gaps.
 
     Returns count joined rows, so a ticker listed twice looks back half as far, and a row with a gap
-    still counts before it is dropped. The price table is shuffled once: the pieces that salt the
-    joins are also the window's partitions, and unused price columns travel as one flag.
+    still counts before it is dropped. The price table is shuffled once, even if a symbol is hot:
+    the pieces that salt the joins are also the window's partitions. Unused price columns travel as
+    one flag.
     """
     ratios = ratios_in(inputs.fundamentals)
     first = first_reports(inputs.fundamentals)
@@ -48,6 +49,7 @@ def training_rows(inputs: TrainingInputs) -> DataFrame:
     bar_is_complete = all_present(prices.columns).alias("bar_is_complete")
     closes = prices.select("ticker", *PRICE_ORDER, "close_price", bar_is_complete)
     series = split_in_order(closes, ["ticker"], PRICE_ORDER, joined_sizes(closes, listed))
+    series = with_lead_ins(series, PRICE_ORDER, max(HORIZONS.values()), filled="close_price")
 
     return (
         add_trailing_returns(series.join(usable).join(listed), ROW_ORDER)

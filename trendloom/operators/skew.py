@@ -8,6 +8,7 @@ join, or a stretch of consecutive rows, which also serves a window.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -134,8 +135,8 @@ def _piece_budget(rows: DataFrame) -> int:
 def _heavy_keys(rows: DataFrame, keys: list[str], sizes: DataFrame | None) -> DataFrame | None:
     """The keys that make the most work, with ``n_rows`` and the number of pieces that each gets.
 
-    The list is no longer than the piece budget, so it is safe to broadcast. A key that is not on
-    it makes at most one budgeted share of the work and needs no splitting.
+    A piece is one budgeted share of all keys' work. The list is thus no longer than the budget and
+    safe to broadcast, and a key that is not on it needs no splitting.
     """
     spark, budget = rows.sparkSession, _piece_budget(rows)
     split_rows = int(spark.conf.get(SPLIT_ROWS, str(_DEFAULT_SPLIT_ROWS)))
@@ -145,7 +146,10 @@ def _heavy_keys(rows: DataFrame, keys: list[str], sizes: DataFrame | None) -> Da
     largest = work.where(F.col("work") > split_rows).orderBy(F.desc("work")).limit(budget).toArrow()
     if not largest.num_rows:
         return None
-    piece_rows = max(split_rows, sum(largest["work"].to_pylist()) // budget + 1)
+    piece_rows = max(split_rows, work.agg(F.sum("work")).first()[0] // budget + 1)
+    largest = largest.filter(pc.field("work") > piece_rows)
+    if not largest.num_rows:
+        return None
     n_pieces = F.ceil(F.col("work") / piece_rows).cast("int").alias(N_PIECES)
     heavy = spark.createDataFrame(largest, work.schema).select(*keys, "n_rows", n_pieces)
     return F.broadcast(heavy)

@@ -6,17 +6,36 @@ they would give over the whole series, and the copies are dropped afterwards.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendloom.operators.picks import top_per_key
 from trendloom.operators.skew import N_PIECES, PIECE, Split
+from trendloom.scratch import materialize
 
 _IS_COPY = "_is_copy"
 _IS_GAP = "_is_gap"
 
 
+def with_lead_ins(
+    split: Split, order: Sequence[str], depth: int, filled: str | None = None
+) -> Split:
+    """Give each piece the copies that ``look_back`` needs, unless it has them already.
+
+    Call this before joins that keep or multiply a key's rows. Only narrow rows are then copied,
+    and one shuffle by piece serves both the joins and the window.
+    """
+    if _IS_COPY in split.rows.columns:
+        return split
+    rows = split.rows.withColumn(_IS_COPY, F.lit(False))
+    if split.heavy is not None:
+        copies = materialize(_lead_ins(split, order, depth, filled), "lead-ins")
+        rows = rows.unionByName(copies.withColumn(_IS_COPY, F.lit(True)))
+    return replace(split, rows=rows)
+
+
 def look_back(
     split: Split,
     order: Sequence[str],
@@ -29,10 +48,7 @@ def look_back(
     ``split`` comes from ``split_in_order``, and ``order`` is unique within a key. ``compute`` may
     also carry the column ``filled`` forward over runs of nulls, however long they are.
     """
-    rows = split.rows.withColumn(_IS_COPY, F.lit(False))
-    if split.heavy is not None:
-        copies = _lead_ins(split, order, depth, filled).withColumn(_IS_COPY, F.lit(True))
-        rows = rows.unionByName(copies)
+    rows = with_lead_ins(split, order, depth, filled).rows
     computed = compute(rows, Window.partitionBy(*split.piece_keys).orderBy(*order))
     return computed.where(~F.col(_IS_COPY)).drop(_IS_COPY, PIECE, N_PIECES)
 
@@ -76,17 +92,28 @@ def _is_gap(filled: str | None) -> Column:
 def _lead_ins(split: Split, order: Sequence[str], depth: int, filled: str | None) -> DataFrame:
     """For every piece but a key's first, the tail of the series before it.
 
-    A tail row goes to each later piece until enough newer rows have pushed it out, which keeps the
-    result exact when pieces are short, empty or all null.
+    A piece's tail goes to each later piece until enough newer rows have pushed it out, which keeps
+    the result exact when pieces are short, empty or all null. That is worked out from one count per
+    piece, so the tails of a key never meet in one task.
     """
     last_piece = F.col(N_PIECES) - 1
     of_heavy_keys = split.rows.where(last_piece > 0)
     tails = series_tails(of_heavy_keys, [*split.keys, PIECE], order, depth, filled)
-    alike = Window.partitionBy(*split.keys, _is_gap(filled)).orderBy(*order)
-    pushed_out_in = F.coalesce(F.lead(PIECE, depth + 1).over(alike), last_piece)
+    tails = tails.withColumn("_kind", F.struct(*split.keys, _is_gap(filled).alias(_IS_GAP)))
+    tails = materialize(tails, "tails")
+
+    alike = Window.partitionBy("_kind")
+    sizes = tails.groupBy("_kind", PIECE, N_PIECES).count()
+    sizes = sizes.withColumns(
+        {
+            "_so_far": F.sum("count").over(alike.orderBy(PIECE)),
+            "_next": F.coalesce(F.lead(PIECE).over(alike.orderBy(PIECE)), last_piece),
+        }
+    )
+    pushed_out_in = F.max("_next").over(alike.orderBy("_so_far").rangeBetween(0, depth))
+    reaches = sizes.select("_kind", PIECE, pushed_out_in.alias("_until"))
     return (
-        tails.withColumn("_until", pushed_out_in)
-        .where(F.col("_until") > F.col(PIECE))
+        tails.join(reaches.where(F.col("_until") > F.col(PIECE)), ["_kind", PIECE])
         .withColumn(PIECE, F.explode(F.sequence(F.col(PIECE) + 1, "_until")))
-        .drop("_until")
+        .drop("_kind", "_until")
     )
