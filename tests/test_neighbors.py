@@ -6,8 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from tests.support import tuples
+from trendloom.operators.cells import CELL, cut_space
 from trendloom.operators.kdtree import KdTree, nearest
 from trendloom.operators.neighbors import nearest_neighbors, neighbor_pairs
 from trendloom.operators.oversampling import balance_classes
@@ -76,9 +78,19 @@ def test_rows_that_share_a_coordinate_do_not_all_lie_on_a_border():
     assert len(visitors) == len(sheet)
 
 
-@pytest.mark.parametrize("cell_rows", [3, 100, None])
-def test_neighbors_are_exact_however_space_is_cut(spark, points, as_if_large, cell_rows):
-    found = search(spark.createDataFrame(points), cell_rows=cell_rows).toPandas()
+def test_more_points_add_levels_and_do_not_enlarge_cells(spark, points):
+    point, tiebreak = F.array(*FEATURES).alias("point"), F.xxhash64("id").alias("tiebreak")
+    rows = spark.createDataFrame(points).select(F.col("label").alias("group"), point, tiebreak)
+    space = cut_space(rows, len(points), cell_rows=20, fan_out=8)
+    sizes = space.points.groupBy(*CELL).count().toPandas()["count"]
+    assert len(space.levels) >= 3 and sizes.max() < 40 and sizes.sum() == len(points)
+
+
+@pytest.mark.parametrize(
+    "cutting", [{"cell_rows": 3}, {"cell_rows": 100}, {}, {"cell_rows": 20, "fan_out": 8}]
+)
+def test_neighbors_are_exact_however_space_is_cut(spark, points, as_if_large, cutting):
+    found = search(spark.createDataFrame(points), **cutting).toPandas()
     found = found.sort_values(["id", "neighbor_rank"])
     distances = all_distances(points)
     best = np.sort(distances)[:, :5]

@@ -10,42 +10,18 @@ _ALL_TIES_LOW = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
-class KdTree:
+class Boxes:
     """Nested boxes, with one array element per node. Node 0 is the root.
 
-    A node's children are ``low_child`` and the node after it; a leaf is its own ``low_child``. The
-    points that a node was built from are ``order[start:end]``.
+    A node's children are ``low_child`` and the node after it; a leaf is its own ``low_child``.
     """
 
     axis: np.ndarray
     cut: np.ndarray
     cut_tiebreak: np.ndarray
     low_child: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
     low_corner: np.ndarray
     high_corner: np.ndarray
-    order: np.ndarray
-
-    @classmethod
-    def build(cls, points: np.ndarray, tiebreak: np.ndarray, leaf_points: int) -> "KdTree":
-        """Cut every box in two that holds at least twice ``leaf_points`` points."""
-        order, endless = np.argsort(tiebreak), np.full(points.shape[1], np.inf)
-        boxes, splits = [(0, len(points), -endless, endless)], []
-        while len(splits) < len(boxes):
-            start, end, low, high = boxes[len(splits)]
-            if end - start < 2 * leaf_points:
-                splits.append((0, np.inf, _ALL_TIES_LOW, len(splits)))
-                continue
-            inside = order[start:end]
-            axis, by_value, n_low, cut, cut_tiebreak = _halve(points[inside], tiebreak[inside])
-            order[start:end] = inside[by_value]
-            splits.append((axis, cut, cut_tiebreak, len(boxes)))
-            on_axis = np.arange(len(endless)) == axis
-            boxes.append((start, start + n_low, low, np.where(on_axis, cut, high)))
-            boxes.append((start + n_low, end, np.where(on_axis, cut, low), high))
-        columns = [*zip(*splits, strict=True), *zip(*boxes, strict=True)]
-        return cls(*map(np.array, columns), order)
 
     def locate(self, points: np.ndarray, tiebreak: np.ndarray | int) -> np.ndarray:
         """The leaf that each point belongs to."""
@@ -73,6 +49,35 @@ class KdTree:
         return row[by_row], leaf[by_row]
 
 
+@dataclass(frozen=True)
+class KdTree(Boxes):
+    """Boxes around some points. Those that a node was built from are ``order[start:end]``."""
+
+    start: np.ndarray
+    end: np.ndarray
+    order: np.ndarray
+
+    @classmethod
+    def build(cls, points: np.ndarray, tiebreak: np.ndarray, leaf_points: int) -> "KdTree":
+        """Cut every box in two that holds at least twice ``leaf_points`` points."""
+        order, endless = np.argsort(tiebreak), np.full(points.shape[1], np.inf)
+        boxes, splits = [(-endless, endless, 0, len(points))], []
+        while len(splits) < len(boxes):
+            low, high, start, end = boxes[len(splits)]
+            if end - start < 2 * leaf_points:
+                splits.append((0, np.inf, _ALL_TIES_LOW, len(splits)))
+                continue
+            inside = order[start:end]
+            axis, by_value, n_low, cut, cut_tiebreak = _halve(points[inside], tiebreak[inside])
+            order[start:end] = inside[by_value]
+            splits.append((axis, cut, cut_tiebreak, len(boxes)))
+            on_axis = np.arange(len(endless)) == axis
+            boxes.append((low, np.where(on_axis, cut, high), start, start + n_low))
+            boxes.append((np.where(on_axis, cut, low), high, start + n_low, end))
+        columns = [*zip(*splits, strict=True), *zip(*boxes, strict=True)]
+        return cls(*map(np.array, columns), order)
+
+
 def nearest(
     points: np.ndarray, queries: np.ndarray, k: int, radius: np.ndarray, slack: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray]:

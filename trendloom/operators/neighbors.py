@@ -1,7 +1,7 @@
 """Exact nearest neighbours within a group, without comparing all pairs.
 
-1. A k-d tree over a bounded sample cuts each group's space into cells of about equal row count.
-   Copies of one point are spread over cells like any other rows, so no cell is hot.
+1. Each group's space is cut into cells of about equal, bounded row count. Copies of one point are
+   spread over cells like any other rows, so no cell is hot.
 2. Spark shuffles the rows by cell, and each row finds its nearest rows within its cell.
 3. A row visits only those other cells that come closer than its k-th neighbour so far. For most
    rows there are none.
@@ -13,48 +13,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from trendloom.functions.draws import SEED, random_bits, random_share
+from trendloom.functions.draws import SEED, random_bits
 from trendloom.operators.arrays import grouped, to_matrix
-from trendloom.operators.frames import collect_bounded
-from trendloom.operators.kdtree import KdTree, nearest
+from trendloom.operators.cells import CELL, FAN_OUT, cut_space, spread_groups
+from trendloom.operators.kdtree import nearest
 from trendloom.operators.skew import split_at_random
 from trendloom.scratch import materialize
 from trendloom.session import task_count
 
 N_NEIGHBORS = 5
 
-_CELL = ("group", "cell")
 _MIN_CELL_ROWS = 4_000
 _LARGE_CELL_ROWS = 200_000
 _MIN_CELLS = 64
-_MAX_CELLS = 2**18
-_SAMPLES_PER_CELL = 32
 _CELLS_PER_TASK = 3
 
 
 @dataclass(frozen=True)
 class _Search:
-    """What tasks need: the tree of cells of each group. A group without a tree is a single cell."""
+    """The two searches that run inside tasks."""
 
-    trees: dict[object, KdTree]
     n_features: int
     k: int
     slack: float
 
-    def cell_of(self, group: pa.Array, point: pa.Array, tiebreak: pa.Array) -> pa.Array:
-        points, tiebreaks = to_matrix(point, self.n_features), tiebreak.to_numpy()
-        cell = np.zeros(len(points), np.int64)
-        for name, rows in _rows_by_group(group):
-            if name in self.trees:
-                cell[rows] = self.trees[name].locate(points[rows], tiebreaks[rows])
-        return pa.array(cell)
-
-    def within_cell(self, key: tuple, members: pa.Table) -> pa.Table:
-        """Add each member's ``neighbors`` in the cell, their ``radius`` and the cells to visit."""
+    def within_cell(self, members: pa.Table) -> pa.Table:
+        """Add each member's ``neighbors`` in the cell, and the ``radius`` that holds them."""
         members = members.sort_by("tiebreak")
         points = to_matrix(members["point"], self.n_features)
         anywhere = np.full(len(points), np.inf)
@@ -62,14 +50,8 @@ class _Search:
         is_itself = found[0] == np.arange(len(points))[:, None]
         others = np.argsort(is_itself, kind="stable")[:, : self.k]
         index, distance = (np.take_along_axis(part, others, axis=1) for part in found)
-
-        group, home = (part.as_py() for part in key)
-        radius = distance[:, -1]
-        return (
-            members.append_column("neighbors", _neighbors(members, index, distance))
-            .append_column("radius", pa.array(radius))
-            .append_column("to_visit", self._cells_within(group, home, points, radius))
-        )
+        members = members.append_column("neighbors", _neighbors(members, index, distance))
+        return members.append_column("radius", pa.array(distance[:, -1]))
 
     def for_visitors(self, visitors: pa.Table, members: pa.Table) -> pa.Table:
         """The nearest members of the cell for the visitors that have any within their radius."""
@@ -82,16 +64,6 @@ class _Search:
         found = found.append_column("neighbors", _neighbors(members, index, distance))
         return found.filter(index[:, 0] >= 0)
 
-    def _cells_within(
-        self, group: object, home: int, points: np.ndarray, radius: np.ndarray
-    ) -> pa.Array:
-        row = cell = np.zeros(0, np.int64)
-        if group in self.trees:
-            # Nothing can improve on a radius of zero, so copies of one point never travel.
-            reach = np.where(radius > 0, radius / (1 + self.slack), -1)
-            row, cell = self.trees[group].reach(points, reach)
-        return grouped(row[cell != home], len(points), cell[cell != home])
-
 
 def nearest_neighbors(
     rows: DataFrame,
@@ -102,6 +74,7 @@ def nearest_neighbors(
     k: int = N_NEIGHBORS,
     slack: float = 0.0,
     cell_rows: int | None = None,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Find the ``k`` nearest other rows of the same group, by Euclidean distance.
 
@@ -110,10 +83,11 @@ def nearest_neighbors(
     depends only on the data. Groups and features must not be null; ``rows`` is read three times.
 
     With ``slack`` above 0 the search is approximate and cheaper: the k-th distance found is at most
-    1 + ``slack`` times the true one. ``cell_rows`` overrides the size of a cell.
+    1 + ``slack`` times the true one. ``cell_rows`` overrides the size of a cell, and ``fan_out``
+    the number of parts into which space is cut at a time.
     """
     n_rows = rows.count()
-    cell_rows = max(cell_rows or _cell_rows(n_rows), n_rows // _MAX_CELLS + 1)
+    cell_rows = cell_rows or _cell_rows(n_rows)
     n_tasks = task_count(rows.sparkSession, n_rows, _CELLS_PER_TASK * cell_rows)
     points = rows.select(
         F.col(by).alias("group"),
@@ -121,20 +95,19 @@ def nearest_neighbors(
         F.array(*features).alias("point"),
         random_bits(SEED, "tiebreak", *row_id).alias("tiebreak"),
     )
-    search = _Search(_plan_cells(points, len(features), cell_rows), len(features), k, slack)
-
-    @F.arrow_udf("bigint")
-    def cell_of(group: pa.Array, point: pa.Array, tiebreak: pa.Array) -> pa.Array:
-        return search.cell_of(group, point, tiebreak)
-
-    placed = points.withColumn("cell", cell_of("group", "point", "tiebreak"))
-    at_home = _group(placed, _CELL, n_tasks).applyInArrow(
-        lambda key, members: search.within_cell(key, members), _with_findings(placed.schema)
+    space = cut_space(points, n_rows, cell_rows, fan_out)
+    search = _Search(len(features), k, slack)
+    at_home = spread_groups(space.points, CELL, n_tasks).applyInArrow(
+        lambda members: search.within_cell(members), _with_findings(space.points.schema)
     )
     at_home = materialize(at_home, "neighbors")
-    away = _visit_other_cells(at_home, search, n_tasks)
 
-    settled = F.size("to_visit") == 0
+    # Nothing can improve on a radius of zero, so copies of one point never travel.
+    reach = F.col("radius") / (1 + slack)
+    settled = (reach == 0) | (reach < F.col("margin"))
+    visits = space.other_cells_within(at_home.where(~settled).drop("neighbors"), reach)
+    away = _visit(materialize(visits, "visits"), at_home, search, n_tasks)
+
     best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
     merged = at_home.where(~settled).select(*away.columns).unionByName(away)
     merged = merged.groupBy("group", "row").agg(best.alias("neighbors"))
@@ -159,38 +132,13 @@ def _cell_rows(n_rows: int) -> int:
     return min(max(n_rows // _MIN_CELLS, _MIN_CELL_ROWS), _LARGE_CELL_ROWS)
 
 
-def _rows_by_group(groups: pa.Array) -> list[tuple[object, np.ndarray]]:
-    coded = groups.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    return [(group, codes == code) for code, group in enumerate(coded.dictionary.to_pylist())]
-
-
-def _plan_cells(points: DataFrame, n_features: int, cell_rows: int) -> dict[object, KdTree]:
-    per_cell = min(_SAMPLES_PER_CELL, cell_rows)
-    drawn = points.where(random_share(SEED, "cells", "tiebreak") < per_cell / cell_rows)
-    sample = collect_bounded(drawn.drop("row"), 2 * _MAX_CELLS * _SAMPLES_PER_CELL)
-    coordinates, tiebreak = to_matrix(sample["point"], n_features), sample["tiebreak"].to_numpy()
-    return {
-        group: KdTree.build(coordinates[rows], tiebreak[rows], per_cell)
-        for group, rows in _rows_by_group(sample["group"].combine_chunks())
-    }
-
-
-def _group(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> GroupedData:
-    """Group over a stated number of tasks, as a cell is far more work than its bytes suggest."""
-    return rows.repartition(n_tasks, *keys).groupBy(*keys)
-
-
-def _visit_other_cells(at_home: DataFrame, search: _Search, n_tasks: int) -> DataFrame:
+def _visit(visitors: DataFrame, at_home: DataFrame, search: _Search, n_tasks: int) -> DataFrame:
     """What rows find in the cells they visit. A cell with very many visitors is repeated."""
-    visited = F.explode("to_visit").alias("cell")
-    visits = at_home.select("group", visited, "row", "point", "tiebreak", "radius")
-    visits = split_at_random(visits, _CELL, ["tiebreak"])
-    members = visits.per_piece(at_home.select(*_CELL, "row", "point", "tiebreak"))
-    # Both sides come from one table, so they need columns of their own to be told apart.
-    sides = (side.toDF(*side.columns) for side in (visits.rows, members))
-    visitors, hosts = (_group(side, visits.piece_keys, n_tasks) for side in sides)
-    return visitors.cogroup(hosts).applyInArrow(
+    visits = split_at_random(visitors, CELL, ["tiebreak"])
+    members = visits.per_piece(at_home.select(*CELL, "row", "point", "tiebreak"))
+    sides = visits.rows, members
+    guests, hosts = (spread_groups(side, visits.piece_keys, n_tasks) for side in sides)
+    return guests.cogroup(hosts).applyInArrow(
         lambda left, right: search.for_visitors(left, right),
         at_home.select("group", "row", "neighbors").schema,
     )
@@ -205,9 +153,5 @@ def _neighbors(members: pa.Table, index: np.ndarray, distance: np.ndarray) -> pa
 
 def _with_findings(placed: StructType) -> StructType:
     neighbor = StructType().add("distance", DoubleType()).add("row", placed["row"].dataType)
-    return (
-        StructType(list(placed))
-        .add("neighbors", ArrayType(neighbor))
-        .add("radius", DoubleType())
-        .add("to_visit", ArrayType(LongType()))
-    )
+    with_neighbors = StructType(list(placed)).add("neighbors", ArrayType(neighbor))
+    return with_neighbors.add("radius", DoubleType())

@@ -11,6 +11,7 @@ from trendloom.functions.draws import SEED, random_below, random_share
 from trendloom.operators.frames import union_all
 from trendloom.operators.neighbors import N_NEIGHBORS, nearest_neighbors
 from trendloom.operators.sampling import class_sizes, shuffled_positions
+from trendloom.scratch import materialize
 from trendloom.session import task_count
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,7 @@ def balance_classes(
         return originals
 
     minority = rows.where(F.col(label).isin(list(growing))).select(*row_id, label, *features)
-    numbered = shuffled_positions(minority, row_id, [label], "bases", seed)
+    numbered = materialize(shuffled_positions(minority, row_id, [label], "bases", seed), "bases")
     found = nearest_neighbors(numbered, row_id, label, features, [*features, "position"], k)
 
     # A tiny class is drawn from very often, so each base's draws are spread over several lots.
