@@ -1,14 +1,18 @@
 import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.markets import awkward_tables, write_market
-from tests.support import LARGE_RUN, session_settings
+from tests.support import LARGE_RUN, day, session_settings
 from trendloom.operators.frames import literal_frame
 from trendloom.session import build_session
+from trendloom.sources.tables import SCHEMAS
+
+_NOW = datetime(2023, 6, 1, tzinfo=UTC)
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +56,30 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda schema, rows: literal_frame(spark, rows, schema)
 
 
+@pytest.fixture(scope="session")
+def quotes_of(frame: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Build quotes from each ticker's closes by day number."""
+
+    def build(**closes: dict[int, float | None]) -> DataFrame:
+        days = [(ticker, *quote) for ticker, series in closes.items() for quote in series.items()]
+        rows = [(i, name, day(n), *[close] * 5, 1, _NOW) for i, (name, n, close) in enumerate(days)]
+        return frame(SCHEMAS["quotes"], rows)
+
+    return build
+
+
+@pytest.fixture(scope="session")
+def requests_of(frame: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Build requests on one form from typed lists and the numbers of their first days."""
+
+    def build(form: str, *lists_and_starts: tuple[str, int]) -> DataFrame:
+        numbered = enumerate(lists_and_starts)
+        rows = [(i, form, tickers, day(start), None, _NOW) for i, (tickers, start) in numbered]
+        return frame(SCHEMAS["form_requests"], rows)
+
+    return build
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

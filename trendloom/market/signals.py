@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.dates import month_start
-from trendloom.functions.returns import simple_return
+from trendloom.functions.returns import CLASSES_ABOVE, CLASSES_BELOW, NEUTRAL_CLASS, simple_return
 from trendloom.market.companies import first_reports, listings, ratios_in
 from trendloom.market.quotes import (
     INDICATORS,
@@ -115,25 +115,41 @@ def outcomes_by_month(quotes: DataFrame, model: VotingModel, rows_ahead: int = 2
 
 
 def next_day_growth(quotes: DataFrame, model: VotingModel) -> DataFrame:
-    """What came of holding, in equal parts, the stocks that had a signal until their next quote.
+    """What came of holding, in equal parts, the stocks that had a signal until their next close.
 
-    Per signal and day on which the holding ends: the stocks, their mean return, and the ``growth``
-    of one unit that was invested this way from the start. The index is not a stock.
+    A close that is missing or not positive is no price: nothing is bought at it, and a holding
+    lasts until the next usable one. Per signal and day on which holdings end: the stocks, their
+    mean return, and the ``growth`` of one unit that was invested this way from the start. The
+    index is not a stock.
     """
+    is_usable = F.col("adj_close") > 0
     stocks = with_indicators(quotes.where(F.col("ticker") != MARKET_INDEX))
-    held = stocks.withColumn("next", F.lead(F.struct("quote_date", "ret_1d")).over(by_day()))
+    stocks = stocks.withColumn("sale", F.when(is_usable, F.struct("quote_date", "adj_close")))
+    next_sale = F.expr("lead(sale) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY quote_date)")
+    held = stocks.withColumn("sale", next_sale).where(is_usable & F.col("sale").isNotNull())
+    earned = simple_return(F.col("sale.adj_close"), F.col("adj_close"))
     return (
-        add_signals(held.where(F.col("next.ret_1d").isNotNull()), model)
-        .groupBy("signal", "next.quote_date")
-        .agg(F.count("*").alias("n_tickers"), F.avg("next.ret_1d").alias("mean_return"))
+        add_signals(held, model)
+        .groupBy("signal", "sale.quote_date")
+        .agg(F.count("*").alias("n_tickers"), F.avg(earned).alias("mean_return"))
         .withColumn("growth", F.product(1 + F.col("mean_return")).over(by_day("signal")))
     )
 
 
 def sector_breadth(signals: DataFrame, securities: DataFrame) -> DataFrame:
-    """Per sector and day, the tickers to buy, hold and sell, and the balance from -1 to 1."""
+    """Per sector and day, the tickers to buy, hold and sell, and the balance from -1 to 1.
+
+    The strong signals of a five-class model count as buy and sell. Any other signal is refused.
+    """
     members = listings(securities).select("ticker", "sector").dropna().distinct()
-    buy, hold, sell = (F.count_if(F.col("signal") == name) for name in ("Buy", "Hold", "Sell"))
+    signal = F.col("signal")
+    direction = (
+        F.when(signal.isin(*CLASSES_ABOVE), 1)
+        .when(signal == NEUTRAL_CLASS, 0)
+        .when(signal.isin(*CLASSES_BELOW), -1)
+        .otherwise(F.raise_error(F.format_string("the signal '%s' has no direction", signal)))
+    )
+    buy, hold, sell = (F.count_if(direction == sign) for sign in (1, 0, -1))
     return (
         signals.join(members, "ticker")
         .groupBy("sector", "quote_date")

@@ -60,6 +60,21 @@ SELECT ticker, quote_date, adj_close, ret_1d, moving_avg, volatility
 FROM ({with_indicators(CURRENT_QUOTES)})
 """
 
+TICKER_RISK_REPORT = f"""
+WITH returns AS (
+    SELECT ticker, quote_date, lag(quote_date) OVER days AS since, p / lag(p) OVER days - 1 AS r,
+           1 - p / max(p) OVER days AS drawdown
+    FROM (SELECT *, if(adj_close > 0, adj_close, NULL) AS p FROM ({CURRENT_QUOTES}))
+    WINDOW days AS (PARTITION BY ticker ORDER BY quote_date))
+SELECT ticker, count(r) AS n_returns, avg(r) AS mean_return, stddev_samp(r) AS volatility,
+       -quantile_cont(r, 0.05) AS value_at_risk, max(drawdown) AS max_drawdown,
+       if(count(DISTINCT m) FILTER (r IS NOT NULL) > 1, regr_slope(r, m), NULL) AS beta
+FROM returns
+LEFT JOIN (SELECT quote_date, since, r AS m FROM returns WHERE ticker = '^NYA')
+     USING (quote_date, since)
+GROUP BY ticker
+"""
+
 _SCALED_INDICATORS = f"""
 SELECT ticker, quote_date, feature, (x - mean) / scale AS z
 FROM (SELECT ticker, quote_date, ret_1d, moving_avg, volatility FROM ({_scorable(CURRENT_QUOTES)}))
@@ -122,9 +137,10 @@ SIGNAL_BACKTEST = f"""
 SELECT signal, next_date AS quote_date, count(*) AS n_tickers, avg(next_return) AS mean_return,
        product(1 + avg(next_return)) OVER (PARTITION BY signal ORDER BY next_date) AS growth
 FROM ({SCORE_ALL_QUOTES})
-JOIN (SELECT *, lead(quote_date) OVER days AS next_date, lead(ret_1d) OVER days AS next_return
-      FROM ({QUOTE_INDICATORS}) WINDOW days AS (PARTITION BY ticker ORDER BY quote_date))
-     USING (ticker, quote_date)
+JOIN (SELECT *, lead(quote_date) OVER days AS next_date,
+             lead(adj_close) OVER days / adj_close - 1 AS next_return
+      FROM ({CURRENT_QUOTES}) WHERE adj_close > 0
+      WINDOW days AS (PARTITION BY ticker ORDER BY quote_date)) USING (ticker, quote_date)
 WHERE ticker <> '^NYA' AND next_return IS NOT NULL
 GROUP BY signal, next_date
 """
