@@ -6,6 +6,7 @@ are unrelated to storage order. The broken CSV lines are corrupted on purpose.
 
 import random
 from datetime import UTC, date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,7 +28,8 @@ LISTING_HEADER = (
 
 def write_market(folder: Path, template: str, tables: dict[str, list[tuple]]) -> str:
     """Write tables with the schemas and saved models of the ``template`` data folder."""
-    for name in ("prices", "fundamentals", "securities", "quotes", "form_requests", "csv_lines"):
+    training_inputs = ("prices", "fundamentals", "report_releases", "securities")
+    for name in (*training_inputs, "quotes", "form_requests", "csv_lines"):
         schema = pq.read_schema(f"{template}/{name}.parquet")
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
         random.Random(0).shuffle(rows)
@@ -40,7 +42,7 @@ def write_market(folder: Path, template: str, tables: dict[str, list[tuple]]) ->
 def awkward_tables() -> dict[str, list[tuple]]:
     """The rows of the made-up market."""
     rng = random.Random(7)
-    return {
+    tables = {
         "prices": _with_ids(_prices(rng), rng),
         "fundamentals": _with_ids(_fundamentals(), rng),
         "securities": _with_ids(_securities(), rng),
@@ -48,6 +50,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "form_requests": _with_ids(_requests(), rng),
         "csv_lines": _with_ids(_csv_lines(rng), rng),
     }
+    release_days = cycle([day(95), None, day(10), day(400), day(385)])
+    releases = [(report[0], next(release_days)) for report in tables["fundamentals"][1:]]
+    return tables | {"report_releases": releases}
 
 
 def random_walk(rng: random.Random, length: int, step: float = 0.025) -> list[float]:

@@ -12,6 +12,9 @@ from trendloom.sources.tables import TrainingInputs
 # Valuation ratios, which are features where the reports have them.
 RATIOS = ("pe", "roe")
 
+# How long after the end of its period a report is taken to appear, if its day is not known.
+PUBLICATION_LAG_DAYS = 90
+
 
 def ratios_in(rows: DataFrame) -> list[str]:
     """The valuation ratios that this table has a column for."""
@@ -70,28 +73,57 @@ def with_company_data(inputs: TrainingInputs) -> DataFrame:
     return joined.rows.select(*ids, "ticker", "trade_date", "close_price", *ratios, "sector")
 
 
-def with_latest_report(prices: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Each dated price row with the newest report whose period ended before its day, if any.
+def with_latest_report(
+    prices: DataFrame,
+    fundamentals: DataFrame,
+    releases: DataFrame,
+    lag_days: int = PUBLICATION_LAG_DAYS,
+) -> DataFrame:
+    """Each dated price row with the newest report that was public before its day, if any.
 
-    Of a restated period the last report in file order counts. That leaves a ticker at most one
-    report per calendar day, which makes a short list for its price rows to search.
+    Newest is the latest period, and of its filings the last in file order. A ticker needs only the
+    newest that appeared on each calendar day, which makes a short list for its rows to search.
     """
-    figures = ["period_ending", "fundamental_id", *ratios_in(fundamentals)]
-    dated = reports(fundamentals).select("ticker", *figures).dropna(subset="period_ending")
+    order = ["period_ending", "fundamental_id"]
+    figures = F.struct(*order, "public_on", *ratios_in(fundamentals))
+    published = _with_publication_day(fundamentals, releases, lag_days)
     history = (
-        last_per_key(dated, ["ticker", "period_ending"], ["fundamental_id"])
+        last_per_key(published, ["ticker", "public_on"], order)
         .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(F.struct(*figures))).alias("reports"))
+        .agg(F.collect_list(figures).alias("reports"))
     )
     rows = dated_prices(prices).select("price_id", "ticker", "trade_date")
-    ended = F.filter("reports", lambda report: report["period_ending"] < F.col("trade_date"))
+    known = F.filter("reports", lambda report: report["public_on"] < F.col("trade_date"))
     return (
         salted_join(rows, history, ["ticker"], ["price_id"], "left")
-        .withColumn("latest", F.try_element_at(ended, F.lit(-1)))
+        .withColumn("latest", F.array_max(known))
         .select(*rows.columns, "latest.*")
     )
 
 
+def _with_publication_day(fundamentals: DataFrame, releases: DataFrame, lag_days: int) -> DataFrame:
+    """The reports that can be dated, with the day ``public_on``.
+
+    A period's first filing counts from its release, or if that is unknown or not after the period,
+    from ``lag_days`` after it. A restatement counts only if its release is known to be later.
+    """
+    require_columns(releases, ["fundamental_id", "published_on"], "report releases")
+    period, released = ["ticker", "period_ending"], F.col("published_on")
+    dated = reports(fundamentals).select(*period, "fundamental_id", *ratios_in(fundamentals))
+    dated = dated.join(releases.select("fundamental_id", released), "fundamental_id", "left")
+
+    credible = F.when(released > F.col("period_ending"), released)
+    first = first_per_key(dated, period, ["fundamental_id"]).select(
+        *period,
+        F.col("fundamental_id").alias("first_id"),
+        F.coalesce(credible, F.date_add("period_ending", lag_days)).alias("first_day"),
+    )
+    public_on = F.when(F.col("fundamental_id") == F.col("first_id"), F.col("first_day"))
+    public_on = public_on.when(released > F.col("first_day"), released)
+    filings = salted_join(dated, first, period, ["fundamental_id"])
+    return filings.select(*dated.columns, public_on.alias("public_on")).dropna(subset="public_on")
+
+
 def _by_ticker(rows: DataFrame) -> DataFrame:
     named = rows.where(F.col("ticker_symbol").isNotNull())
     return named.withColumnRenamed("ticker_symbol", "ticker")

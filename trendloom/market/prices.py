@@ -22,23 +22,28 @@ def dated_prices(prices: DataFrame) -> DataFrame:
 
 
 def add_trailing_returns(
-    series: Split, order: Sequence[str], horizons: Mapping[str, int] = HORIZONS
+    series: Split, order: Sequence[str], horizons: Mapping[str, int] = HORIZONS, fill: bool = True
 ) -> DataFrame:
-    """Add one return of ``close_price`` per horizon. A missing close counts as the one before."""
+    """Add one return of ``close_price`` per horizon.
+
+    With ``fill`` a missing close counts as the one before; without, its returns are missing too.
+    """
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
         returns = {name: trailing_return("_known", n, window) for name, n in horizons.items()}
-        known = rows.withColumn("_known", last_known("close_price", window))
-        return known.withColumns(returns).drop("_known")
+        close = last_known("close_price", window) if fill else F.col("close_price")
+        return rows.withColumn("_known", close).withColumns(returns).drop("_known")
 
     return look_back(series, order, max(horizons.values()), compute, filled="close_price")
 
 
-def horizon_returns(prices: DataFrame, horizons: Mapping[str, int] = HORIZONS) -> DataFrame:
+def horizon_returns(
+    prices: DataFrame, horizons: Mapping[str, int] = HORIZONS, fill: bool = True
+) -> DataFrame:
     """Every dated price row with its trailing returns, whether or not the company is known."""
     closes = dated_prices(prices).select("price_id", "ticker", "trade_date", "close_price")
     series = split_in_order(closes, ["ticker"], PRICE_ORDER)
-    returns = add_trailing_returns(series, PRICE_ORDER, horizons)
+    returns = add_trailing_returns(series, PRICE_ORDER, horizons, fill)
     return returns.select(*closes.columns, *horizons)
 
 

@@ -43,11 +43,13 @@ def quotes_before(downloads: DataFrame, as_of: date, days: int = LOOK_BACK_DAYS)
     return current_quotes(recent).select(*QUOTE_KEY, *BAR)
 
 
-def with_indicators(series: DataFrame, price: str = "adj_close", key: str = "ticker") -> DataFrame:
+def with_indicators(
+    series: DataFrame, price: str = "adj_close", key: str = "ticker", fill: bool = True
+) -> DataFrame:
     """Add the daily return, and its rolling deviation and the rolling mean of ``price``.
 
-    The return carries the last price over gaps. A rolling value is null unless all of its inputs
-    are present; the deviation is the sample's and is not annualised.
+    With ``fill`` the return carries the last price over gaps. A rolling value is null unless all of
+    its inputs are present; the deviation is the sample's and is not annualised.
     """
     days = by_day(key)
     recent = days.rowsBetween(1 - ROLLING_ROWS, Window.currentRow)
@@ -56,7 +58,7 @@ def with_indicators(series: DataFrame, price: str = "adj_close", key: str = "tic
         return F.when(F.count(source).over(recent) == ROLLING_ROWS, measure.over(recent))
 
     return (
-        series.withColumn("_known", last_known(price, days))
+        series.withColumn("_known", last_known(price, days) if fill else F.col(price))
         .withColumn("ret_1d", trailing_return("_known", 1, days))
         .drop("_known")
         .withColumns(

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from trendloom.jobs.preparation import TrainingTable, read_split_files, write_split_files
 from trendloom.market import prices
-from trendloom.market.companies import first_reports, with_company_data, with_latest_report
+from trendloom.market.companies import (
+    PUBLICATION_LAG_DAYS,
+    first_reports,
+    with_company_data,
+    with_latest_report,
+)
 from trendloom.market.training_rows import DETAILS, RETURNS, ROW_ID, feature_names, training_rows
 from trendloom.ml.scaler import feature_statistics
 from trendloom.operators.neighbors import nearest_neighbors, neighbor_pairs
@@ -29,15 +34,17 @@ def join_company_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_company_data(read_training_inputs(spark, data_dir))
 
 
-def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dated price row with the P/E and ROE of its own time, free of look-ahead."""
-    fundamentals = read_table(spark, data_dir, "fundamentals")
-    return with_latest_report(read_table(spark, data_dir, "prices"), fundamentals)
+def point_in_time_fundamentals(
+    spark: SparkSession, data_dir: str, lag_days: int = PUBLICATION_LAG_DAYS
+) -> DataFrame:
+    """Every dated price row with the P/E and ROE of the newest report published before its day."""
+    names = ("prices", "fundamentals", "report_releases")
+    return with_latest_report(*(read_table(spark, data_dir, name) for name in names), lag_days)
 
 
-def horizon_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def horizon_returns(spark: SparkSession, data_dir: str, fill: bool = True) -> DataFrame:
     """Trailing 3, 6 and 12 month returns over the whole price history."""
-    return prices.horizon_returns(read_table(spark, data_dir, "prices"))
+    return prices.horizon_returns(read_table(spark, data_dir, "prices"), fill=fill)
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

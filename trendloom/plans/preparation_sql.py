@@ -71,9 +71,19 @@ FROM ({_JOINED_ROWS})
 """
 
 POINT_IN_TIME_FUNDAMENTALS = f"""
-SELECT price_id, ticker, trade_date, period_ending, fundamental_id, {without_nan("pe", "roe")}
+WITH filings AS (
+    SELECT *, row_number() OVER period AS filing_no,
+           first(if(published_on > period_ending, published_on, period_ending + 90)) OVER period
+               AS first_day
+    FROM fundamentals LEFT JOIN report_releases USING (fundamental_id)
+    WHERE period_ending IS NOT NULL
+    WINDOW period AS (PARTITION BY ticker_symbol, period_ending ORDER BY fundamental_id))
+SELECT price_id, ticker, trade_date, period_ending, fundamental_id, public_on,
+       {without_nan("pe", "roe")}
 FROM ({CLEAN_PRICES})
-LEFT JOIN fundamentals ON ticker_symbol = ticker AND period_ending < trade_date
+LEFT JOIN (SELECT *, if(filing_no = 1, first_day, published_on) AS public_on
+           FROM filings WHERE filing_no = 1 OR published_on > first_day)
+     ON ticker_symbol = ticker AND public_on < trade_date
 QUALIFY row_number() OVER (
     PARTITION BY price_id ORDER BY period_ending DESC, fundamental_id DESC) = 1
 """
