@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -40,6 +41,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def rows_written(folder: Path | str) -> int:
+    """The rows of all Parquet files ever written below a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()

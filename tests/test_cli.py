@@ -1,7 +1,10 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests.markets import PRICE_HEADER, price_lines
+from tests.support import assert_matches_sql
 from trendloom.cli import main
+from trendloom.plans import quotes_sql
 from trendloom.sources.store import Table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -28,6 +31,66 @@ def test_a_named_query_is_printed(awkward_market, capsys):
     assert "short_history" in capsys.readouterr().out
 
 
+def test_a_named_query_takes_its_output_and_date_from_the_command_line(
+    spark, awkward_market, tmp_path
+):
+    main(["query", "fit_feature_scaler", awkward_market, "--output", f"{tmp_path}/scaler"])
+    assert Table(spark, f"{tmp_path}/scaler").read().count() == 5
+    dated = ["trailing_year_quotes", awkward_market, "--as-of", "2023-10-01"]
+    main(["--save", f"{tmp_path}/year", "query", *dated])
+    assert str(max(pq.read_table(f"{tmp_path}/year")["quote_date"].to_pylist())) == "2023-09-30"
+    with pytest.raises(SystemExit, match="does not take --cut"):
+        main(["query", *dated, "--cut", "2023-10-01"])
+
+
+def test_a_trained_model_is_evaluated_on_other_prices(small_market, medium_market, tmp_path):
+    def inputs(market):
+        return [f"{market}/{name}.parquet" for name in ("prices", "fundamentals", "securities")]
+
+    main(["train", *inputs(small_market), f"{tmp_path}/trained"])
+    evaluate = ["evaluate", f"{tmp_path}/trained", *inputs(medium_market), f"{tmp_path}/evaluated"]
+    main(["--save", f"{tmp_path}/result", *evaluate])
+    (result,) = pq.read_table(f"{tmp_path}/result").to_pylist()
+    assert result["n_rows"] > 10_000 and result["accuracy"] > 0.9
+
+
+def test_two_loads_are_merged_into_one_lasting_store(spark, awkward_market, tmp_path):
+    downloads = pq.read_table(f"{awkward_market}/quotes.parquet")
+    with_signals = ["--model", f"{awkward_market}/saved_models.parquet"]
+    loads = [("one", downloads[:700], []), ("two", downloads[700:], with_signals)]
+    for name, load, options in loads:
+        pq.write_table(load, tmp_path / name)
+        main(["merge-quotes", f"{tmp_path}/{name}", f"{tmp_path}/store", *options])
+    expected = {"quotes": quotes_sql.CURRENT_QUOTES, "signals": quotes_sql.SCORE_ALL_QUOTES}
+    for name, sql in expected.items():
+        assert_matches_sql(Table(spark, f"{tmp_path}/store/{name}").read(), sql, awkward_market)
+
+
+def test_the_scheduled_update_leaves_later_rows_for_the_next_call(spark, awkward_market, tmp_path):
+    inputs = [
+        f"{awkward_market}/{name}.parquet" for name in ("quotes", "form_requests", "saved_models")
+    ]
+    main(["update", *inputs, str(tmp_path), "--cut-off", "2024-01-10T23:59:59.999999"])
+    assert Table(spark, f"{tmp_path}/answers").read().isEmpty()
+    assert not Table(spark, f"{tmp_path}/signals").read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("command", "table"), [("merge-prices", "prices"), ("append-returns", "returns")]
+)
+def test_price_files_extend_a_lasting_store(spark, awkward_market, tmp_path, command, table):
+    arguments = [command, f"{tmp_path}/new.csv", f"{tmp_path}/store"]
+    with pytest.raises(SystemExit, match="needs --history"):
+        main(arguments)
+    for first_day, options in ((0, ["--history", f"{awkward_market}/prices.parquet"]), (1, [])):
+        (tmp_path / "new.csv").write_text(
+            "\n".join([PRICE_HEADER, *price_lines("A", [0.125], first_day)])
+        )
+        main([*arguments, *options])
+    stored = Table(spark, f"{tmp_path}/store/{table}").read()
+    assert stored.where("close_price = 0.125").count() == 2 < stored.count()
+
+
 def test_files_are_loaded_or_watched(spark, tmp_path, capsys):
     landing = tmp_path / "landing"
     landing.mkdir()

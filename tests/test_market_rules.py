@@ -1,38 +1,15 @@
 """Small cases, worked out by hand, of the rules that are easiest to get wrong."""
 
-from datetime import UTC, datetime
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import day, tuples
 from trendloom.market.answers import basket_series, requested_signals
 from trendloom.market.prices import horizon_returns
+from trendloom.market.quotes import with_indicators
 from trendloom.market.training_rows import feature_names, training_rows
 from trendloom.ml.saved_models import SIGNAL_MODEL, read_saved_model
-from trendloom.sources.tables import SCHEMAS, read_training_inputs
-
-NOW = datetime(2023, 6, 1, tzinfo=UTC)
-
-
-@pytest.fixture
-def quotes_of(frame):
-    def build(**closes: dict[int, float | None]):
-        days = [(ticker, *quote) for ticker, series in closes.items() for quote in series.items()]
-        rows = [(i, name, day(n), *[close] * 5, 1, NOW) for i, (name, n, close) in enumerate(days)]
-        return frame(SCHEMAS["quotes"], rows)
-
-    return build
-
-
-@pytest.fixture
-def requests_of(frame):
-    def build(form: str, *lists_and_starts: tuple[str, int]):
-        numbered = enumerate(lists_and_starts)
-        rows = [(i, form, tickers, day(start), None, NOW) for i, (tickers, start) in numbered]
-        return frame(SCHEMAS["form_requests"], rows)
-
-    return build
+from trendloom.sources.tables import read_training_inputs
 
 
 def test_a_missing_close_is_filled_before_rows_are_counted_back(frame):
@@ -43,6 +20,16 @@ def test_a_missing_close_is_filled_before_rows_are_counted_back(frame):
     assert [row.two_rows for row in returns] == [None, None, 1.0, 1.0, 1.5]
 
 
+def test_without_filling_a_missing_close_gives_no_return(frame, quotes_of):
+    closes = {0: 10.0, 1: None, 2: 40.0, 3: 50.0}
+    schema = "price_id bigint, symbol string, trade_date date, close_price double"
+    prices = frame(schema, [(n, "A", day(n), close) for n, close in closes.items()])
+    trailing = horizon_returns(prices, {"ret_1d": 1}, fill=False).orderBy("trade_date")
+    daily = with_indicators(quotes_of(A=closes), fill=False).orderBy("quote_date")
+    for returns in (trailing, daily):
+        assert [row.ret_1d for row in returns.collect()] == [None, None, None, 0.25]
+
+
 def test_a_ratio_that_the_reports_lack_is_no_feature_and_drops_no_company(spark, awkward_market):
     inputs = read_training_inputs(spark, awkward_market)
     without_pe = training_rows(inputs._replace(fundamentals=inputs.fundamentals.drop("pe")))
@@ -51,7 +38,11 @@ def test_a_ratio_that_the_reports_lack_is_no_feature_and_drops_no_company(spark,
     assert not without_pe.where("ticker = 'GAPPY'").isEmpty()
 
 
-def test_a_basket_has_the_days_of_its_first_entry(quotes_of, requests_of):
+@pytest.mark.parametrize("n_tickers_listed", [100, 1])
+def test_a_basket_has_the_days_of_its_first_entry(
+    quotes_of, requests_of, monkeypatch, n_tickers_listed
+):
+    monkeypatch.setattr("trendloom.market.requests.MAX_BROADCAST_VALUES", n_tickers_listed)
     quotes = quotes_of(A={1: 10.0, 2: 11.0}, B={2: 20.0, 3: 21.0})
     totals = basket_series(requests_of("basket", ("A, B,", 0), ("A,A", 0)), quotes)
     expected = [(0, day(1), None), (0, day(2), 31.0), (1, day(1), 20.0), (1, day(2), 22.0)]

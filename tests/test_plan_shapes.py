@@ -29,6 +29,16 @@ def test_prices_are_shuffled_once_for_both_joins_and_the_window(
     assert plan.count("Exchange") == plan.count("FileScan") == 3
 
 
+def test_prices_are_still_shuffled_once_when_symbols_are_split(
+    spark, awkward_market, as_if_large, plan_of
+):
+    plan = plan_of(training_rows(read_training_inputs(spark, awkward_market)))
+    assert len(re.findall(r"Exchange hashpartitioning\(ticker#\d+, _piece", plan)) == 3
+    # The one other shuffle picks each ticker's first report.
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert plan.count("SortMergeJoin") == 2 and plan.count("prices.parquet") == 1
+
+
 def test_returns_read_only_the_columns_they_use(spark, small_market, plan_of):
     plan = plan_of(preparation.horizon_returns(spark, small_market))
     assert "close_price:double>" in plan and "volume" not in plan
@@ -67,6 +77,8 @@ def test_all_members_score_in_one_python_call(spark, small_market, plan_of):
         requests.index_close,
         requests.basket_versus_index,
         requests.signal_records,
+        requests.optimize_basket_weights,
+        quotes.ticker_risk_report,
     ],
 )
 def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(

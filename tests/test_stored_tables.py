@@ -2,21 +2,25 @@
 
 import gzip
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.markets import PRICE_HEADER, price_lines
-from tests.support import assert_same_rows, day, stop_before_writing, tuples
-from trendloom.jobs.ingest import Deliveries
+from tests.support import assert_same_rows, day, rows_written, run_sql, stop_before_writing, tuples
+from trendloom.jobs.ingest import Deliveries, InferredFiles
 from trendloom.jobs.price_history import DailyPrices, StoredReturns
 from trendloom.jobs.quote_store import QuoteStore, SignalTable
+from trendloom.jobs.schedule import run_update
 from trendloom.market.quotes import current_quotes
 from trendloom.market.signals import daily_signals
 from trendloom.ml.saved_models import SIGNAL_MODEL, read_saved_model
 from trendloom.plans.deliveries import load_price_files
+from trendloom.plans.requests import DEFAULT_CUT_OFFS
+from trendloom.plans.requests_sql import RUN_SCHEDULED_UPDATE
 from trendloom.sources.csv_files import read_lines
-from trendloom.sources.tables import read_table
+from trendloom.sources.tables import SCHEMAS, read_table
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +66,43 @@ def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     assert tuples(rejected) == list(zip([4, 5, 6], reasons, lines[3:], strict=True))
 
 
+def test_a_corrected_file_replaces_its_lines_and_no_file_is_skipped_silently(
+    spark, tmp_path, caplog
+):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    deliveries = Deliveries(spark, f"{tmp_path}/table", "prices")
+    (landing / "B.CSV").write_text("\n".join([PRICE_HEADER, *price_lines("B", [9.0])]))
+    (landing / "prices.txt").write_text(PRICE_HEADER)
+    # The line "cut,off" is corrupted on purpose.
+    for lines in (["cut,off", *price_lines("A", [2.0, 3.0])], price_lines("A", [1.0, 2.5])):
+        (landing / "a.csv").write_text("\n".join([PRICE_HEADER, *lines]))
+        deliveries.load_files(str(landing))
+
+    loaded = deliveries.accepted().select("symbol", "close_price")
+    assert tuples(loaded) == [("A", 1.0), ("A", 2.5), ("B", 9.0)]
+    assert deliveries.rejected().isEmpty()
+    assert "prices.txt, which is not named like a CSV file" in caplog.text
+
+
+def test_files_of_any_layout_come_back_with_their_own_columns_and_types(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # The line "short" and the header of the last file are corrupted on purpose.
+    (landing / "a.csv").write_text('n,n,a.b,day\n+1,2,007,2023-01-02\n3,NA,"x ""y""",\nshort')
+    (landing / "b.csv").write_text("n\n")
+    (landing / "c.csv").write_text('"open\n1')
+    files = InferredFiles(spark, f"{tmp_path}/table")
+    files.load_files(str(landing)).load_files(str(landing))
+
+    first, second = (files.file(f"file:{landing}/{name}") for name in ("a.csv", "b.csv"))
+    assert first.schema.simpleString() == "struct<n:bigint,n.1:double,a.b:string,day:string>"
+    assert tuples(first) == [(1, 2.0, "007", "2023-01-02"), (3, None, 'x "y"', None)]
+    assert second.dtypes == [("n", "double")] and second.isEmpty()
+    rejected = files.rejected().select("line_no", "line_text")
+    assert tuples(rejected) == [(1, '"open'), (2, "1"), (4, "short")]
+
+
 def test_a_price_merge_can_be_stopped_and_repeated(spark, awkward_market, delivered, tmp_path):
     once, disturbed = (DailyPrices(spark, f"{tmp_path}/{name}") for name in ("once", "disturbed"))
     for history in (once, disturbed):
@@ -111,3 +152,42 @@ def test_a_refresh_stopped_between_its_tables_can_be_run_again(
     assert {change.change_kind for change in changes.collect()} == {"delete", "insert", "update"}
     assert_same_rows(signals.table.read(), daily_signals(current_quotes(early.union(late)), model))
     assert signals.refresh(store, late, model).isEmpty()
+
+
+def test_old_months_are_read_only_for_tickers_that_need_them(spark, frame, tmp_path):
+    fetched = datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [
+        (n, ticker, day(n), *[None if ticker == "GAP" and n > 5 else 1.0] * 5, 1, fetched)
+        for ticker in ("DAILY", "GAP", "LATE", "ABSENT")
+        for n in range(360)
+    ]
+    store = QuoteStore(spark, str(tmp_path))
+    store.start(frame(SCHEMAS["quotes"], rows))
+    batch = [("DAILY", day(359)), ("GAP", day(359)), ("LATE", day(100))]
+    history = store.history_behind(frame("ticker string, quote_date date", batch))
+    oldest = history.groupBy("ticker").agg(F.min("quote_date"))
+    assert tuples(oldest) == [("DAILY", day(273)), ("GAP", day(0)), ("LATE", day(0))]
+
+
+def test_scheduled_runs_survive_a_stop_and_repeats(spark, awkward_market, tmp_path):
+    downloads, requests = (
+        read_table(spark, awkward_market, n) for n in ("quotes", "form_requests")
+    )
+    model = read_saved_model(spark, awkward_market, SIGNAL_MODEL)
+    run = partial(run_update, downloads, requests, model, str(tmp_path))
+    first, second, third = DEFAULT_CUT_OFFS
+    run(first)
+    run(second)
+    with stop_before_writing("unanswered"), pytest.raises(InterruptedError):
+        run(third)
+    written, n_rows = run(), rows_written(tmp_path)
+    run()
+    run(second)
+    assert rows_written(tmp_path) == n_rows
+
+    expected = run_sql(RUN_SCHEDULED_UPDATE, awkward_market)
+    assert_same_rows(written.answers.read().select(expected.column_names), expected)
+    n_answered = len(expected["request_id"].unique())
+    assert n_answered + written.unanswered.read().count() == requests.count()
+    signals = SignalTable(spark, f"{tmp_path}/signals").table.read()
+    assert_same_rows(signals, daily_signals(current_quotes(downloads), model))

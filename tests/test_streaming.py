@@ -1,8 +1,10 @@
 """Each stream ends where its batch job does, however it is cut and wherever it is stopped."""
 
 import random
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,9 +14,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.markets import PRICE_HEADER, price_lines, random_walk
-from tests.support import QUICK, assert_same_rows, day, run_sql, stop_before_writing, tuples
+from tests.support import (
+    QUICK,
+    assert_same_rows,
+    day,
+    rows_written,
+    run_sql,
+    stop_before_writing,
+    tuples,
+)
 from trendloom.market.quotes import current_quotes
 from trendloom.market.signals import daily_signals
+from trendloom.ml.labels import LabelCodes
 from trendloom.ml.saved_models import SIGNAL_MODEL, read_model, read_saved_model
 from trendloom.plans import deliveries_sql, quotes_sql, requests_sql
 from trendloom.sources.store import Table, current_version
@@ -24,6 +35,8 @@ from trendloom.streaming.quotes import keep_basket_totals, keep_quote_store, kee
 from trendloom.streaming.requests import answer_requests
 from trendloom.streaming.retraining import retrain_as_quotes_grow, score_with_newest_model
 
+LATE_FILE = [PRICE_HEADER, *price_lines("A", [1.0], first_day=300)]
+
 
 class Replay:
     """Delivers parts of a table to a stream, which fails once and is restarted for every part."""
@@ -100,14 +113,7 @@ def test_every_request_is_answered_or_recorded_once(replay, spark, model):
     writer = answer_requests(replay.stream("form_requests"), quotes, model, replay.output)
     replay.run(writer, cut(requests, 1, 100), fail_at="unanswered")
 
-    expected = f"""
-        SELECT request_id, '^NYA', quote_date, 'index', close_price, NULL
-        FROM ({requests_sql.INDEX_CLOSE})
-        UNION ALL SELECT request_id, 'basket', quote_date, 'basket', basket_close, NULL
-        FROM ({requests_sql.BASKET_CLOSE})
-        UNION ALL SELECT request_id, ticker, quote_date, 'signals', NULL, signal
-        FROM ({requests_sql.GENERATE_SIGNALS})"""
-    answers = run_sql(expected, replay.market)
+    answers = run_sql(requests_sql.FORM_ANSWERS, replay.market)
     assert_same_rows(replay.result("answers"), answers)
     unanswered = requests.filter(~pc.field("request_id").isin(answers["request_id"].unique()))
     assert_same_rows(replay.result("unanswered"), unanswered)
@@ -161,14 +167,69 @@ def test_csv_files_in_a_landing_folder_are_read_by_their_own_headers(replay, spa
     assert tuples(replay.result("rejected").select("line_no", "reason")) == [(4, "bad_shape")]
 
 
-def test_a_running_scorer_switches_to_a_retrained_model(replay, spark, frame, model, tmp_path):
+@pytest.mark.parametrize(
+    ("source", "job", "most_rows"),
+    [
+        ("quotes", keep_signal_board, 2),
+        ("quotes", score_with_newest_model, 2),
+        ("quotes", keep_basket_totals, 20),
+        ("prices", label_arriving_prices, 2),
+        ("csv_lines", merge_price_lines, 1),
+    ],
+)
+def test_a_tiny_batch_writes_next_to_nothing(
+    spark, medium_market, tmp_path, model, source, job, most_rows
+):
+    replay = Replay(spark, medium_market, tmp_path)
+    rows = replay.table(source)
+    if source == "csv_lines":
+        late = [(2**40 + n, "late.csv", "prices", n + 1, text) for n, text in enumerate(LATE_FILE)]
+        parts = [rows, pa.table(list(zip(*late, strict=True)), schema=rows.schema)]
+    else:
+        parts = cut(rows.sort_by("quote_date" if source == "quotes" else "price_id"), -1)
+    more = {
+        keep_signal_board: [model],
+        score_with_newest_model: [model, f"{tmp_path}/models"],
+        keep_basket_totals: [read_table(spark, medium_market, "form_requests")],
+    }
+    writer = job(replay.stream(source), *more.get(job, []), replay.output).trigger(
+        availableNow=True
+    )
+    written = []
+    for part in parts:
+        replay.land(part)
+        writer.start().awaitTermination()
+        written.append(rows_written(replay.output))
+    assert written[0] > 5_000 and 0 < written[1] - written[0] <= most_rows
+
+
+@pytest.fixture
+def downloads(frame):
+    """Six stocks over 260 days, in the order of the days."""
     rng, fetched = random.Random(4), datetime(2024, 1, 1, tzinfo=UTC)
     rows = [
         (number * 10 + stock, f"S{stock}", day(number), *[close] * 5, 1, fetched)
         for stock in range(6)
         for number, close in enumerate(random_walk(rng, 260))
     ]
-    downloads = frame(SCHEMAS["quotes"], sorted(rows))
+    return frame(SCHEMAS["quotes"], sorted(rows))
+
+
+def test_a_model_that_fails_the_gate_causes_no_refit_on_the_next_batch(
+    replay, spark, downloads, model, tmp_path, monkeypatch
+):
+    always_wrong = Mock(return_value=replace(model, classes=LabelCodes(("x", "y", "z"))))
+    monkeypatch.setattr("trendloom.streaming.retraining.fit_signal_model", always_wrong)
+    writer = retrain_as_quotes_grow(replay.stream("quotes"), f"{tmp_path}/models", replay.output)
+    n_fits = []
+    for part in cut(downloads.toArrow(), 6 * 140, 6 * 141):
+        replay.land(part)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        n_fits.append(always_wrong.call_count)
+    assert n_fits == [1, 1, 2] and current_version(spark, f"{tmp_path}/models") is None
+
+
+def test_a_running_scorer_switches_to_a_retrained_model(replay, spark, downloads, model, tmp_path):
     models, stream = f"{tmp_path}/models", replay.stream("quotes")
     scorer = score_with_newest_model(stream, model, models, replay.output).start()
     trainer = retrain_as_quotes_grow(stream, models, f"{tmp_path}/trainer", settings=QUICK).start()

@@ -11,12 +11,19 @@ import pandas as pd
 import pytest
 
 from tests.markets import LISTING_HEADER, PRICE_HEADER, price_lines, random_walk
-from tests.support import QUICK, run_sql, stop_before_writing
+from tests.support import QUICK, run_sql, stop_before_writing, tuples
 from trendloom.jobs.training import train_trend_model
 from trendloom.market.answers import requested_signals
 from trendloom.market.training_rows import training_rows
 from trendloom.ml.saved_models import read_model
-from trendloom.plans import exploration, exploration_sql, preparation, preparation_sql, training
+from trendloom.plans import (
+    deliveries_sql,
+    exploration,
+    exploration_sql,
+    preparation,
+    preparation_sql,
+    training,
+)
 from trendloom.sources.store import current_version
 from trendloom.sources.tables import read_table, read_training_inputs
 
@@ -122,6 +129,27 @@ def test_training_from_csv_files_without_ratios_survives_a_stop(spark, tmp_path)
         train_trend_model(*arguments)
 
 
+def test_a_trained_model_scores_deliveries_with_the_training_statistics(
+    spark, awkward_market, tmp_path
+):
+    rows = by_id(training.score_deliveries_with_trained_model(spark, awkward_market, str(tmp_path)))
+    delivered = run_sql(deliveries_sql.CSV_TO_TRAINING_TABLE, awkward_market).to_pandas()
+    delivered = delivered.set_index(IDS).sort_index()
+    assert rows.label.equals(delivered.label)
+    for feature, _, mean, scale in tuples(
+        run_sql(preparation_sql.FIT_FEATURE_SCALER, awkward_market)
+    ):
+        np.testing.assert_allclose(rows[f"{feature}_scaled"], (delivered[feature] - mean) / scale)
+
+    lacks_feature = rows[rows.features.iloc[0]].isna().any(axis=1)
+    assert lacks_feature.equals(rows.predicted.isna())
+    assert lacks_feature.equals(rows.probabilities.isna())
+    evaluated, scored = current_version(spark, f"{tmp_path}/evaluated"), rows[~lacks_feature]
+    assert evaluated.notes["n_unpredicted"] == lacks_feature.sum() > 0
+    accuracy = read_csv_folder(f"{evaluated.path}/evaluation/accuracy").accuracy.item()
+    assert accuracy == pytest.approx((scored.label == scored.predicted).mean()) and accuracy > 0.8
+
+
 def test_a_table_without_a_required_column_is_refused(spark, small_market):
     inputs = read_training_inputs(spark, small_market)
     with pytest.raises(ValueError, match="securities lacks required columns: gics_sector"):
@@ -163,8 +191,27 @@ def test_the_logistic_coefficients_zero_the_gradient(spark, small_market, expect
     np.testing.assert_allclose([*residual.sum(axis=0), fitted.intercept.sum()], 0, atol=0.01)
 
 
-def test_the_ranking_of_features_follows_their_importance(spark, small_market):
+def optimal_weights(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The logistic objective's minimum by accelerated gradient descent, one row per feature."""
+    x, truth = np.column_stack([x, np.ones(len(x))]), np.eye(labels.max() + 1)[labels]
+    is_weight = np.arange(x.shape[1])[:, None] < x.shape[1] - 1
+    step = 1 / (np.linalg.norm(x, 2) ** 2 / 2 + 1)
+    best = ahead = np.zeros((x.shape[1], truth.shape[1]))
+    for _ in range(1_500):
+        odds = np.exp(x @ ahead)
+        gradient = x.T @ (odds / odds.sum(axis=1, keepdims=True) - truth) + is_weight * ahead
+        before, best = best, ahead - step * gradient
+        ahead = best + 0.97 * (best - before)
+    return best[:-1]
+
+
+def test_features_are_ranked_by_their_importance_at_the_optimum(spark, small_market, expected):
     result = training.select_features_rfe(spark, small_market).toPandas().set_index("feature")
+    for importance in (result.importance_1, result.importance_2.dropna()):
+        weights = optimal_weights(
+            expected[importance.index].to_numpy(), expected.label_id.to_numpy()
+        )
+        np.testing.assert_allclose(importance**0.5, np.linalg.norm(weights, axis=1), atol=0.01)
     first, second = result.importance_1.idxmin(), result.importance_2.idxmin()
     assert dict(result.ranking) == dict.fromkeys(SCALED, 1) | {first: 3, second: 2}
     assert result.index[result.importance_2.isna()].tolist() == [first]

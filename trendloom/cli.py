@@ -1,13 +1,18 @@
 """The command line. The cluster and its settings come from ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendloom.jobs.ingest import Deliveries
+from trendloom.jobs.ingest import Deliveries, InferredFiles
+from trendloom.jobs.price_history import DailyPrices, StoredReturns
+from trendloom.jobs.quote_store import QuoteStore, SignalTable
+from trendloom.jobs.schedule import run_update
+from trendloom.jobs.scoring import evaluate_trained_model
 from trendloom.jobs.training import train_signal_model, train_trend_model
 from trendloom.market import answers
 from trendloom.market.quotes import current_quotes
@@ -22,6 +27,9 @@ from trendloom.streaming.prices import watch_price_files
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+# The parameters of named queries that the command line can set.
+_QUERY_OPTIONS = ("output", "as_of", "cut", "fill")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the table that it gives."""
@@ -38,11 +46,56 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return named_queries()[options.name](spark, options.data_dir)
+    query = named_queries()[options.name]
+    values = vars(options)
+    given = {name: values[name] for name in _QUERY_OPTIONS if values[name] is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters:
+        flags = ", ".join(f"--{name.replace('_', '-')}" for name in sorted(unknown))
+        raise SystemExit(f"{options.name} does not take {flags}")
+    return query(spark, options.data_dir, **given)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return Deliveries(spark, options.table, options.kind).load_files(options.files).rejected()
+    loader = Deliveries if options.kind in LAYOUTS else InferredFiles
+    return loader(spark, options.table, options.kind).load_files(options.files).rejected()
+
+
+def _merge_prices(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    history = DailyPrices(spark, options.store)
+    history.merge(_delivered_prices(spark, options, history))
+    return history.table.read().groupBy("outcome").count()
+
+
+def _append_returns(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    returns = StoredReturns(spark, f"{options.store}/returns")
+    return returns.append(_delivered_prices(spark, options, returns))
+
+
+def _delivered_prices(
+    spark: SparkSession, options: argparse.Namespace, stored: DailyPrices | StoredReturns
+) -> DataFrame:
+    """Load the files, after filling a store that does not exist yet from the price history."""
+    if not stored.table.exists():
+        if not options.history:
+            raise SystemExit(f"{options.store} is new, so it needs --history")
+        stored.start(spark.read.parquet(options.history))
+    deliveries = Deliveries(spark, f"{options.store}/deliveries", "prices")
+    return deliveries.load_files(options.files).accepted()
+
+
+def _merge_quotes(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    store = QuoteStore(spark, f"{options.store}/quotes")
+    downloads = spark.read.parquet(options.quotes)
+    if not options.model:
+        return store.merge(downloads)
+    model = read_model(spark, options.model, SIGNAL_MODEL)
+    return SignalTable(spark, f"{options.store}/signals").refresh(store, downloads, model)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    downloads, requests = map(spark.read.parquet, (options.quotes, options.requests))
+    model = read_model(spark, options.model, SIGNAL_MODEL)
+    return run_update(downloads, requests, model, options.store, options.cut_off).answers.read()
 
 
 def _watch_prices(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -52,9 +105,19 @@ def _watch_prices(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    result = train_trend_model(spark, *_training_inputs(spark, options), options.output)
+    return accuracy_by(result.scored, ["subset"])
+
+
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    inputs = _training_inputs(spark, options)
+    result = evaluate_trained_model(spark, options.trained, *inputs, options.output)
+    return accuracy_by(result.scored.dropna(subset="predicted"), [])
+
+
+def _training_inputs(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame | str]:
     paths = (getattr(options, name) for name in TrainingInputs._fields)
-    inputs = (spark.read.parquet(path) if path.endswith(".parquet") else path for path in paths)
-    return accuracy_by(train_trend_model(spark, *inputs, options.output).scored, ["subset"])
+    return [spark.read.parquet(path) if path.endswith(".parquet") else path for path in paths]
 
 
 def _train_signals(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -74,6 +137,11 @@ def _answer_form(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return series(request, quotes).drop("request_id").orderBy("quote_date")
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trendloom", description="Equity analytics on Spark.")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
@@ -90,18 +158,41 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, "run a named query over a data folder")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
+    query.add_argument("--output", help="keep the table or model that the query stores here")
+    query.add_argument("--as-of", type=date.fromisoformat, help="the day that ends a trailing year")
+    query.add_argument("--cut", type=date.fromisoformat, help="the first day of a forecast's test")
+    about = "carry the last close over gaps when taking returns"
+    query.add_argument("--fill", action=argparse.BooleanOptionalAction, help=about)
 
     load = add("load", _load, "add CSV files to a typed table and list the rejected lines")
-    load.add_argument("kind", choices=list(LAYOUTS))
+    load.add_argument("kind", choices=[*LAYOUTS, "any"], help="'any' infers each file's columns")
     load.add_argument("files")
     load.add_argument("table")
 
+    price_stores = {
+        "merge-prices": (_merge_prices, "merge price CSV files into a lasting daily history"),
+        "append-returns": (_append_returns, "extend lasting trailing returns with price CSV files"),
+    }
+    for name, description in price_stores.items():
+        command = add(name, *description, "files", "store")
+        command.add_argument("--history", help="the price table that a new store starts from")
+
+    about = "merge downloaded quotes into a lasting store"
+    merge = add("merge-quotes", _merge_quotes, about, "quotes", "store")
+    merge.add_argument("--model", help="also refresh the store's signals, and list what changed")
+
+    about = "take in new quotes, refresh the signals and answer new requests"
+    update = add("update", _update, about, "quotes", "requests", "model", "store")
+    update.add_argument("--cut-off", type=_instant, help="leave later rows to the next run; in UTC")
+
     about = "merge price CSV files into a daily table as they arrive"
     watch = add("watch-prices", _watch_prices, about, "landing", "output")
     watch.add_argument("--once", action="store_true", help="stop when no new file is left")
 
     about = "train and evaluate the trend model from CSV files or .parquet tables"
     add("train", _train, about, *TrainingInputs._fields, "output")
+    about = "score and evaluate other inputs with the model in an output of 'train'"
+    add("evaluate", _evaluate, about, "trained", *TrainingInputs._fields, "output")
     add("train-signals", _train_signals, "train the daily signal model", "quotes", "output")
 
     forms = {

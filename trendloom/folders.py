@@ -14,11 +14,16 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder does not exist."""
-        if not self._files.exists(self._root):
+    def names(self, below: str | None = None) -> list[str]:
+        """The sorted names of the entries of the folder, or of one in it; none if it is absent."""
+        folder = self._child(below) if below else self._root
+        if not self._files.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""

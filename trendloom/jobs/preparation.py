@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendloom.functions.missing import require_columns
 from trendloom.jobs.ingest import Deliveries
-from trendloom.market.companies import RATIOS, ratios_in
+from trendloom.market.companies import RATIOS
 from trendloom.market.training_rows import DETAILS, RETURNS, ROW_ID, feature_names, training_rows
 from trendloom.ml.ensemble import Task
 from trendloom.ml.labels import LabelCodes
 from trendloom.ml.saved_models import TREND_MODEL
 from trendloom.ml.scaler import Scaler, feature_statistics
 from trendloom.operators.frames import union_all
+from trendloom.operators.profiling import preview
 from trendloom.operators.sampling import SUBSETS, subset_of
 from trendloom.scratch import materialize
 from trendloom.session import run_together
-from trendloom.sources.csv_files import read_csv, write_csv
-from trendloom.sources.deliveries import as_input_table
+from trendloom.sources.csv_files import read_csv, read_lines, write_csv
+from trendloom.sources.deliveries import as_input_table, header_columns
 from trendloom.sources.store import Table, Version, current_version, new_version
-from trendloom.sources.tables import TrainingInputs
+from trendloom.sources.tables import ID_COLUMNS, TrainingInputs
 
 log = logging.getLogger(__name__)
 
@@ -67,32 +69,47 @@ class TrainingTable:
 
     def usable_features(self) -> list[str]:
         """The returns, and the ratios that no row lacks."""
-        lacked = [name for name in ratios_in(self.rows) if self.rows.where(F.isnull(name)).take(1)]
-        return [name for name in feature_names(self.rows) if name not in lacked]
+        counts = dict(self.statistics.select("feature", "n_rows").collect())
+        n_rows = counts.get(RETURNS[0])
+        return [name for name in feature_names(self.rows) if counts.get(name) == n_rows]
 
     def task(self, features: Sequence[str] = RETURNS) -> Task:
         """The task of learning the label from these features."""
         return Task(TREND_MODEL, ROW_ID, self.scaler.only(features), self.classes)
 
 
-def training_table_from_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Load all three kinds of CSV lines and store the labelled table made from them alone.
+def open_inputs(
+    spark: SparkSession, sources: Sequence[DataFrame | str], folder: str
+) -> TrainingInputs:
+    """Prices, fundamentals and securities, each a table or CSV files to load in ``folder``."""
+    named = zip(TrainingInputs._fields, sources, strict=True)
+    openers = [partial(_open_input, spark, kind, source, folder) for kind, source in named]
+    return TrainingInputs(*run_together(spark, openers))
 
-    Rejected lines stay under ``output/deliveries``. A rerun replaces ``output/training_table``.
-    """
+
+def inputs_from_lines(lines: DataFrame, output: str) -> TrainingInputs:
+    """Load all three kinds of CSV lines into a new version of ``output``, as training inputs."""
     spark = lines.sparkSession
-    with new_version(spark, f"{output}/deliveries") as version:
+    with new_version(spark, output) as version:
 
         def load(kind: str) -> DataFrame:
             loaded = Deliveries(spark, f"{version.path}/{kind}", kind).load(lines)
             return as_input_table(loaded.accepted(), kind)
 
-        inputs = run_together(spark, [partial(load, kind) for kind in TrainingInputs._fields])
+        loads = [partial(load, kind) for kind in TrainingInputs._fields]
+        return TrainingInputs(*run_together(spark, loads))
+
+
+def training_table_from_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Load all three kinds of CSV lines and store the labelled table made from them alone.
+
+    Rejected lines stay under ``output/deliveries``. A rerun replaces ``output/training_table``.
+    """
     details = ["ticker", "trade_date", "sector"]
-    prepared = TrainingTable.prepare(TrainingInputs(*inputs), details)
+    prepared = TrainingTable.prepare(inputs_from_lines(lines, f"{output}/deliveries"), details)
     features = [*RATIOS, *RETURNS, *prepared.scaler.scaled_names]
     rows = prepared.scaled().select(*ROW_ID, *details, *features, "label")
-    table = Table(spark, f"{output}/training_table")
+    table = Table(lines.sparkSession, f"{output}/training_table")
     table.replace(prepared.coded(rows))
     return table.read()
 
@@ -124,3 +141,17 @@ def read_split_files(spark: SparkSession, output: str) -> DataFrame:
 
     features, labels = (union_all(read(side, subset) for subset in SUBSETS) for side in "Xy")
     return features.join(labels, [*ROW_ID, "subset"])
+
+
+def _open_input(spark: SparkSession, kind: str, source: DataFrame | str, path: str) -> DataFrame:
+    """The input as a table, loading CSV files if need be, with its first rows logged."""
+    if not isinstance(source, DataFrame):
+        lines = read_lines(spark, source, kind)
+        columns = header_columns(lines, kind)
+        loaded = Deliveries(spark, f"{path}/deliveries/{kind}", kind).load(lines)
+        source = as_input_table(loaded.accepted().select(*columns), kind)
+    require_columns(source, [ID_COLUMNS[kind]], kind)
+    for row in preview(source, ID_COLUMNS[kind]).collect():
+        log.info("%s: %s", kind, row.asDict())
+    log.info("rows of %s: %d", kind, source.count())
+    return source

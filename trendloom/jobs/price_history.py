@@ -26,8 +26,8 @@ class DailyPrices:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, f"{path}/prices", part=month_name("trade_date"))
-        self.unplaced = Table(spark, f"{path}/unplaced")
+        self.table = Table(spark, f"{path}/prices", month_name("trade_date"), DAY_KEY)
+        self.unplaced = Table(spark, f"{path}/unplaced", keys=["outcome", "source_id"])
 
     def start(self, prices: DataFrame) -> None:
         """Begin anew from a price history. Of a day's rows the last in file order counts."""
@@ -42,7 +42,7 @@ class DailyPrices:
         or date go to ``unplaced``.
         """
         rows = _candidates(as_input_table(delivered, "prices"), "added")
-        self.unplaced.upsert(rows.where(~all_present(DAY_KEY)), ["outcome", "source_id"])
+        self.unplaced.upsert(rows.where(~all_present(DAY_KEY)))
         self.table.merge(rows.where(all_present(DAY_KEY)), _one_per_day)
 
 
@@ -67,9 +67,7 @@ class StoredReturns:
         """
         columns = ["price_id", "ticker", "trade_date", "close_price"]
         incoming = dated_prices(as_input_table(delivered, "prices")).select(*columns)
-        symbols = incoming.select("ticker").distinct()
-        stored = self.table.read().select(*columns)
-        stored = salted_join(stored, symbols, ["ticker"], ["price_id"], "left_semi")
+        stored = self.table.read_like(incoming, "ticker").select(*columns)
         depth = max(HORIZONS.values())
         tails = series_tails(stored, ["ticker"], PRICE_ORDER, depth, filled="close_price")
         tails = materialize(tails, "tails")

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.dates import month_name
-from trendloom.market.quotes import BAR, QUOTE_KEY, current_quotes, with_indicators
+from trendloom.market.quotes import BAR, QUOTE_KEY, ROLLING_ROWS, current_quotes, with_indicators
 from trendloom.market.signals import add_signals, daily_signals
 from trendloom.ml.model import VotingModel
 from trendloom.scratch import materialize
 from trendloom.sources.store import Table
 
+# The newest months, which hold the whole rolling window of a ticker that is quoted every day.
+_RECENT_MONTHS = 3
+
 
 class QuoteStore:
     """One current quote per ticker and day, partitioned by month.
@@ -19,18 +22,15 @@ class QuoteStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, part=month_name("quote_date"))
+        self.table = Table(spark, path, month_name("quote_date"), QUOTE_KEY)
 
     def start(self, downloads: DataFrame) -> None:
         """Begin anew with these downloads."""
         self.table.replace(current_quotes(downloads))
 
     def merge(self, downloads: DataFrame) -> None:
-        """Take in downloads, rewriting only the months that they touch."""
-        if self.table.exists():
-            self.table.merge(downloads.select(*self.table.read().columns), current_quotes)
-        else:
-            self.start(downloads)
+        """Take in downloads, writing one row for each ticker and day that they mention."""
+        self.table.merge(downloads, current_quotes)
 
     def merge_and_compare(self, downloads: DataFrame) -> DataFrame:
         """Merge into an existing store, and return all of it with each quote's ``outcome``.
@@ -54,21 +54,32 @@ class QuoteStore:
         compared = after.join(load, list(QUOTE_KEY), "left")
         return compared.select(*after.columns, outcome.alias("outcome"))
 
-    def of_tickers(self, rows: DataFrame) -> DataFrame:
-        """The whole stored history of the tickers that occur in ``rows``."""
-        return self.table.read().join(rows.select("ticker").distinct(), "ticker", "left_semi")
+    def history_behind(self, downloads: DataFrame) -> DataFrame:
+        """Each downloaded ticker's quotes from its ``first_day`` there on, and those they draw on.
+
+        Older months are read only for the tickers that the recent ones do not cover, such as those
+        with a late download or a long gap.
+        """
+        reach, months = materialize(_reach(downloads), "reach"), self.table.parts()
+        recent = self.table.read_like(reach, "ticker", months[-_RECENT_MONTHS:])
+        is_lead_in = (F.col("quote_date") < F.col("first_day")) & F.col("adj_close").isNotNull()
+        lead_ins = recent.join(reach, "ticker").where(is_lead_in).groupBy("ticker").count()
+        covered = lead_ins.where(F.col("count") >= ROLLING_ROWS)
+        uncovered = reach.join(covered, "ticker", "left_anti")
+        older = self.table.read_like(uncovered, "ticker", months[:-_RECENT_MONTHS])
+        return recent.unionByName(older).join(reach, "ticker")
 
     def indicators_reached_by(self, downloads: DataFrame) -> DataFrame:
         """The stored quotes, with indicators, that these downloads can have affected."""
-        history = self.table.read().join(_reach(downloads), "ticker")
-        return with_indicators(history).where(F.col("quote_date") >= F.col("first_day"))
+        indicators = with_indicators(self.history_behind(downloads))
+        return indicators.where(F.col("quote_date") >= F.col("first_day"))
 
 
 class SignalTable:
     """The stored daily signals of the whole market, partitioned by month."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, part=month_name("quote_date"))
+        self.table = Table(spark, path, month_name("quote_date"), QUOTE_KEY)
 
     def rebuild(self, quotes: DataFrame, model: VotingModel) -> None:
         """Replace the table with the signals of these current quotes."""
@@ -79,12 +90,16 @@ class SignalTable:
 
         A quote can alter, create or remove its ticker's signals from its own day on, so only those
         are compared. They are found from the downloads, not from what the merge changed, which
-        lets a refresh that stopped between the two tables be run again.
+        lets a refresh that stopped between the two tables be run again. The first refresh of a
+        folder scores the whole store.
         """
         store.merge(downloads)
-        old = self.table.read().join(_reach(downloads), "ticker")
-        old = old.where(F.col("quote_date") >= F.col("first_day"))
-        new = add_signals(store.indicators_reached_by(downloads), model)
+        if self.table.exists():
+            new = add_signals(store.indicators_reached_by(downloads), model)
+            old = self._reached_by(downloads)
+        else:
+            new = daily_signals(store.table.read(), model)
+            old = new.limit(0)
 
         def advice(signals: DataFrame, age: str) -> DataFrame:
             return signals.select(*QUOTE_KEY, F.struct("signal", "probability").alias(age))
@@ -92,7 +107,7 @@ class SignalTable:
         both = advice(old, "old").join(advice(new, "new"), list(QUOTE_KEY), "full")
         differences = materialize(both.where(~F.col("old").eqNullSafe(F.col("new"))), "differences")
         updates = differences.select(*QUOTE_KEY, "new.*")
-        self.table.upsert(updates, QUOTE_KEY, delete=F.col("signal").isNull())
+        self.table.upsert(updates, delete=F.col("signal").isNull())
 
         change_kind = (
             F.when(F.col("old").isNull(), "insert")
@@ -106,6 +121,12 @@ class SignalTable:
             F.col("new.signal").alias("new_signal"),
         ).where(~F.col("old_signal").eqNullSafe(F.col("new_signal")))
 
+    def _reached_by(self, downloads: DataFrame) -> DataFrame:
+        touched = self.table.parts_of(downloads)
+        months = [month for month in self.table.parts() if touched and month >= min(touched)]
+        stored = self.table.read_like(downloads, "ticker", months).join(_reach(downloads), "ticker")
+        return stored.where(F.col("quote_date") >= F.col("first_day"))
+
 
 def _reach(downloads: DataFrame) -> DataFrame:
     return downloads.groupBy("ticker").agg(F.min("quote_date").alias("first_day"))

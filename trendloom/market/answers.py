@@ -14,6 +14,7 @@ from trendloom.market.quotes import (
     with_indicators,
 )
 from trendloom.market.requests import (
+    Entries,
     entry_quotes,
     is_requested,
     join_by_ticker,
@@ -22,7 +23,7 @@ from trendloom.market.requests import (
 )
 from trendloom.market.signals import add_signals
 from trendloom.ml.model import VotingModel
-from trendloom.operators.frames import broadcast_bounded
+from trendloom.operators.frames import broadcast_bounded, union_all
 
 # Basket totals are cut to this many decimals before returns are taken, which hides the order in
 # which the closes were added.
@@ -44,7 +45,7 @@ def listed_quotes(requests: DataFrame, downloads: DataFrame) -> DataFrame:
     return matched.select("request_id", "entry_no", "quote_date", "ticker", *closes)
 
 
-def basket_totals(entries: DataFrame, quotes: DataFrame) -> DataFrame:
+def basket_totals(entries: Entries, quotes: DataFrame) -> DataFrame:
     """The summed close of each basket on the days on which its first entry is quoted.
 
     A ticker typed twice counts twice. The sum is null unless every entry has a close that day.
@@ -108,12 +109,12 @@ def reusable_signals(quotes: DataFrame, model: VotingModel) -> DataFrame:
     return scored.select(*QUOTE_KEY, "history_from", *INDICATORS, "signal")
 
 
-def signal_entries(requests: DataFrame) -> DataFrame:
+def signal_entries(requests: DataFrame) -> Entries:
     """The distinct tickers of each signals request."""
     return request_entries(requests, ["signals"], distinct=True)
 
 
-def entry_signals(entries: DataFrame, signals: DataFrame) -> DataFrame:
+def entry_signals(entries: Entries, signals: DataFrame) -> DataFrame:
     """Hand ``reusable_signals`` out to the entries whose range covers their history."""
     return (
         entry_quotes(entries, signals)
@@ -147,3 +148,35 @@ def signal_lists(requests: DataFrame, downloads: DataFrame, model: VotingModel)
         .withColumn("records", F.coalesce(covered["record"], F.array()))
         .select("request_id", "ticker", F.size("records").alias("n_signals"), "records")
     )
+
+
+def form_answers(requests: DataFrame, closes: DataFrame, signals: DataFrame) -> DataFrame:
+    """The answers to all three forms, from current closes and ``reusable_signals``.
+
+    An answer has one row per ``series`` and day: the index's close or the basket's total as
+    ``amount``, or a ticker's ``signal``.
+    """
+    index = entry_quotes(request_entries(requests, ["index"]), closes)
+    baskets = basket_totals(request_entries(requests, ["basket"]), closes)
+    advice = entry_signals(signal_entries(requests), signals)
+    no_amount, no_signal = F.lit(None).cast("double"), F.lit(None).cast("string")
+    return union_all(
+        [
+            _answer(index, "index", F.col("ticker"), F.col("close_price"), no_signal),
+            _answer(baskets, "basket", F.lit("basket"), F.col("basket_close"), no_signal),
+            _answer(advice, "signals", F.col("ticker"), no_amount, F.col("signal")),
+        ]
+    )
+
+
+def _answer(
+    rows: DataFrame, form: str, series: Column, amount: Column, signal: Column
+) -> DataFrame:
+    return rows.select(
+        "request_id",
+        series.alias("series"),
+        "quote_date",
+        F.lit(form).alias("form_kind"),
+        amount.alias("amount"),
+        signal.alias("signal"),
+    )

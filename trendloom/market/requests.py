@@ -5,7 +5,10 @@ hold up another.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,9 @@ from pyspark.sql import functions as F
 from trendloom.functions.dates import LOOK_BACK_DAYS, in_range, utc_day
 from trendloom.functions.missing import require_columns
 from trendloom.market.quotes import BAR, MARKET_INDEX, current_quotes
+from trendloom.operators.frames import MAX_BROADCAST_VALUES, restrict_to_values
 from trendloom.operators.skew import key_sizes, split_at_random
+from trendloom.scratch import materialize
 from trendloom.session import task_count
 
 FORMS = ("index", "basket", "signals")
@@ -22,10 +27,38 @@ _REQUEST_COLUMNS = ("request_id", "form_kind", "tickers", "start_date", "end_dat
 # About how many quotes one entry meets, which makes its work comparable to a row count.
 _DAYS_PER_ENTRY = 250
 _ENTRIES_PER_TASK = 200
-# Up to the first number of requested tickers are pushed into the scan by name, and up to the second
-# they are broadcast to it.
-_MAX_PUSHED_TICKERS = 100
-_MAX_BROADCAST_TICKERS = 100_000
+
+
+@dataclass(frozen=True)
+class Entries:
+    """One row per typed ticker, and what a single pass over these rows tells about them."""
+
+    rows: DataFrame
+
+    @cached_property
+    def demand(self) -> pa.Table | None:
+        """Per ticker its ``n_rows`` and the span of their ranges; None for very many tickers."""
+        # As day numbers, because a typed date may lie beyond the years that Python can hold.
+        spans = self.rows.groupBy("ticker").agg(
+            F.count("*").alias("n_rows"),
+            F.unix_date(F.min("range_start")).alias("start"),
+            F.unix_date(F.max("range_end")).alias("end"),
+        )
+        found = spans.limit(MAX_BROADCAST_VALUES + 1).toArrow()
+        return found if found.num_rows <= MAX_BROADCAST_VALUES else None
+
+    @cached_property
+    def count(self) -> int:
+        """The number of entries."""
+        if self.demand is None:
+            return self.rows.count()
+        return pc.sum(self.demand["n_rows"], min_count=0).as_py()
+
+    def sizes(self) -> DataFrame:
+        """The number of entries of each ticker, as ``n_rows``."""
+        if self.demand is None:
+            return key_sizes(self.rows, ["ticker"])
+        return self.rows.sparkSession.createDataFrame(self.demand.select(["ticker", "n_rows"]))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -49,53 +82,47 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def request_entries(
     requests: DataFrame, forms: Sequence[str] | None = None, distinct: bool = False
-) -> DataFrame:
+) -> Entries:
     """One row per typed ticker of the requests on these forms, numbered from 0 as ``entry_no``."""
     parsed = parse_requests(requests)
     if distinct:
         parsed = parsed.withColumn("entries", F.array_distinct("entries"))
     if forms is not None:
         parsed = parsed.where(F.col("form_kind").isin(*forms))
-    return parsed.select("*", F.posexplode("entries").alias("entry_no", "ticker")).drop("entries")
+    typed = F.posexplode("entries").alias("entry_no", "ticker")
+    return Entries(parsed.select("*", typed).drop("entries"))
 
 
-def requested_quotes(
-    entries: DataFrame, downloads: DataFrame, values: Sequence[str] = BAR
-) -> DataFrame:
-    """Current quotes that cover the entries.
+def quotes_in_demand(entries: Entries, quotes: DataFrame) -> DataFrame:
+    """Rows with a ticker and a quote date, cut down to some that cover the entries.
 
     Unless very many tickers are asked for, their names and dates filter the scan, so that a small
     set of requests does not pay for the whole market. Otherwise the later join does the selecting.
     """
-    # As day numbers, because a typed date may lie beyond the years that Python can hold.
-    spans = entries.groupBy("ticker").agg(
-        F.unix_date(F.min("range_start")).alias("start"),
-        F.unix_date(F.max("range_end")).alias("end"),
-    )
-    wanted = spans.limit(_MAX_BROADCAST_TICKERS + 1).toArrow()
-    if wanted.num_rows > _MAX_BROADCAST_TICKERS:
-        return current_quotes(downloads, values)
-
-    bounds = pc.min(wanted["start"]), pc.max(wanted["end"])
+    if entries.demand is None:
+        return quotes
+    bounds = pc.min(entries.demand["start"]), pc.max(entries.demand["end"])
     start, end = (F.date_from_unix_date(F.lit(bound.as_py())) for bound in bounds)
-    needed = downloads.where(in_range(F.col("quote_date"), start, end))
-    if wanted.num_rows <= _MAX_PUSHED_TICKERS:
-        needed = needed.where(F.col("ticker").isin(wanted["ticker"].to_pylist()))
-    else:
-        tickers = entries.sparkSession.createDataFrame(wanted.select(["ticker"]))
-        needed = needed.join(F.broadcast(tickers), "ticker", "left_semi")
-    return current_quotes(needed, values)
+    needed = quotes.where(in_range(F.col("quote_date"), start, end))
+    return restrict_to_values(needed, "ticker", entries.demand["ticker"])
+
+
+def requested_quotes(
+    entries: Entries, downloads: DataFrame, values: Sequence[str] = BAR
+) -> DataFrame:
+    """Current quotes that cover the entries."""
+    return current_quotes(quotes_in_demand(entries, downloads), values)
 
 
-def join_by_ticker(entries: DataFrame, per_ticker: DataFrame, how: str = "inner") -> DataFrame:
+def join_by_ticker(entries: Entries, per_ticker: DataFrame, how: str = "inner") -> DataFrame:
     """Join entries to the daily rows or the series of their ticker, splitting popular tickers."""
-    work = key_sizes(entries, ["ticker"]).withColumn("fan_out", F.lit(_DAYS_PER_ENTRY))
-    split = split_at_random(entries, ["ticker"], ["request_id", "entry_no"], work)
-    n_tasks = task_count(entries.sparkSession, entries.count(), _ENTRIES_PER_TASK, waves=1)
+    work = entries.sizes().withColumn("fan_out", F.lit(_DAYS_PER_ENTRY))
+    split = split_at_random(entries.rows, ["ticker"], ["request_id", "entry_no"], work)
+    n_tasks = task_count(per_ticker.sparkSession, entries.count, _ENTRIES_PER_TASK, waves=1)
     return split.expand(per_ticker, n_tasks, how).merged()
 
 
-def entry_quotes(entries: DataFrame, quotes: DataFrame) -> DataFrame:
+def entry_quotes(entries: Entries, quotes: DataFrame) -> DataFrame:
     """Each entry with every current quote of its ticker in its request's range."""
     return join_by_ticker(entries, quotes).where(is_requested(F.col("quote_date")))
 
@@ -105,10 +132,11 @@ def is_requested(day: Column) -> Column:
     return in_range(day, F.col("range_start"), F.col("range_end"))
 
 
-def entries_touched_by(entries: DataFrame, downloads: DataFrame) -> DataFrame:
+def entries_touched_by(entries: Entries, downloads: DataFrame) -> Entries:
     """All entries of the requests for which the downloads hold a requested ticker and day."""
     matched = join_by_ticker(entries, _quoted_days(downloads)).where(F.exists("days", is_requested))
-    return entries.join(matched.select("request_id").distinct(), "request_id", "left_semi")
+    touched = entries.rows.join(matched.select("request_id").distinct(), "request_id", "left_semi")
+    return Entries(materialize(touched, "touched-entries"))
 
 
 def validate_requests(requests: DataFrame, downloads: DataFrame) -> DataFrame:

@@ -20,12 +20,16 @@ MEMBERS = ("boosted", "forest", "logistic")
 
 @dataclass(frozen=True)
 class VotingModel:
-    """Predicts the class with the greatest unweighted mean of its members' probabilities."""
+    """Predicts the class with the greatest unweighted mean of its members' probabilities.
+
+    If training chose among features, ``full_scaler`` also has the statistics of those it dropped.
+    """
 
     name: str
     scaler: Scaler
     classes: LabelCodes
     members: Mapping[str, Member]
+    full_scaler: Scaler | None = None
 
     @property
     def features(self) -> tuple[str, ...]:

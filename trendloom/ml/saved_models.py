@@ -28,7 +28,8 @@ SCHEMA = f"""
     class_names array<string>,
     logistic array<struct<intercept double, weights array<double>>>,
     forest array<struct<nodes array<struct<{_SPLIT}, shares array<double>>>>>,
-    boosted array<struct<class_code int, nodes array<struct<{_SPLIT}, margin double>>>>"""
+    boosted array<struct<class_code int, nodes array<struct<{_SPLIT}, margin double>>>>,
+    full_scaler array<struct<feature string, mean double, scale double>>"""
 
 # A model travels to every task that scores with it. This many tree nodes take about 300 MB.
 MAX_NODES = 5_000_000
@@ -48,7 +49,9 @@ def load_model(saved_models: DataFrame, name: str | None = None) -> VotingModel:
 
     scaler = Scaler(listed("feature_names"), listed("feature_means"), listed("feature_scales"))
     classes = LabelCodes(listed("class_names"))
-    return VotingModel(name, scaler, classes, _read_members(saved, len(classes)))
+    full = saved.get("full_scaler")
+    full = Scaler(*(tuple(values.to_pylist()) for values in full.flatten())) if full else None
+    return VotingModel(name, scaler, classes, _read_members(saved, len(classes)), full)
 
 
 def read_saved_model(spark: SparkSession, data_dir: str, name: str) -> VotingModel:
@@ -65,9 +68,10 @@ def model_row(spark: SparkSession, model: VotingModel) -> DataFrame:
         forest = [(_nodes(tree),) for tree in member.trees]
     if member := model.members.get("boosted"):
         boosted = list(zip(member.class_codes, map(_nodes, member.trees), strict=True))
-    scaler = model.scaler
+    scaler, full = model.scaler, model.full_scaler
+    statistics = full and list(zip(full.features, full.means, full.scales, strict=True))
     header = (model.name, scaler.features, scaler.means, scaler.scales, model.classes.names)
-    return literal_frame(spark, [(*header, logistic, forest, boosted)], SCHEMA)
+    return literal_frame(spark, [(*header, logistic, forest, boosted, statistics)], SCHEMA)
 
 
 def save_model(spark: SparkSession, model: VotingModel, path: str) -> None:

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Up to the first number of wanted values are pushed into a scan by name, and up to the second they
+# are broadcast to it.
+_MAX_PUSHED_VALUES = 100
+MAX_BROADCAST_VALUES = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same column names."""
@@ -55,3 +60,20 @@ def pin_bounded(summary: DataFrame, max_rows: int) -> DataFrame:
 def broadcast_bounded(summary: DataFrame, max_rows: int) -> DataFrame:
     """A bounded summary, checked and marked for broadcast."""
     return F.broadcast(pin_bounded(summary, max_rows))
+
+
+def restrict(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, without a shuffle unless very many keys do."""
+    wanted = wanted.select(key).distinct()
+    values = wanted.limit(MAX_BROADCAST_VALUES + 1).toArrow()[key]
+    if len(values) > MAX_BROADCAST_VALUES:
+        return rows.join(wanted, key, "left_semi")
+    return restrict_to_values(rows, key, values)
+
+
+def restrict_to_values(rows: DataFrame, key: str, values: pa.ChunkedArray) -> DataFrame:
+    """The rows whose ``key`` is among at most ``MAX_BROADCAST_VALUES`` values."""
+    if len(values) <= _MAX_PUSHED_VALUES:
+        return rows.where(F.col(key).isin(values.to_pylist()))
+    listed = rows.sparkSession.createDataFrame(pa.table({key: values}))
+    return rows.join(F.broadcast(listed), key, "left_semi")

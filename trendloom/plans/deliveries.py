@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendloom.jobs.ingest import Deliveries
+from trendloom.jobs.ingest import Deliveries, InferredFiles
 from trendloom.jobs.preparation import training_table_from_lines
 from trendloom.jobs.price_history import DailyPrices, StoredReturns
 from trendloom.scratch import scratch_path
@@ -35,6 +35,12 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_table(spark, data_dir, "csv_lines"))
 
 
+def load_csv_inferred(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load every delivered file with all its own columns and their inferred types, cell by cell."""
+    files = InferredFiles(spark, output or scratch_path(spark, "inferred"))
+    return files.load(read_table(spark, data_dir, "csv_lines")).cells()
+
+
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, the lines that loading would accept and why it would reject the rest."""
     return load_report(read_table(spark, data_dir, "csv_lines"))

@@ -156,6 +156,17 @@ SELECT file_name, column_no, column_name,
 FROM counts
 """
 
+LOAD_CSV_INFERRED = f"""
+SELECT line_id, column_no, file_name, column_name, inferred_type,
+       if(inferred_type = 'bigint', cell, NULL)::BIGINT AS bigint_value,
+       if(inferred_type = 'double', cell, NULL)::DOUBLE AS double_value,
+       if(inferred_type = 'string', cell, NULL) AS string_value
+FROM (SELECT line_id, file_name, generate_subscripts(fields, 1)::INT AS column_no,
+             unnest(fields) AS cell
+      FROM ({_LINES_WITH_HEADER}) WHERE shape = 'record')
+JOIN ({INFER_CSV_SCHEMAS}) USING (file_name, column_no)
+"""
+
 CSV_TO_TRAINING_TABLE = f"""
 WITH prices AS (SELECT line_id AS price_id, * FROM ({LOAD_PRICE_FILES})),
 fundamentals AS (

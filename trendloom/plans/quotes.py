@@ -14,6 +14,7 @@ from trendloom.market.quotes import (
     quotes_before,
     with_indicators,
 )
+from trendloom.market.risk import ticker_risk
 from trendloom.ml.saved_models import SIGNAL_MODEL, read_saved_model
 from trendloom.scratch import scratch_path
 from trendloom.sources.tables import read_table
@@ -30,10 +31,15 @@ def trailing_year_quotes(
     return quotes_before(read_table(spark, data_dir, "quotes"), as_of)
 
 
-def quote_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_indicators(spark: SparkSession, data_dir: str, fill: bool = True) -> DataFrame:
     """Daily return, 20-day moving average and 20-day volatility of every ticker and day."""
     closes = current_quotes(read_table(spark, data_dir, "quotes"), ["adj_close"])
-    return with_indicators(closes).select(*QUOTE_KEY, "adj_close", *INDICATORS)
+    return with_indicators(closes, fill=fill).select(*QUOTE_KEY, "adj_close", *INDICATORS)
+
+
+def ticker_risk_report(spark: SparkSession, data_dir: str, fill: bool = False) -> DataFrame:
+    """Each ticker's volatility, value at risk, deepest drawdown and beta against the market."""
+    return ticker_risk(current_quotes(read_table(spark, data_dir, "quotes"), ["adj_close"]), fill)
 
 
 def apply_saved_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +84,7 @@ def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, what holding the stocks with each signal for one day would have earned."""
+    """Day by day, what holding the stocks with each signal until their next close earned."""
     model = read_saved_model(spark, data_dir, SIGNAL_MODEL)
     return signals.next_day_growth(_quotes(spark, data_dir), model)
 

@@ -1,12 +1,25 @@
 """Answers to all submitted form requests."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trendloom.jobs.schedule import run_update
 from trendloom.market import answers
 from trendloom.market.requests import validate_requests
+from trendloom.market.risk import least_risk_weights
 from trendloom.ml.saved_models import SIGNAL_MODEL, read_saved_model
+from trendloom.scratch import scratch_path
 from trendloom.sources.tables import read_table
 
+# The instants at which the scheduled runs before the last one stop taking in rows.
+DEFAULT_CUT_OFFS = (
+    datetime(2023, 12, 1, tzinfo=UTC),
+    datetime(2024, 1, 1, tzinfo=UTC),
+    datetime(2024, 2, 1, tzinfo=UTC),
+)
+
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request can be answered, and which of its tickers are unknown."""
@@ -39,6 +52,11 @@ def basket_versus_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.growth_against_index(answers.basket_series(requests, quotes), quotes)
 
 
+def optimize_basket_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each basket as the long-only portfolio of lowest daily risk, beside that of equal weights."""
+    return least_risk_weights(*_requests_and_quotes(spark, data_dir))
+
+
 def generate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily Buy, Hold or Sell for each ticker of every signals request, from the saved model."""
     model = read_saved_model(spark, data_dir, SIGNAL_MODEL)
@@ -51,5 +69,25 @@ def signal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.signal_lists(*_requests_and_quotes(spark, data_dir), model)
 
 
+def run_scheduled_update(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut_offs: Sequence[datetime] = DEFAULT_CUT_OFFS,
+) -> DataFrame:
+    """Run the recurring job up to each cut-off and once more, and return all its answers.
+
+    Each request is answered from the quotes that were known in its own run, and never again.
+    """
+    output = output or scratch_path(spark, "schedule")
+    requests, quotes = _requests_and_quotes(spark, data_dir)
+    model = read_saved_model(spark, data_dir, SIGNAL_MODEL)
+    for cut_off in cut_offs:
+        run_update(quotes, requests, model, output, cut_off)
+    written = run_update(quotes, requests, model, output).answers.read()
+    key = ["request_id", "series", "quote_date"]
+    return written.select(*key, "run_no", "form_kind", "amount", "signal")
+
+
 def _requests_and_quotes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "form_requests"), read_table(spark, data_dir, "quotes")

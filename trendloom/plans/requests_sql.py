@@ -1,5 +1,7 @@
 """The request queries in DuckDB SQL, written for clarity rather than scale."""
 
+from itertools import pairwise
+
 from trendloom.plans.quotes_sql import CURRENT_QUOTES, with_indicators, with_signals
 
 _PARSED_REQUESTS = """
@@ -94,3 +96,26 @@ FROM (SELECT DISTINCT request_id, ticker FROM ({_ENTRIES}) WHERE form_kind = 'si
 LEFT JOIN ({GENERATE_SIGNALS}) USING (request_id, ticker)
 GROUP BY request_id, ticker
 """
+
+FORM_ANSWERS = f"""
+SELECT request_id, '^NYA' AS series, quote_date, 'index' AS form_kind, close_price AS amount,
+       NULL::VARCHAR AS signal
+FROM ({INDEX_CLOSE})
+UNION ALL SELECT request_id, 'basket', quote_date, 'basket', basket_close, NULL
+FROM ({BASKET_CLOSE})
+UNION ALL SELECT request_id, ticker, quote_date, 'signals', NULL, signal FROM ({GENERATE_SIGNALS})
+"""
+
+_RUN_BOUNDS = ["-infinity", "2023-12-01 00:00:00+00", "2024-01-01 00:00:00+00"]
+_RUN_BOUNDS += ["2024-02-01 00:00:00+00", "infinity"]
+
+RUN_SCHEDULED_UPDATE = " UNION ALL ".join(
+    f"""(
+    WITH quotes AS (FROM main.quotes WHERE fetched_at < TIMESTAMPTZ '{end}'),
+    form_requests AS (
+        FROM main.form_requests
+        WHERE submitted_at >= TIMESTAMPTZ '{start}' AND submitted_at < TIMESTAMPTZ '{end}')
+    SELECT request_id, series, quote_date, {run_no} AS run_no, form_kind, amount, signal
+    FROM ({FORM_ANSWERS}))"""
+    for run_no, (start, end) in enumerate(pairwise(_RUN_BOUNDS), start=1)
+)

@@ -19,11 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendloom.folders import Folder
+from trendloom.operators.frames import restrict
 from trendloom.scratch import materialize, scratch_scope
 
+# A partition that has gathered more folders than this is compacted.
+MAX_FOLDERS = 8
+
 _MARKER = "_COMPLETE.json"
-_VERSION_NAME = re.compile(r"v\d{8}")
 _PART = "part"
+_WRITTEN_IN = "_written_in"
+_DELETED = "_deleted"
+
+# Versions lie in shelves of this many, so that finding the newest never lists them all.
+_SHELF = 100
 
 
 @dataclass(frozen=True)
@@ -36,24 +44,28 @@ class Version:
 
     @property
     def name(self) -> str:
-        return f"v{self.number:08d}"
+        return f"v{self.number // _SHELF:06d}/{self.number % _SHELF:02d}"
 
     @property
     def path(self) -> str:
         return f"{self.root}/{self.name}"
 
 
-def _version_names(root: Folder) -> list[str]:
-    return [name for name in root.names() if _VERSION_NAME.fullmatch(name)]
+def _versions(root: Folder) -> Iterator[Version]:
+    """All versions that were begun, newest first."""
+    for shelf in reversed(root.names()):
+        if re.fullmatch(r"v\d{6}", shelf):
+            for place in filter(str.isdigit, reversed(root.names(shelf))):
+                yield Version(root.path, int(shelf[1:]) * _SHELF + int(place))
 
 
 def current_version(spark: SparkSession, output: str) -> Version | None:
     """The newest complete version of an output, if there is one."""
     root = Folder(spark, output)
-    for name in reversed(_version_names(root)):
-        if root.has(f"{name}/{_MARKER}"):
-            notes = json.loads(root.read_text(f"{name}/{_MARKER}"))
-            return Version(root.path, int(name[1:]), notes)
+    for version in _versions(root):
+        if root.has(f"{version.name}/{_MARKER}"):
+            version.notes.update(json.loads(root.read_text(f"{version.name}/{_MARKER}")))
+            return version
     return None
 
 
@@ -61,53 +73,71 @@ def current_version(spark: SparkSession, output: str) -> Version | None:
 def new_version(spark: SparkSession, output: str) -> Iterator[Version]:
     """Yield an unused version to write into, and make it current if the block succeeds."""
     root = Folder(spark, output)
-    used = max((int(name[1:]) for name in _version_names(root)), default=0)
-    version = Version(root.path, used + 1)
+    used = next(_versions(root), None)
+    version = Version(root.path, used.number + 1 if used else 1)
     yield version
     root.write_text(f"{version.name}/{_MARKER}", json.dumps(version.notes))
 
 
 class Table:
-    """A Parquet table whose changes take effect whole or not at all.
+    """A Parquet table whose changes take effect whole or not at all, and write only their own rows.
 
-    ``part`` names the partition of a row, such as its month. A change rewrites only the partitions
-    it touches and keeps pointing at the older folders of the rest.
+    ``part`` names the partition of a row, such as its month. ``keys`` name a row and must decide
+    its partition; files are sorted by them, so that a filter on the first skips most of a file. A
+    changed row is written beside the older ones, which reading then leaves out. Now and then a
+    partition's newest folders are compacted, so that a row is rewritten only when its folder can
+    grow by half.
 
     A stream passes its ``batch_id`` with a change that must not be applied twice. The id is stored
     with the change, so a batch that is replayed after a restart is recognised and skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, part: Column | None = None, keys: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self._part = F.lit("all") if part is None else part
+        self._keys = list(keys)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._notes())
 
+    def parts(self) -> list[str]:
+        """The stored partitions, in order."""
+        return sorted(self._notes().get("folders", {}))
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows fall in."""
         return [part for (part,) in rows.select(self._part).distinct().collect()]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as of now: later changes do not show."""
-        notes = self._notes()
-        if not notes:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        folders = notes["folders"]
-        wanted = folders if parts is None else parts
-        paths = [f"{self.path}/{folder}" for part in wanted for folder in folders.get(part, [])]
-        schema = StructType.fromJson(notes["schema"])
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return self._read(parts, lambda stored: stored)
+
+    def read_like(self, rows: DataFrame, key: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """Like ``read``, but only the rows whose ``key`` occurs in ``rows``."""
+        return self._read(parts, lambda stored: restrict(stored, key, rows))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, lambda part: False, batch_id)
+        self._write(rows, {}, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without reading or rewriting the stored ones."""
-        self._write(rows, lambda part: True, batch_id)
+        """Add rows, whose keys must be new, without looking at the stored ones."""
+        self._write(rows, self._notes().get("folders", {}), batch_id)
+        self._compact()
+
+    def upsert(
+        self, rows: DataFrame, delete: Column | None = None, batch_id: int | None = None
+    ) -> None:
+        """Put ``rows`` in place of those with equal keys; where ``delete`` holds, only remove."""
+        if not self._keys:
+            raise ValueError(f"the rows of {self.path} need keys to be changed")
+        rows = rows.withColumn(_DELETED, F.lit(False) if delete is None else delete)
+        self._write(rows, self._notes().get("folders", {}), batch_id, overrides=True)
+        self._compact()
 
     def merge(
         self,
@@ -115,20 +145,18 @@ class Table:
         resolve: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``resolve(their stored rows + rows)``."""
-        touched = self.parts_of(rows) if self.exists() else []
-        together = self.read(touched).unionByName(rows) if touched else rows
-        self._write(resolve(together), lambda part: part not in touched, batch_id)
+        """Upsert ``resolve(rows + the stored rows with their keys)``, which gives one row per key.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
-        """Put ``rows`` in place of those with equal keys; where ``delete`` holds, only remove."""
+        ``resolve`` is first applied to ``rows`` alone, so it must accept its own results.
+        """
+        if not self.exists():
+            self.replace(resolve(rows), batch_id)
+            return
         with scratch_scope():
-            rows = materialize(rows, "changes")
-            touched = self.parts_of(rows) if self.exists() else []
-            result = rows if delete is None else rows.where(~delete)
-            if touched:
-                result = result.unionByName(self.read(touched).join(rows, list(keys), "left_anti"))
-            self._write(result, lambda part: part not in touched, batch_id=None)
+            rows = materialize(resolve(rows), "changes")
+            nearby = self.read_like(rows, self._keys[0], self.parts_of(rows))
+            rivals = nearby.join(rows, self._keys, "left_semi")
+            self.upsert(resolve(rows.unionByName(rivals)), batch_id=batch_id)
 
     def superseded(self) -> list[str]:
         """The older version folders that the table no longer uses, for its owner to expire."""
@@ -136,28 +164,89 @@ class Table:
         if current is None:
             return []
         folders = chain.from_iterable(current.notes["folders"].values())
-        used = {folder.split("/")[0] for folder in folders}
-        names = _version_names(Folder(self.spark, self.path))
-        return [f"{self.path}/{name}" for name in names if name < current.name and name not in used]
+        used = {folder.rpartition("/")[0] for folder in folders}
+        unused = (old for old in _versions(Folder(self.spark, self.path)) if old.name not in used)
+        return [old.path for old in unused if old.number < current.number]
 
     def _notes(self) -> dict[str, Any]:
         version = current_version(self.spark, self.path)
         return version.notes if version else {}
 
-    def _write(self, rows: DataFrame, stays: Callable[[str], bool], batch_id: int | None) -> None:
+    def _read(
+        self, parts: Iterable[str] | None, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        notes = self._notes()
+        if not notes:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        wanted = notes["folders"] if parts is None else parts
+        folders = [folder for part in wanted for folder in notes["folders"].get(part, [])]
+        rows = self._newest(narrow(self._scan(notes, folders)), notes, folders)
+        return rows.where(~F.col(_DELETED)).select(StructType.fromJson(notes["schema"]).names)
+
+    def _scan(self, notes: dict[str, Any], folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(notes["schema"]).add(_DELETED, "boolean")
+        reader = self.spark.read.schema(schema.add(_WRITTEN_IN, "integer"))
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def _newest(self, rows: DataFrame, notes: dict[str, Any], folders: list[str]) -> DataFrame:
+        """The rows of some folders without those that a later one of these folders overrides."""
+        overriding = [folder for folder in notes["overriding"] if folder in folders]
+        if not overriding:
+            return rows
+        later = self._scan(notes, overriding)
+        same_key = [rows[key] == later[key] for key in notes["keys"]]
+        return rows.join(later, [*same_key, rows[_WRITTEN_IN] < later[_WRITTEN_IN]], "left_anti")
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: dict[str, list[str]],
+        batch_id: int | None,
+        overrides: bool = False,
+    ) -> None:
+        """Make the table the ``kept`` folders of each partition, followed by ``rows``."""
         before = self._notes()
         last_batch = before.get("batch_id", -1)
         if batch_id is not None and batch_id <= last_batch:
             return
-        folders = {part: old for part, old in before.get("folders", {}).items() if stays(part)}
+        keys = self._keys or (before["keys"] if kept else [])
+        if _DELETED not in rows.columns:
+            rows = rows.withColumn(_DELETED, F.lit(False))
+        overriding = sorted(set(before.get("overriding", [])) & set(chain(*kept.values())))
+
         with new_version(self.spark, self.path) as version:
-            rows.withColumn(_PART, self._part).write.partitionBy(_PART).parquet(version.path)
+            stored = rows.withColumns({_WRITTEN_IN: F.lit(version.number), _PART: self._part})
+            if self._keys:
+                stored = stored.hint("rebalance", _PART).sortWithinPartitions(_PART, *keys)
+            stored.write.partitionBy(_PART).parquet(version.path)
             for name in Folder(self.spark, version.path).names():
                 if name.startswith(f"{_PART}="):
-                    part = name.removeprefix(f"{_PART}=")
-                    folders.setdefault(part, []).append(f"{version.name}/{name}")
+                    folders = kept.setdefault(name.removeprefix(f"{_PART}="), [])
+                    folders.append(f"{version.name}/{name}")
+                    if overrides and len(folders) > 1:
+                        overriding.append(folders[-1])
             version.notes.update(
-                schema=rows.schema.jsonValue(),
-                folders=folders,
+                schema=rows.drop(_DELETED, _WRITTEN_IN).schema.jsonValue(),
+                keys=keys,
+                folders=kept,
+                overriding=overriding,
                 batch_id=last_batch if batch_id is None else batch_id,
             )
+
+    def _compact(self) -> None:
+        notes = self._notes()
+        kept, merged = dict(notes["folders"]), []
+        for part, folders in notes["folders"].items():
+            if len(folders) > MAX_FOLDERS:
+                sizes = [Folder(self.spark, f"{self.path}/{folder}").size() for folder in folders]
+                n_kept = len(folders) - 2
+                while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+                    n_kept -= 1
+                kept[part], merged = folders[:n_kept], merged + folders[n_kept:]
+        if merged:
+            rows = self._newest(self._scan(notes, merged), notes, merged)
+            # A deletion must be remembered for as long as an older folder may hold its row.
+            has_older = self._part.isin([part for part, folders in kept.items() if folders])
+            overrides = any(folder in notes["overriding"] for folder in merged)
+            self._write(rows.where(has_older | ~F.col(_DELETED)), kept, None, overrides)

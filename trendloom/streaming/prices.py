@@ -26,10 +26,12 @@ def label_arriving_prices(prices: DataFrame, output: str) -> DataStreamWriter:
     """Append each price row's three-month return and label to ``output/labels``.
 
     Batches must follow ``price_id`` order. The state is the tail of each symbol's series, kept in
-    ``output/history``; unlike per-key state, a table lets a busy symbol be split over tasks.
+    ``output/history``; unlike per-key state, a table lets a busy symbol be split over tasks. A
+    batch reads and writes only the tails of its own symbols.
     """
     spark = prices.sparkSession
-    labels, history = Table(spark, f"{output}/labels"), Table(spark, f"{output}/history")
+    labels = Table(spark, f"{output}/labels")
+    history = Table(spark, f"{output}/history", keys=["ticker"])
     order, depth = ["price_id"], HORIZONS["ret_3m"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -37,7 +39,8 @@ def label_arriving_prices(prices: DataFrame, output: str) -> DataStreamWriter:
         rows = nan_to_null(batch).select("price_id", ticker, "trade_date", "close_price", is_new)
         rows = rows.where(F.col("ticker").isNotNull())
         if history.exists():
-            rows = rows.unionByName(history.read().withColumn("is_new", F.lit(False)))
+            past = history.read_like(rows, "ticker").select("ticker", F.inline("tail"))
+            rows = rows.unionByName(past, allowMissingColumns=True)
 
         series = split_in_order(rows, ["ticker"], order)
         labelled = (
@@ -48,8 +51,9 @@ def label_arriving_prices(prices: DataFrame, output: str) -> DataStreamWriter:
         )
         # The history moves on last, so a repeated batch never sees itself as its own past.
         labels.append(labelled, batch_id)
-        tails = series_tails(rows.drop("is_new"), ["ticker"], order, depth, filled="close_price")
-        history.replace(tails, batch_id)
+        tails = series_tails(rows, ["ticker"], order, depth, filled="close_price")
+        tail = F.collect_list(F.struct("price_id", "close_price")).alias("tail")
+        history.upsert(tails.groupBy("ticker").agg(tail), batch_id=batch_id)
 
     return each_batch(prices, output, update)
 
@@ -75,7 +79,7 @@ def merge_price_lines(lines: DataFrame, output: str) -> DataStreamWriter:
 
 def _merge_lines(lines: DataFrame, output: str, batch_id: int) -> None:
     spark = lines.sparkSession
-    daily = Table(spark, f"{output}/prices", part=month_name("trade_date"))
+    daily = Table(spark, f"{output}/prices", month_name("trade_date"), DAY_KEY)
     rejected = Table(spark, f"{output}/rejected")
 
     status = F.col("status")

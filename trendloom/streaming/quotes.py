@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from trendloom.functions.dates import CALENDAR_DAYS, month_name
 from trendloom.jobs.quote_store import QuoteStore
 from trendloom.market.answers import basket_totals
-from trendloom.market.requests import entries_touched_by, request_entries
+from trendloom.market.requests import Entries, entries_touched_by, request_entries
 from trendloom.market.signals import require_signal_model, signal_board
 from trendloom.ml.model import VotingModel
 from trendloom.operators.frames import broadcast_bounded
@@ -29,11 +29,12 @@ def keep_signal_board(downloads: DataFrame, model: VotingModel, output: str) ->
     """Keep each ticker's newest indicators and signal in ``output/board``."""
     require_signal_model(model)
     spark = downloads.sparkSession
-    store, board = QuoteStore(spark, f"{output}/quotes"), Table(spark, f"{output}/board")
+    store = QuoteStore(spark, f"{output}/quotes")
+    board = Table(spark, f"{output}/board", keys=["ticker"])
 
     def update(batch: DataFrame, _: int) -> None:
         store.merge(batch)
-        board.upsert(signal_board(store.of_tickers(batch), model), ["ticker"])
+        board.upsert(signal_board(store.history_behind(batch), model))
 
     return each_batch(downloads, output, update)
 
@@ -42,14 +43,15 @@ def keep_basket_totals(downloads: DataFrame, requests: DataFrame, output: str) -
     """Keep the daily totals of a fixed set of basket requests in ``output/totals``."""
     spark = downloads.sparkSession
     store = QuoteStore(spark, f"{output}/quotes")
-    totals = Table(spark, f"{output}/totals", part=month_name("quote_date"))
-    entries = materialize(request_entries(requests, ["basket"]), "basket-entries")
+    total_key = ["request_id", "quote_date"]
+    totals = Table(spark, f"{output}/totals", month_name("quote_date"), total_key)
+    entries = Entries(materialize(request_entries(requests, ["basket"]).rows, "basket-entries"))
 
     def update(batch: DataFrame, _: int) -> None:
         store.merge(batch)
         days = broadcast_bounded(batch.select("quote_date").distinct(), CALENDAR_DAYS)
-        quotes = store.table.read(store.table.parts_of(days)).join(days, "quote_date", "left_semi")
-        changed = basket_totals(entries_touched_by(entries, batch), quotes)
-        totals.upsert(changed, ["request_id", "quote_date"])
+        touched = entries_touched_by(entries, batch)
+        quotes = store.table.read_like(touched.rows, "ticker", store.table.parts_of(days))
+        totals.upsert(basket_totals(touched, quotes.join(days, "quote_date", "left_semi")))
 
     return each_batch(downloads, output, update)

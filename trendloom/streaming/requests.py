@@ -1,16 +1,14 @@
 """Serving a stream of form requests from fixed quotes and a fixed model."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from trendloom.market.answers import basket_totals, entry_signals, reusable_signals, signal_entries
+from trendloom.jobs.serving import AnswerLog
+from trendloom.market.answers import reusable_signals
 from trendloom.market.quotes import QUOTE_KEY, current_quotes
-from trendloom.market.requests import entry_quotes, request_entries
+from trendloom.market.requests import quotes_in_demand, request_entries
 from trendloom.ml.model import VotingModel
-from trendloom.operators.frames import union_all
 from trendloom.scratch import materialize
-from trendloom.sources.store import Table
 from trendloom.streaming.batches import each_batch
 
 
@@ -21,40 +19,16 @@ def answer_requests(
 
     An answer has one row per ``series`` and day: the index's close or the basket's total as
     ``amount``, or a ticker's ``signal``. Requests that get no row go to ``output/unanswered``. The
-    market is scored once at the start, so that a batch only joins.
+    market is scored once at the start, so that a batch only reads and joins its own tickers.
     """
-    spark = requests.sparkSession
-    answers, unanswered = Table(spark, f"{output}/answers"), Table(spark, f"{output}/unanswered")
+    written = AnswerLog(requests.sparkSession, output)
     quotes = materialize(current_quotes(downloads), "quotes")
     signals = materialize(reusable_signals(quotes, model), "signals")
     closes = quotes.select(*QUOTE_KEY, "close_price")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        index = entry_quotes(request_entries(batch, ["index"]), closes)
-        baskets = basket_totals(request_entries(batch, ["basket"]), closes)
-        advice = entry_signals(signal_entries(batch), signals)
-        no_amount, no_signal = F.lit(None).cast("double"), F.lit(None).cast("string")
-        forms = [
-            _answer(index, "index", F.col("ticker"), F.col("close_price"), no_signal),
-            _answer(baskets, "basket", F.lit("basket"), F.col("basket_close"), no_signal),
-            _answer(advice, "signals", F.col("ticker"), no_amount, F.col("signal")),
-        ]
-        answered = materialize(union_all(forms), "answers")
-        answers.append(answered, batch_id)
-        served = answered.select("request_id").distinct()
-        unanswered.append(batch.join(served, "request_id", "left_anti"), batch_id)
+        entries = request_entries(batch)
+        needed = (quotes_in_demand(entries, rows) for rows in (closes, signals))
+        written.serve(batch, *needed, batch_id)
 
     return each_batch(requests, output, serve)
-
-
-def _answer(
-    rows: DataFrame, form: str, series: Column, amount: Column, signal: Column
-) -> DataFrame:
-    return rows.select(
-        "request_id",
-        series.alias("series"),
-        "quote_date",
-        F.lit(form).alias("form_kind"),
-        amount.alias("amount"),
-        signal.alias("signal"),
-    )

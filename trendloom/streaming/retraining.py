@@ -42,7 +42,7 @@ def score_with_newest_model(
     require_signal_model(first_model)
     spark = downloads.sparkSession
     store = QuoteStore(spark, f"{output}/quotes")
-    signals = Table(spark, f"{output}/signals", part=month_name("quote_date"))
+    signals = Table(spark, f"{output}/signals", month_name("quote_date"), QUOTE_KEY)
 
     @lru_cache(maxsize=1)
     def model_at(path: str) -> VotingModel:
@@ -61,7 +61,7 @@ def score_with_newest_model(
             "probability",
             F.lit(version.number if version else 0).alias("model_version"),
         )
-        signals.upsert(scored, QUOTE_KEY, delete=F.col("signal").isNull())
+        signals.upsert(scored, delete=F.col("signal").isNull())
 
     return each_batch(downloads, output, update)
 
@@ -73,17 +73,23 @@ def retrain_as_quotes_grow(
     growth: float = 1.75,
     settings: EnsembleSettings = EnsembleSettings(),
 ) -> DataStreamWriter:
-    """Publish a model to ``models`` each time the quotes have grown ``growth``-fold."""
+    """Train anew each time the quotes have grown ``growth``-fold, and publish to ``models``.
+
+    Growth counts from the last attempt, which ``output/attempts`` records. A model that is not good
+    enough to publish therefore causes no refit on the next batch.
+    """
     spark = downloads.sparkSession
-    store = QuoteStore(spark, f"{output}/quotes")
+    store, attempts = QuoteStore(spark, f"{output}/quotes"), f"{output}/attempts"
 
     def update(batch: DataFrame, _: int) -> None:
         store.merge(batch)
-        quotes, live = store.table.read(), current_version(spark, models)
+        quotes, last = store.table.read(), current_version(spark, attempts)
         n_quotes = quotes.count()
-        if live is None or n_quotes > growth * live.notes["n_quotes"]:
-            rows = materialize(labelled_quotes(quotes), "labelled-quotes")
-            _publish_if_skilled(spark, rows, models, n_quotes, settings)
+        if last is None or n_quotes > growth * last.notes["n_quotes"]:
+            with new_version(spark, attempts) as attempt:
+                attempt.notes["n_quotes"] = n_quotes
+                rows = materialize(labelled_quotes(quotes), "labelled-quotes")
+                _publish_if_skilled(spark, rows, models, n_quotes, settings)
 
     return each_batch(downloads, output, update)
 
