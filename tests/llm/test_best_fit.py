@@ -28,7 +28,9 @@ def test_the_segment_tree_packs_like_a_scan_of_all_sequences(case):
     assert sorted(np.bincount(placed, sizes)) == sorted(loads)
 
 
-def test_written_matrices_give_back_every_document(spark, documents, byte_pairs, library_ids, tmp_path):
+def test_written_matrices_give_back_every_document(
+    spark, documents, byte_pairs, library_ids, tmp_path
+):
     rng = random.Random(14)
     rows = numbered(ODD_TEXTS + [prose(rng, rng.randint(1, 6)) for _ in range(300)])
     packed = write_packed(documents(rows), byte_pairs, str(tmp_path), LENGTH)
@@ -57,5 +59,6 @@ def test_written_matrices_give_back_every_document(spark, documents, byte_pairs,
 def test_small_pools_pack_repeated_rows_and_no_rows(documents, byte_pairs, configure, rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     packed = pack_best_fit(documents(rows), byte_pairs, length=5, pool_tokens=8).collect()
-    assert sorted(doc_id for row in packed for doc_id in row.doc_ids) == sorted(row[0] for row in rows)
+    doc_ids = [doc_id for row in packed for doc_id in row.doc_ids]
+    assert sorted(doc_ids) == sorted(row[0] for row in rows)
     assert len({row.sequence_id for row in packed}) == len(packed)

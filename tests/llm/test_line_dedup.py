@@ -20,7 +20,9 @@ def plain_removal(rows: list[tuple], min_docs: int) -> list[tuple]:
     results = []
     for doc_id, *_ in rows:
         kept = [line for line in lines[doc_id] if n_docs[key(line)] < min_docs]
-        results.append((doc_id, "\n".join(kept), len(lines[doc_id]), len(lines[doc_id]) - len(kept)))
+        results.append(
+            (doc_id, "\n".join(kept), len(lines[doc_id]), len(lines[doc_id]) - len(kept))
+        )
     return results
 
 

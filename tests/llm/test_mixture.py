@@ -58,7 +58,9 @@ def test_rounding_never_loses_or_doubles_a_place(totals, length):
     served_at_once(totals, [0.1] * (len(totals) - 1) + [1e-12], length)
 
 
-def test_windows_are_full_and_give_back_every_document(documents, byte_pairs, library_ids, as_if_large):
+def test_windows_are_full_and_give_back_every_document(
+    documents, byte_pairs, library_ids, as_if_large
+):
     pieces = pack_mixture(documents(ROWS), byte_pairs, LENGTH, max_queues=2)
     windows = assemble_windows(pieces, LENGTH, pad_id=7).orderBy("sequence_id").collect()
     matrix = np.array([np.frombuffer(window.ids, "<u4") for window in windows])
@@ -69,7 +71,8 @@ def test_windows_are_full_and_give_back_every_document(documents, byte_pairs, li
     expected = {doc_id: library_ids(text) for doc_id, text, *_ in ROWS}
     found = {doc_id: [] for doc_id in expected}
     for piece in pieces.orderBy("start").collect():
-        assert (piece.start, piece.doc_tokens) == (len(found[piece.doc_id]), len(expected[piece.doc_id]))
+        assert piece.start == len(found[piece.doc_id])
+        assert piece.doc_tokens == len(expected[piece.doc_id])
         found[piece.doc_id] += matrix[piece.sequence_id, piece.offset :][: piece.length].tolist()
     assert found == expected
 

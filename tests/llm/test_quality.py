@@ -26,14 +26,17 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:], strict=False))
     seen = Counter(windows)
-    covered = {at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)}
+    covered = {
+        at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)
+    }
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(covered)
 
 
 def test_signals_equal_plain_counting(documents):
     rng = random.Random(9)
-    texts = ["a a a", "a a a a", "a b c x a b c", "a b c A b c", "ab c d a bc d", "x\n x\nx\n \n \n#<"]
+    texts = ["a a a", "a a a a", "a b c x a b c", "a b c A b c", "ab c d a bc d"]
+    texts += ["x\n x\nx\n \n \n#<"]
     texts += ["".join(rng.choices("ab|  \n", k=rng.randrange(60))) for _ in range(200)]
     rows = numbered(ODD_TEXTS + texts) + numbered(ODD_TEXTS[:8])
     expected = [(doc_id, *plain_counts(text)) for doc_id, text, *_ in rows]

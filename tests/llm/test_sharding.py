@@ -3,7 +3,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, numbered
 from tests.support import assert_same_rows, session_settings, tuples
-from trendloom.llm.sharding import Shard, assign_shards, even_tree, plan_moves, shard_of, write_shards
+from trendloom.llm.sharding import (
+    Shard,
+    assign_shards,
+    even_tree,
+    plan_moves,
+    shard_of,
+    write_shards,
+)
 
 N_IDS = 40_000
 

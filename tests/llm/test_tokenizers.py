@@ -38,7 +38,9 @@ def test_byte_pair_ids_equal_the_librarys(byte_pairs, library_ids, texts):
 
 
 @pytest.mark.parametrize("max_shared_chunks", [0, 30, 2**19])
-def test_sentence_piece_ids_and_texts_equal_the_librarys(pieces, library, documents, max_shared_chunks):
+def test_sentence_piece_ids_and_texts_equal_the_librarys(
+    pieces, library, documents, max_shared_chunks
+):
     rng = random.Random(13)
     texts = ODD_TEXTS + ["".join(rng.choices(PARTS, k=rng.randrange(25))) for _ in range(2_000)]
     rows = numbered(texts) + numbered(texts[:8])

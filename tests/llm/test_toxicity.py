@@ -63,7 +63,8 @@ def test_odd_texts_are_clean_but_the_end_of_a_long_one_is_read(model, documents)
 def test_bytes_that_are_not_text_do_no_harm(model, spark):
     # The byte after the insult is corrupted on purpose.
     broken = F.lit(b"Ba nitwit \xff").cast("string").alias("text")
-    assert model.score(spark.range(1).select(F.col("id").alias("doc_id"), broken)).first().score > 0.5
+    rows = spark.range(1).select(F.col("id").alias("doc_id"), broken)
+    assert model.score(rows).first().score > 0.5
 
 
 def test_the_bounded_sample_does_not_depend_on_the_layout(training):

@@ -27,7 +27,8 @@ def clustered(rng: np.random.Generator, n_rows: int) -> np.ndarray:
 @pytest.mark.parametrize("settings", [SearchSettings(), SMALL_TILES])
 def test_the_search_is_exact_with_ties_copies_and_unequal_norms(vectors, as_if_large, settings):
     rng = np.random.default_rng(16)
-    parts = [clustered(rng, 300), [[200, 1, 0, 0]] * 200, rng.integers(-2, 3, (100, 4)), [[0] * 4] * 9]
+    parts = [clustered(rng, 300), [[200, 1, 0, 0]] * 200]
+    parts += [rng.integers(-2, 3, (100, 4)), [[0] * 4] * 9]
     matrix = rng.permutation(np.vstack(parts))
     rows = list(enumerate(matrix.tolist()))
     expected = []

@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from trendloom.llm.batches import Batches, binary_rows, offsets_of, raw_bytes, run_bounds, slices, spread
+from trendloom.llm.batches import (
+    Batches,
+    binary_rows,
+    offsets_of,
+    raw_bytes,
+    run_bounds,
+    slices,
+    spread,
+)
 from trendloom.llm.byte_pairs import BytePairs
 from trendloom.llm.chunks import CHUNK_SLICE_BYTES
 from trendloom.llm.text import texts_of

@@ -64,8 +64,8 @@ class BytePairs:
             encode = self.encoder()
             for rows in slices(batches, max_bytes=CHUNK_SLICE_BYTES):
                 ids, offsets = encode(rows["text"])
-                rows = rows.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))
-                yield rows.append_column("ids", binary_column(ids, offsets))
+                rows = rows.append_column("n_tokens", pa.array(np.diff(offsets)))
+                yield rows.append_column("ids", binary_column(ids, offsets)).drop_columns("text")
 
         texts = texts_of(documents, *carried)
         schema = texts.drop("text").schema.add("n_tokens", "long").add("ids", "binary")

@@ -27,7 +27,8 @@ _PRIOR_ON_BAD = 0.3
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
 
-Pattern = tuple[int, ...]
+# Patterns of votes, each with the number of rows that have it.
+Tally = Sequence[tuple[tuple[int, ...], float]]
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class LabelModel:
             log_odds += for_good.when(votes[rule] == BAD, weight[BAD]).otherwise(0.0)
         return 1 / (1 + F.exp(-log_odds))
 
-    def improved(self, patterns: Sequence[tuple[Pattern, int]]) -> "LabelModel":
+    def improved(self, patterns: Tally) -> "LabelModel":
         """One step of expectation-maximisation over the row count of each pattern of votes."""
         weights, good, bad = self._weights(), [], []
         for votes, n_rows in patterns:
@@ -55,7 +56,7 @@ class LabelModel:
             good.append((votes, n_rows * posterior))
             bad.append((votes, n_rows * (1 - posterior)))
 
-        def accuracy(rows: list[tuple[Pattern, float]], rule: int, truth: int, prior: float) -> float:
+        def accuracy(rows: Tally, rule: int, truth: int, prior: float) -> float:
             right = sum(n_rows for votes, n_rows in rows if votes[rule] == truth)
             voted = sum(n_rows for votes, n_rows in rows if votes[rule] != ABSTAIN)
             return _smoothed(right, voted, prior)
@@ -65,7 +66,8 @@ class LabelModel:
         # No rule is worse than chance, which also keeps the two classes from trading places.
         on_bad = [max(accuracy(bad, rule, BAD, _PRIOR_ON_BAD), 1 - on_good[rule]) for rule in rules]
         n_good, n_all = (sum(n_rows for _, n_rows in rows) for rows in (good, patterns))
-        return LabelModel(_smoothed(n_good, n_all, _PRIOR_GOOD_SHARE), tuple(on_good), tuple(on_bad))
+        good_share = _smoothed(n_good, n_all, _PRIOR_GOOD_SHARE)
+        return LabelModel(good_share, tuple(on_good), tuple(on_bad))
 
     def _prior_log_odds(self) -> float:
         return math.log(self.good_share / (1 - self.good_share))

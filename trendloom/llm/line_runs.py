@@ -34,9 +34,9 @@ class LineRuns:
             raise ValueError("min_docs must be at least 1 and fan_in at least 2")
         self._spark, self._path, self._fan_in = spark, path, fan_in
         self._is_frequent = F.col("n_docs") >= min_docs
-        self._state = {"min_docs": min_docs, "n_buckets": parallelism(spark), "batch": -1, "runs": {}}
-        if stored := current_version(spark, path):
-            self._state = stored.notes
+        stored = current_version(spark, path)
+        fresh = {"min_docs": min_docs, "n_buckets": parallelism(spark), "batch": -1, "runs": {}}
+        self._state = stored.notes if stored else fresh
         if self._state["min_docs"] != min_docs:
             raise ValueError(f"{path} was built with min_docs={self._state['min_docs']}")
 
@@ -53,7 +53,8 @@ class LineRuns:
         """
         if batch_id <= self._state["batch"]:
             return
-        counts = self._bucketed(lines.groupBy(*HASH).agg(F.count_distinct("doc_id").alias("n_docs")))
+        n_docs = F.count_distinct("doc_id").alias("n_docs")
+        counts = self._bucketed(lines.groupBy(*HASH).agg(n_docs))
         for run in self.levels:
             settled = self._read(run).where(self._is_frequent)
             counts = counts.join(settled.hint("merge"), HASH, "left_anti")
@@ -75,7 +76,7 @@ class LineRuns:
                 self._write(self._bucketed(self._merged(runs)), level, runs, self._state["batch"])
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        # Spark 4.1 promises to unite equal buckets, but does not if the scans are bare and columnar.
+        # Spark 4.1 promises to unite equal buckets, but does not for bare columnar scans.
         # This filter keeps every row and makes the union work on rows.
         together = union_all(self._read(run).where(F.col("n_docs") > 0) for run in runs)
         return together.groupBy(*HASH).agg(F.sum("n_docs").alias("n_docs"))

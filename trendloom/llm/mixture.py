@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.batches import Batches, binary_column, offsets_of, raw_bytes, run_starts, slices, spread
+from trendloom.llm.batches import (
+    Batches,
+    binary_column,
+    offsets_of,
+    raw_bytes,
+    run_starts,
+    slices,
+    spread,
+)
 from trendloom.llm.byte_pairs import BytePairs
 from trendloom.llm.offsets import with_offsets
 from trendloom.scratch import materialize
@@ -115,7 +123,7 @@ def pack_mixture(
 
 
 def assemble_windows(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
-    """Per ``sequence_id``: ``n_tokens``, the padded ``ids``, and each piece's offset and document."""
+    """Per ``sequence_id``: ``n_tokens``, padded ``ids``, and each piece's offset and document."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     windows = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), ordered.alias("pieces")

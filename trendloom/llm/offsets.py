@@ -14,11 +14,12 @@ def with_offsets(rows: DataFrame, group: str, size: Column, name: str) -> DataFr
     """
     bits = (TASK_WAVES * parallelism(rows.sparkSession)).bit_length()
     draw = F.xxhash64("doc_id")
-    ranged = rows.withColumns({"_range": F.shiftright(draw, 64 - bits), "_size": size.cast("bigint")})
+    ranged = rows.withColumn("_range", F.shiftright(draw, 64 - bits)).withColumn("_size", size)
 
     def size_before(partition: list[str], *order: Column | str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum("_size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("_size").over(so_far) - F.col("_size")
 
     ranges = ranged.groupBy(group, "_range").agg(F.sum("_size").alias("_size"))
     starts = ranges.select(group, "_range", size_before([group], "_range").alias("_start"))

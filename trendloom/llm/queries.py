@@ -1,8 +1,10 @@
 """Named queries that apply each operator to a whole table of a data folder.
 
-Where an operator returns texts or ids, the query returns digests of them, which are easy to compare.
+Where an operator returns texts or ids, most queries return digests, which are easy to compare.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +41,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     held_out = _fold(7) == 2
     training = documents.where(~held_out)
-    by_words, by_bytes = run_together(
-        spark,
-        [lambda: fit_unigrams(training), lambda: fit_ppm(training)],
-    )
-    base, scores = run_together(
-        spark, [lambda: by_words.score(documents), lambda: by_bytes.score(documents)]
-    )
-    return base.withColumnRenamed("score", "base_score").join(scores, "doc_id").select(
+    fits = [partial(fit, training) for fit in (fit_unigrams, fit_ppm)]
+    by_words, by_bytes = run_together(spark, fits)
+    scorings = [partial(model.score, documents) for model in (by_words, by_bytes)]
+    base, scores = run_together(spark, scorings)
+    both = base.withColumnRenamed("score", "base_score").join(scores, "doc_id")
+    return both.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -77,7 +77,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among eight, and its shard once a third region adds a ninth."""
+    """Each document's shard and slot among eight, and its shard once a ninth is added."""
     placed = assign_shards(
         read_table(spark, data_dir, "documents"),
         even_tree(8),

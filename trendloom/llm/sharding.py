@@ -54,7 +54,8 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
 
     def arrival(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(child["name"], key), 11) + 1) / 2.0**53
-        return F.struct((-F.log(uniform) / child["weight"]).alias("time"), child["node"].alias("node"))
+        waiting_time = -F.log(uniform) / child["weight"]
+        return F.struct(waiting_time.alias("time"), child["node"].alias("node"))
 
     node = F.lit(0)
     for level in _children_by_level(tree):

@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: documents are labelled, but sentences are to blame.
 
 A logistic model over a sentence's words and their beginnings and endings gives the chance that the
-sentence offends. A document is toxic if any sentence does (a noisy-or; Viola et al. 2005). The model
-is fitted through that rule from document labels alone, and can then point at the sentences.
+sentence offends. A document is toxic if any sentence does (a noisy-or; Viola et al. 2005). The
+model is fitted through that rule from document labels alone, and can then point at the sentences.
 """
 
 from collections.abc import Iterator
@@ -30,6 +30,7 @@ _ENDINGS = range(3, 6)
 # A feature is considered only if it multiplies the odds of toxicity by this much, in the sample.
 _MIN_ODDS_RATIO = 3
 
+_COUNTS = ["feature", "toxic", "clean"]
 _SCORES = """
     doc_id bigint, score double,
     offending array<struct<start: bigint, end: bigint, probability: double, sentence: string>>"""
@@ -177,10 +178,10 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[str, ...]:
             toxic = np.bincount(code[is_toxic], minlength=sentences.n_codes)
             clean = np.bincount(code[~is_toxic], minlength=sentences.n_codes)
             for codes, features in sentences.word_features():
-                found = pa.table({"feature": features, "toxic": toxic[codes], "clean": clean[codes]})
+                found = pa.table([features, toxic[codes], clean[codes]], _COUNTS)
                 by_feature = found.group_by("feature", use_threads=False)
                 sums = by_feature.aggregate([("toxic", "sum"), ("clean", "sum")])
-                yield from sums.rename_columns(found.column_names).to_batches()
+                yield from sums.rename_columns(_COUNTS).to_batches()
 
     counts = sample.mapInArrow(count, "feature string, toxic bigint, clean bigint")
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")

@@ -15,6 +15,8 @@ from trendloom.operators.arrays import grouped
 from trendloom.operators.skew import salted_join
 from trendloom.scratch import materialize
 
+_BEGUN = "doc_id bigint, n_words bigint, n_known bigint, log_counts double, rest array<string>"
+
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -40,8 +42,7 @@ class UnigramModel:
             for rows in slices(batches, max_bytes=4 * SLICE_BYTES):
                 yield _frequent_part(rows, shared.value)
 
-        schema = "doc_id bigint, n_words bigint, n_known bigint, log_counts double, rest array<string>"
-        begun = materialize(texts_of(documents).mapInArrow(look_up, schema), "frequent-words")
+        begun = materialize(texts_of(documents).mapInArrow(look_up, _BEGUN), "frequent-words")
         rest = begun.select("doc_id", F.explode("rest").alias("key"))
         rest = salted_join(rest, self.word_counts, ["key"], ["doc_id"]).select(
             "doc_id", F.lit(1).alias("n_known"), F.log10(F.col("n") + 1).alias("log_counts")

@@ -51,9 +51,8 @@ def top_inner_products(
     vector is filled up with zeros. A repeated query is answered once; repeated data rows are
     separate candidates.
     """
-    asking, offered = route(queries, data, k, settings)
-    n_tasks = parallelism(data.sparkSession)
-    asking, offered = (rows.repartition(n_tasks, *_TILE).groupBy(*_TILE) for rows in (asking, offered))
+    sides, n_tasks = route(queries, data, k, settings), parallelism(data.sparkSession)
+    asking, offered = (rows.repartition(n_tasks, *_TILE).groupBy(*_TILE) for rows in sides)
     hits = asking.cogroup(offered).applyInArrow(
         lambda block, candidates: _best_in_tile(block, candidates, k),
         "query_id bigint, vec_id bigint, score double",
