@@ -89,11 +89,17 @@ class Sketches:
         return (matches - collisions) / n_buckets, n_buckets
 
     def may_reach(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-        """Whether pairs of rows could be as similar as ``threshold``, by sizes and estimate."""
+        """Whether pairs of rows could be as similar as ``threshold``, by sizes and estimate.
+
+        The buckets draw from a pair's union without replacement, so the error shrinks for short
+        texts, of which they hold a large part.
+        """
         estimate, n_buckets = self.similarity(left, right)
-        error = _STANDARD_ERRORS * np.sqrt(threshold * (1 - threshold) / n_buckets) + 1 / n_buckets
         smaller, larger = np.sort([self.sizes[left], self.sizes[right]], axis=0)
-        return (estimate + error >= threshold) & (smaller + 1 > threshold * larger)
+        undrawn = np.maximum(1 - (n_buckets - 1) * (1 + threshold) / (smaller + larger), 0)
+        variance = threshold * (1 - threshold) * undrawn / n_buckets
+        at_most = estimate + _STANDARD_ERRORS * np.sqrt(variance) + 1 / n_buckets
+        return (at_most >= threshold) & (smaller + 1 > threshold * larger)
 
 
 def _fill_empty_buckets(registers: np.ndarray) -> np.ndarray:

@@ -26,6 +26,9 @@ from trendloom.operators.skew import salted_join, split_at_random
 from trendloom.scratch import materialize
 from trendloom.session import parallelism
 
+# A document fills one row of a block for every so many shingles, which bounds a tile's memory.
+_SHINGLES_PER_ROW = 1024
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -103,22 +106,21 @@ def _links(texts: DataFrame, distinct: DataFrame, verifier: Verifier, block_rows
     candidates = materialize(texts.join(sketches.hint("shuffle_hash"), "doc_id"), "candidates")
 
     partners = candidates.toDF("partner", *(f"partner_{name}" for name in candidates.columns[1:]))
-    pairs = split_at_random(materialize(_typical_partners(members), "pairs"), ["partner"], ["doc_id"])
-    pairs = pairs.join(partners).merged().join(candidates, "doc_id")
+    pairs = materialize(_typical_partners(members), "pairs")
+    pairs = salted_join(pairs, partners, ["partner"], ["doc_id"]).join(candidates, "doc_id")
     first_links = materialize(pairs.mapInArrow(verifier.link_pairs, LINKS), "first-links")
 
     clustered = members.join(first_links, "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("partner", "doc_id").alias("cluster")
+        "bucket", "doc_id", "load", F.coalesce("partner", "doc_id").alias("cluster")
     )
-    tiles = _tiles(materialize(clustered, "clusters"), block_rows)
-    tiles = tiles.join(candidates.drop("text"), "doc_id")
+    tiles = _tiles(materialize(clustered, "clusters"), candidates.drop("text"), block_rows)
     needed = _by_tile(tiles).mapInArrow(verifier.screen_tiles, tiles.schema)
     needed = needed.join(candidates.select("doc_id", "text"), "doc_id")
     return first_links.union(_by_tile(needed).mapInArrow(verifier.link_tiles, LINKS))
 
 
 def _bucket_members(distinct: DataFrame, verifier: Verifier) -> DataFrame:
-    """The ``bucket`` and ``doc_id`` of all who share one, and the total size of each one's buckets.
+    """All who share a ``bucket``, with their ``load`` and their ``company`` in all their buckets.
 
     A bucket is a hash of a band's registers, with the number of the band in its lowest bits.
     """
@@ -129,12 +131,13 @@ def _bucket_members(distinct: DataFrame, verifier: Verifier) -> DataFrame:
         return hashed.bitwiseAND(-N_REGISTERS).bitwiseOR(band)
 
     buckets = F.explode(F.array(*map(bucket, range(verifier.n_bands))))
-    banded = distinct.select("doc_id", buckets.alias("bucket"))
+    load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("load")
+    banded = distinct.select("doc_id", load, buckets.alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("n_rows"))
     shared = materialize(sizes.where(F.col("n_rows") > 1), "shared-buckets")
     members = split_at_random(banded, ["bucket"], ["doc_id"], shared).join(shared).merged()
     company = F.sum("n_rows").over(Window.partitionBy("doc_id"))
-    return members.select("bucket", "doc_id", company.alias("company"))
+    return members.select("bucket", "doc_id", "load", company.alias("company"))
 
 
 def _typical_partners(members: DataFrame) -> DataFrame:
@@ -150,35 +153,37 @@ def _typical_partners(members: DataFrame) -> DataFrame:
     return chosen.where(F.col("doc_id") != F.col("partner"))
 
 
-def _tiles(clustered: DataFrame, block_rows: int) -> DataFrame:
+def _tiles(clustered: DataFrame, sketches: DataFrame, block_rows: int) -> DataFrame:
     """Deal out each bucket so that any two members of different clusters meet in one ``tile``.
 
     The largest cluster is cut into blocks with negative numbers, which need not meet each other.
-    All other members are cut into blocks from 0 up, which meet every block and themselves.
+    All other members are cut into blocks from 0 up, which meet every block and themselves. A bucket
+    that fits into one block is not cut.
     """
-    sizes = clustered.groupBy("bucket", "cluster").agg(F.count("*").alias("size"))
-    largest, others = F.max("size"), F.sum("size") - F.max("size")
-    mixed = sizes.groupBy("bucket").agg(
-        F.sum("size").alias("n_rows"),
-        F.max_by("cluster", "size").alias("main"),
-        F.ceil(largest / block_rows).alias("main_blocks"),
+    clusters = clustered.groupBy("bucket", "cluster").agg(F.sum("load").alias("load"))
+    largest, others = F.max("load"), F.sum("load") - F.max("load")
+    is_cut = F.sum("load") > block_rows
+    mixed = clusters.groupBy("bucket").agg(
+        F.sum("load").alias("n_rows"),
+        F.max_by("cluster", "load").alias("main"),
+        F.when(is_cut, F.ceil(largest / block_rows)).otherwise(0).alias("main_blocks"),
         F.ceil(others / block_rows).alias("other_blocks"),
     )
     mixed = materialize(mixed.where(F.col("other_blocks") > 0), "mixed-buckets")
     rows = split_at_random(clustered, ["bucket"], ["doc_id"], mixed).join(mixed).merged()
+    rows = rows.join(sketches, "doc_id")
 
     main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
-    is_main = (F.col("cluster") == F.col("main")) & (F.col("n_rows") > block_rows)
-    draw = F.xxhash64("doc_id")
+    is_main, draw = (F.col("cluster") == F.col("main")) & (main_blocks > 0), F.xxhash64("doc_id")
     block = F.when(is_main, -1 - F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, other_blocks))
-    first_met = F.when(is_main | (F.col("n_rows") <= block_rows), 0).otherwise(-main_blocks)
-    rows = rows.withColumns({"block": block, "met": F.explode(F.sequence(first_met, other_blocks - 1))})
+    met = F.sequence(F.when(is_main, 0).otherwise(-main_blocks), other_blocks - 1)
+    rows = rows.withColumns({"block": block, "met": F.explode(met)})
     return rows.select(
         F.xxhash64("bucket", F.least("block", "met"), F.greatest("block", "met")).alias("tile"),
         F.pmod("bucket", N_REGISTERS).alias("band"),
         F.signum(F.col("block") - F.col("met")).cast("int").alias("side"),
-        "doc_id",
         "cluster",
+        *sketches.columns,
     )
 
 

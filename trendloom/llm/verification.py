@@ -13,8 +13,7 @@ from trendloom.llm.hyperminhash import N_REGISTERS, Sketches, shingle_sets
 
 LINKS = "doc_id bigint, partner bigint"
 
-# A tile compares its LEFT rows with its RIGHT rows, or else its BOTH rows among themselves.
-LEFT, BOTH, RIGHT = -1, 0, 1
+_PAIRS_AT_ONCE = 16_384
 
 
 @dataclass(frozen=True)
@@ -32,14 +31,15 @@ class Verifier:
 
     def link_pairs(self, batches: Batches) -> Batches:
         """Of rows that hold a document and a ``partner``, those that are near duplicates."""
-        for rows in slices(batches, ["text", "partner_text"]):
+        texts = ("text", "partner_text")
+        for rows in slices(batches, texts):
             sketches = Sketches(
                 pa.concat_arrays([rows["registers"], rows["partner_registers"]]),
                 pa.concat_arrays([rows["n_shingles"], rows["partner_n_shingles"]]),
             )
             own = np.arange(len(rows))
             rows = rows.filter(sketches.may_reach(own, own + len(rows), float(self.threshold)))
-            sets = (shingle_sets(rows[name], self.shingle_words) for name in ("text", "partner_text"))
+            sets = (shingle_sets(rows[name], self.shingle_words) for name in texts)
             linked = [self._similar(one, [other])[0] for one, other in zip(*sets, strict=True)]
             yield rows.select(["doc_id", "partner"]).filter(np.array(linked, bool))
 
@@ -64,22 +64,18 @@ class Verifier:
             links = np.unique(np.stack([before, cluster])[:, before != cluster], axis=1)
             yield pa.record_batch(list(links), ["doc_id", "partner"])
 
-    def _plausible_pairs(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The tile's pairs in different clusters that share no earlier band and may be similar."""
-        side, cluster = tile["side"].to_numpy(), tile["cluster"].to_numpy()
-        across = (side[:, None] < side) & (cluster[:, None] != cluster)
-        left, right = np.nonzero(across | (side == BOTH) & (cluster[:, None] < cluster))
-
-        sketches = Sketches(tile["registers"], tile["n_shingles"])
-        band = tile["band"][0].as_py()
+    def _plausible_pairs(self, tile: pa.RecordBatch) -> np.ndarray:
+        """The tile's pairs that share no earlier band and may be similar, ordered by the first."""
+        sketches, band = Sketches(tile["registers"], tile["n_shingles"]), tile["band"][0].as_py()
         earlier = sketches.registers[:, : band * self.band_width]
         factors = mix(np.arange(1, self.band_width + 1, dtype=np.uint64))
         earlier = earlier.reshape(len(tile), band, self.band_width) @ factors
-        is_first = (earlier[left] != earlier[right]).all(axis=1)
-        left, right = left[is_first], right[is_first]
 
-        plausible = sketches.may_reach(left, right, float(self.threshold))
-        return left[plausible], right[plausible]
+        plausible = []
+        for pairs in _open_pairs(tile["side"].to_numpy(), tile["cluster"].to_numpy()):
+            pairs = pairs[:, (earlier[pairs[0]] != earlier[pairs[1]]).all(axis=1)]
+            plausible.append(pairs[:, sketches.may_reach(*pairs, float(self.threshold))])
+        return np.concatenate(plausible, axis=1)
 
     def _similar(self, shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         """Whether each of the other sets reaches the threshold with this one, in whole numbers."""
@@ -90,5 +86,16 @@ class Verifier:
         return self.threshold.denominator * shared >= self.threshold.numerator * union
 
 
+def _open_pairs(side: np.ndarray, cluster: np.ndarray) -> Iterator[np.ndarray]:
+    """A tile's pairs in different clusters, some at a time, as two rows of row numbers.
+
+    Side -1 meets side 1. A tile of a single block has only side 0, which meets itself.
+    """
+    for rows in np.array_split(np.arange(len(side)), len(side) ** 2 // _PAIRS_AT_ONCE + 1):
+        across = (side[rows, None] < side) & (cluster[rows, None] != cluster)
+        left, right = np.nonzero(across | (side == 0) & (cluster[rows, None] < cluster))
+        yield np.stack([rows[left], right])
+
+
 def _by_row(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((left[start], right[start:end]) for start, end in pairwise(run_bounds(left)))
