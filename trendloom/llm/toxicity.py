@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trendloom.llm.batches import Batches, Words, raw_bytes, run_starts, slices
 from trendloom.llm.noisy_or import Bags, NoisyOr, fit_noisy_or
+from trendloom.llm.samples import hash_sample
 from trendloom.llm.text import identified, texts_of, whole_text
 from trendloom.operators.arrays import grouped
 from trendloom.scratch import materialize
@@ -95,8 +96,8 @@ def fit_toxicity(
     texts = texts_of(documents)
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = materialize(drawn.limit(max_documents), "drawn-labels")
+    known = materialize(known.join(texts, "doc_id", "left_semi"), "known-labels")
+    drawn = hash_sample(known, "doc_id", max_documents, known.count())
     sample = materialize(texts.join(F.broadcast(drawn), "doc_id"), "labelled-sample")
     features = _telling_features(sample, max_features)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.llm.batches import Batches, offsets_of, spread
+from trendloom.llm.samples import hash_sample
 from trendloom.operators.frames import collect_bounded
 from trendloom.scratch import materialize
 from trendloom.session import parallelism
@@ -112,9 +113,10 @@ class _Sphere:
     def around(cls, data: DataFrame, n_pivots: int) -> "_Sphere":
         """Measure all data, and take as pivots the rows whose ids have the smallest hashes."""
         norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-        width, scale = data.agg(F.max(F.size("embedding")), F.max(norm)).first()
+        measures = F.count("*"), F.max(F.size("embedding")), F.max(norm)
+        n_rows, width, scale = data.agg(*measures).first()
         width, scale = width or 0, scale or 1.0
-        drawn = data.orderBy(F.xxhash64("vec_id")).limit(n_pivots).toArrow()["embedding"]
+        drawn = hash_sample(data, "vec_id", n_pivots, n_rows).toArrow()["embedding"]
         vectors = _matrix(drawn.combine_chunks(), width) if len(drawn) else np.zeros((1, width))
         return cls(width, scale, _in_walking_order(np.unique(_lifted(vectors / scale), axis=0)))
 
