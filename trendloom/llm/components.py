@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.skew import salted_join
+from trendloom.operators.skew import salted_join, split_at_random
 from trendloom.scratch import materialize
 
 
@@ -17,9 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(_edges(links, *map(F.col, links.columns)), "edges")
     while True:
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
-        above = parents.toDF("low", "above_low")
-        joined = salted_join(edges, above, ["low"], ["high"], "left").join(parents, "high")
+        smallest = F.min("low").alias("parent"), F.count("*").alias("n_rows")
+        counted = materialize(edges.groupBy("high").agg(*smallest), "parents")
+        parents = counted.drop("n_rows")
+        joined = salted_join(edges, parents.toDF("low", "above_low"), ["low"], ["high"], "left")
+        joined = split_at_random(joined, ["high"], ["low"], counted).join(parents).merged()
+
         to_parent = F.col("low") == F.col("parent")
         one_end = F.when(to_parent, F.col("high")).otherwise(F.col("parent"))
         moved = (~to_parent | F.col("above_low").isNotNull()).alias("moved")
