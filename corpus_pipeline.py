@@ -40,13 +40,15 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that this leaves without a word goes. One that loses no line stays as it is, even
     with a null text. Repeated rows fare alike.
     """
-    cleaned = remove_frequent_lines(docs, F.struct("*").alias("row"), min_docs=10)
-    untouched, text = F.col("n_dropped") == 0, F.col("text")
-    edited = F.col("row").withField("text", text)
-    if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    row = F.when(untouched, F.col("row")).otherwise(edited)
-    return cleaned.where(untouched | (strip_space(text) != "")).select(F.inline(F.array(row)))
+    text, others = F.col("text"), F.struct("*").dropFields("text").alias("others")
+    cleaned = remove_frequent_lines(docs, others, text.isNotNull().alias("had_text"), min_docs=10)
+    untouched = F.col("n_dropped") == 0
+    columns = {name: F.col("others")[name] for name in docs.columns}
+    columns["text"] = F.when(F.col("had_text"), text)
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(F.length(text))
+    kept = cleaned.where(untouched | (strip_space(text) != ""))
+    return kept.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
