@@ -75,21 +75,26 @@ def retrain_as_quotes_grow(
 ) -> DataStreamWriter:
     """Train anew each time the quotes have grown ``growth``-fold, and publish to ``models``.
 
-    Growth counts from the last attempt, which ``output/attempts`` records. A model that is not good
-    enough to publish therefore causes no refit on the next batch.
+    Growth counts from the last attempt, so a model that is not good enough to publish causes no
+    refit on the next batch. ``output/growth`` records that size, and an upper bound on the present
+    one, which spares most batches a count of the store.
     """
     spark = downloads.sparkSession
-    store, attempts = QuoteStore(spark, f"{output}/quotes"), f"{output}/attempts"
+    store, record = QuoteStore(spark, f"{output}/quotes"), f"{output}/growth"
 
     def update(batch: DataFrame, _: int) -> None:
         store.merge(batch)
-        quotes, last = store.table.read(), current_version(spark, attempts)
-        n_quotes = quotes.count()
-        if last is None or n_quotes > growth * last.notes["n_quotes"]:
-            with new_version(spark, attempts) as attempt:
-                attempt.notes["n_quotes"] = n_quotes
-                rows = materialize(labelled_quotes(quotes), "labelled-quotes")
-                _publish_if_skilled(spark, rows, models, n_quotes, settings)
+        last = current_version(spark, record)
+        n_tried, at_most = (last.notes["n_tried"], last.notes["at_most"]) if last else (0, 0)
+        at_most += batch.count()
+        if at_most > growth * n_tried:
+            at_most = store.table.read().count()
+        if at_most > growth * n_tried:
+            n_tried = at_most
+            rows = materialize(labelled_quotes(store.table.read()), "labelled-quotes")
+            _publish_if_skilled(spark, rows, models, n_tried, settings)
+        with new_version(spark, record) as version:
+            version.notes.update(n_tried=n_tried, at_most=at_most)
 
     return each_batch(downloads, output, update)
 
