@@ -6,10 +6,11 @@ of ``distinct`` bytes escapes with odds ``distinct`` to ``total``. After an esca
 the longer context could have coded are excluded from the shorter one.
 
 The trie is a Spark table, so it may grow with the corpus. A sequence of bytes is stored as the
-number that has a one bit and then those bytes.
+number that has a one bit and then those bytes. A gram is a byte with its longest context.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,62 +39,40 @@ _BOUNDARY = 0xFF
 class PpmModel:
     """A pretrained model with contexts of up to ``order`` bytes.
 
-    ``trie`` has a row for each context and byte seen after it, with their sequence as ``key``, its
-    count ``n`` and the byte's ``log10`` probability. It has another for each context, with the
-    negated sequence as ``key`` and the cost of escaping from it. Write the table to keep a model.
+    ``trie`` has a row for each context and byte seen after it, with their sequence as ``key``, and
+    one for each context, with its negated sequence. Each has its count ``n`` and a ``term``. A
+    byte's log10 probability is that of a uniform guess plus the terms of all rows on its path, so
+    they can be looked up anywhere and in any order. Write the table to keep a model.
     """
 
     trie: DataFrame
     order: int
 
-    def score(self, documents: DataFrame, max_shared_grams: int = 2**20) -> DataFrame:
+    def score(self, documents: DataFrame, max_shared_rows: int = 2**20) -> DataFrame:
         """Per ``doc_id``: the log10 probability ``score`` of its text, and ``bits_per_byte``.
 
         A to Z are read in lower case, and the end of the text is coded as one more byte, so an
-        empty text has a score too. The ``max_shared_grams`` most frequent sequences are broadcast
+        empty text has a score too. The trie's ``max_shared_rows`` most frequent rows are broadcast
         and all others are joined, so that bound changes the plan and never a result. Rows that
         share an id get one row, their mean.
         """
-        longest = self.trie.where(F.col("key") >= _lead_bit(self.order + 1))
-        frequent = most_frequent(longest, max_shared_grams).select("key", "log10").toArrow()
-        shared = documents.sparkSession.sparkContext.broadcast(
-            (pd.Index(frequent["key"].to_numpy()), np.append(frequent["log10"].to_numpy(), 0.0))
-        )
-        order = self.order
+        frequent = most_frequent(self.trie, max_shared_rows).select("key", "term").toArrow()
+        crown = documents.sparkSession.sparkContext.broadcast(_Crown(frequent, self.order))
 
         def look_up(batches: Batches) -> Batches:
-            for rows in slices(batches):
-                yield _frequent_part(rows, order, *shared.value)
+            return map(crown.value.score, slices(batches))
 
-        schema = "doc_id bigint, n_bytes bigint, log10 double, rest array<bigint>"
+        schema = "doc_id bigint, n_bytes bigint, term double, rest array<bigint>"
         begun = materialize(texts_of(documents).mapInArrow(look_up, schema), "frequent-grams")
-        rest = begun.select("doc_id", F.explode("rest").alias("gram"))
-        costs = materialize(self._walk(rest.select("gram").distinct()), "other-grams")
-        rest = salted_join(rest, costs, ["gram"], ["doc_id"]).drop("gram")
+        rest = begun.select("doc_id", F.explode("rest").alias("key"))
+        rest = salted_join(rest, self.trie, ["key"], ["doc_id"]).select("doc_id", "term")
 
         parts = begun.drop("rest").unionByName(rest, allowMissingColumns=True)
         return parts.groupBy("doc_id").agg(
-            (F.sum("log10") / F.count("n_bytes")).alias("score"),
-            (-F.sum("log10") / math.log10(2) / F.sum("n_bytes")).alias("bits_per_byte"),
+            (F.sum("term") / F.count("n_bytes")).alias("score"),
+            (-F.sum("term") / math.log10(2) / F.sum("n_bytes")).alias("bits_per_byte"),
         )
 
-    def _walk(self, grams: DataFrame) -> DataFrame:
-        """The ``log10`` probability of each gram's last byte, with all escapes that it takes."""
-        gram, keys = F.col("gram"), []
-        for length in range(self.order + 1):
-            keys += [-_last_bytes(F.shiftright(gram, 8), length), _last_bytes(gram, length + 1)]
-        steps = grams.select("gram", F.posexplode(F.array(*keys)).alias("step", "key"))
-        steps = salted_join(steps, self.trie.drop("n"), ["key"], ["gram"], "left")
-
-        # From the shortest context on, one that knows the byte overrules all that came before.
-        def lengthen(so_far: Column, step: Column) -> Column:
-            return step["log10"] + F.when(step["key"] > 0, 0.0).otherwise(so_far)
-
-        in_trie = F.when(F.col("log10").isNotNull(), F.struct("step", "key", "log10"))
-        path = F.sort_array(F.collect_list(in_trie))
-        uniform = F.lit(-math.log10(_ALPHABET))
-        return steps.groupBy("gram").agg(F.aggregate(path, uniform, lengthen).alias("log10"))
-
 
 def fit_ppm(documents: DataFrame, order: int = 5) -> PpmModel:
     """Build the trie from every byte of every document; nothing is pruned.
@@ -102,7 +81,8 @@ def fit_ppm(documents: DataFrame, order: int = 5) -> PpmModel:
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
-    grams = count_keys(texts_of(documents), lambda texts: pa.array(_grams(texts, order)[0]), "bigint")
+    texts = texts_of(documents)
+    grams = count_keys(texts, lambda column: pa.array(_grams(column, order)[0]), "bigint")
 
     def edge(length: int) -> Column:
         key, shorter = (_last_bytes(F.col("key"), n_bytes) for n_bytes in (length + 1, length))
@@ -113,26 +93,75 @@ def fit_ppm(documents: DataFrame, order: int = 5) -> PpmModel:
     edges = edges.withColumn("context", F.shiftright("key", 8))
     mass = F.sum(F.col("n") + 1).over(Window.partitionBy("context"))
     edges = materialize(edges.withColumn("mass", mass), "edges")
-
-    coded = edges.select("key", "n", F.log10(F.col("n") / F.col("mass")).alias("log10"))
-    escapes = materialize(_escapes(edges), "escapes")
-    return PpmModel(coded.unionByName(escapes, allowMissingColumns=True), order)
+    return PpmModel(materialize(_terms(edges), "trie"), order)
 
 
-def _escapes(edges: DataFrame) -> DataFrame:
-    """Each context's escape probability, times what exclusion gains in the next shorter context.
+def _terms(edges: DataFrame) -> DataFrame:
+    """What each context, and each byte seen in it, changes in the code of the next shorter context.
 
-    Whatever follows a context also follows its shorter ones, so exactly its own bytes are excluded
-    there. Below the empty context, every byte of the alphabet has a count of one.
+    A context adds the cost of escaping from it, less what exclusion then gains: whatever follows
+    it also follows the shorter context, so exactly its own bytes are excluded there. A byte that it
+    has seen takes all that back and puts its own probability in place. Below the empty context,
+    every byte of the alphabet has a count of one.
     """
-    below = edges.select(
-        F.col("key").alias("shorter"), F.col("n").alias("n_below"), F.col("mass").alias("mass_below")
-    )
-    mass_below = F.max(F.coalesce("mass_below", F.lit(_ALPHABET)))
-    gain = F.try_divide(mass_below, mass_below - F.sum(F.coalesce("n_below", F.lit(1))))
-    escape = F.count("*") / F.max("mass")
-    contexts = edges.join(below, "shorter", "left").groupBy((-F.col("context")).alias("key"))
-    return contexts.agg(F.log10(escape * gain).alias("log10"))
+    below = edges.select("key", "n", "mass").toDF("shorter", "n_below", "mass_below")
+    edges = edges.join(below, "shorter", "left").fillna({"n_below": 1, "mass_below": _ALPHABET})
+    context, mass, mass_below = Window.partitionBy("context"), F.col("mass"), F.col("mass_below")
+
+    n_distinct = F.count("*").over(context)
+    gain = mass_below / F.greatest(mass_below - F.sum("n_below").over(context), F.lit(1))
+    escape = F.log10(n_distinct / mass * gain)
+    own = F.log10(F.col("n") / mass) - F.log10(F.col("n_below") / mass_below) - escape
+
+    def row(key: Column, count: Column, term: Column) -> Column:
+        return F.struct(key.alias("key"), count.alias("n"), term.alias("term"))
+
+    of_byte = row(F.col("key"), F.col("n"), own)
+    of_context = row(-F.col("context"), mass - n_distinct, escape)
+    is_first = F.col("key") == F.min("key").over(context)
+    rows = F.when(is_first, F.array(of_context, of_byte)).otherwise(F.array(of_byte))
+    return edges.select(rows.alias("rows")).select(F.inline("rows"))
+
+
+class _Crown:
+    """The most frequent rows of a trie. With any row, they hold its whole path from the root."""
+
+    def __init__(self, rows: pa.Table, order: int) -> None:
+        self._order = order
+        self._keys = pd.Index(rows["key"].to_numpy())
+        # Both arrays end with an extra zero, which the keys that are not found take.
+        self._terms = np.append(rows["term"].to_numpy(), 0.0)
+        self._path_sums = np.zeros_like(self._terms)
+        grams = np.flatnonzero(self._keys >= _lead_bit(order + 1))
+        for keys in _path(self._keys.to_numpy()[grams], order):
+            self._path_sums[grams] += self._terms[self._keys.get_indexer(keys)]
+
+    def score(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Per text, the sum of the terms that are known here, and the keys of the ``rest``."""
+        grams, offsets = _grams(rows["text"], self._order)
+        found = self._keys.get_indexer(grams)
+        terms, rare = self._path_sums[found], np.flatnonzero(found < 0)
+
+        keys = np.column_stack(list(_path(grams[rare], self._order)))
+        found = self._keys.get_indexer(keys.ravel()).reshape(keys.shape)
+        terms[rare] = self._terms[found].sum(axis=1)
+        owner = np.searchsorted(offsets, rare[np.nonzero(found < 0)[0]], "right") - 1
+        n_bytes = np.diff(offsets)
+        return pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "n_bytes": n_bytes,
+                "term": np.add.reduceat(terms, offsets[:-1]) - n_bytes * math.log10(_ALPHABET),
+                "rest": grouped(owner, len(rows), keys[found < 0]),
+            }
+        )
+
+
+def _path(grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length of context, the keys of that context and of the grams' last byte in it."""
+    for length in range(order + 1):
+        key = (grams & (_lead_bit(length + 1) - 1)) | _lead_bit(length + 1)
+        yield from (-(key >> 8), key)
 
 
 def _lead_bit(n_bytes: int) -> int:
@@ -155,24 +184,3 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         early = offsets[:-1] + place
         grams[early[early < offsets[1:]]] |= _lead_bit(order + 1) - _lead_bit(place + 1)
     return grams, offsets
-
-
-def _frequent_part(
-    rows: pa.RecordBatch, order: int, frequent: pd.Index, log10: np.ndarray
-) -> pa.RecordBatch:
-    """Per text, the cost of its ``frequent`` grams and a list of the others.
-
-    ``log10`` ends with an extra zero, which the grams that are not found take.
-    """
-    grams, offsets = _grams(rows["text"], order)
-    found = frequent.get_indexer(grams)
-    missed = np.flatnonzero(found < 0)
-    owner = np.searchsorted(offsets, missed, "right") - 1
-    return pa.record_batch(
-        {
-            "doc_id": rows["doc_id"],
-            "n_bytes": np.diff(offsets),
-            "log10": np.add.reduceat(log10[found], offsets[:-1]),
-            "rest": grouped(owner, len(rows), grams[missed]),
-        }
-    )
