@@ -7,6 +7,7 @@ from trendloom.llm.sharding import (
     Shard,
     assign_shards,
     even_tree,
+    extended,
     plan_moves,
     shard_of,
     write_shards,
@@ -29,10 +30,14 @@ def test_shards_fill_by_weight_and_slots_have_no_gaps(ids):
         assert sorted(slots) == list(range(len(slots)))
 
 
-def test_a_shard_in_a_new_region_takes_rows_only_into_itself(ids):
-    moves = plan_moves(ids, even_tree(8), even_tree(9)).toPandas()
-    assert set(moves.new_shard) == {8} and set(moves.old_shard) == set(range(8))
-    assert len(moves) == pytest.approx(N_IDS / 9, rel=0.05)
+@pytest.mark.parametrize(
+    "grown", [even_tree(9), extended(even_tree(5), Shard("region-0", "rack-1", 5))]
+)
+def test_a_new_region_or_generation_takes_rows_only_into_itself(ids, grown):
+    *old, new = grown
+    moves = plan_moves(ids, old, grown).toPandas()
+    assert set(moves.new_shard) == {new.number} and set(moves.old_shard) == set(range(len(old)))
+    assert len(moves) == pytest.approx(N_IDS / len(grown), rel=0.05)
 
 
 def test_rows_only_enter_the_subtrees_that_gained_weight(ids):

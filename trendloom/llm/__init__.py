@@ -4,6 +4,7 @@ Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text`
 docstring says more, each of them treats awkward input like this:
 
 * A row without an id cannot be named in a result and takes no part.
+* An id names one text. Its row may be repeated, and each operator says what then happens.
 * A null text is an empty text, and bytes that are not UTF-8 are read as U+FFFD.
 * A text is always processed whole, however long it is.
 * No rows in give no rows out, with the usual columns.

@@ -17,7 +17,7 @@ from trendloom.llm.near_duplicates import find_near_duplicates
 from trendloom.llm.ppm import fit_ppm
 from trendloom.llm.quality import judge_quality
 from trendloom.llm.sentence_pieces import SentencePieces
-from trendloom.llm.sharding import assign_shards, even_tree, shard_of
+from trendloom.llm.sharding import assign_shards, even_tree, extended, shard_of
 from trendloom.llm.text import whole_text
 from trendloom.llm.toxicity import fit_toxicity
 from trendloom.llm.unigrams import fit_unigrams
@@ -78,13 +78,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among eight, and its shard once a ninth is added."""
+    tree = even_tree(8)
     placed = assign_shards(
         read_table(spark, data_dir, "documents"),
-        even_tree(8),
+        tree,
         (F.octet_length(whole_text()).cast("bigint") + 1).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
     )
-    grown = shard_of(F.col("doc_id"), even_tree(9)).alias("grown_shard")
+    with_ninth = extended(tree, tree[-1]._replace(number=len(tree)))
+    grown = shard_of(F.col("doc_id"), with_ninth).alias("grown_shard")
     law = F.lit("key").alias("law")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 

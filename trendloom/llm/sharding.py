@@ -23,20 +23,25 @@ _CHILDREN = "array<array<struct<node: int, name: string, weight: double>>>"
 
 
 class Shard(NamedTuple):
-    """A leaf of the tree. Racks and regions weigh as much as their shards together."""
+    """A leaf of the tree. Racks and regions weigh as much as their shards together.
+
+    The shards that a region gains in a later ``generation`` draw as a subtree of their own.
+    """
 
     region: str
     rack: str
     number: int
     weight: float = 1.0
+    generation: int = 0
 
+    @property
+    def path(self) -> tuple[str, str, int]:
+        """The names of the nodes on the way from the root to the shard."""
+        return f"{self.region}@{self.generation}", self.rack, self.number
 
-def even_tree(n_shards: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
-    """Equal shards that fill one rack and region after the other.
 
-    A shard that opens a new region takes documents only into itself. One that joins a region also
-    draws some into that region's older shards.
-    """
+def even_tree(n_shards: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
+    """Equal shards that fill one rack and region after the other."""
     racks = [number // shards_per_rack for number in range(n_shards)]
     return [
         Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number)
@@ -44,6 +49,12 @@ def even_tree(n_shards: int, shards_per_rack: int = 2, racks_per_region: int = 2
     ]
 
 
+def extended(tree: Sequence[Shard], *added: Shard) -> list[Shard]:
+    """The tree with a new generation of shards. Documents move only into those, in any rack."""
+    generation = max(shard.generation for shard in tree) + 1
+    return [*tree, *(shard._replace(generation=generation) for shard in added)]
+
+
 def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     """The number of the shard that a key belongs to. A shard of weight zero gets nothing."""
     if len({shard.number for shard in tree}) < len(tree):
@@ -100,7 +111,7 @@ def _children_by_level(tree: Sequence[Shard]) -> Iterator[list[list[dict]]]:
     for depth in range(1, _DEPTH + 1):
         weights = Counter()
         for shard in tree:
-            weights[shard[:depth]] += shard.weight
+            weights[shard.path[:depth]] += shard.weight
         nodes = {path: number for number, path in enumerate(+weights)}
         level = [[] for _ in parents]
         for path, number in nodes.items():
