@@ -53,7 +53,7 @@ def test_held_out_insults_are_found_and_located(model, documents):
 
 def test_odd_texts_are_clean_but_the_end_of_a_long_one_is_read(model, documents):
     clean = numbered(ODD_TEXTS) * 2
-    rows = documents([*clean, *numbered([f"{ODD_TEXTS[-1]} Su nitwit."], first_id=5_000)])
+    rows = documents([*clean, *numbered([f"{ODD_TEXTS[-1]} Su “nitwit”."], first_id=5_000)])
     scores = model.score(rows).orderBy("doc_id").collect()
     assert [0 < row.score < 0.5 for row in scores] == [True] * len(clean) + [False]
     assert_same_rows(model.drop_toxic(rows), documents(clean).dropna(subset="doc_id"))

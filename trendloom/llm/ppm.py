@@ -34,6 +34,9 @@ _ALPHABET = 256
 # UTF-8 never uses this byte. It fills the context before a text, and ends the text.
 _BOUNDARY = 0xFF
 
+# In unfamiliar text every byte needs the keys of a whole path, so scoring takes small slices.
+_SLICE_BYTES = 256 << 10
+
 
 @dataclass(frozen=True)
 class PpmModel:
@@ -60,7 +63,7 @@ class PpmModel:
         crown = documents.sparkSession.sparkContext.broadcast(_Crown(frequent, self.order))
 
         def look_up(batches: Batches) -> Batches:
-            return map(crown.value.score, slices(batches))
+            return map(crown.value.score, slices(batches, max_bytes=_SLICE_BYTES))
 
         schema = "doc_id bigint, n_bytes bigint, term double, rest array<bigint>"
         begun = materialize(texts_of(documents).mapInArrow(look_up, schema), "frequent-grams")

@@ -24,6 +24,9 @@ from trendloom.scratch import materialize
 _IN_WORD = np.array([bytes([value]).isalnum() or value >= 0x80 for value in range(256)])
 _ENDS_SENTENCE = np.array([value in b".!?\n" for value in range(256)])
 
+# Punctuation beyond ASCII that clings to words and would hide their beginnings and endings.
+_TYPOGRAPHIC_MARKS = "‘’‚“”„«»‹›…–—¿¡"
+
 # The lengths, in letters, of the beginnings and endings that are features beside the whole word.
 _BEGINNINGS = range(3, 9)
 _ENDINGS = range(3, 6)
@@ -131,7 +134,8 @@ class _Sentences:
 
         coded = words.strings().dictionary_encode()
         self.word_codes, self.n_codes = coded.indices.to_numpy(), len(coded.dictionary)
-        self._marked = pc.binary_join_element_wise("<", pc.utf8_lower(coded.dictionary), ">", "")
+        bare = pc.utf8_trim(pc.utf8_lower(coded.dictionary), _TYPOGRAPHIC_MARKS)
+        self._marked = pc.binary_join_element_wise("<", bare, ">", "")
 
     def word_features(self) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """For each kind of feature: the codes of the words that have one, and those features."""
