@@ -21,7 +21,7 @@ from trendloom.operators.arrays import from_matrix, to_matrix
 from trendloom.operators.frames import collect_bounded
 from trendloom.operators.kdtree import Boxes, KdTree
 from trendloom.scratch import materialize
-from trendloom.session import parallelism
+from trendloom.session import parallelism, share
 
 # A cell is named by its group and by the path of leaves that leads to it.
 CELL = ("group", "cell")
@@ -101,7 +101,7 @@ def _grow_trees(sample: DataFrame, leaf_points: int) -> DataFrame:
 
 def _broadcast_level(nodes: DataFrame, max_nodes: int) -> _Level:
     trees = {group: _boxes(own) for group, own in _by_group(collect_bounded(nodes, max_nodes))}
-    shared = nodes.sparkSession.sparkContext.broadcast(trees)
+    shared = share(nodes.sparkSession, trees)
 
     def level(points: DataFrame, step: _Step) -> DataFrame:
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

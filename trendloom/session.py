@@ -1,12 +1,13 @@
 """Session set-up, and helpers that size work to the cluster it runs on."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Cutting work into several parts per task slot evens out parts of unequal size.
@@ -55,3 +56,18 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor(max_workers=max(1, len(inheriting))) as pool:
         futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value with its classes, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
+class _WithClasses:
+    """Is unpickled as the value itself. Broadcasts use plain pickle, which only names classes."""
+
+    def __init__(self, value: Any) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
