@@ -26,6 +26,7 @@ from trendloom.llm.text import texts_of
 from trendloom.operators.arrays import grouped
 from trendloom.operators.skew import salted_join
 from trendloom.scratch import materialize
+from trendloom.session import share
 
 MAX_ORDER = 6
 
@@ -60,7 +61,7 @@ class PpmModel:
         share an id get one row, their mean.
         """
         frequent = most_frequent(self.trie, max_shared_rows).select("key", "term").toArrow()
-        crown = documents.sparkSession.sparkContext.broadcast(_Crown(frequent, self.order))
+        crown = share(documents.sparkSession, _Crown(frequent, self.order))
 
         def look_up(batches: Batches) -> Batches:
             return map(crown.value.score, slices(batches, max_bytes=_SLICE_BYTES))
