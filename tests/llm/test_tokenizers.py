@@ -15,7 +15,7 @@ from trendloom.llm.chunks import ChunkTable, split_chunks, tokenizer_file
 from trendloom.llm.queries import SENTENCE_PIECE_FILE
 from trendloom.llm.sentence_pieces import SentencePieces
 
-PARTS = [*"    ab1.'\n\t\r▁é日😀  \x85", "the", "'s", "<|endoftext|>"]
+PARTS = [*"    ab1.,!'\n\t\r▁é日😀  \x85", "the", "'s", "<|endoftext|>"]
 tricky_texts = st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1)
 
 

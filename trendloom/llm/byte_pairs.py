@@ -1,6 +1,7 @@
 """Token ids from a byte-level BPE vocabulary of the ``tokenizers`` library."""
 
 import json
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -10,12 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from trendloom.llm.batches import Batches, binary_column, offsets_of, raw_bytes, slices
-from trendloom.llm.chunks import CHUNK_SLICE_BYTES, ChunkTable, chunk_starts, framed
+from trendloom.llm.chunks import CHUNK_SLICE_BYTES, ChunkTable, framed, word_starts
 from trendloom.llm.text import texts_of
 
 # A call to the library costs more than a word does, so chunks go to it strung together.
 _CHUNKS_PER_CALL = 64
 
+_PUNCTUATION = ".,;:!?"
+_IS_PUNCTUATION = np.array([chr(value) in _PUNCTUATION for value in range(256)])
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
+
 
 class BytePairs:
     """A vocabulary and the id that ends each document. The file is read once and sent along.
@@ -31,8 +36,9 @@ class BytePairs:
         splitter = parsed["pre_tokenizer"] or {}
         is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         changes = [parsed[step] for step in ("normalizer", "truncation", "padding")]
-        changes += [token["lstrip"] or token["rstrip"] for token in parsed["added_tokens"]]
-        changes += [" " in token["content"] for token in parsed["added_tokens"]]
+        for token in parsed["added_tokens"]:
+            could_be_cut = set(token["content"]) & {" ", *_PUNCTUATION}
+            changes += [token["lstrip"], token["rstrip"], could_be_cut]
         if not is_plain or splitter["add_prefix_space"] or any(changes):
             raise ValueError(f"{vocabulary_file} is not a plain byte-level vocabulary")
 
@@ -48,8 +54,10 @@ class BytePairs:
     def encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """For one task: a function from texts to all their ids, and the offsets of each text's."""
         definition, widths = self._vocabulary.value
+        # A task has one core, so the library must start no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
-        table = ChunkTable(lambda chunks: _segment(tokenizer, widths, chunks))
+        table = ChunkTable(lambda chunks: _segment(tokenizer, widths, chunks), cuts=_cuts)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             ids = framed(table.encode(texts), None, self.end_id)
@@ -72,12 +80,20 @@ class BytePairs:
         return texts.mapInArrow(to_ids, schema)
 
 
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Punctuation never joins the letter before it. Cutting it off leaves fewer distinct chunks."""
+    starts = word_starts(data)
+    marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
+    starts[marks] = _IS_LETTER[data[marks - 1]]
+    return starts
+
+
 def _segment(tokenizer: Tokenizer, widths: np.ndarray, chunks: pa.Array) -> pa.ListArray:
     """The ids of each chunk. Two chunks are strung together only where a text would be cut too."""
     data, bounds = raw_bytes(chunks)
-    apart = ~chunk_starts(data)[bounds] | (np.arange(len(bounds)) % _CHUNKS_PER_CALL == 0)
+    apart = ~_cuts(data)[bounds] | (np.arange(len(bounds)) % _CHUNKS_PER_CALL == 0)
     strings = binary_column(data, bounds[apart]).view(pa.string()).to_pylist()
-    encodings = (tokenizer.encode(string, add_special_tokens=False) for string in strings)
-    ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in strings)
+    ids = np.concatenate([np.array(encoding.ids, np.int32) for (encoding,) in encodings])
     offsets = np.searchsorted(offsets_of(widths[ids]), bounds)
     return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)

@@ -19,6 +19,9 @@ CHUNK_SLICE_BYTES = 3 * SLICE_BYTES
 
 CHUNK_IDS = pa.schema({"key": pa.string(), "ids": pa.list_(pa.int32())})
 
+# Given bytes, whether a chunk may start at each offset up to their end.
+Cuts = Callable[[np.ndarray], np.ndarray]
+
 # A task's table stops growing at this size; other chunks are then segmented once per slice.
 _MAX_TABLE_BYTES = 48 << 20
 
@@ -33,7 +36,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def chunk_starts(data: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray) -> np.ndarray:
     """For each offset up to the end: whether a lone space is there, with a word right after it."""
     starts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
@@ -41,10 +44,10 @@ def chunk_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def split_chunks(texts: pa.Array) -> pa.ListArray:
+def split_chunks(texts: pa.Array, cuts: Cuts = word_starts) -> pa.ListArray:
     """The chunks of each text, which together are the whole text."""
     data, bounds = raw_bytes(texts)
-    starts = chunk_starts(data)
+    starts = cuts(data)
     # The word after a text's last byte belongs to the next text.
     starts[bounds[bounds > 0] - 1] = False
     starts[bounds] = True
@@ -67,14 +70,17 @@ class ChunkTable:
     """The ids of distinct chunks. It starts as ``known`` and has other chunks ``segment``-ed."""
 
     def __init__(
-        self, segment: Callable[[pa.Array], pa.ListArray], known: pa.Table | None = None
+        self,
+        segment: Callable[[pa.Array], pa.ListArray],
+        known: pa.Table | None = None,
+        cuts: Cuts = word_starts,
     ) -> None:
-        self._segment = segment
+        self._segment, self._cuts = segment, cuts
         self._known = CHUNK_IDS.empty_table() if known is None else known.cast(CHUNK_IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text: its chunks are joined to the table and put back by position."""
-        chunks = split_chunks(texts)
+        chunks = split_chunks(texts, self._cuts)
         coded = chunks.values.dictionary_encode()
         per_chunk = self._ids_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(per_chunk.offsets.take(chunks.offsets), per_chunk.values)
