@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ _CLASSES_PER_DOUBLING = 4
 
 
 def count_keys(
-    texts: DataFrame, keys_of: Callable[[pa.Array], pa.Array], key_type: str
+    texts: DataFrame, keys_of: Callable[[pa.Array], pa.Array | np.ndarray], key_type: str
 ) -> DataFrame:
     """How often ``keys_of`` finds each ``key`` in all texts together, as ``n``.
 
@@ -32,8 +33,7 @@ def count_keys(
     def count(batches: Batches) -> Batches:
         held = []
         for rows in slices(batches):
-            counted = keys_of(rows["text"]).value_counts()
-            held.append(pa.record_batch(counted.flatten(), ["key", "n"]))
+            held.append(pa.record_batch(_tally(keys_of(rows["text"])), ["key", "n"]))
             if sum(map(len, held)) > _HELD_KEYS:
                 yield from added_up(held)
                 held = []
@@ -53,3 +53,10 @@ def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
         if taken > max_rows:
             return counts.where(size_class > found_class)
     return counts
+
+
+def _tally(keys: pa.Array | np.ndarray) -> list[pa.Array | np.ndarray]:
+    """The distinct keys and their counts. Numbers are sorted several times faster than hashed."""
+    if isinstance(keys, np.ndarray):
+        return list(np.unique_counts(keys))
+    return keys.value_counts().flatten()

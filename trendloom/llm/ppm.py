@@ -85,8 +85,7 @@ def fit_ppm(documents: DataFrame, order: int = 5) -> PpmModel:
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
-    texts = texts_of(documents)
-    grams = count_keys(texts, lambda column: pa.array(_grams(column, order)[0]), "bigint")
+    grams = count_keys(texts_of(documents), lambda texts: _grams(texts, order)[0], "bigint")
 
     def edge(length: int) -> Column:
         key, shorter = (_last_bytes(F.col("key"), n_bytes) for n_bytes in (length + 1, length))
