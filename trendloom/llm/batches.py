@@ -26,6 +26,8 @@ def slices(
         sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in columns) + _ROW_BYTES
         for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and NumPy cannot reuse what Arrow's allocator holds on to.
+        pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Batches, key: str) -> Batches:

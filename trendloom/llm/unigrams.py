@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.batches import SLICE_BYTES, Batches, Words, slices
+from trendloom.llm.batches import Batches, Words, slices
 from trendloom.llm.counts import MAX_SHARED_KEY_BYTES, count_keys, most_frequent
 from trendloom.llm.text import texts_of
 from trendloom.operators.arrays import grouped
@@ -39,7 +39,7 @@ class UnigramModel:
         shared = documents.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
 
         def look_up(batches: Batches) -> Batches:
-            for rows in slices(batches, max_bytes=4 * SLICE_BYTES):
+            for rows in slices(batches):
                 yield _frequent_part(rows, shared.value)
 
         begun = materialize(texts_of(documents).mapInArrow(look_up, _BEGUN), "frequent-words")
