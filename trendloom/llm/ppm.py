@@ -35,8 +35,9 @@ _ALPHABET = 256
 # UTF-8 never uses this byte. It fills the context before a text, and ends the text.
 _BOUNDARY = 0xFF
 
-# In unfamiliar text every byte needs the keys of a whole path, so scoring takes small slices.
-_SLICE_BYTES = 256 << 10
+# In unfamiliar text every byte needs the keys of a whole path, so scoring takes this many bytes at
+# a time, also within one text.
+_STRETCH_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ class PpmModel:
         crown = share(documents.sparkSession, _Crown(frequent, self.order))
 
         def look_up(batches: Batches) -> Batches:
-            return map(crown.value.score, slices(batches, max_bytes=_SLICE_BYTES))
+            for rows in slices(batches, max_bytes=4 * _STRETCH_BYTES):
+                yield from crown.value.score(rows)
 
         schema = "doc_id bigint, n_bytes bigint, term double, rest array<bigint>"
         begun = materialize(texts_of(documents).mapInArrow(look_up, schema), "frequent-grams")
@@ -139,9 +141,25 @@ class _Crown:
         for keys in _path(self._keys.to_numpy()[grams], order):
             self._path_sums[grams] += self._terms[self._keys.get_indexer(keys)]
 
-    def score(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """Per text, the sum of the terms that are known here, and the keys of the ``rest``."""
+    def score(self, rows: pa.RecordBatch) -> Batches:
+        """Per stretch of a text, the sum of the terms known here and the keys of the ``rest``.
+
+        Only a text's first stretch has its ``n_bytes``, so that column also counts the texts.
+        """
         grams, offsets = _grams(rows["text"], self._order)
+        for start in range(0, len(grams), _STRETCH_BYTES):
+            stretch = grams[start : start + _STRETCH_BYTES]
+            inside = np.clip(offsets - start, 0, len(stretch))
+            met = np.flatnonzero(np.diff(inside))
+            term, rest = self._look_up(stretch, np.append(inside[met], len(stretch)))
+            doc_id = rows["doc_id"].take(met)
+            n_bytes = pa.array(np.diff(offsets)[met], mask=offsets[met] < start)
+            yield pa.record_batch(
+                {"doc_id": doc_id, "n_bytes": n_bytes, "term": term, "rest": rest}
+            )
+
+    def _look_up(self, grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """For the grams between any two offsets: the sum of the known terms, and the other keys."""
         found = self._keys.get_indexer(grams)
         terms, rare = self._path_sums[found], np.flatnonzero(found < 0)
 
@@ -149,15 +167,8 @@ class _Crown:
         found = self._keys.get_indexer(keys.ravel()).reshape(keys.shape)
         terms[rare] = self._terms[found].sum(axis=1)
         owner = np.searchsorted(offsets, rare[np.nonzero(found < 0)[0]], "right") - 1
-        n_bytes = np.diff(offsets)
-        return pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_bytes": n_bytes,
-                "term": np.add.reduceat(terms, offsets[:-1]) - n_bytes * math.log10(_ALPHABET),
-                "rest": grouped(owner, len(rows), keys[found < 0]),
-            }
-        )
+        sums = np.add.reduceat(terms, offsets[:-1]) - np.diff(offsets) * math.log10(_ALPHABET)
+        return sums, grouped(owner, len(sums), keys[found < 0])
 
 
 def _path(grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
