@@ -68,6 +68,19 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - offsets_of(counts)[owner]
 
 
+def rows_in(table_keys: pa.Array | pa.ChunkedArray, wanted: pa.Array) -> np.ndarray:
+    """The row of each wanted key in a table, or -1. Neither side may hold a key twice.
+
+    Arrow builds its hash table anew on every call, so it is built from the wanted keys, which are
+    those of one slice, and the much larger table only probes it.
+    """
+    places = pc.index_in(table_keys, wanted).fill_null(-1).to_numpy()
+    matched = np.flatnonzero(places >= 0)
+    rows = np.full(len(wanted), -1)
+    rows[places[matched]] = matched
+    return rows
+
+
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without nulls, and the offsets of its values."""
     strings = strings.cast(pa.large_binary())

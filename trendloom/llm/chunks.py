@@ -10,9 +10,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from trendloom.llm.batches import SLICE_BYTES, binary_column, raw_bytes
+from trendloom.llm.batches import SLICE_BYTES, binary_column, raw_bytes, rows_in
 
 # Every slice of text is looked up in the whole table, so larger slices are cheaper.
 CHUNK_SLICE_BYTES = 3 * SLICE_BYTES
@@ -87,7 +86,7 @@ class ChunkTable:
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         table = self._known
-        row = np.array(pc.index_in(distinct, table["key"]).fill_null(-1))
+        row = rows_in(table["key"], distinct)
         if len(missing := np.flatnonzero(row < 0)):
             row[missing] = len(table) + np.arange(len(missing))
             new = distinct.take(missing)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.batches import Batches, Words, slices
+from trendloom.llm.batches import Batches, Words, rows_in, slices
 from trendloom.llm.counts import MAX_SHARED_KEY_BYTES, count_keys, most_frequent
 from trendloom.llm.text import texts_of
 from trendloom.operators.arrays import grouped
@@ -79,8 +79,8 @@ def _frequent_part(rows: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
     words = _lower_case_words(rows["text"])
     strings, owner = words.strings(), words.owners()
     coded = strings.dictionary_encode()
-    counts = frequent["n"].take(pc.index_in(coded.dictionary, frequent["key"]))
-    counts = counts.fill_null(0).to_numpy()
+    row = rows_in(frequent["key"], coded.dictionary)
+    counts = frequent["n"].take(pa.array(row, mask=row < 0)).fill_null(0).to_numpy()
     codes = coded.indices.to_numpy()
     found = (counts > 0)[codes]
     log_counts = np.bincount(owner, np.log10(counts + 1)[codes], len(rows))
