@@ -1,5 +1,7 @@
 """Neighbour search and oversampling against a search over all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -64,6 +66,22 @@ def test_the_tree_finds_what_all_pairs_find(at, k, radius):
         assert len(set(points)) == len(points)
 
 
+@pytest.mark.parametrize("slack", [0.0, 0.5])
+def test_queries_far_from_all_points_need_little_memory(slack):
+    rng = np.random.default_rng(0)
+    at, queries = rng.normal(size=(10_000, 5)) * (1, 1, 1, 0, 0), rng.normal(size=(1_000, 5))
+    queries[:, 4] += 30
+    tracemalloc.start()
+    try:
+        _, distance = nearest(at, queries, 5, np.full(len(queries), np.inf), slack)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40e6
+    best = [np.sort(np.linalg.norm(at - query, axis=1))[:5] for query in queries]
+    np.testing.assert_allclose(distance, best, rtol=1e-12)
+
+
 def test_copies_of_one_point_fill_the_leaves_evenly():
     copies, tiebreak = np.ones((1_024, 2)), np.random.default_rng(0).permutation(1_024)
     leaves = KdTree.build(copies, tiebreak, 64).locate(copies, tiebreak)

@@ -1,13 +1,19 @@
 """A k-d tree in NumPy, used inside the tasks of the neighbour search."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _LEAF_POINTS = 16
 _QUERIES_AT_ONCE = 2_048
+_PAIRS_AT_ONCE = 4_096
+_CANDIDATES_AT_ONCE = 65_536
+_ROUNDING = 1 + 1e-6
 _ALL_TIES_LOW = np.iinfo(np.int64).max
 
+_Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Boxes:
@@ -34,20 +40,34 @@ class Boxes:
 
     def reach(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs (point, leaf), ordered by point, whose box lies within the point's radius."""
-        row, node, found = np.arange(len(points)), np.zeros(len(points), np.intp), []
-        while len(row):
-            at = points.take(row, axis=0)
-            low, high = self.low_corner.take(node, axis=0), self.high_corner.take(node, axis=0)
-            is_near = _length(at - np.clip(at, low, high)) <= radius[row]
-            row, node = row[is_near], node[is_near]
-            is_leaf = self.low_child[node] == node
-            found.append((row[is_leaf], node[is_leaf]))
-            row, parent = np.repeat(row[~is_leaf], 2), node[~is_leaf]
-            node = (self.low_child[parent, None] + (0, 1)).ravel()
-        row, leaf = np.concatenate(found, axis=1)
+        row, leaf = np.concatenate(list(self.walk(points, radius)), axis=1)
         by_row = np.argsort(row, kind="stable")
         return row[by_row], leaf[by_row]
 
+    def walk(
+        self, points: np.ndarray, radius: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of ``reach`` in bounded lots. The caller may lower ``radius`` between lots."""
+        pending = [(np.arange(len(points)), np.zeros(len(points), np.intp))]
+        while pending:
+            row, node = pending.pop()
+            if len(row) > _PAIRS_AT_ONCE:
+                half = len(row) // 2
+                pending += [(row[half:], node[half:]), (row[:half], node[:half])]
+                continue
+            is_near = self.distance(points.take(row, axis=0), node) <= radius[row]
+            row, node = row[is_near], node[is_near]
+            is_leaf = self.low_child[node] == node
+            yield row[is_leaf], node[is_leaf]
+            if not is_leaf.all():
+                children = self.low_child[node[~is_leaf], None] + (0, 1)
+                pending.append((np.repeat(row[~is_leaf], 2), children.ravel()))
+
+    def distance(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """How far each point lies from the box of its ``node``."""
+        low, high = self.low_corner.take(node, axis=0), self.high_corner.take(node, axis=0)
+        return _length(points - np.minimum(np.maximum(points, low), high))
+
 
 @dataclass(frozen=True)
 class KdTree(Boxes):
@@ -97,12 +117,9 @@ def nearest(
     asked = by_value[np.unique(first_equal)]
 
     for block in np.array_split(asked, len(asked) // _QUERIES_AT_ONCE + 1):
-        query, point, length = leaves.candidates(queries[block], radius[block], slack)
-        best = np.lexsort((length, query))
-        rank = _rank_in_run(query[best])
-        best, rank = best[rank < k], rank[rank < k]
-        slot = block[query[best]], rank
-        index[slot], distance[slot] = point[best], length[best]
+        query, point, length = leaves.nearest(queries[block], radius[block], slack)
+        slot = block[query], _rank_in_run(query)
+        index[slot], distance[slot] = point, length
 
     original = by_value[first_equal]
     index[by_value], distance[by_value] = index[original], distance[original]
@@ -126,19 +143,47 @@ class _Leaves:
         self._points = points[self._members]
         self._k = min(k, width)
 
-    def candidates(
-        self, queries: np.ndarray, radius: np.ndarray, slack: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, point, distance) for the points within both the radius and that first bound."""
+        # The tree's boxes fill all space. Shrunk around their points, far fewer are within reach.
+        in_order = points[chosen[np.append(tree.order, 0)]]
+        spans = np.column_stack([tree.start, tree.end]).ravel()
+        low, high = (end.reduceat(in_order, spans)[::2].copy() for end in (np.minimum, np.maximum))
+        self._shrunk = replace(tree, low_corner=low, high_corner=high)
+
+    def nearest(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> _Candidates:
+        """(query, point, distance) for each query's nearest points, by query and distance.
+
+        A query far from its leaf's points can have every leaf within its first bound. Leaves are
+        therefore measured a lot at a time, and what is found lowers the bound for the rest.
+        """
         home = self._tree.locate(queries, 0)
         at_home = _length(self._points[home] - queries[:, None])
         limit = np.minimum(np.sort(at_home)[:, self._k - 1], radius)
         # A bound that rests on another leaf's point holds only if that leaf is not skipped.
         is_borrowed = np.any((at_home <= limit[:, None]) & ~self._is_own[home], axis=1)
-        query, leaf = self._tree.reach(queries, limit / np.where(is_borrowed, 1, 1 + slack))
-        length = _length(self._points[leaf] - queries[query, None])
-        pair, place = np.nonzero((length <= limit[query, None]) & self._is_own[leaf])
-        return query[pair], self._members[leaf[pair], place], length[pair, place]
+        reach = limit / np.where(is_borrowed, 1, 1 + slack)
+        bound, found, n_new = limit * _ROUNDING, [], 0
+        for query, leaf in self._shrunk.walk(queries, bound):
+            if slack:
+                is_promising = self._tree.distance(queries[query], leaf) <= reach[query]
+                query, leaf = query[is_promising], leaf[is_promising]
+            length = _length(self._points.take(leaf, axis=0) - queries[query, None])
+            pair, place = np.nonzero((length <= limit[query, None]) & self._is_own[leaf])
+            found.append((query[pair], leaf[pair] * length.shape[1] + place, length[pair, place]))
+            if (n_new := n_new + len(pair)) > _CANDIDATES_AT_ONCE:
+                query, _, length = best = _best(found, self._k)
+                is_last = _rank_in_run(query) == self._k - 1
+                limit[query[is_last]] = length[is_last]
+                bound[:], found, n_new = limit * _ROUNDING, [best], 0
+        query, place, length = _best(found, self._k)
+        return query, self._members.take(place), length
+
+
+def _best(found: list[_Candidates], k: int) -> _Candidates:
+    """Each query's ``k`` best of some (query, place, distance). A tie goes to the lower place."""
+    query, place, length = map(np.concatenate, zip(*found, strict=True))
+    best = np.lexsort((place, length, query))
+    best = best[_rank_in_run(query[best]) < k]
+    return query[best], place[best], length[best]
 
 
 def _halve(points: np.ndarray, tiebreak: np.ndarray) -> tuple[int, np.ndarray, int, float, int]:
