@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from trendloom.operators.cells import CELL, cut_space
 from trendloom.operators.kdtree import KdTree, nearest
-from trendloom.operators.neighbors import nearest_neighbors, neighbor_pairs
+from trendloom.operators.neighbors import _cell_rows, nearest_neighbors, neighbor_pairs
 from trendloom.operators.oversampling import balance_classes
 
 FEATURES = ["x", "y", "z"]
@@ -96,6 +96,10 @@ def test_rows_that_share_a_coordinate_do_not_all_lie_on_a_border():
     assert len(visitors) == len(sheet)
 
 
+def test_cells_do_not_grow_with_a_large_table():
+    assert _cell_rows(3_000_000) == _cell_rows(3_000_000_000) <= 50_000
+
+
 def test_more_points_add_levels_and_do_not_enlarge_cells(spark, points):
     point, tiebreak = F.array(*FEATURES).alias("point"), F.xxhash64("id").alias("tiebreak")
     rows = spark.createDataFrame(points).select(F.col("label").alias("group"), point, tiebreak)
