@@ -11,7 +11,7 @@ from trendloom.ml.boosting import BoostingSettings, fit_boosting
 from trendloom.ml.examples import Examples
 from trendloom.ml.forest import ForestSettings, fit_forest
 from trendloom.ml.labels import LabelCodes
-from trendloom.ml.logistic import LogisticSettings, fit_logistic
+from trendloom.ml.logistic import LogisticSettings, logistic_fits
 from trendloom.ml.members import Member
 from trendloom.ml.model import MEMBERS, VotingModel
 from trendloom.ml.scaler import Scaler
@@ -64,16 +64,18 @@ class Task:
 def fit_members(
     examples: Examples, members: Sequence[MemberSettings], seed: int = SEED
 ) -> list[Member]:
-    """Fit one member for each of the settings, side by side."""
+    """Fit one member for each of the settings, side by side. Logistic fits share one cache."""
 
     def fit(settings: MemberSettings) -> Member:
         if isinstance(settings, BoostingSettings):
             return fit_boosting(examples, settings, seed)
         if isinstance(settings, ForestSettings):
             return fit_forest(examples, settings, seed)
-        return fit_logistic(examples, settings)
+        return fit_logistic(settings)
 
-    return run_together(examples.rows.sparkSession, [partial(fit, member) for member in members])
+    with logistic_fits(examples) as fit_logistic:
+        fits = [partial(fit, member) for member in members]
+        return run_together(examples.rows.sparkSession, fits)
 
 
 def fit_ensemble(
