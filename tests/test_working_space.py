@@ -2,15 +2,33 @@
 
 from unittest.mock import patch
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import QUICK
+from tests.support import QUICK, day, tuples
+from trendloom.jobs.quote_store import QuoteStore
 from trendloom.ml import ensemble
 from trendloom.ml.labels import LabelCodes
 from trendloom.ml.scaler import Scaler
 from trendloom.ml.validation import cross_validate
 
 
+@pytest.fixture
+def picking_plans(monkeypatch, capsys) -> list[str]:
+    """The plans of all writes that pick one row per key."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain()
+        if "max_by" in (plan := capsys.readouterr().out):
+            plans.append(plan)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return plans
+
+
 def test_only_one_fold_has_working_data_at_a_time(spark, tmp_path):
     label = F.when(F.col("id") < 40, "low").otherwise("high").alias("label")
     rows = spark.range(120).select("id", (F.col("id") / 60).alias("x"), label)
@@ -27,3 +45,26 @@ def test_only_one_fold_has_working_data_at_a_time(spark, tmp_path):
     ):
         assert cross_validate(task, rows, QUICK, n_folds=2).count() == 120
     assert n_stored == [1, 1]
+
+
+def test_downloads_are_shuffled_once_to_be_merged(
+    spark, quotes_of, tmp_path, as_if_large, picking_plans
+):
+    store = QuoteStore(spark, str(tmp_path))
+    store.merge(quotes_of(A={1: 1.0, 2: 2.0}))
+    store.merge(quotes_of(A={3: 3.0, 4: 4.0, 2: 5.0}))
+    assert [plan.count("Exchange") for plan in picking_plans] == [1, 1]
+    closes = dict(tuples(store.table.read().select("quote_date", "close_price")))
+    assert closes == {day(1): 1.0, day(2): 5.0, day(3): 3.0, day(4): 4.0}
+
+
+def test_a_very_frequent_key_is_reduced_before_it_is_shuffled(
+    spark, quotes_of, tmp_path, monkeypatch, picking_plans
+):
+    monkeypatch.setattr("trendloom.sources.store._MAX_TASK_ROWS", 10)
+    downloads = quotes_of(A={n: float(n) for n in range(30)})
+    store = QuoteStore(spark, str(tmp_path))
+    store.merge(downloads.withColumn("quote_date", F.trunc("quote_date", "month")))
+    (plan,) = picking_plans
+    assert plan.rindex("Exchange") < plan.index("partial_max_by")
+    assert tuples(store.table.read().select("close_price")) == [(29.0,)]

@@ -26,7 +26,7 @@ class QuoteStore:
 
     def start(self, downloads: DataFrame) -> None:
         """Begin anew with these downloads."""
-        self.table.replace(current_quotes(downloads))
+        self.table.rebuild(downloads, current_quotes)
 
     def merge(self, downloads: DataFrame) -> None:
         """Take in downloads, writing one row for each ticker and day that they mention."""
