@@ -7,11 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import QUICK, day, tuples
+from trendloom.jobs.price_history import DailyPrices
 from trendloom.jobs.quote_store import QuoteStore
 from trendloom.ml import ensemble
 from trendloom.ml.labels import LabelCodes
 from trendloom.ml.scaler import Scaler
 from trendloom.ml.validation import cross_validate
+from trendloom.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -68,3 +70,11 @@ def test_a_very_frequent_key_is_reduced_before_it_is_shuffled(
     (plan,) = picking_plans
     assert plan.rindex("Exchange") < plan.index("partial_max_by")
     assert tuples(store.table.read().select("close_price")) == [(29.0,)]
+
+
+def test_a_price_history_is_shuffled_once_to_be_stored(spark, frame, tmp_path, picking_plans):
+    prices = [(n, "A", day(n // 2), *[float(n)] * 5) for n in range(4)]
+    history = DailyPrices(spark, str(tmp_path))
+    history.start(frame(SCHEMAS["prices"], prices))
+    assert [plan.count("Exchange") for plan in picking_plans] == [1]
+    assert tuples(history.table.read().select("source_id", "outcome")) == [(1, "kept"), (3, "kept")]

@@ -33,7 +33,7 @@ class DailyPrices:
         """Begin anew from a price history. Of a day's rows the last in file order counts."""
         rows = _candidates(prices, "kept")
         self.unplaced.replace(rows.where(~all_present(DAY_KEY)))
-        self.table.replace(_one_per_day(rows.where(all_present(DAY_KEY))))
+        self.table.rebuild(rows.where(all_present(DAY_KEY)), _one_per_day)
 
     def merge(self, delivered: DataFrame) -> None:
         """Merge accepted price lines; doing so twice changes nothing.
