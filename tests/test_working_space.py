@@ -13,6 +13,7 @@ from trendloom.ml import ensemble
 from trendloom.ml.labels import LabelCodes
 from trendloom.ml.scaler import Scaler
 from trendloom.ml.validation import cross_validate
+from trendloom.sources.store import Table
 from trendloom.sources.tables import SCHEMAS
 
 
@@ -78,3 +79,19 @@ def test_a_price_history_is_shuffled_once_to_be_stored(spark, frame, tmp_path, p
     history.start(frame(SCHEMAS["prices"], prices))
     assert [plan.count("Exchange") for plan in picking_plans] == [1]
     assert tuples(history.table.read().select("source_id", "outcome")) == [(1, "kept"), (3, "kept")]
+
+
+def test_rows_without_keys_go_straight_to_open_files(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    n_open, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        n_open.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    table = Table(spark, str(tmp_path), part=F.col("id") % 6)
+    table.append(spark.range(100))
+    assert n_open[0] > len(table.parts()) == 6
+    assert tuples(table.read()) == tuples(spark.range(100))
+    assert spark.conf.get(setting) == "0"
