@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,9 +12,10 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from trendloom.operators.arrays import from_matrix
 from trendloom.operators.cells import CELL, cut_space
 from trendloom.operators.kdtree import KdTree, nearest
-from trendloom.operators.neighbors import _cell_rows, nearest_neighbors, neighbor_pairs
+from trendloom.operators.neighbors import _cell_rows, _Search, nearest_neighbors, neighbor_pairs
 from trendloom.operators.oversampling import balance_classes
 
 FEATURES = ["x", "y", "z"]
@@ -100,6 +102,19 @@ def test_cells_do_not_grow_with_a_large_table():
     assert _cell_rows(3_000_000) == _cell_rows(3_000_000_000) <= 50_000
 
 
+def test_a_cell_is_never_held_with_all_its_neighbors():
+    at, ids = np.random.default_rng(0).normal(size=(30_000, 3)), np.arange(30_000)
+    row = pa.StructArray.from_arrays([ids, *at.T], ["id", *FEATURES])
+    cell = pa.table({"row": row, "point": from_matrix(at), "tiebreak": -ids})
+    before, answered = pa.total_allocated_bytes(), []
+    for lot in _Search(3, 5, 0.0, ("row",)).within_cell(iter(cell.to_batches(10_000))):
+        assert pa.total_allocated_bytes() - before < 2 * cell.nbytes
+        answered += lot["row"].field("id").to_pylist()
+        best = np.argsort(np.linalg.norm(at - at[answered[-1]], axis=1))[1:6]
+        assert [found["row"]["id"] for found in lot["neighbors"][-1].as_py()] == best.tolist()
+    assert sorted(answered) == ids.tolist()
+
+
 def test_more_points_add_levels_and_do_not_enlarge_cells(spark, points):
     point, tiebreak = F.array(*FEATURES).alias("point"), F.xxhash64("id").alias("tiebreak")
     rows = spark.createDataFrame(points).select(F.col("label").alias("group"), point, tiebreak)
