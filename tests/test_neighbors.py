@@ -15,7 +15,13 @@ from tests.support import tuples
 from trendloom.operators.arrays import from_matrix
 from trendloom.operators.cells import CELL, cut_space
 from trendloom.operators.kdtree import KdTree, nearest
-from trendloom.operators.neighbors import _cell_rows, _Search, nearest_neighbors, neighbor_pairs
+from trendloom.operators.neighbors import (
+    _cell_rows,
+    _Search,
+    _visit,
+    nearest_neighbors,
+    neighbor_pairs,
+)
 from trendloom.operators.oversampling import balance_classes
 
 FEATURES = ["x", "y", "z"]
@@ -115,6 +121,22 @@ def test_a_cell_is_never_held_with_all_its_neighbors():
     assert sorted(answered) == ids.tolist()
 
 
+def test_a_popular_cell_meets_a_bounded_number_of_visitors_at_a_time(spark):
+    class CountingSearch:
+        owner = ()
+
+        def for_visitors(self, visitors, members):
+            return pa.table({"neighbors": [len(visitors) * len(members)]})
+
+    def in_one_cell(n_rows):
+        return spark.range(n_rows).toDF("tiebreak").withColumns(dict.fromkeys(CELL, F.lit("a")))
+
+    findings = dict.fromkeys(["row", "point", "neighbors"], F.col("tiebreak"))
+    host = in_one_cell(1).withColumns(findings)
+    met = [n for (n,) in tuples(_visit(in_one_cell(2_400_000), host, CountingSearch(), 4))]
+    assert sum(met) == 2_400_000 and max(met) < 110_000
+
+
 def test_more_points_add_levels_and_do_not_enlarge_cells(spark, points):
     point, tiebreak = F.array(*FEATURES).alias("point"), F.xxhash64("id").alias("tiebreak")
     rows = spark.createDataFrame(points).select(F.col("label").alias("group"), point, tiebreak)

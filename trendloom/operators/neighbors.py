@@ -32,6 +32,7 @@ _LARGE_CELL_ROWS = 40_000
 _MIN_CELLS = 64
 _CELLS_PER_TASK = 3
 _MEMBERS_AT_ONCE = 2_048
+_VISITORS_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -149,8 +150,13 @@ def _cell_rows(n_rows: int) -> int:
 
 
 def _visit(visitors: DataFrame, at_home: DataFrame, search: _Search, n_tasks: int) -> DataFrame:
-    """What rows find in the cells they visit. A cell with very many visitors is repeated."""
-    visits = split_at_random(visitors, CELL, ["tiebreak"])
+    """What rows find in the cells they visit.
+
+    A task holds a cell's visitors all at once, so a cell with very many is repeated for a bounded
+    number of them each time.
+    """
+    n_shares = visitors.count() // _VISITORS_AT_ONCE + 1
+    visits = split_at_random(visitors, CELL, ["tiebreak"], min_shares=n_shares)
     members = visits.per_piece(at_home.select(*CELL, "row", "point", "tiebreak"))
     sides = visits.rows, members
     guests, hosts = (spread_groups(side, visits.piece_keys, n_tasks) for side in sides)
