@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from trendloom.operators.arrays import from_matrix
-from trendloom.operators.cells import CELL, cut_space
+from trendloom.operators.cells import CELL, _to_leaves_in_reach, cut_space
 from trendloom.operators.kdtree import KdTree, nearest
 from trendloom.operators.neighbors import (
     _cell_rows,
@@ -137,6 +137,18 @@ def test_a_popular_cell_meets_a_bounded_number_of_visitors_at_a_time(spark):
     assert sum(met) == 2_400_000 and max(met) < 110_000
 
 
+def test_rows_that_reach_every_cell_are_copied_in_bounded_lots():
+    at, ids = np.random.default_rng(0).normal(size=(1_024, 3)), np.arange(1_024)
+    reaching = {"cell": [""] * len(at), "_reach": np.full(len(at), np.inf)}
+    rows = pa.table({"id": ids, "point": from_matrix(at), **reaching})
+    before, n_copies, cells = pa.total_allocated_bytes(), np.zeros_like(ids), set()
+    for lot in _to_leaves_in_reach(rows, KdTree.build(at, ids, 1)):
+        assert pa.total_allocated_bytes() - before < 2e6
+        np.add.at(n_copies, lot["id"].to_numpy(), 1)
+        cells.update(lot["cell"].unique().to_pylist())
+    assert set(n_copies) == {len(cells)} == {1_024}
+
+
 def test_more_points_add_levels_and_do_not_enlarge_cells(spark, points):
     point, tiebreak = F.array(*FEATURES).alias("point"), F.xxhash64("id").alias("tiebreak")
     rows = spark.createDataFrame(points).select(F.col("label").alias("group"), point, tiebreak)

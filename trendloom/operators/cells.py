@@ -38,8 +38,8 @@ _NODES = """
     node bigint, axis bigint, cut double, cut_tiebreak bigint, low_child bigint,
     low_corner array<double>, high_corner array<double>"""
 
-# A step takes rows of one cell to the leaves of its tree, and a level does so for all cells.
-_Step = Callable[[pa.Table, Boxes], pa.Table]
+# A step takes rows of one cell to the leaves of its tree, in lots. A level does so for all cells.
+_Step = Callable[[pa.Table, Boxes], Iterator[pa.Table]]
 _Level = Callable[[DataFrame, _Step], DataFrame]
 
 
@@ -108,7 +108,8 @@ def _broadcast_level(nodes: DataFrame, max_nodes: int) -> _Level:
             for batch in batches:
                 for group, rows in _by_group(pa.table(batch)):
                     tree = shared.value.get(group)
-                    yield from (step(rows, tree) if tree else rows).to_batches()
+                    for lot in step(rows, tree) if tree else [rows]:
+                        yield from lot.to_batches()
 
         return points.mapInArrow(descend, points.schema)
 
@@ -122,7 +123,7 @@ def _shuffled_level(nodes: DataFrame, n_pieces: int) -> _Level:
 
     def level(points: DataFrame, step: _Step) -> DataFrame:
         def descend(rows: pa.Table, tree: pa.Table) -> pa.Table:
-            return step(rows, _boxes(tree)) if len(rows) and len(tree) else rows
+            return pa.concat_tables(step(rows, _boxes(tree))) if len(rows) and len(tree) else rows
 
         piece = random_below(n_pieces, SEED, "piece", "tiebreak").cast("int")
         pieces, n_tasks = points.withColumn("_piece", piece), parallelism(points.sparkSession)
@@ -132,17 +133,19 @@ def _shuffled_level(nodes: DataFrame, n_pieces: int) -> _Level:
     return level
 
 
-def _to_own_leaf(rows: pa.Table, tree: Boxes) -> pa.Table:
+def _to_own_leaf(rows: pa.Table, tree: Boxes) -> Iterator[pa.Table]:
     points = _coordinates(rows)
     leaf = tree.locate(points, rows["tiebreak"].to_numpy())
     to_border = np.minimum(points - tree.low_corner[leaf], tree.high_corner[leaf] - points)
     margin = np.minimum(to_border.min(axis=1), rows["margin"].to_numpy())
-    return _replaced(_moved(rows, leaf), "margin", pa.array(margin))
+    yield _replaced(_moved(rows, leaf), "margin", pa.array(margin))
 
 
-def _to_leaves_in_reach(rows: pa.Table, tree: Boxes) -> pa.Table:
-    row, leaf = tree.reach(_coordinates(rows), rows["_reach"].to_numpy())
-    return _moved(rows.take(row), leaf)
+def _to_leaves_in_reach(rows: pa.Table, tree: Boxes) -> Iterator[pa.Table]:
+    """A row may reach every leaf, so the copies are made in bounded lots."""
+    rows = rows.combine_chunks()
+    for row, leaf in tree.walk(_coordinates(rows), rows["_reach"].to_numpy()):
+        yield _moved(rows.take(row), leaf)
 
 
 def _moved(rows: pa.Table, leaf: np.ndarray) -> pa.Table:
